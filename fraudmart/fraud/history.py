@@ -29,7 +29,7 @@ class CardHistory:
         details: tuple[str, ...] = (),
     ):
         skew = Skew(transactions, "trans_id")
-        anchor = None if cities is None else F.expr(SUCCEEDED)
+        anchor = None if cities is None else SUCCEEDED
 
         def locate() -> DataFrame:
             if cities is None:
@@ -45,7 +45,7 @@ class CardHistory:
         earlier = {f"attempt_{n}": timeline.lag(attempt, n) for n in range(1, attempts + 1)}
         if cities is not None:
             kept = dict.fromkeys(["trans_date", *cities.drop("terminal").columns, *details])
-            earlier["last_success"] = timeline.last_anchor(*kept)
+            earlier["last_success"] = timeline.last_anchor(f"struct({', '.join(kept)})")
         self._timeline = timeline
         self.rows = timeline.annotate(located, earlier)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -15,9 +16,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conditions joined by AND; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal. Sent as JSON, it takes one call to the JVM and not one per element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
 def first_label(conditions: Mapping[str, Column], default: str | None = None) -> Column:

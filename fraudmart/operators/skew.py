@@ -1,28 +1,19 @@
-"""Many-to-one joins that stay balanced when one key holds a large part of the rows.
-
-Two session settings tune them:
-
-``spark.fraudmart.broadcastRows``
-    The most rows that a looked-up table may have to be broadcast.
-``spark.fraudmart.pieceRows``
-    The most rows of one key that a task should get. By default a quarter of an average shuffle
-    partition, so that pieces that hash to the same partition still add up to a modest task.
-"""
+"""Many-to-one joins that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
-import json
 import math
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_SETTING = "spark.fraudmart.broadcastRows"
-PIECE_ROWS_SETTING = "spark.fraudmart.pieceRows"
+from fraudmart.functions.columns import constant
+from fraudmart.settings import BROADCAST_ROWS, PIECE_ROWS
 
-_DEFAULT_BROADCAST_ROWS = 250_000
-_MIN_PIECE_ROWS = 25_000
+# Several pieces may hash to one partition, so each is kept well below an average partition.
+_PIECES_PER_PARTITION = 4
+_MIN_PIECE_ROWS = 4_000
 _SAMPLES_PER_PIECE = 64
 # Bounds the sample at about two million rows, and what is collected from it at this many.
 _MAX_PIECES = 32_768
@@ -36,9 +27,9 @@ def parallelism(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Count the table to see whether it may be broadcast; never if the session forbids that."""
-    settings = table.sparkSession.conf
-    limit = int(settings.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    forbidden = settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    spark = table.sparkSession
+    limit = BROADCAST_ROWS.of(spark)
+    forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     return not forbidden and limit > 0 and table.count() <= limit
 
 
@@ -62,9 +53,9 @@ class Skew:
     @cached_property
     def _piece_rows(self) -> int:
         spark = self.rows.sparkSession
-        chosen = spark.conf.get(PIECE_ROWS_SETTING, None)
-        default = max(self._row_count // (4 * parallelism(spark)), _MIN_PIECE_ROWS)
-        return max(int(chosen or default), math.ceil(self._row_count / _MAX_PIECES))
+        share = self._row_count // (_PIECES_PER_PARTITION * parallelism(spark))
+        wanted = PIECE_ROWS.of(spark) or max(share, _MIN_PIECE_ROWS)
+        return max(wanted, math.ceil(self._row_count / _MAX_PIECES))
 
     @property
     def samples_per_piece(self) -> int:
@@ -98,10 +89,10 @@ class Skew:
         hot_keys = self.hot_keys(key)
         if not hot_keys:
             return rows.join(table, key, how)
-        hashes, counts = (
-            F.from_json(F.lit(json.dumps(list(part))), "array<bigint>")
-            for part in (hot_keys.keys(), hot_keys.values())
-        )
+        # Spark searches a map from its start, so the keys with the most rows go first.
+        largest_first = sorted(hot_keys, key=hot_keys.get, reverse=True)
+        hashes = constant(largest_first, "array<bigint>")
+        counts = constant([hot_keys[key_hash] for key_hash in largest_first], "array<bigint>")
         key_hash = F.xxhash64(key)
         pieces = F.when(key_hash.isin(*hot_keys), F.map_from_arrays(hashes, counts)[key_hash])
         pieces = pieces.otherwise(1)

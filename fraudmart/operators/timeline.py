@@ -12,17 +12,19 @@ therefore exact for any sample, and takes one shuffle that is a few percent larg
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import count_up_to
-from fraudmart.operators.rows import literal_rows
+from fraudmart.functions.columns import constant
 from fraudmart.operators.skew import Skew
 
+# The slice number mixed into the key's hash. Spark compares the first eight bytes of a sort key
+# without touching the row; card numbers share those bytes, and this column doesn't.
 SLICE = "_slice"
-_HOME = "_home"
+
 _POSITION_TYPE = "struct<key string, untimed boolean, time timestamp_ntz, id string>"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -30,7 +32,7 @@ _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class Timeline:
     """The rows of each ``key`` ordered by ``time``, nulls last, then by the skew's row id.
 
-    ``lookback`` is the furthest that ``lag`` may reach. ``anchor`` is the condition for
+    ``lookback`` is the furthest that ``lag`` may reach. ``anchor`` is the SQL condition for
     ``last_anchor``, which reaches back any distance. If the key isn't a column of the sampled
     table, ``add_key`` adds it to the sample. Keys and row ids are strings.
     """
@@ -42,16 +44,19 @@ class Timeline:
         time: str,
         *,
         lookback: int = 0,
-        anchor: Column | None = None,
+        anchor: str | None = None,
         add_key: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ):
         self._key, self._time, self._row_id = key, time, skew.row_id
         self._lookback, self._anchor = lookback, anchor
+        self.partition = [SLICE, key]
+        self.window = self._ordered_within(self.partition)
         self._cuts: list[Row] = []
         if skew.sample is not None:
             self._cuts = self._choose_cuts(add_key(skew.sample), skew.samples_per_piece)
-        self.partition = [key, SLICE] if self._cuts else [key]
-        self.window = self._ordered_within(self.partition)
+        # Every position at which a slice, or the rows copied into one, begins.
+        marks = {_rank(cut, mark): mark.position for cut in self._cuts for mark in cut.marks}
+        self._marks = dict(sorted(marks.items()))
 
     @property
     def is_sliced(self) -> bool:
@@ -61,7 +66,7 @@ class Timeline:
         """Whether the row's key has more than one slice."""
         keys = dict.fromkeys(cut.key for cut in self._cuts)
         listed = F.col(self._key).isin([key for key in keys if key is not None])
-        return F.when(F.isnull(self._key), None in keys).otherwise(listed)
+        return F.isnull(self._key) | listed if None in keys else F.isnotnull(self._key) & listed
 
     def lag(self, value: Column | str, places: int = 1) -> Column:
         """For ``annotate``: the value in the row so many places earlier."""
@@ -69,11 +74,11 @@ class Timeline:
             raise ValueError(f"this timeline looks back {self._lookback} rows, not {places}")
         return F.lag(value, places).over(self.window)
 
-    def last_anchor(self, *columns: str) -> Column:
-        """For ``annotate``: a struct of the columns of the last earlier row that is an anchor."""
+    def last_anchor(self, value: str) -> Column:
+        """For ``annotate``: a never-null SQL value in the last earlier row that is an anchor."""
         if self._anchor is None:
             raise ValueError("this timeline has no anchor condition")
-        return self._last_anchor(F.struct(*columns), self.window)
+        return self._last_anchor(value, self.partition)
 
     def annotate(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add columns built from ``lag`` and ``last_anchor``.
@@ -82,63 +87,95 @@ class Timeline:
         have all the rows of the keys it has. The result stays partitioned by ``partition``.
         """
         if not self._cuts:
-            return rows.withColumns(dict(columns))
-        position = self._position(self._time, self._row_id)
-        reach = self._count_up_to("lead_in", position)
+            return rows.withColumn(SLICE, self.slice_id(F.lit(0))).withColumns(dict(columns))
+        reach = self._passed("lead_in")
         if self._anchor is not None:
-            reach = F.greatest(reach, F.when(self._anchor, self._count_up_to("anchor", position)))
-        copies = rows.withColumn(_HOME, self._count_up_to("cut", position))
-        copies = copies.withColumn(SLICE, F.explode(F.sequence(_HOME, reach)))
-        annotated = copies.repartition(*self.partition).withColumns(dict(columns))
-        return annotated.where(f"{SLICE} = {_HOME}").drop(_HOME)
+            reach = F.greatest(reach, F.when(F.expr(self._anchor), self._passed("anchor")))
+        located = self._count_marks(rows, self._time, self._row_id)
+        home = self._passed("cut")
+        copies = located.select("*", F.posexplode(F.sequence(home, reach)).alias("_copy", "_number"))
+        spread = copies.withColumn(SLICE, self.slice_id(F.col("_number"))).repartition(*self.partition)
+        return spread.withColumns(dict(columns)).where("_copy = 0").drop("_marks", "_copy", "_number")
 
     def lookup(self, annotated: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join annotated rows to a table with one row per key, without shuffling them again."""
-        if not self._cuts:
-            return annotated.join(table, self._key, how)
-        slices = {(cut.key, place + side) for place, cut in enumerate(self._cuts) for side in (0, 1)}
-        slices = literal_rows(table.sparkSession, list(slices), f"{self._key} string, {SLICE} int")
-        repeated = table.join(F.broadcast(slices), self._key, "left").fillna({SLICE: 0})
+        numbers: dict[str, list[int]] = {}
+        for number, cut in enumerate(self._cuts):
+            if cut.key is not None:
+                numbers.setdefault(cut.key, [number]).append(number + 1)
+        of_cut_key = constant(numbers, "map<string, array<int>>")[F.col(self._key)]
+        number = F.explode(F.coalesce(F.when(self.is_cut(), of_cut_key), F.expr("array(0)")))
+        repeated = table.withColumn(SLICE, number).withColumn(SLICE, self.slice_id(F.col(SLICE)))
         return annotated.join(repeated, self.partition, how).drop(SLICE)
 
-    def slice_of(self, time: str, row_id: str = "NULL") -> Column:
-        """The slice of the row's key that holds a position, given as two SQL expressions.
+    def slice_id(self, number: Column) -> Column:
+        """The value of ``SLICE`` for a slice number of the row's key."""
+        return F.xxhash64(self._key).bitwiseXOR(number.cast("bigint"))
 
-        Without a row id, the position is just before all rows of that time.
+    def with_slice_number(self, rows: DataFrame, name: str, time: str, row_id: str) -> DataFrame:
+        """Add the number of the key's slice that holds a position, given as two SQL expressions.
+
+        A null row id stands for the position just before all rows of that time.
         """
-        return self._count_up_to("cut", self._position(time, row_id))
+        return self._count_marks(rows, time, row_id).withColumn(name, self._passed("cut")).drop("_marks")
 
     def _ordered_within(self, partition: list[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(F.asc_nulls_last(self._time), self._row_id)
 
-    def _last_anchor(self, value: Column, window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(F.when(self._anchor, value), ignorenulls=True).over(earlier)
+    def _last_anchor(self, value: str, partition: list[str]) -> Column:
+        return F.expr(
+            f"lag(if({self._anchor}, {value}, NULL)) IGNORE NULLS OVER (PARTITION BY"
+            f" {', '.join(partition)} ORDER BY {self._time} NULLS LAST, {self._row_id})"
+        )
 
-    def _position(self, time: str, row_id: str, untimed: str | None = None) -> Column:
-        """A value that sorts as the timeline does."""
+    def _position(self, time: str, row_id: str, untimed: str | None = None) -> str:
+        """A SQL value that sorts as the timeline does."""
         untimed = untimed or f"({time}) IS NULL"
-        return F.expr(f"struct({self._key}, {untimed}, {time}, {row_id})").cast(_POSITION_TYPE)
+        return f"CAST(struct({self._key}, {untimed}, {time}, {row_id}) AS {_POSITION_TYPE})"
 
     def _choose_cuts(self, sample: DataFrame, spacing: int) -> list[Row]:
-        """One row per cut, in timeline order: where it is and where its copied rows start."""
+        """One row per cut, in timeline order, with the ``marks`` where it and its copies begin."""
         window = self._ordered_within([self._key])
-        position = self._position(self._time, self._row_id)
-        bounds = {"cut": position, "lead_in": F.lag(position, self._lookback).over(window)}
+        numbered = sample.withColumn("place", F.row_number().over(window))
+        here = f"struct(place, {self._position(self._time, self._row_id)} AS position)"
+        key_start = F.expr(f"struct(0 AS place, {self._position('NULL', 'NULL', 'NULL')} AS position)")
+        marks = {"cut": F.expr(here), "lead_in": F.lag(F.expr(here), self._lookback).over(window)}
         if self._anchor is not None:
-            bounds["anchor"] = self._last_anchor(position, window)
-        key_start = self._position("NULL", "NULL", untimed="NULL")
-        numbered = sample.select(
-            F.col(self._key).alias("key"),
-            (F.row_number().over(window) - 1).alias("rows_before"),
-            *(F.coalesce(bound, key_start).alias(name) for name, bound in bounds.items()),
-        )
-        cuts = numbered.where(f"rows_before > 0 AND rows_before % {spacing} = 0")
-        cuts = cuts.withColumns({name: F.to_json(name, _EXACT_TIMES) for name in bounds})
-        return sorted(cuts.collect(), key=lambda c: (c.key is not None, c.key or "", c.rows_before))
-
-    def _count_up_to(self, bound: str, position: Column) -> Column:
-        """How many cuts have that bound at or before the position; 0 for keys that aren't cut."""
-        listed = ",".join(cut[bound] for cut in self._cuts)
-        bounds = F.from_json(F.lit(f"[{listed}]"), f"array<{_POSITION_TYPE}>", _EXACT_TIMES)
-        return F.when(self.is_cut(), count_up_to(bounds, position, len(self._cuts))).otherwise(0)
+            marks["anchor"] = self._last_anchor(here, [self._key])
+        cuts = numbered.withColumns({n: F.coalesce(mark, key_start) for n, mark in marks.items()})
+        as_text = [
+            F.struct(f"{name}.place", F.to_json(f"{name}.position", _EXACT_TIMES).alias("position")).alias(name)
+            for name in marks
+        ]
+        cuts = cuts.where(f"place > 1 AND (place - 1) % {spacing} = 0")
+        cuts = cuts.select(F.col(self._key).alias("key"), F.struct(*as_text).alias("marks"))
+        return sorted(cuts.collect(), key=lambda cut: _rank(cut, cut.marks.cut))
+
+    def _count_marks(self, rows: DataFrame, time: str, row_id: str) -> DataFrame:
+        """Add ``_marks``: how many marks are at or before a position, or 0 if the key isn't cut.
+
+        This is a binary search with one projection per step, which Spark compiles into the scan's
+        own loop; it would interpret a higher-order function row by row.
+        """
+        listed = F.lit(f"[{','.join(self._marks.values())}]")
+        columns = {
+            "_all": F.from_json(listed, f"array<{_POSITION_TYPE}>", _EXACT_TIMES),
+            "_here": F.when(self.is_cut(), F.expr(self._position(time, row_id))),
+            "_marks": F.lit(0),
+        }
+        rows = rows.withColumns(columns)
+        for bit in reversed(range(len(self._marks).bit_length())):
+            advance = f"if(get(_all, _marks + {2**bit - 1}) <= _here, {2**bit}, 0)"
+            rows = rows.withColumn("_marks", F.expr(f"_marks + {advance}"))
+        return rows.drop("_all", "_here")
+
+    def _passed(self, mark: str) -> Column:
+        """From ``_marks``, how many cuts have that one of their marks at or before the position."""
+        ranks = [_rank(cut, cut.marks[mark]) for cut in self._cuts]
+        counts = [0, *(bisect_right(ranks, rank) for rank in self._marks)]
+        return F.get(constant(counts, "array<int>"), "_marks")
+
+
+def _rank(cut: Row, mark: Row) -> tuple[bool, str, int]:
+    """Orders marks as Spark orders their positions."""
+    return cut.key is not None, cut.key or "", mark.place

@@ -30,20 +30,18 @@ def trailing_sums(
     """
     timeline = Timeline(Skew(rows, row_id), key, time)
     values = rows.selectExpr(key, time, row_id, *(f"{m[0]} AS {n}" for n, m in measures.items()))
+    values = timeline.with_slice_number(values, "number", time, row_id)
     if timeline.is_sliced:
         longest = max(period for _, period in measures.values())
-        values = values.withColumn(SLICE, timeline.slice_of(time, row_id))
-        needed_in = F.sequence(
-            timeline.slice_of(time), timeline.slice_of(f"{time} + {interval_sql(longest + TICK)}")
-        )
-        from_other_slices = (
-            values.where(timeline.is_cut())
-            .groupBy(key, time, F.col(SLICE).alias("home"))
-            .agg(*(F.sum(name).alias(name) for name in measures))
-            .withColumn(SLICE, F.explode(needed_in))
-            .where(f"{SLICE} != home")
-        )
-        values = stack([values, from_other_slices.drop("home")]).repartition(*timeline.partition)
+        instants = values.where(timeline.is_cut()).groupBy(key, time, F.col("number").alias("home"))
+        instants = instants.agg(*(F.sum(name).alias(name) for name in measures))
+        for name, delay in (("first", timedelta(0)), ("last", longest + TICK)):
+            moment = f"{time} + {interval_sql(delay)}"
+            instants = timeline.with_slice_number(instants, name, moment, "NULL")
+        copies = instants.withColumn("number", F.explode(F.sequence("first", "last")))
+        values = stack([values, copies.where("number != home").drop("home", "first", "last")])
+    values = values.withColumn(SLICE, timeline.slice_id(F.col("number")))
+    values = values.repartition(*timeline.partition)
 
     def running_sum(name: str, until: str) -> str:
         return (

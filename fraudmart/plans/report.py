@@ -12,6 +12,7 @@ from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.schema import BLACKLIST, DIMENSIONS, QUARANTINE, REPORT, TERMINALS, TRANSACTIONS
+from fraudmart.settings import RESCORE_ALL_ROWS
 from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Draft, Snapshot
 
@@ -38,11 +39,12 @@ def append_events(
 def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Append the events that the rules find in all stored transactions as things now stand.
 
-    If the report was last updated under the same rules, only the history that has been affected
-    since is scored, which finds exactly the same new events.
+    If the report was last updated under the same rules, only the part of a large history that has
+    been affected since is scored, which finds exactly the same new events.
     """
     transactions = draft.read(TRANSACTIONS)
-    if before := _last_scored(draft, rules):
+    before = _last_scored(draft, rules)
+    if before and transactions.count() > RESCORE_ALL_ROWS.of(draft.spark):
         cards = materialize(scope.changed_cards(before, draft), "changed-cards")
         affected = scope.history_since(transactions, cards, rules.horizon)
         transactions = materialize(affected.select(*TRANSACTIONS.columns), "affected-history")
