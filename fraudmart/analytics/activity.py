@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import DEFAULT_RULES, REJECTED, SUCCEEDED, Rules
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import interval_sql
 from fraudmart.operators.skew import Skew
 from fraudmart.operators.timeline import Timeline
@@ -22,7 +23,7 @@ def velocity(transactions: DataFrame) -> DataFrame:
         "success_amt_1h": (f"if({SUCCEEDED}, coalesce(amt, 0), 0)", hour),
         "rejects_20m": (f"if({REJECTED}, 1L, 0L)", twenty_minutes),
     }
-    rows = transactions.dropna(subset=["card_num", "trans_date"])
+    rows = transactions.where(not_null("card_num", "trans_date"))
     summed = trailing_sums(rows, "card_num", "trans_date", "trans_id", measures)
     return summed.withColumn("success_amt_1h", F.col("success_amt_1h").cast("decimal(28,2)"))
 
@@ -36,10 +37,10 @@ def guess_chains(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     A run may cross the slices of a busy card, so it is first summed up within each slice, and the
     at most two fragments per slice that touch an edge are then joined up.
     """
-    rows = transactions.dropna(subset=["card_num", "trans_date"])
+    rows = transactions.where(not_null("card_num", "trans_date"))
     timeline = Timeline(Skew(rows, "trans_id"), "card_num", "trans_date", lookback=1)
     previous = timeline.lag(F.struct("trans_date", "amt", "oper_result"))
-    ends_slice = timeline.is_cut() & F.lead("trans_id").over(timeline.window).isNull()
+    ends_slice = timeline.is_cut & F.lead("trans_id").over(timeline.window).isNull()
     continues = F.expr(
         f"(previous.{REJECTED} AND ({REJECTED} OR {SUCCEEDED}) AND amt < previous.amt"
         f" AND trans_date - previous.trans_date <= {interval_sql(rules.guess_span)}) IS TRUE"

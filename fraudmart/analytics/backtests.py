@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudmart.fraud import enrich
 from fraudmart.fraud.history import CardHistory
 from fraudmart.fraud.rules import DEFAULT_RULES, SUCCEEDED, Rules, amount_guessed, city_changed
+from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import literal_rows
 from fraudmart.operators.skew import Skew
 from fraudmart.operators.timeline import Timeline
@@ -36,7 +37,7 @@ def threshold_sweep(
     # Every hit is also one of its rule's loosest setting, so only those rows meet the whole grid.
     loosest = [grid["city", 0, max(city_minutes)], grid["amount", min(rejects), max(guess_minutes)]]
 
-    timed = transactions.dropna(subset="trans_date")
+    timed = transactions.where(not_null("trans_date"))
     history = CardHistory(timed, attempts=max(rejects), cities=enrich.cities(terminals))
     counts = (
         history.join_cards(owners)
@@ -67,7 +68,7 @@ def city_change_impact(
     before = f"({city_changed(rules.city_gap)} IS TRUE)"
     after = f"({city_changed(rules.city_gap, 'new_city')} IS TRUE)"
     return (
-        CardHistory(transactions.dropna(subset="trans_date"), cities=cities)
+        CardHistory(transactions.where(not_null("trans_date")), cities=cities)
         .join_cards(owners)
         .where(f"{before} != {after}")
         .selectExpr(
@@ -125,7 +126,7 @@ def evidence(
         return F.when(F.expr(rules.conditions[event_type]), F.array(*rows)).otherwise(F.array())
 
     history = CardHistory(
-        transactions.dropna(subset="trans_date"),
+        transactions.where(not_null("trans_date")),
         attempts=rules.rejects,
         cities=enrich.cities(terminals),
         details=details,

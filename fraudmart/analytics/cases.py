@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import EVENT_TYPES, SUCCEEDED
-from fraudmart.functions.columns import money_total
+from fraudmart.functions.columns import money_total, not_null
 
 
 def _success_total() -> Column:
@@ -38,7 +38,7 @@ def client_exposure(flagged: DataFrame) -> DataFrame:
 
 def worst_terminals(flagged: DataFrame, transactions: DataFrame, per_city: int) -> DataFrame:
     """Each city's terminals with the most flagged cards, with their whole traffic for scale."""
-    caught = flagged.dropna(subset="terminal_city").groupBy("terminal_city", "terminal")
+    caught = flagged.where(not_null("terminal_city")).groupBy("terminal_city", "terminal")
     caught = caught.agg(
         F.count_distinct("card_num").alias("flagged_cards"), F.count("*").alias("flagged")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
+from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import stack
 from fraudmart.operators.skew import lookup
 from fraudmart.schema import MONEY
@@ -25,7 +26,7 @@ def active_cards(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
 
     A week's estimate is the union of its days' HyperLogLog sketches.
     """
-    used = transactions.dropna(subset=["trans_date", "card_num"])
+    used = transactions.where(not_null("trans_date", "card_num"))
     located = lookup(used, enrich.cities(terminals).dropna(), "terminal", row_id="trans_id")
     days = located.groupBy("terminal_city", F.expr("date(trans_date) AS day")).agg(
         F.count("*").alias("transaction_count"),
@@ -39,7 +40,7 @@ def active_cards(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
             F.expr("max(hll_sketch_estimate(cards)) FILTER (WHERE days_later = 0) AS cards_day"),
             F.expr("hll_sketch_estimate(hll_union_agg(cards)) AS cards_week"),
         )
-        .dropna(subset="transaction_count")
+        .where(not_null("transaction_count"))
     )
 
 
@@ -50,7 +51,7 @@ def amount_quantiles(transactions: DataFrame, percents: tuple[int, ...] = (50, 9
     ``percentile_approx`` would pass amounts through doubles, which can't hold the largest ones.
     """
     group = ["oper_type", "oper_result"]
-    sketches = transactions.dropna(subset=[*group, "amt"]).groupBy(*group).agg(
+    sketches = transactions.where(not_null(*group, "amt")).groupBy(*group).agg(
         F.count("*").alias("amount_count"),
         F.expr(f"kll_sketch_agg_bigint(bigint(amt * 100), {_KLL_SIZE}) AS cents"),
     )
@@ -67,17 +68,19 @@ def heavy_hitters(rows: DataFrame, columns: Mapping[str, str], min_share: float)
     ``columns`` maps each kind to a text column. A frequent-items summary of bounded size proposes
     candidates and misses none; a second scan counts them exactly, and all other values as one.
     """
-    # Nulls would compete for the summary's places, so each column is summarised without them.
-    def candidates(name: str) -> list[str]:
-        return rows.select(name).dropna().freqItems([name], min_share / 2).first()[0]
-
-    proposed = concurrently(rows.sparkSession, *(partial(candidates, n) for n in columns.values()))
-    counts = stack(
-        rows.dropna(subset=name)
-        .groupBy(F.when(F.col(name).isin(values), F.col(name)).alias("key_value"))
-        .agg(F.lit(kind).alias("kind"), F.count("*").alias("estimated_rows"))
-        for (kind, name), values in zip(columns.items(), proposed)
-    )
+
+    def counted(kind: str) -> DataFrame:
+        values = rows.selectExpr(f"{columns[kind]} AS value").dropna()
+        summary = values.freqItems(["value"], min_share / 2)
+        # The summary has at most 2 / min_share places.
+        candidates = F.broadcast(summary.selectExpr("explode(value_freqItems) AS key_value"))
+        return (
+            values.join(candidates, F.col("value") == F.col("key_value"), "left")
+            .groupBy("key_value")
+            .agg(F.lit(kind).alias("kind"), F.count("*").alias("estimated_rows"))
+        )
+
+    counts = stack(concurrently(rows.sparkSession, *(partial(counted, kind) for kind in columns)))
     total = F.sum("estimated_rows").over(Window.partitionBy("kind"))
     heavy = counts.withColumn("heavy", F.col("estimated_rows") >= min_share * total)
     return heavy.where("heavy AND key_value IS NOT NULL").select("kind", "key_value", "estimated_rows")

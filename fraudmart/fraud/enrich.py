@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import count_up_to
+from fraudmart.functions.columns import count_up_to, not_null
 from fraudmart.functions.text import full_name
-from fraudmart.operators.skew import Skew, lookup
+from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.skew import Skew
 from fraudmart.schema import ACCOUNTS, CARDS, CLIENTS, TRANSACTIONS
 from fraudmart.storage.dataset import Tables
 
@@ -50,7 +51,7 @@ def enrich(transactions: DataFrame, owners: DataFrame, terminals: DataFrame) ->
 
 def first_listings(blacklist: DataFrame) -> DataFrame:
     """Each passport's ``first_listed`` day. Listings never end, so later ones decide nothing."""
-    listings = blacklist.dropna(subset=["passport_num", "entry_dt"])
+    listings = blacklist.where(not_null("passport_num", "entry_dt"))
     return listings.groupBy("passport_num").agg(F.min("entry_dt").alias("first_listed"))
 
 
@@ -63,7 +64,7 @@ def listings_as_of(transactions: DataFrame, owners: DataFrame, blacklist: DataFr
     """
     so_far = Window.partitionBy("passport_num").orderBy("entry_dt")
     listings = (
-        blacklist.dropna(subset=["passport_num", "entry_dt"])
+        blacklist.where(not_null("passport_num", "entry_dt"))
         .groupBy("passport_num", "entry_dt")
         .agg(F.min("file_dt").alias("file_dt"))
         .withColumn("known_on", F.min("file_dt").over(so_far))
@@ -73,10 +74,10 @@ def listings_as_of(transactions: DataFrame, owners: DataFrame, blacklist: DataFr
     listed_cards = owners.join(listings, "passport_num").selectExpr(
         "card_num", "passport_num", "listings.entry_dt AS entries", "listings.known_on AS known"
     )
-    timed = transactions.dropna(subset="trans_date")
+    timed = transactions.where(not_null("trans_date"))
     day = F.col("trans_date").cast("date")
     return (
-        lookup(timed, listed_cards, "card_num", row_id="trans_id")
+        selective_lookup(timed, listed_cards, "card_num", row_id="trans_id")
         .where(F.col("entries")[0] <= day)
         .withColumn("applying", count_up_to(F.col("entries"), day, _DAYS_IN_CALENDAR))
         .selectExpr(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fraudmart.fraud import enrich, scope, scoring
 from fraudmart.fraud.history import CardHistory
 from fraudmart.fraud.rules import EVENT_TYPES, OFFICIAL_LABELS, SUCCEEDED
+from fraudmart.functions.columns import not_null
 from fraudmart.schema import FEED_BLACKLIST, REPORT, TERMINALS, TRANSACTIONS
 from fraudmart.sources.deliveries import FeedDeliveries
 from fraudmart.sources.extract import read_sources
@@ -65,7 +66,7 @@ def previous_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def previous_attempts(spark: SparkSession, data_dir: str, attempts: int = 3) -> DataFrame:
     """Each transaction with the time, amount and result of its card's previous ones."""
-    carded = Dataset(spark, data_dir).read(TRANSACTIONS).dropna(subset="card_num")
+    carded = Dataset(spark, data_dir).read(TRANSACTIONS).where(not_null("card_num"))
     names = {"trans_date": "dt", "amt": "amt", "oper_result": "res"}
     earlier = [
         f"attempt_{back}.{column} AS {name}_{back}"

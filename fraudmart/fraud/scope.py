@@ -10,14 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.text import stripped
-from fraudmart.functions.times import interval, wall_clock
+from fraudmart.functions.times import interval, midnight, wall_clock
 from fraudmart.operators.rows import stack, unseen
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.skew import fits_broadcast
 from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TIME, TRANSACTIONS
 from fraudmart.sources import extract
 from fraudmart.sources.deliveries import FeedDeliveries
@@ -46,7 +48,7 @@ def changed_cards(before: Snapshot, after: Snapshot) -> DataFrame:
     if added.has_files(TERMINALS):
         new, old = (enrich.cities(version.read(TERMINALS)) for version in (after, before))
         moved = _differing(new, old, "terminal", ["terminal_city"])
-        uses = lookup(before.read(TRANSACTIONS), moved, "terminal", "left_semi", row_id="trans_id")
+        uses = selective_lookup(before.read(TRANSACTIONS), moved, "terminal", row_id="trans_id")
         causes.append(uses.selectExpr("card_num", "trans_date AS since"))
     return stack(causes).dropna().groupBy("card_num").agg(F.min("since").alias("since"))
 
@@ -58,13 +60,27 @@ def _differing(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str])
 
 
 def history_since(transactions: DataFrame, cards: DataFrame, horizon: timedelta) -> DataFrame:
-    """The given cards' transactions from ``horizon`` before their ``since`` on.
+    """At least the given cards' transactions from ``horizon`` before their ``since`` on.
 
-    That is a gapless end of each card's history. Scoring it finds every hit from ``since`` on,
-    and no hit that scoring everything wouldn't find.
+    Whatever it has of a card is a gapless end of that card's history. Scoring it therefore finds
+    every hit from ``since`` on, and no hit that scoring everything wouldn't find.
     """
-    scoped = lookup(transactions, cards, "card_num", row_id="trans_id")
-    return scoped.where(F.col("trans_date") >= F.col("since") - interval(horizon))
+
+    def reaches(since: Column) -> Column:
+        return F.col("trans_date") >= since - interval(horizon)
+
+    def looked_up(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        found = selective_lookup(rows, wanted, "card_num", row_id="trans_id")
+        return found.where(reaches(F.col("since"))).drop("since")
+
+    if fits_broadcast(cards):
+        return looked_up(transactions, cards)
+    # Most of the cards are just those used on the day being loaded. A filter finds that day's rows
+    # without a join, which leaves only the few cards that reach further back to be looked up.
+    days = cards.groupBy(F.expr("date(since) AS day")).count()
+    usual = wall_clock(midnight(days.agg(F.max_by("day", "count")).first()[0] or date.max))
+    older = looked_up(transactions.where(~reaches(usual)), cards.where(F.col("since") < usual))
+    return stack([transactions.where(reaches(usual)), older])
 
 
 def cards_by_day(
@@ -114,7 +130,7 @@ def _with_changed_owner(
 
 
 def _with_new_listing(blacklist: DataFrame, owners: DataFrame) -> DataFrame:
-    pairs = blacklist.dropna(subset=BLACKLIST.key).groupBy(*BLACKLIST.key)
+    pairs = blacklist.where(not_null(*BLACKLIST.key)).groupBy(*BLACKLIST.key)
     first_days = pairs.agg(F.min("file_dt").alias("file_dt")).select("passport_num", "file_dt")
     return first_days.distinct().join(owners, "passport_num")
 
@@ -128,5 +144,5 @@ def _at_moved_terminal(listed: DataFrame, terminals: DataFrame, transactions: Da
         .groupBy("terminal")
         .agg(F.collect_set("file_dt").alias("days"))
     )
-    uses = lookup(transactions, moved, "terminal", row_id="trans_id")
+    uses = selective_lookup(transactions, moved, "terminal", row_id="trans_id")
     return uses.select(F.explode("days").alias("file_dt"), "card_num")

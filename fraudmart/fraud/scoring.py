@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
@@ -16,9 +16,11 @@ from fraudmart.fraud.rules import (
     contract_ended,
     passport_invalid,
 )
+from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import least_per_key
-from fraudmart.operators.skew import lookup
-from fraudmart.schema import REPORT
+from fraudmart.operators.selective import selective_lookup
+
+EVENT_KEY = ("event_dt", "holder", "event_type")
 
 
 def score(
@@ -45,10 +47,10 @@ def score(
             raise ValueError("the passport rule needs a blacklist")
         owners = owners.join(enrich.first_listings(blacklist), "passport_num", "left")
 
-    timed = transactions.dropna(subset="trans_date")
+    timed = transactions.where(not_null("trans_date"))
     if set(conditions) <= set(VALIDITY_TYPES) and not keep_unflagged:
         lapsed = _lapsed_cards(owners, timed, conditions)
-        rows = lookup(timed, lapsed, "card_num", row_id="trans_id")
+        rows = selective_lookup(timed, lapsed, "card_num", row_id="trans_id")
     else:
         history = CardHistory(
             timed,
@@ -87,16 +89,13 @@ def hits(scored: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def event_key() -> Column:
-    """What makes two hits one event: time, passport and type. Hits without a passport stay apart."""
-    unkeyed_id = "if(passport IS NULL, trans_id, NULL) AS trans_id"
-    return F.expr(f"struct({', '.join(REPORT.key)}, {unkeyed_id}) AS event_key")
+def with_holder(rows: DataFrame) -> DataFrame:
+    """Add ``holder``, whose event a row is: its passport's, or without one its transaction's own."""
+    return rows.withColumn("holder", F.expr("coalesce('p' || passport, 't' || trans_id)"))
 
 
 def events(rule_hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per ``event_key``, with its type labelled, described by its hit with the least id."""
+    """One row per ``EVENT_KEY``, with its type labelled, described by its hit with the least id."""
     if rules.labels:
         rule_hits = rule_hits.replace(dict(rules.labels), subset="event_type")
-    keyed = rule_hits.select("*", event_key())
-    first = least_per_key(keyed, ["event_key"], ["trans_id", "fio", "phone"])
-    return first.selectExpr("*", *(f"event_key.{name}" for name in REPORT.key))
+    return least_per_key(with_holder(rule_hits), EVENT_KEY, ["trans_id", "passport", "fio", "phone"])

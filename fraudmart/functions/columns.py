@@ -16,6 +16,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
+def not_null(*names: str) -> str:
+    """A SQL filter for rows that have all the columns. Unlike ``dropna`` it reaches the scan."""
+    return " AND ".join(f"{name} IS NOT NULL" for name in names)
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array or map literal. Sent as JSON, it takes one call to the JVM and not one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

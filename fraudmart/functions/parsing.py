@@ -31,8 +31,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(_has_form(text, _AMOUNT), pointed.try_cast(MONEY))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A real ``yyyy-MM-dd HH:mm:ss`` as wall-clock time, whatever the session's time zone."""
+def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+    """A real ``yyyy-MM-dd HH:mm:ss`` as wall-clock time, whatever the session's time zone.
+
+    ``pattern`` is a Spark datetime pattern to read in place of that form.
+    """
+    if pattern:
+        is_readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
+        return F.when(is_readable, F.to_timestamp_ntz(text, F.lit(pattern)))
     return F.when(_has_form(text, _TIMESTAMP), text.try_cast(TIME))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import first_label
+from fraudmart.functions.columns import first_label, not_null
 from fraudmart.operators.skew import Skew
 from fraudmart.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ def anomaly_scores(scored: DataFrame) -> DataFrame:
     if it is high; the hour as night or day; the operation as a cash withdrawal or not. ``scored``
     must include unflagged transactions; ``rule_flagged`` tells which ones a rule already reports.
     """
-    rows = scored.dropna(subset="card_num").selectExpr(
+    rows = scored.where(not_null("card_num")).selectExpr(
         "trans_id",
         "card_num",
         "client_id",

@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import not_null
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
 
@@ -26,7 +27,7 @@ def card_segments(transactions: DataFrame, segments: int = 5, starts: int = 3) -
 
     K-means can settle on a poor split, so it runs from several starts at once and the best wins.
     """
-    used = transactions.dropna(subset=["trans_date", "card_num"]).groupBy("card_num")
+    used = transactions.where(not_null("trans_date", "card_num")).groupBy("card_num")
     cards = used.agg(*(F.expr(sql).alias(name) for name, sql in FEATURES.items()))
     cards = materialize(cards, "card-features")
     moments = cards.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()

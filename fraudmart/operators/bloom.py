@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fraudmart.operators.skew import lookup
 
 WORDS = tuple(f"word_{place}" for place in range(4))
-_KEYS_PER_BLOCK = 16
+KEYS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class BloomFilter:
     @classmethod
     def of(cls, rows: DataFrame, key: str, key_count: int) -> BloomFilter:
         """The filter of a column's values, sized for ``key_count`` of them."""
-        block_count = max(math.ceil(key_count / _KEYS_PER_BLOCK), 1)
+        block_count = max(math.ceil(key_count / KEYS_PER_BLOCK), 1)
         return cls(_merged(_own_bits(rows, key, block_count)), block_count)
 
     def including(self, rows: DataFrame, key: str) -> BloomFilter:

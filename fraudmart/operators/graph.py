@@ -29,25 +29,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     downward = edges.selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
     edges = materialize(downward.where("src != dst").distinct(), "edges")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        skew = Skew(_both_ways(edges), "dst")
+        edges = materialize(_small_star(_large_star(edges, skew), skew), "edges")
     return edges.toDF("node", "component")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
+def _least_neighbours(edges: DataFrame, skew: Skew) -> DataFrame:
     least = edges.groupBy("src").agg(F.expr("least(src, min(dst)) AS least"))
-    return edges.join(least, "src")
+    return skew.join(edges, least, "src")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, skew: Skew) -> DataFrame:
     """Point each node's greater neighbours at the least of itself and its neighbours."""
-    upward = _least_neighbours(_both_ways(edges)).where("dst > src")
-    return upward.selectExpr("dst AS src", "least AS dst")
+    upward = _least_neighbours(_both_ways(edges), skew).where("dst > src")
+    return upward.selectExpr("dst AS src", "least AS dst").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, skew: Skew) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    pointed = _least_neighbours(edges).selectExpr("if(dst = least, src, dst) AS src", "least AS dst")
-    return pointed.distinct()
+    least = _least_neighbours(edges, skew)
+    return least.selectExpr("if(dst = least, src, dst) AS src", "least AS dst").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -25,12 +25,16 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Count the table to see whether it may be broadcast; never if the session forbids that."""
-    spark = table.sparkSession
-    limit = BROADCAST_ROWS.of(spark)
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that a broadcast table may have; 0 if the session has turned broadcasts off."""
     forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not forbidden and limit > 0 and table.count() <= limit
+    return 0 if forbidden else BROADCAST_ROWS.of(spark)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count the table to see whether it may be broadcast."""
+    limit = broadcast_limit(table.sparkSession)
+    return limit > 0 and table.count() <= limit
 
 
 class Skew:
@@ -71,7 +75,7 @@ class Skew:
 
     def hot_keys(self, key: str) -> dict[int, int]:
         """For the hash of each key that is too large for one task, the pieces to split it into."""
-        if self.sample is None:
+        if key == self.row_id or self.sample is None:
             return {}
         if key not in self._hot_keys:
             pieces = F.ceil(F.count("*") / self.samples_per_piece).alias("pieces")
@@ -93,9 +97,8 @@ class Skew:
         largest_first = sorted(hot_keys, key=hot_keys.get, reverse=True)
         hashes = constant(largest_first, "array<bigint>")
         counts = constant([hot_keys[key_hash] for key_hash in largest_first], "array<bigint>")
-        key_hash = F.xxhash64(key)
-        pieces = F.when(key_hash.isin(*hot_keys), F.map_from_arrays(hashes, counts)[key_hash])
-        pieces = pieces.otherwise(1)
+        is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in hot_keys)})")
+        pieces = F.when(is_hot, F.map_from_arrays(hashes, counts)[F.xxhash64(key)]).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self.row_id), pieces))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")

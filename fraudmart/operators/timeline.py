@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -62,6 +63,7 @@ class Timeline:
     def is_sliced(self) -> bool:
         return bool(self._cuts)
 
+    @cached_property
     def is_cut(self) -> Column:
         """Whether the row's key has more than one slice."""
         keys = dict.fromkeys(cut.key for cut in self._cuts)
@@ -104,7 +106,7 @@ class Timeline:
             if cut.key is not None:
                 numbers.setdefault(cut.key, [number]).append(number + 1)
         of_cut_key = constant(numbers, "map<string, array<int>>")[F.col(self._key)]
-        number = F.explode(F.coalesce(F.when(self.is_cut(), of_cut_key), F.expr("array(0)")))
+        number = F.explode(F.coalesce(F.when(self.is_cut, of_cut_key), F.expr("array(0)")))
         repeated = table.withColumn(SLICE, number).withColumn(SLICE, self.slice_id(F.col(SLICE)))
         return annotated.join(repeated, self.partition, how).drop(SLICE)
 
@@ -117,7 +119,9 @@ class Timeline:
 
         A null row id stands for the position just before all rows of that time.
         """
-        return self._count_marks(rows, time, row_id).withColumn(name, self._passed("cut")).drop("_marks")
+        # Generated, because a filter pushed down into the search would double with each step.
+        number = F.explode(F.array(self._passed("cut")))
+        return self._count_marks(rows, time, row_id).withColumn(name, number).drop("_marks")
 
     def _ordered_within(self, partition: list[str]) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(F.asc_nulls_last(self._time), self._row_id)
@@ -160,7 +164,7 @@ class Timeline:
         listed = F.lit(f"[{','.join(self._marks.values())}]")
         columns = {
             "_all": F.from_json(listed, f"array<{_POSITION_TYPE}>", _EXACT_TIMES),
-            "_here": F.when(self.is_cut(), F.expr(self._position(time, row_id))),
+            "_here": F.when(self.is_cut, F.expr(self._position(time, row_id))),
             "_marks": F.lit(0),
         }
         rows = rows.withColumns(columns)

@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import TICK, interval_sql
 from fraudmart.operators.rows import stack
 from fraudmart.operators.skew import Skew
@@ -33,13 +34,17 @@ def trailing_sums(
     values = timeline.with_slice_number(values, "number", time, row_id)
     if timeline.is_sliced:
         longest = max(period for _, period in measures.values())
-        instants = values.where(timeline.is_cut()).groupBy(key, time, F.col("number").alias("home"))
-        instants = instants.agg(*(F.sum(name).alias(name) for name in measures))
-        for name, delay in (("first", timedelta(0)), ("last", longest + TICK)):
-            moment = f"{time} + {interval_sql(delay)}"
-            instants = timeline.with_slice_number(instants, name, moment, "NULL")
-        copies = instants.withColumn("number", F.explode(F.sequence("first", "last")))
-        values = stack([values, copies.where("number != home").drop("home", "first", "last")])
+        shared = values.where(timeline.is_cut)
+        for name, moment in (("first", time), ("last", f"{time} + {interval_sql(longest + TICK)}")):
+            shared = timeline.with_slice_number(shared, name, moment, "NULL")
+        copies = (
+            shared.where("first < last")
+            .groupBy(key, time, "first", "last", F.col("number").alias("home"))
+            .agg(*(F.sum(name).alias(name) for name in measures))
+            .withColumn("number", F.explode(F.sequence("first", "last")))
+            .where("number != home")
+        )
+        values = stack([values, copies.drop("home", "first", "last")])
     values = values.withColumn(SLICE, timeline.slice_id(F.col("number")))
     values = values.repartition(*timeline.partition)
 
@@ -54,4 +59,4 @@ def trailing_sums(
         f" - {running_sum(name, f'{interval_sql(period + TICK)} PRECEDING')} AS {name}"
         for name, (_, period) in measures.items()
     ]
-    return values.selectExpr(row_id, key, *sums).dropna(subset=row_id)
+    return values.selectExpr(row_id, key, *sums).where(not_null(row_id))

@@ -31,6 +31,7 @@ class DailyLoad:
     ``rules``: how to score; None leaves the report as it is.
     ``strict``: fail the day on an invalid row, instead of quarantining the row.
     ``inclusive``: extract the source rows dated on a mark again.
+    ``time_format``: the Spark pattern of transaction times, if it isn't ``yyyy-MM-dd HH:mm:ss``.
     """
 
     warehouse: Warehouse
@@ -39,10 +40,15 @@ class DailyLoad:
     rules: Rules | None = DEFAULT_RULES
     strict: bool = False
     inclusive: bool = False
+    time_format: str | None = None
+
+    def loaded_tokens(self) -> set[str]:
+        """The days that the ledger records as loaded, as ``DDMMYYYY``."""
+        return {token for (token,) in control.loaded_tokens(self.warehouse.snapshot()).collect()}
 
     def pending_days(self) -> list[date]:
         """The complete days that aren't loaded, oldest first. An incomplete day blocks no other."""
-        loaded = self._loaded_tokens()
+        loaded = self.loaded_tokens()
         days = self.deliveries.days().items()
         return [day for day, complete in days if complete and day_token(day) not in loaded]
 
@@ -60,7 +66,7 @@ class DailyLoad:
     def load(self, day: date, load_time: datetime | None = None) -> bool:
         """Load one day, by default as of the midnight that ends it. False if it is already loaded."""
         self._acknowledge()
-        if day_token(day) in self._loaded_tokens():
+        if day_token(day) in self.loaded_tokens():
             log.info("%s is already loaded", day)
             return False
         self._load(day, load_time or end_of(day))
@@ -75,7 +81,7 @@ class DailyLoad:
 
         staged, *_ = concurrently(
             draft.spark,
-            lambda: staging.stage_transactions(draft, delivery.transactions),
+            lambda: staging.stage_transactions(draft, delivery.transactions, self.time_format),
             lambda: self._sync_sources(draft, load_time),
             lambda: _load_terminals(draft, delivery, load_time),
             lambda: _load_blacklist(draft, delivery),
@@ -106,9 +112,6 @@ class DailyLoad:
             if day := draft.notes.pop(_UNACKNOWLEDGED, None):
                 self.deliveries.acknowledge(date.fromisoformat(day))
 
-    def _loaded_tokens(self) -> set[str]:
-        return {token for (token,) in control.loaded_tokens(self.warehouse.snapshot()).collect()}
-
     def _sync_sources(self, draft: Draft, load_time: datetime) -> None:
         if self.sources is not None:
             dimensions.sync_sources(draft, self.sources, load_time, self.inclusive)

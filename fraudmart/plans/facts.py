@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fraudmart.functions.columns import first_label
 from fraudmart.operators.constraints import has_null_key, is_too_long
 from fraudmart.operators.rows import least_per_key, stack, unseen
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import Skew
 from fraudmart.schema import BLACKLIST, CARDS, QUARANTINE, TERMINALS, TRANSACTIONS
+from fraudmart.session import concurrently
 from fraudmart.storage.warehouse import Draft
 
 
@@ -19,8 +21,9 @@ def unknown_parents(has_card: str, has_terminal: str) -> Column:
     return first_label({"both": no_card & no_terminal, "card": no_card, "terminal": no_terminal})
 
 
-def match_parents(rows: DataFrame, skew: Skew, cards: DataFrame, terminals: DataFrame) -> DataFrame:
+def match_parents(rows: DataFrame, cards: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``unknown``: which of a row's card and terminal is null or not in its dimension."""
+    skew = Skew(rows, "trans_id")
     known_cards = cards.selectExpr("card_num", "true AS has_card")
     known_terminals = terminals.selectExpr("terminal_id AS terminal", "true AS has_terminal")
     rows = skew.lookup(rows, known_cards, "card_num", "left")
@@ -29,25 +32,44 @@ def match_parents(rows: DataFrame, skew: Skew, cards: DataFrame, terminals: Data
     return rows.withColumn("unknown", unknown).drop("has_card", "has_terminal")
 
 
-def new_transactions(matched: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each id that isn't stored, its earliest delivery; within a day, its least row.
+def stored_again(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The stored transactions whose id was delivered again.
 
-    A resent id may carry any time, so all stored ids are compared, and only the ids.
+    A resent id may carry any time, so all stored ids are read, but they aren't all shuffled.
     """
+    ids = delivered.select("trans_id").distinct()
+    return selective_lookup(stored, ids, "trans_id", "left_semi", row_id="trans_id")
+
+
+def new_transactions(matched: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each id that isn't stored, its earliest delivery; within a day, its least row."""
     first = least_per_key(matched, TRANSACTIONS.key, ["file_dt", *TRANSACTIONS.attributes])
     return unseen(first, stored, TRANSACTIONS.key)
 
 
 def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
     """Append and return the new transactions; quarantine those with an unknown card or terminal."""
-    skew = Skew(staged, "trans_id")
-    checked = match_parents(staged, skew, draft.read(CARDS), draft.read(TERMINALS))
-    new = new_transactions(checked.where("unknown IS NULL"), draft.read(TRANSACTIONS))
+    checked, resent = concurrently(
+        draft.spark,
+        lambda: match_parents(staged, draft.read(CARDS), draft.read(TERMINALS)),
+        lambda: stored_again(draft.read(TRANSACTIONS), staged),
+    )
+    new = new_transactions(checked.where("unknown IS NULL"), resent)
     unmatched = checked.where("unknown IS NOT NULL").selectExpr("*", "'unknown_' || unknown AS reason")
     written = draft.append(TRANSACTIONS, stack([new, unmatched]), QUARANTINE[TRANSACTIONS])
     return written.read(TRANSACTIONS)
 
 
+def retry_unmatched(draft: Draft) -> DataFrame:
+    """Append and return the quarantined transactions whose card and terminal are known by now.
+
+    The others stay in quarantine. The next scoring of the report picks up the appended ones.
+    """
+    held = draft.read(QUARANTINE[TRANSACTIONS]).drop("reason")
+    draft.truncate(QUARANTINE[TRANSACTIONS])
+    return append_transactions(draft, held)
+
+
 def screen_blacklist(cleaned: DataFrame) -> DataFrame:
     """Add the ``reason`` that keeps a row out of the blacklist fact, or null."""
     reasons = {"null_key": has_null_key(BLACKLIST), "too_long": is_too_long(BLACKLIST)}

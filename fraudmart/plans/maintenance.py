@@ -1,4 +1,4 @@
-"""Creating, adopting and resetting a warehouse."""
+"""Creating, adopting, resetting and compacting a warehouse."""
 
 from __future__ import annotations
 
@@ -82,3 +82,12 @@ def reset(warehouse: Warehouse) -> list[Table]:
         for table in emptied:
             draft.truncate(table)
     return emptied
+
+
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table that many loads have appended to as one folder of well-sized files.
+
+    After a fact or the report is compacted, the next load scores the whole history once.
+    """
+    with warehouse.change() as draft:
+        draft.replace(table, draft.read(table).hint("rebalance"))

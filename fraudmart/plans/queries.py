@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,20 @@ from pyspark.sql import functions as F
 from fraudmart import schema
 from fraudmart.fraud import enrich, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
-from fraudmart.functions.times import day_token, end_of, end_of_day, midnight, wall_clock
+from fraudmart.functions.columns import not_null
+from fraudmart.functions.times import end_of, end_of_day, midnight, wall_clock
 from fraudmart.operators import merge
-from fraudmart.operators.rows import literal_rows, stack
-from fraudmart.plans import control, dimensions, facts, maintenance, report, staging, validation
+from fraudmart.operators.rows import stack
+from fraudmart.plans import control, dimensions, facts, maintenance, report, staging, strict
 from fraudmart.plans.daily import DailyLoad
 from fraudmart.plans.maintenance import sandbox
 from fraudmart.quality.post_load import row_counts
+from fraudmart.session import concurrently
 from fraudmart.sources import extract, feeds
 from fraudmart.sources.deliveries import FeedDeliveries
 from fraudmart.storage.dataset import LOADED_THROUGH, Dataset
-from fraudmart.storage.scratch import materialize
-from fraudmart.storage.warehouse import Draft
+from fraudmart.storage.scratch import scratch_folder
+from fraudmart.storage.warehouse import Draft, Warehouse
 
 MARK = midnight(LOADED_THROUGH)
 NEXT_DAY = LOADED_THROUGH + timedelta(days=1)
@@ -64,48 +67,18 @@ def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         for day in finished:
             job.load(day)
         # Written up to its transactions but never published, as if the process had been killed.
-        unscored = DailyLoad(job.warehouse, job.deliveries, job.sources, rules=None)
-        unscored.write(job.warehouse.draft(), interrupted, end_of(interrupted))
-    job.backfill()
-    return job.warehouse.read(schema.TRANSACTIONS)
+        replace(job, rules=None).write(job.warehouse.draft(), interrupted, end_of(interrupted))
+    reopened = Warehouse(spark, job.warehouse.root)
+    replace(job, warehouse=reopened).backfill()
+    return reopened.read(schema.TRANSACTIONS)
 
 
 def strict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day of the feeds fares when one invalid row fails its day and stops the run."""
     data = Dataset(spark, data_dir)
     tables = (schema.TRANSACTIONS, schema.CARDS, schema.TERMINALS)
-    warehouse = sandbox(data, tables, LOADED_THROUGH)
-    deliveries = FeedDeliveries.of(data)
-    recorded = {token for (token,) in control.loaded_tokens(warehouse.snapshot()).collect()}
-    failed = date.max
-    try:
-        DailyLoad(warehouse, deliveries, rules=None, strict=True).backfill()
-    except validation.InvalidDay as failure:
-        failed = failure.day
-
-    def status(day: date, complete: bool) -> str:
-        if day_token(day) in recorded:
-            return "skipped"
-        if not complete:
-            return "incomplete"
-        return "loaded" if day < failed else "failed" if day == failed else "blocked"
-
-    days = [(day, status(day, complete)) for day, complete in deliveries.days().items()]
-    rows = [
-        literal_rows(spark, days, "file_dt date, status string"),
-        materialize(validation.invalid_rows(deliveries), "invalid-rows"),
-        warehouse.read(schema.TRANSACTIONS).selectExpr("file_dt", "true AS added").dropna(),
-    ]
-    inputs = ("transactions", "terminals", "blacklist")
-    return (
-        stack(rows)
-        .groupBy("file_dt")
-        .agg(
-            *(F.expr(f"count_if(input = '{name}') AS bad_{name}") for name in inputs),
-            F.max("status").alias("status"),
-            F.count("added").alias("added"),
-        )
-    )
+    job = DailyLoad(sandbox(data, tables, LOADED_THROUGH), FeedDeliveries.of(data), rules=None)
+    return strict.backfill_or_stop(job, scratch_folder(spark, "invalid-rows"))
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +128,7 @@ def sync_dimensions(spark: SparkSession, data_dir: str, mark: datetime = MARK) -
 
     def outcomes(source: extract.Source) -> DataFrame:
         table = source.dimension
-        staged = draft.read(source.staging).dropna(subset=table.key)
+        staged = draft.read(source.staging).where(not_null(*table.key))
         screened = dimensions.screen(draft, table, staged, wall_clock(NEXT_LOAD_TIME))
         return (
             merge.classify(data.read(table), screened, table)
@@ -198,19 +171,23 @@ def scd1_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_dimension(Dataset(spark, data_dir), extract.CARD_SOURCE)
 
 
+def _merge_terminal_lists(draft: Draft, data: Dataset) -> None:
+    listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS))
+    dimensions.merge_into(draft, schema.TERMINALS, listed, end_of_day("file_dt"))
+
+
 def scd1_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal dimension after upserting every day's list, oldest first."""
     data = Dataset(spark, data_dir)
-    listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS))
     with sandbox(data, [schema.TERMINALS]).change() as draft:
-        dimensions.merge_into(draft, schema.TERMINALS, listed, end_of_day("file_dt"))
+        _merge_terminal_lists(draft, data)
     return draft.read(schema.TERMINALS)
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh would do to each client, and which columns it would change."""
     data = Dataset(spark, data_dir)
-    offered = merge.one_per_key(data.read(schema.SRC_CLIENTS).dropna(subset="client_id"), schema.CLIENTS)
+    offered = merge.one_per_key(data.read(schema.SRC_CLIENTS).where(not_null("client_id")), schema.CLIENTS)
     return merge.classify(data.read(schema.CLIENTS), offered, schema.CLIENTS).selectExpr(
         "client_id",
         "if(conflict, 'conflict', change_kind) AS change_kind",
@@ -221,7 +198,7 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validity periods of each terminal's versions, which the dimension itself overwrites."""
     data = Dataset(spark, data_dir)
-    listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS)).dropna(subset="terminal_id")
+    listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS)).where(not_null("terminal_id"))
     agreed = merge.one_per_key(listed, schema.TERMINALS, ["file_dt"]).where("NOT conflict")
     with sandbox(data, []).change() as draft:
         periods = merge.validity_periods(agreed, schema.TERMINALS, "file_dt")
@@ -245,6 +222,22 @@ def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
         return facts.append_transactions(draft, staged)
 
 
+def retry_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transactions that first lacked a card or terminal, and load once those have arrived."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, loaded_through=LOADED_THROUGH)
+    with warehouse.change() as draft:
+        staged = staging.stage_transactions(draft, data.read(schema.FEED_TRANSACTIONS))
+        facts.append_transactions(draft, staged)
+    with warehouse.change() as draft:
+        concurrently(
+            spark,
+            lambda: dimensions.sync_sources(draft, extract.read_sources(data), NEXT_LOAD_TIME),
+            lambda: _merge_terminal_lists(draft, data),
+        )
+        return facts.retry_unmatched(draft)
+
+
 def _report_on(
     draft: Draft, data: Dataset, transactions: DataFrame, load_time: datetime, rules: Rules
 ) -> None:

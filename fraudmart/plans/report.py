@@ -28,8 +28,8 @@ def append_events(
     A hit whose client has no passport number can't be reported, and is quarantined once.
     """
     stored = stack([draft.read(REPORT), draft.read(QUARANTINE[REPORT])])
-    stored_keys = stored.select(scoring.event_key())
-    new = unseen(scoring.events(scoring.hits(scored), rules), stored_keys, ["event_key"])
+    events = scoring.events(scoring.hits(scored), rules)
+    new = unseen(events, scoring.with_holder(stored), scoring.EVENT_KEY)
     stamped = new.withColumns(
         {"report_dt": wall_clock(load_time), "reason": F.when(F.isnull("passport"), "no_passport")}
     )
@@ -47,7 +47,7 @@ def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULE
     if before and transactions.count() > RESCORE_ALL_ROWS.of(draft.spark):
         cards = materialize(scope.changed_cards(before, draft), "changed-cards")
         affected = scope.history_since(transactions, cards, rules.horizon)
-        transactions = materialize(affected.select(*TRANSACTIONS.columns), "affected-history")
+        transactions = materialize(affected, "affected-history")
     scored = scoring.score(
         transactions,
         enrich.owners_in(draft),

@@ -19,9 +19,11 @@ from fraudmart.sources.extract import Source, SourceRows, extract
 from fraudmart.storage.warehouse import Draft
 
 
-def stage_transactions(draft: Draft, delivered: DataFrame) -> DataFrame:
+def stage_transactions(
+    draft: Draft, delivered: DataFrame, time_format: str | None = None
+) -> DataFrame:
     """Stage and return the valid transactions, and quarantine the others."""
-    cleaned = feeds.clean_transactions(delivered)
+    cleaned = feeds.clean_transactions(delivered, time_format)
     draft.replace(STG_TRANSACTIONS, cleaned, QUARANTINE[STG_TRANSACTIONS])
     return draft.read(STG_TRANSACTIONS)
 

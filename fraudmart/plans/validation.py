@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from fraudmart.functions.columns import first_label
 from fraudmart.operators.constraints import has_null_key, is_too_long, repeated_keys
 from fraudmart.operators.rows import stack
+from fraudmart.operators.skew import Skew
 from fraudmart.plans.facts import screen_blacklist
 from fraudmart.schema import FEED_TERMINALS, QUARANTINE, REFUSED_FILES, TERMINALS, TRANSACTIONS
 from fraudmart.sources import feeds
 from fraudmart.sources.deliveries import Delivery, FeedDeliveries
 from fraudmart.storage.warehouse import Snapshot
 
+INPUTS = ("transactions", "terminals", "blacklist")
+
 
 class InvalidDay(Exception):
     """A strict load refused a day. ``rows`` has the ``input``, ``reason`` and ``record`` of each."""
@@ -32,20 +35,21 @@ def invalid_rows(delivered: Delivery | FeedDeliveries) -> DataFrame:
 
     Unlike a lenient load, this refuses a terminal listed twice in a day even if the rows agree.
     """
-    terminals = feeds.clean_terminals(delivered.terminals)
-    key = list(FEED_TERMINALS.key)
+    listed = feeds.clean_terminals(delivered.terminals)
+    listed = listed.withColumn("key", F.struct(*FEED_TERMINALS.key))
+    repeats = repeated_keys(listed, ["key"])
+    terminals = Skew(listed, "row_id").join(listed, repeats, "key", "left")
     reasons = {
         "null_key": has_null_key(TERMINALS),
         "repeated_key": F.isnotnull("row_count"),
         "too_long": is_too_long(TERMINALS),
     }
-    terminals = terminals.join(repeated_keys(terminals, key), key, "left")
-    screened = {
-        "transactions": feeds.clean_transactions(delivered.transactions),
-        "terminals": terminals.withColumn("reason", first_label(reasons)).drop("row_count"),
-        "blacklist": screen_blacklist(feeds.clean_blacklist(delivered.blacklist)),
-    }
-    return _described(screened.items(), "file_dt")
+    screened = (
+        feeds.clean_transactions(delivered.transactions),
+        terminals.withColumn("reason", first_label(reasons)).drop("key", "row_count"),
+        screen_blacklist(feeds.clean_blacklist(delivered.blacklist)),
+    )
+    return _described(zip(INPUTS, screened), "file_dt")
 
 
 def check_delivery(delivery: Delivery) -> None:

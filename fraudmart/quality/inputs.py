@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart import schema
-from fraudmart.functions.columns import any_of
+from fraudmart.functions.columns import any_of, not_null
 from fraudmart.functions.text import stripped
 from fraudmart.operators.constraints import missing_parents, repeated_keys
 from fraudmart.operators.rows import stack
@@ -46,7 +46,7 @@ def as_loaded(data: Tables, table: Table) -> DataFrame:
 def repeated_input_keys(data: Tables) -> DataFrame:
     """Each input's keys that occur in more than one row, their parts joined by ``|``."""
     return stack(
-        repeated_keys(as_loaded(data, table).dropna(subset=table.key), table.key).select(
+        repeated_keys(as_loaded(data, table).where(not_null(*table.key)), table.key).select(
             F.lit(table.name).alias("table_name"),
             F.concat_ws("|", *table.key).alias("key_value"),
             "row_count",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudmart import schema
+from fraudmart.functions.columns import any_of
 from fraudmart.operators import constraints
 from fraudmart.operators.rows import stack
 from fraudmart.schema import BLACKLIST, DIMENSIONS, LEDGER, MARKS, REPORT, TRANSACTIONS, Table
@@ -59,3 +61,36 @@ def summary(warehouse: Tables) -> DataFrame:
     rows = stack(part.withColumn("section", F.lit(name)) for name, part in sections.items())
     position = F.row_number().over(Window.partitionBy("section").orderBy("sort_key", "item"))
     return rows.select("section", "item", position.alias("position"), "cnt", "at_time")
+
+
+def constraint_violations(warehouse: Tables, tables: Sequence[Table] = COUNTED_TABLES) -> DataFrame:
+    """For each declared constraint of the tables, the number of rows that break it.
+
+    Loads keep all of them. Adopted files may not, since Parquet enforces nothing.
+    """
+    checks = []
+    for table in tables:
+        rows = warehouse.read(table)
+        found = {"unique_key": constraints.repeated_keys(rows, table.key)}
+        for link, parent in table.parents.items():
+            parent_keys = warehouse.read(parent).select(*parent.key)
+            found[f"parent_of_{link}"] = constraints.missing_parents(rows.select(link), parent_keys)
+        by_key = (
+            keys.selectExpr(f"'{name}' AS constraint_name", "coalesce(sum(row_count), 0) AS violations")
+            for name, keys in found.items()
+        )
+        by_row = rows.agg(
+            F.count_if(any_of(map(F.isnull, table.required))).alias("required_values"),
+            F.count_if(constraints.is_too_long(table)).alias("text_widths"),
+        ).unpivot([], None, "constraint_name", "violations")
+        checks.append(stack([by_row, *by_key]).select(F.lit(table.name).alias("table_name"), "*"))
+    return stack(checks)
+
+
+def quarantine_counts(warehouse: Tables) -> DataFrame:
+    """How many rows or files each quarantine table holds, for each reason."""
+    held = stack(
+        warehouse.read(table).select(F.lit(table.name).alias("table_name"), "reason")
+        for table in (*schema.QUARANTINE.values(), schema.REFUSED_FILES)
+    )
+    return held.groupBy("table_name", "reason").agg(F.count("*").alias("row_count"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schema
 from fraudmart.operators.rows import stack
+from fraudmart.plans.maintenance import STORED_TABLES
 from fraudmart.plans.queries import MARK, feed_load
 from fraudmart.quality import inputs, post_load, reconcile
 from fraudmart.schema import Field, Table
@@ -49,6 +50,20 @@ def qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_load.summary(job.warehouse.snapshot())
 
 
+def quarantine_summary(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31)
+) -> DataFrame:
+    """What loading one day of the feeds sets aside, by table and reason."""
+    job = feed_load(Dataset(spark, data_dir))
+    job.load(day)
+    return post_load.quarantine_counts(job.warehouse.snapshot())
+
+
+def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each declared key, parent link, required column and width."""
+    return post_load.constraint_violations(Dataset(spark, data_dir), STORED_TABLES)
+
+
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that occur more than once in a source or feed."""
     return inputs.repeated_input_keys(Dataset(spark, data_dir))
@@ -98,8 +113,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction ids that arrived with differing content, of which the fact keeps only one."""
     data = Dataset(spark, data_dir)
-    staged = _cleaned_transactions(data).where("reason IS NULL")
-    return reconcile.conflicting_ids(staged, data.read(schema.TRANSACTIONS))
+    return reconcile.conflicting_ids(_cleaned_transactions(data), data.read(schema.TRANSACTIONS))
+
+
+def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored successes that differ only in their ids, and the money that was charged too much."""
+    return reconcile.repeated_charges(Dataset(spark, data_dir).read(schema.TRANSACTIONS))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import first_label, money_total
+from fraudmart.fraud.rules import SUCCEEDED
+from fraudmart.functions.columns import first_label, money_total, not_null
 from fraudmart.operators.rows import stack
 from fraudmart.operators.skew import Skew
 from fraudmart.plans import facts
@@ -21,13 +22,14 @@ def row_accounts(
     cleaned: DataFrame, stored: DataFrame, cards: DataFrame, terminals: DataFrame
 ) -> DataFrame:
     """For each day, its delivered rows split into quarantined, unmatched, repeated and loaded."""
-    checked = facts.match_parents(cleaned, Skew(cleaned, "row_id"), cards, terminals)
+    checked = facts.match_parents(cleaned, cards, terminals)
     received = checked.groupBy("file_dt").agg(
         F.count("*").alias("received"),
         F.count("reason").alias("quarantined"),
         F.expr("count_if(reason IS NULL AND unknown IS NOT NULL) AS unmatched"),
     )
-    new = facts.new_transactions(checked.where("reason IS NULL AND unknown IS NULL"), stored)
+    matched = checked.where("reason IS NULL AND unknown IS NULL")
+    new = facts.new_transactions(matched, facts.stored_again(stored, cleaned))
     totals = stack([received, new.select("file_dt", "trans_id", "amt")]).groupBy("file_dt").agg(
         *(F.sum(name).alias(name) for name in ("received", "quarantined", "unmatched")),
         F.count("trans_id").alias("loaded"),
@@ -62,7 +64,7 @@ def unmatched_rows(
     rows = skew.lookup(rows, terminal_status.toDF("terminal", "has_terminal"), "terminal", "left")
     unknown = facts.unknown_parents("has_card", "has_terminal")
     retryable = F.isnotnull("has_card") & F.isnotnull("has_terminal")
-    return rows.withColumns({"unknown": unknown, "retryable": retryable}).dropna(subset="unknown")
+    return rows.withColumns({"unknown": unknown, "retryable": retryable}).where(not_null("unknown"))
 
 
 def _stored_or_coming(stored: DataFrame, coming: DataFrame, key: str) -> DataFrame:
@@ -71,11 +73,11 @@ def _stored_or_coming(stored: DataFrame, coming: DataFrame, key: str) -> DataFra
     return keys.groupBy(key).agg(F.count("stored") > 0)
 
 
-def conflicting_ids(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ids that were delivered or stored with more than one content."""
+def conflicting_ids(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ids that were validly delivered or stored with more than one content."""
     # Stored ids are unique, so only those that were delivered again can have two versions.
-    resent = stored.join(staged.select("trans_id").distinct(), "trans_id", "left_semi")
-    pooled = stack([staged, resent.withColumn("stored", F.lit(True))])
+    resent = facts.stored_again(stored, cleaned).withColumn("stored", F.lit(True))
+    pooled = stack([cleaned.where("reason IS NULL"), resent])
     versions = pooled.groupBy(*TRANSACTIONS.columns).agg(
         F.count("*").alias("copies"), F.count("stored").alias("stored_copies")
     )
@@ -89,12 +91,23 @@ def conflicting_ids(staged: DataFrame, stored: DataFrame) -> DataFrame:
     return per_id.where("versions > 1")
 
 
+def repeated_charges(transactions: DataFrame) -> DataFrame:
+    """Groups of timed successes that are equal in all but their id, and the money charged too much.
+
+    The fact's key can't catch a charge that is sent again under a new id.
+    """
+    content = [name for name in TRANSACTIONS.attributes if name != "oper_result"]
+    charges = transactions.where(SUCCEEDED).where(not_null("trans_date", "card_num", "amt"))
+    groups = charges.groupBy(*content).agg(F.count("*").alias("charges")).where("charges > 1")
+    return groups.withColumn("surplus_amt", F.expr("CAST(amt * (charges - 1) AS decimal(28,2))"))
+
+
 def delivery_lags(cleaned: DataFrame) -> DataFrame:
     """For each delivery, the business days that its rows belong to, with their share of it."""
     days = (
         cleaned.groupBy("file_dt", F.col("trans_date").cast("date").alias("trans_day"))
         .agg(F.count("*").alias("row_count"), F.count_distinct("card_num").alias("card_count"))
-        .dropna(subset="trans_day")
+        .where(not_null("trans_day"))
     )
     return days.select(
         "file_dt",
@@ -119,7 +132,7 @@ def missed_changes(
             dimension.select(*table.key, *table.attributes).withColumn("stored", F.lit(True)),
         ]
     )
-    versions = pooled.dropna(subset=table.key).groupBy(*table.key, *table.attributes)
+    versions = pooled.where(not_null(*table.key)).groupBy(*table.key, *table.attributes)
     versions = versions.agg(*(F.count_if(n).alias(n) for n in ("offered", "extracted", "stored")))
     problem = first_label(
         {
@@ -132,14 +145,14 @@ def missed_changes(
         F.when(F.sum("extracted") == 0, problem).alias("problem"),
         F.sum("offered").alias("source_rows"),
     )
-    return per_key.dropna(subset="problem")
+    return per_key.where(not_null("problem"))
 
 
 def dropped_from_list(listed: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
     """The keys of earlier lists, or of ``stored``, that the latest daily list doesn't have."""
     latest = listed.agg(F.max("file_dt")).scalar()
     mentions = stack([listed.select(key, "file_dt")] + ([stored.select(key)] if stored else []))
-    per_key = mentions.dropna(subset=key).groupBy(F.col(key).alias("entry_key"))
+    per_key = mentions.where(not_null(key)).groupBy(F.col(key).alias("entry_key"))
     return per_key.agg(
         F.max("file_dt").alias("last_listed"), F.count_distinct("file_dt").alias("days_listed")
     ).where(F.isnull("last_listed") | (F.col("last_listed") < latest))

@@ -10,13 +10,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import day_token
 from fraudmart.operators.rows import stack
 from fraudmart.schema import FEED_BLACKLIST, FEED_TERMINALS, FEED_TRANSACTIONS
 from fraudmart.session import concurrently
 from fraudmart.sources import manifest, workbooks
+from fraudmart.sources.delimited import FileRows
 from fraudmart.sources.landing import LandingArea
-from fraudmart.sources.manifest import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES, FileKind
+from fraudmart.sources.manifest import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES
 from fraudmart.storage.dataset import Tables
 
 
@@ -45,7 +47,7 @@ class Deliveries(Protocol):
 
 
 def _completeness(kinds_by_day: DataFrame) -> dict[date, bool]:
-    days = manifest.file_sets(kinds_by_day.dropna(subset="file_dt"), "file_dt")
+    days = manifest.file_sets(kinds_by_day.where(not_null("file_dt")), "file_dt")
     return dict(sorted(days.select("file_dt", "complete").collect()))
 
 
@@ -91,45 +93,47 @@ class FileDeliveries:
         self._archive = archive
         self._manifest = manifest.daily_files(landing.list_files())
 
-    @cached_property
-    def _contents(self) -> list[DataFrame]:
-        landing = self._landing
-        return concurrently(
-            landing.spark, lambda: landing.transaction_lines(landing.spark.read), landing.workbooks
-        )
-
-    def _files_of(self, day: date) -> DataFrame:
-        return self._manifest.where(F.col("file_token") == day_token(day))
-
     def days(self) -> dict[date, bool]:
         return _completeness(self._manifest)
 
     def delivery(self, day: date) -> Delivery:
-        lines, books = self._contents
-        listed = self._files_of(day)
-
-        def only(kind: FileKind, rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("file_name") == kind.file_name(day_token(day)))
-
-        def listed_books(kind: FileKind) -> DataFrame:
-            return only(kind, books).join(only(kind, listed), "folder", "left_semi")
-
-        outcomes = concurrently(
-            self._landing.spark,
-            lambda: self._landing.read_delimited(
-                only(TRANSACTION_FILES, listed).where("size_bytes > 0"),
-                only(TRANSACTION_FILES, lines),
-                FEED_TRANSACTIONS.columns,
-            ),
-            lambda: workbooks.read_terminal_workbooks(listed_books(TERMINAL_FILES)),
-            lambda: workbooks.read_blacklist_workbooks(listed_books(BLACKLIST_FILES)),
-        )
-        empty = listed.where("size_bytes = 0").selectExpr("folder", "file_name", "'empty' AS reason")
-        return Delivery(
-            day,
-            *(outcome.rows.withColumn("file_dt", F.lit(day)) for outcome in outcomes),
-            refused_files=stack([empty, *(outcome.refused_files for outcome in outcomes)]),
-        )
+        feeds, refused_files = self._contents
+        dated = (_of_day(rows, day).withColumn("file_dt", F.lit(day)) for rows in feeds)
+        return Delivery(day, *dated, refused_files=_of_day(refused_files, day))
 
     def acknowledge(self, day: date) -> None:
-        self._landing.archive(self._files_of(day), self._archive)
+        self._landing.archive(_of_day(self._manifest, day), self._archive)
+
+    @cached_property
+    def _contents(self) -> tuple[list[DataFrame], DataFrame]:
+        """The rows of each kind, and the refused files.
+
+        Headers and workbooks are read once for all days. Text is read when its day is loaded.
+        """
+        landing, filled = self._landing, self._manifest.where("size_bytes > 0")
+
+        def read_text() -> FileRows:
+            lines = landing.transaction_lines(landing.spark.read)
+            named = filled.where(TRANSACTION_FILES.matches())
+            return landing.read_delimited(named, lines, FEED_TRANSACTIONS.columns)
+
+        def read_books() -> list[FileRows]:
+            books = landing.workbooks().join(filled, ["folder", "file_name"], "left_semi")
+            return concurrently(
+                landing.spark,
+                lambda: workbooks.read_terminal_workbooks(books.where(TERMINAL_FILES.matches())),
+                lambda: workbooks.read_blacklist_workbooks(books.where(BLACKLIST_FILES.matches())),
+            )
+
+        text, sheets = concurrently(landing.spark, read_text, read_books)
+        empty = self._manifest.where("size_bytes = 0").select("folder", "file_name")
+        refused = [empty.withColumn("reason", F.lit("empty")), text.refused_files]
+        return (
+            [text.rows, *(sheet.rows.withColumnRenamed("row_no", "row_id") for sheet in sheets)],
+            stack(refused + [sheet.refused_files for sheet in sheets]).distinct(),
+        )
+
+
+def _of_day(rows: DataFrame, day: date) -> DataFrame:
+    names = [kind.file_name(day_token(day)) for kind in manifest.KINDS]
+    return rows.where(F.col("file_name").isin(names))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich, scope, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, SEQUENCE_TYPES, Rules
+from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import stack, unseen
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import lookup
 from fraudmart.plans import staging
 from fraudmart.schema import BLACKLIST, FEED_TRANSACTIONS, TIME, TRANSACTIONS, Field, Table
@@ -43,20 +45,24 @@ def sequence_alerter(
     judges that stretch again, raises what is new, and withdraws what a late row has disproved.
     """
 
+    def alerts_in(history: DataFrame) -> DataFrame:
+        flagged = scoring.score(history, owners, terminals=terminals, types=SEQUENCE_TYPES, rules=rules)
+        return scoring.hits(flagged, "card_num")
+
     def apply(draft: Draft, batch: DataFrame) -> None:
-        is_first = not draft.has_files(SEEN_TRANSACTIONS)
-        usable = batch.dropna(subset=["card_num", "trans_date"])
-        judged = arrived = draft.append(SEEN_TRANSACTIONS, usable).read(SEEN_TRANSACTIONS)
-        superseded, in_scope = draft.read(SEQUENCE_ALERTS), F.lit(True)
-        if not is_first:
-            cards = arrived.groupBy("card_num").agg(F.min("trans_date").alias("since"))
-            recent = scope.history_since(draft.read(SEEN_TRANSACTIONS), cards, rules.horizon)
-            judged, in_scope = materialize(recent, "recent-history"), F.expr("trans_date >= since")
-            superseded = lookup(superseded, cards, "card_num", row_id="trans_id")
-            superseded = superseded.where("event_dt >= since")
-        flagged = scoring.score(judged, owners, terminals=terminals, types=SEQUENCE_TYPES, rules=rules)
-        fresh = scoring.hits(flagged.where(in_scope), "card_num")
-        changelog.revise(draft, SEQUENCE_ALERTS, superseded, fresh)
+        is_first, log = not draft.has_files(SEEN_TRANSACTIONS), draft.read(SEQUENCE_ALERTS)
+        usable = batch.where(not_null("card_num", "trans_date"))
+        arrived = draft.append(SEEN_TRANSACTIONS, usable).read(SEEN_TRANSACTIONS)
+        if is_first:
+            changelog.revise(draft, SEQUENCE_ALERTS, log, alerts_in(arrived))
+            return
+        cards = arrived.groupBy("card_num").agg(F.min("trans_date").alias("since"))
+        cards = materialize(cards, "changed-cards")
+        recent = scope.history_since(draft.read(SEEN_TRANSACTIONS), cards, rules.horizon)
+        fresh = alerts_in(materialize(recent, "affected-history")).join(cards, "card_num")
+        logged = selective_lookup(log, cards, "card_num", row_id="trans_id")
+        stretch = "event_dt >= since"
+        changelog.revise(draft, SEQUENCE_ALERTS, logged.where(stretch), fresh.where(stretch))
 
     return StreamJob("sequence_alerts", warehouse, transactions, apply)
 
@@ -77,8 +83,8 @@ def blacklist_alerter(
     """
 
     def record_uses(draft: Draft, delivered: DataFrame) -> DataFrame:
-        timed = staging.stage_transactions(draft, delivered).dropna(subset="trans_date")
-        uses = lookup(timed, owners.dropna(subset="passport_num"), "card_num", row_id="row_id")
+        timed = staging.stage_transactions(draft, delivered).where(not_null("trans_date"))
+        uses = lookup(timed, owners.where(not_null("passport_num")), "card_num", row_id="row_id")
         uses = uses.selectExpr("trans_id", "trans_date AS event_dt", "passport_num AS passport")
         return draft.append(PASSPORT_USES, uses.distinct()).read(PASSPORT_USES)
 
@@ -105,5 +111,5 @@ def blacklist_alerter(
 
 def _listed(uses: DataFrame, listings: DataFrame) -> DataFrame:
     first = enrich.first_listings(listings).withColumnRenamed("passport_num", "passport")
-    matched = lookup(uses, first, "passport", row_id="trans_id")
+    matched = selective_lookup(uses, first, "passport", row_id="trans_id")
     return matched.where("date(event_dt) >= first_listed").select(*PASSPORT_USES.columns)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import REJECTED
-from fraudmart.functions.columns import money_total
+from fraudmart.functions.columns import money_total, not_null
 from fraudmart.functions.times import TICK, interval
 from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.schema import TIME, Field, Table
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming import changelog
@@ -35,7 +36,7 @@ def reject_monitor(warehouse: Warehouse, transactions: DataFrame, min_rejects: i
     touches just its own windows. There is no watermark, so use the RocksDB state store.
     """
     windows = (
-        transactions.dropna(subset=["trans_date", "terminal"])
+        transactions.where(not_null("trans_date", "terminal"))
         .groupBy("terminal", F.window("trans_date", "1 hour", "20 minutes").start.alias("window_start"))
         .agg(
             F.count("*").alias("attempts"),
@@ -72,7 +73,7 @@ def session_tracker(
     def apply(draft: Draft, batch: DataFrame) -> None:
         slot = F.window("trans_date", f"{gap // TICK} microseconds")
         pieces = (
-            batch.dropna(subset=["card_num", "trans_date"])
+            batch.where(not_null("card_num", "trans_date"))
             .groupBy("card_num", slot)
             .agg(
                 F.min("trans_date").alias("session_start"),
@@ -82,8 +83,11 @@ def session_tracker(
             )
             .select(*SESSIONS.columns)
         )
-        reach = batch.groupBy("card_num").agg((F.min("trans_date") - interval(gap)).alias("since"))
-        nearby = draft.read(SESSIONS).join(reach, "card_num").where("session_end >= since")
+        nearby = draft.read(SESSIONS)
+        if draft.has_files(SESSIONS):
+            cards = batch.groupBy("card_num").agg(F.min("trans_date").alias("since"))
+            nearby = selective_lookup(nearby, cards, "card_num", row_id="session_start")
+            nearby = nearby.where(F.col("session_end") >= F.col("since") - interval(gap))
         merged = _merge_spans(stack([changelog.standing(nearby, SESSIONS), pieces]), gap)
         changelog.revise(draft, SESSIONS, nearby, merged)
 

@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from fraudmart import settings
 from fraudmart.session import build_session
+from tests.support.awkward import AwkwardData
+from tests.support.tables import AS_IF_LARGE, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The tests are thousands of tiny jobs, for which the optimising compiler never pays.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # Its clocks skip 02:00 to 03:00 on 2024-03-31, which must make no difference.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },
@@ -29,6 +32,12 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    """The folder of a small dataset full of nulls, ties, repeats and conflicts."""
+    return write_dataset(tmp_path_factory.mktemp("awkward"), AwkwardData(seed=2).tables())
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -46,11 +55,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: sliced, salted and rescored in part."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            settings.PIECE_ROWS.name: 90,
-            settings.RESCORE_ALL_ROWS.name: 0,
-        }
-    )
+    configure(AS_IF_LARGE)

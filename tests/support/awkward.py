@@ -19,6 +19,7 @@ BUSY_HOURS = [datetime(2024, 3, 9, 23), datetime(2024, 3, 20, 12), datetime(2024
 CITIES = ["Тверь", "Тверь", "ТВЕРЬ", "Орёл", "Оре\N{COMBINING DIAERESIS}л", None]
 RESULTS = ["SUCCESS"] * 5 + ["REJECT"] * 4 + ["success", "SUCCESS ", None]
 PADDING = ["", "", "", " ", "\t", "\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}\n"]
+FILE_NAMES = ["transactions_{}.txt", "terminals_{}.xlsx", "passport_blacklist_{}.xlsx", "x_{}.txt"]
 BAD_AMOUNTS = ["1 000,00", "1e3", "5,", ",5", "NaN", "9999999999999999,995", "１２"]
 BAD_TIMES = ["2024-02-30 10:00:00", "2024-03-29 24:00:00", "2024-03-29T10:00:00", "2024-03-29", ""]
 
@@ -38,6 +39,8 @@ class AwkwardData:
         # The busy card always has an owner.
         stored[schema.CARDS][0]["account_num"] = "A0"
         stored[schema.ACCOUNTS][0]["client"] = "K0"
+        charge = stored[schema.TRANSACTIONS][0] | {"oper_result": "SUCCESS"}
+        stored[schema.TRANSACTIONS] += [charge | {"trans_id": f"again{n}"} for n in range(3)]
         return stored | {
             schema.SRC_CLIENTS: self.source(stored[schema.CLIENTS], self.client, "K"),
             schema.SRC_ACCOUNTS: self.source(stored[schema.ACCOUNTS], self.account, "A"),
@@ -47,6 +50,12 @@ class AwkwardData:
                 row for day in DAYS for row in self.terminal_list(day, stored[schema.TERMINALS])
             ],
             schema.FEED_BLACKLIST: [row for day in DAYS for row in self.blacklist(day)],
+            schema.RAW_FILES: [
+                {"folder": folder, "file_name": name.format(token), "content": b"?" * self.pick(0, 9)}
+                for folder in ("branch_00001", "branch_00000", "Z", "я")
+                for token in ("31012024", "01022024", "31022024")
+                for name in self.random.sample(FILE_NAMES, k=self.pick(3, 4))
+            ],
         }
 
     def pick(self, *values):

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fraudmart import schema
+from fraudmart import schema, settings
 
 DATASET_TABLES = (
     *schema.DIMENSIONS,
@@ -24,6 +24,12 @@ DATASET_TABLES = (
     schema.FEED_BLACKLIST,
     schema.RAW_FILES,
 )
+# Makes small tables take the paths of large ones: sliced, salted and rescored in part.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    settings.PIECE_ROWS.name: 90,
+    settings.RESCORE_ALL_ROWS.name: 0,
+}
 START = datetime(2024, 3, 10, 23, 30)
 CREATED = datetime(2024, 1, 1)
 
@@ -93,8 +99,9 @@ def run_sql(folder, statement):
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result, folder, statement, allow_empty=False):
+def assert_matches_sql(result, folder, statement):
     columns, expected = run_sql(folder, statement)
-    assert expected or allow_empty, "an empty result proves nothing"
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
+    assert expected, "an empty result proves nothing"
+    assert result.columns == columns, f"{result.columns} aren't {columns}"
+    found, wanted = bag(result), bag(expected)
+    assert found == wanted, f"missing {[*(wanted - found)][:3]}, surplus {[*(found - wanted)][:3]}"
