@@ -29,7 +29,7 @@ def threshold_sweep(
     rejects: Sequence[int] = (2, 3, 4),
     guess_minutes: Sequence[int] = (5, 10, 20, 60),
 ) -> DataFrame:
-    """The hits and flagged cards for each setting of the two rules, including settings with none."""
+    """The hits and flagged cards for each setting of the two rules, 0 if it has none."""
     grid = {("city", 0, limit): city_changed(timedelta(minutes=limit)) for limit in city_minutes}
     for count in rejects:
         for limit in guess_minutes:
@@ -38,7 +38,7 @@ def threshold_sweep(
     loosest = [grid["city", 0, max(city_minutes)], grid["amount", min(rejects), max(guess_minutes)]]
 
     timed = transactions.where(not_null("trans_date"))
-    history = CardHistory(timed, attempts=max(rejects), cities=enrich.cities(terminals))
+    history = CardHistory(timed, attempts=max(rejects), per_terminal=enrich.cities(terminals))
     counts = (
         history.join_cards(owners)
         .where(" OR ".join(loosest))
@@ -68,11 +68,14 @@ def city_change_impact(
     before = f"({city_changed(rules.city_gap)} IS TRUE)"
     after = f"({city_changed(rules.city_gap, 'new_city')} IS TRUE)"
     return (
-        CardHistory(transactions.where(not_null("trans_date")), cities=cities)
+        CardHistory(transactions.where(not_null("trans_date")), per_terminal=cities)
         .join_cards(owners)
         .where(f"{before} != {after}")
         .selectExpr(
-            "trans_id", "card_num", "trans_date AS event_dt", f"if({after}, 'gained', 'lost') AS effect"
+            "trans_id",
+            "card_num",
+            "trans_date AS event_dt",
+            f"if({after}, 'gained', 'lost') AS effect",
         )
     )
 
@@ -85,7 +88,9 @@ def city_changes_by_client(
     clients = owners.select("card_num", "client_id")
     skew = Skew(successes, "trans_id")
     timeline = Timeline(
-        skew, "client_id", "trans_date", lookback=1, add_key=lambda rows: rows.join(clients, "card_num")
+        skew, "client_id", "trans_date", lookback=1, add_key=lambda rows: rows.join(
+            clients, "card_num"
+        )
     )
     located = skew.lookup(successes, enrich.cities(terminals), "terminal", "left")
     previous = timeline.lag(F.struct("trans_id", "trans_date", "card_num", "terminal_city"))
@@ -128,8 +133,9 @@ def evidence(
     history = CardHistory(
         transactions.where(not_null("trans_date")),
         attempts=rules.rejects,
-        cities=enrich.cities(terminals),
+        per_terminal=enrich.cities(terminals),
         details=details,
     )
     flagged = history.join_cards(owners).where(" OR ".join(rules.conditions[t] for t in steps))
-    return flagged.select(F.col("trans_id").alias("hit_trans_id"), F.inline(F.concat(*map(chain, steps))))
+    chains = F.concat(*map(chain, steps))
+    return flagged.select(F.col("trans_id").alias("hit_trans_id"), F.inline(chains))

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a few kilobytes per group instead of its rows."""
+"""Estimates from sketches, which shuffle a small summary of each group and not its rows."""
 
 from __future__ import annotations
 
@@ -44,7 +44,9 @@ def active_cards(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
     )
 
 
-def amount_quantiles(transactions: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def amount_quantiles(
+    transactions: DataFrame, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Approximate percentiles of the amounts of each operation type and result.
 
     The KLL sketch works on whole cents, so each answer is an amount that occurs.
@@ -83,4 +85,6 @@ def heavy_hitters(rows: DataFrame, columns: Mapping[str, str], min_share: float)
     counts = stack(concurrently(rows.sparkSession, *(partial(counted, kind) for kind in columns)))
     total = F.sum("estimated_rows").over(Window.partitionBy("kind"))
     heavy = counts.withColumn("heavy", F.col("estimated_rows") >= min_share * total)
-    return heavy.where("heavy AND key_value IS NOT NULL").select("kind", "key_value", "estimated_rows")
+    return heavy.where("heavy AND key_value IS NOT NULL").select(
+        "kind", "key_value", "estimated_rows"
+    )

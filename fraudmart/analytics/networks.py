@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import not_null
 from fraudmart.operators import graph
 from fraudmart.operators.rows import stack
-from fraudmart.operators.skew import Skew, lookup
+from fraudmart.operators.skew import Skew, fits_broadcast, lookup
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
 
 # Entered where a client's phone isn't known; it links nobody.
 PLACEHOLDER_PHONE = "+0 000 000-00-00"
 
+# Scores are written out this often, which bounds the plan and the work that a lost executor costs.
+_ITERATIONS_PER_PLAN = 5
+
 
 def shared_identifiers(clients: DataFrame) -> DataFrame:
     """Each ``client_id`` and ``identifier``, a passport or phone, that another client has too.
@@ -34,7 +38,7 @@ def shared_identifiers(clients: DataFrame) -> DataFrame:
 
 
 def client_groups(clients: DataFrame) -> DataFrame:
-    """Each client's ``group_id``, the least client they are linked to by any chain, and its size."""
+    """Each client's ``group_id``, the least client linked to them by any chain, and its size."""
     links = shared_identifiers(clients).selectExpr("client_id AS src", "first_holder AS dst")
     followers = graph.connected_components(links).toDF("client_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
@@ -45,12 +49,14 @@ def client_groups(clients: DataFrame) -> DataFrame:
         ]
     )
     return clients.join(members, "client_id", "left").selectExpr(
-        "client_id", "coalesce(group_id, client_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+        "client_id",
+        "coalesce(group_id, client_id) AS group_id",
+        "coalesce(group_size, 1) AS group_size",
     )
 
 
 def distances_to_listed(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """For each client linked to a blacklisted one, the fewest links and the least client that near."""
+    """For each client linked to blacklisted ones, the fewest links and the least one that near."""
     passports = blacklist.select("passport_num").distinct()
     listed = lookup(clients, passports, "passport_num", "left_semi", row_id="client_id")
     held = shared_identifiers(clients)
@@ -59,12 +65,14 @@ def distances_to_listed(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
         F.min("identifier").alias("src"), F.max("identifier").alias("dst")
     )
     seeds = held.join(listed, "client_id", "left_semi")
-    reached = graph.nearest_seeds(bridges, seeds.selectExpr("identifier AS node", "client_id AS seed"))
-    linked = Skew(held, "client_id").join(held, reached.withColumnRenamed("node", "identifier"), "identifier")
+    seeds = seeds.selectExpr("identifier AS node", "client_id AS seed")
+    reached = graph.nearest_seeds(bridges, seeds).selectExpr(
+        "node AS identifier", "int(distance + 1) AS distance", "seed AS nearest_listed"
+    )
     ways = stack(
         [
             listed.selectExpr("client_id", "0 AS distance", "client_id AS nearest_listed"),
-            linked.selectExpr("client_id", "int(distance + 1) AS distance", "seed AS nearest_listed"),
+            lookup(held, reached, "identifier", row_id="client_id"),
         ]
     )
     nearest = ways.groupBy("client_id").agg(F.expr("min(struct(distance, nearest_listed)) AS way"))
@@ -80,41 +88,51 @@ def terminal_risk(
     terminals and terminals among their cards, and all but ``damping`` of it returns to the seeds.
 
     The distinct pairs are stored once, with numbers in place of the text keys. Every iteration
-    joins them in the same two ways, so Spark shuffles them twice in all and then moves only scores.
+    joins them in the same two ways, so Spark reuses their shuffles and then moves only scores.
     """
     spark = transactions.sparkSession
+    used = transactions.where(not_null("card_num", "terminal")).select("card_num", "terminal")
+    seed_cards = seed_cards.selectExpr("card_num", "true AS is_seed")
     pairs, seeds = concurrently(
         spark,
-        lambda: materialize(transactions.select("card_num", "terminal").dropna().distinct(), "pairs"),
-        lambda: materialize(seed_cards.select("card_num").distinct(), "seeds"),
+        lambda: materialize(used.distinct(), "pairs"),
+        lambda: materialize(seed_cards.distinct(), "seeds"),
     )
-    cards, terminals = concurrently(
-        spark, lambda: _nodes(pairs, "card_num", "card"), lambda: _nodes(pairs, "terminal", "place")
+    cards, terminals, seed_count = concurrently(
+        spark,
+        lambda: _nodes(pairs, "card_num", "card"),
+        lambda: _nodes(pairs, "terminal", "place"),
+        seeds.count,
+    )
+    is_small = {"card": fits_broadcast(cards), "place": fits_broadcast(terminals)}
+
+    def join(skew: Skew, rows: DataFrame, per_node: DataFrame, key: str, side: str) -> DataFrame:
+        if is_small[side]:
+            return rows.join(F.broadcast(per_node), key)
+        return skew.join(rows, per_node, key)
+
+    # Each edge carries its part of its card's starting score, so a restart needs no further join.
+    starts = cards.join(seeds, "card_num", "left").selectExpr(
+        "card_num", "card", f"if(is_seed, 1 / {max(seed_count, 1)} / degree, 0) AS start"
     )
-    edges = lookup(pairs, cards.drop("degree"), "card_num", row_id="terminal")
-    edges = Skew(pairs, "card_num").lookup(edges, terminals.drop("degree"), "terminal")
-    edges = materialize(edges.select("card", "place"), "edges")
-    by_card, by_place = Skew(edges, "place"), Skew(edges, "card")
-
-    seed_share = F.lit(1 / max(seeds.count(), 1))
-    base = cards.join(seeds.withColumn("base", seed_share), "card_num", "left").fillna({"base": 0.0})
-    base = materialize(base.select("card", "degree", "base"), "base")
-
-    def spread(skew: Skew, scores: DataFrame, source: str) -> DataFrame:
-        shares = scores.selectExpr(source, "score / degree AS share")
-        return skew.join(edges, shares, source)
-
-    def gathered(shares: DataFrame, target: str, source: str) -> DataFrame:
-        return shares.groupBy(target).agg(F.sum("share").alias("score"), F.count(source).alias("degree"))
-
-    restart = base.where("base > 0").select("card", (F.col("base") * (1 - damping)).alias("share"))
-    risks = gathered(spread(by_card, base.withColumnRenamed("base", "score"), "card"), "place", "card")
-    for _ in range(iterations - 1):
-        damped = risks.withColumn("score", F.col("score") * damping)
-        scores = gathered(stack([spread(by_place, damped, "place"), restart]), "card", "place")
-        risks = gathered(spread(by_card, scores, "card"), "place", "card")
-    return terminals.join(risks.drop("degree"), "place").selectExpr(
-        "terminal", "degree AS card_count", "score AS risk"
+    edges = join(Skew(pairs, "terminal"), pairs, starts, "card_num", "card")
+    edges = join(Skew(pairs, "card_num"), edges, terminals, "terminal", "place")
+    edges = materialize(edges.select("card", "place", "start"), "edges")
+    skews = {"card": Skew(edges, "place"), "place": Skew(edges, "card")}
+
+    def passed_on(shares: DataFrame, source: str, target: str, flow: str) -> DataFrame:
+        flows = join(skews[source], edges, shares, source, source)
+        return flows.groupBy(target).agg(F.expr(f"avg({flow}) AS share"))
+
+    # A node's share is its score divided by its degree: the mean of what flows in on its edges.
+    shares = edges.groupBy("place").agg(F.avg("start").alias("share"))
+    for done in range(1, iterations):
+        if done % _ITERATIONS_PER_PLAN == 0:
+            shares = materialize(shares, "shares")
+        shares = passed_on(shares, "place", "card", f"{damping}D * share + {1 - damping}D * start")
+        shares = passed_on(shares, "card", "place", "share")
+    return terminals.join(shares, "place").selectExpr(
+        "terminal", "degree AS card_count", "share * degree AS risk"
     )
 
 

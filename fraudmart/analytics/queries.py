@@ -33,7 +33,7 @@ def client_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_fraud_terminals(spark: SparkSession, data_dir: str, per_city: int = 10) -> DataFrame:
-    """The terminals in each city where most cards were caught changing cities or guessing amounts."""
+    """Each city's terminals where most cards were caught changing cities or guessing amounts."""
     data = Dataset(spark, data_dir)
     flagged = score_dataset(data, SEQUENCE_TYPES)
     return cases.worst_terminals(flagged, data.read(schema.TRANSACTIONS), per_city)
@@ -105,7 +105,7 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def terminal_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terminals scored by how near they are, through shared cards, to cards that guessed amounts."""
+    """Terminals scored by their nearness, through shared cards, to cards that guessed amounts."""
     data = Dataset(spark, data_dir)
     return networks.terminal_risk(data.read(schema.TRANSACTIONS), score_dataset(data, ["amount"]))
 

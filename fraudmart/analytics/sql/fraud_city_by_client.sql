@@ -1,6 +1,7 @@
 -- uses: owned_transactions
 SELECT trans_id, client_id, trans_date AS event_dt, terminal_city,
-       lag(trans_id) OVER of_client AS prev_trans_id, lag(terminal_city) OVER of_client AS prev_city,
+       lag(trans_id) OVER of_client AS prev_trans_id,
+       lag(terminal_city) OVER of_client AS prev_city,
        lag(card_num) OVER of_client = card_num AS same_card
 FROM owned_transactions
 WHERE oper_result = 'SUCCESS' AND trans_date IS NOT NULL

@@ -25,7 +25,10 @@ from fraudmart.storage.warehouse import Warehouse
 from fraudmart.streaming.ingest import ingest_landed_files
 
 _SHOWN_ROWS = 1000
-_TABLES = {table.name: table for table in (*schema.WAREHOUSE_TABLES, *schema.QUARANTINE.values())}
+_TABLES = {
+    table.name: table
+    for table in (*schema.WAREHOUSE_TABLES, *schema.QUARANTINE.values(), schema.REFUSED_FILES)
+}
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--landing": {"required": True, "help": "folder in which the daily files land"},
@@ -41,6 +44,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--official-labels": {"action": "store_true", "help": "store event labels in place of codes"},
     "--time-format": {"help": "Spark pattern of transaction times"},
     "--output": {"help": "new folder to write the result to; default: show its first rows"},
+    "statement": {"help": "a SELECT that names tables such as rep_fraud"},
     "table": {"choices": _TABLES, "metavar": "table"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -74,7 +78,10 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one day, or every pending day, from feed and source tables."""
     data, warehouse = Dataset(spark, args.data), Warehouse(spark, args.warehouse)
-    job = DailyLoad(warehouse, FeedDeliveries.of(data), extract.read_sources(data), **_options(args))
+    deliveries = FeedDeliveries.of(data)
+    if args.day and not deliveries.days().get(args.day):
+        raise LookupError(f"{args.day} isn't in all three feeds")
+    job = DailyLoad(warehouse, deliveries, extract.read_sources(data), **_options(args))
     maintenance.initialize(warehouse)
     if args.day:
         _print_days([args.day] if job.load(args.day, args.load_time) else [])
@@ -124,13 +131,22 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(_existing(spark, args), _TABLES[args.table])
 
 
+def stale(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that only earlier versions and failed loads use."""
+    print(*_existing(spark, args).stale_folders(), sep="\n")
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(QUERIES[args.name](spark, args.data), args.output)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on the warehouse's tables."""
+    snapshot = _existing(spark, args).snapshot()
+    for name, table in _TABLES.items():
+        snapshot.read(table).createOrReplaceTempView(name)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 _COMMANDS = {
@@ -146,7 +162,9 @@ _COMMANDS = {
     restore: ("--archive", "--landing"),
     replay: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
     compact: ("table", "--warehouse"),
+    stale: ("--warehouse",),
     query: ("name", "--data", "--output"),
+    sql: ("statement", "--warehouse", "--output"),
 }
 
 
@@ -202,5 +220,12 @@ def _print_days(days: Sequence[date]) -> None:
     print(f"Loaded: {', '.join(map(str, days)) or 'nothing'}")
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)

@@ -8,17 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import count_up_to, not_null
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.text import full_name
+from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import selective_lookup
-from fraudmart.operators.skew import Skew
+from fraudmart.operators.skew import Skew, lookup
 from fraudmart.schema import ACCOUNTS, CARDS, CLIENTS, TRANSACTIONS
 from fraudmart.storage.dataset import Tables
+from fraudmart.storage.scratch import materialize
 
 OWNER_COLUMNS = ("valid_to", "passport_num", "passport_valid_to", "fio", "phone")
 
-_DAYS_IN_CALENDAR = 10_000 * 366
-
 
 def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """One row for each card that leads through an account to a client."""
@@ -59,32 +59,31 @@ def listings_as_of(transactions: DataFrame, owners: DataFrame, blacklist: DataFr
     """The transactions whose owner's passport was listed on or before their day.
 
     ``first_listed`` and ``last_listed`` are the earliest and latest such entry dates, and
-    ``known_on`` the earliest ``file_dt`` that delivered one of them. This as-of join can't repeat
-    a transaction: each passport's distinct entry dates form one sorted array, which is searched.
+    ``known_on`` the earliest ``file_dt`` that delivered one of them.
+
+    Joining transactions to listings would pair all of a passport's with each other. Instead the
+    days on which a passport is used or listed are put in order, which takes at most one row per
+    day of the calendar, and each transaction looks up its own day.
     """
-    so_far = Window.partitionBy("passport_num").orderBy("entry_dt")
-    listings = (
-        blacklist.where(not_null("passport_num", "entry_dt"))
-        .groupBy("passport_num", "entry_dt")
-        .agg(F.min("file_dt").alias("file_dt"))
-        .withColumn("known_on", F.min("file_dt").over(so_far))
-        .groupBy("passport_num")
-        .agg(F.expr("sort_array(collect_list(struct(entry_dt, known_on))) AS listings"))
-    )
-    listed_cards = owners.join(listings, "passport_num").selectExpr(
-        "card_num", "passport_num", "listings.entry_dt AS entries", "listings.known_on AS known"
+    listed_cards = owners.join(first_listings(blacklist), "passport_num")
+    uses = (
+        selective_lookup(transactions, listed_cards, "card_num", row_id="trans_id")
+        .where("first_listed <= date(trans_date)")
+        .select("trans_id", "trans_date", "passport_num", "first_listed")
     )
-    timed = transactions.where(not_null("trans_date"))
-    day = F.col("trans_date").cast("date")
-    return (
-        selective_lookup(timed, listed_cards, "card_num", row_id="trans_id")
-        .where(F.col("entries")[0] <= day)
-        .withColumn("applying", count_up_to(F.col("entries"), day, _DAYS_IN_CALENDAR))
-        .selectExpr(
-            *TRANSACTIONS.columns,
-            "passport_num",
-            "entries[0] AS first_listed",
-            "get(entries, applying - 1) AS last_listed",
-            "get(known, applying - 1) AS known_on",
+    uses = materialize(uses, "listed-uses").withColumn("day", F.expr("date(trans_date)"))
+    listings = blacklist.where(not_null("passport_num", "entry_dt"))
+    days = stack([listings.withColumn("day", F.col("entry_dt")), uses])
+    so_far = Window.partitionBy("passport_num").orderBy("day")
+    key = F.struct("passport_num", "day").alias("passport_day")
+    states = (
+        days.groupBy("passport_num", "day")
+        .agg(F.max("entry_dt").alias("entry_dt"), F.min("file_dt").alias("file_dt"))
+        .select(
+            key,
+            F.max("entry_dt").over(so_far).alias("last_listed"),
+            F.min("file_dt").over(so_far).alias("known_on"),
         )
     )
+    found = lookup(uses.select("*", key), states, "passport_day", row_id="trans_id")
+    return found.drop("passport_day", "day")

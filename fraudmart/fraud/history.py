@@ -15,8 +15,10 @@ class CardHistory:
     """Transactions together with what happened just before them on their card.
 
     ``rows`` has the structs ``attempt_1`` to ``attempt_<attempts>``, the directly preceding
-    transactions. If ``cities`` is given, a table keyed by ``terminal``, its columns are added, and
-    so is the struct ``last_success``. The structs hold what the rules read, plus ``details``.
+    transactions. ``per_terminal`` is a table keyed by ``terminal``, such as the cities. Its columns
+    are added, and so is the struct ``last_success``, which has them for the previous success. The
+    structs hold what the rules read, plus ``details``.
+
     All of it takes one shuffle by card, in which a very busy card is spread over many tasks.
     """
 
@@ -25,16 +27,16 @@ class CardHistory:
         transactions: DataFrame,
         *,
         attempts: int = 0,
-        cities: DataFrame | None = None,
+        per_terminal: DataFrame | None = None,
         details: tuple[str, ...] = (),
     ):
         skew = Skew(transactions, "trans_id")
-        anchor = None if cities is None else SUCCEEDED
+        anchor = None if per_terminal is None else SUCCEEDED
 
         def locate() -> DataFrame:
-            if cities is None:
+            if per_terminal is None:
                 return transactions
-            return skew.lookup(transactions, cities, "terminal", "left")
+            return skew.lookup(transactions, per_terminal, "terminal", "left")
 
         located, timeline = concurrently(
             transactions.sparkSession,
@@ -43,8 +45,8 @@ class CardHistory:
         )
         attempt = F.struct(*dict.fromkeys(["trans_date", "amt", "oper_result", *details]))
         earlier = {f"attempt_{n}": timeline.lag(attempt, n) for n in range(1, attempts + 1)}
-        if cities is not None:
-            kept = dict.fromkeys(["trans_date", *cities.drop("terminal").columns, *details])
+        if per_terminal is not None:
+            kept = dict.fromkeys(["trans_date", *per_terminal.drop("terminal").columns, *details])
             earlier["last_success"] = timeline.last_anchor(f"struct({', '.join(kept)})")
         self._timeline = timeline
         self.rows = timeline.annotate(located, earlier)

@@ -54,7 +54,7 @@ def previous_success(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each success with the time and city of its card's previous success."""
     data = Dataset(spark, data_dir)
     successes = data.read(TRANSACTIONS).where(f"{SUCCEEDED} AND card_num IS NOT NULL")
-    return CardHistory(successes, cities=enrich.cities(data.read(TERMINALS))).rows.selectExpr(
+    return CardHistory(successes, per_terminal=enrich.cities(data.read(TERMINALS))).rows.selectExpr(
         "trans_id",
         "card_num",
         "trans_date",

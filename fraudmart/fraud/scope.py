@@ -7,7 +7,6 @@ cities, and nothing else. A card for which none of these changed can't have a ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -38,8 +37,7 @@ def changed_cards(before: Snapshot, after: Snapshot) -> DataFrame:
     added = after.minus(before)
     causes = [added.read(TRANSACTIONS).selectExpr("card_num", "trans_date AS since")]
     if any(map(added.has_files, (CARDS, ACCOUNTS, CLIENTS))):
-        decisive = ["valid_to", "passport_num", "passport_valid_to"]
-        reowned = _differing(enrich.owners_in(after), enrich.owners_in(before), "card_num", decisive)
+        reowned = _differing(enrich.owners_in(after), enrich.owners_in(before), "card_num")
         causes.append(reowned.withColumn("since", wall_clock(datetime.min)))
     if added.has_files(BLACKLIST):
         listings = enrich.first_listings(added.read(BLACKLIST))
@@ -47,15 +45,15 @@ def changed_cards(before: Snapshot, after: Snapshot) -> DataFrame:
         causes.append(listed.select("card_num", F.col("first_listed").cast(TIME).alias("since")))
     if added.has_files(TERMINALS):
         new, old = (enrich.cities(version.read(TERMINALS)) for version in (after, before))
-        moved = _differing(new, old, "terminal", ["terminal_city"])
+        moved = _differing(new, old, "terminal")
         uses = selective_lookup(before.read(TRANSACTIONS), moved, "terminal", row_id="trans_id")
         causes.append(uses.selectExpr("card_num", "trans_date AS since"))
     return stack(causes).dropna().groupBy("card_num").agg(F.min("since").alias("since"))
 
 
-def _differing(new: DataFrame, old: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def _differing(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """The keys of ``new`` that ``old`` lacks or has with other values."""
-    new, old = (rows.select(key, F.struct(*columns).alias("state")) for rows in (new, old))
+    new, old = (rows.select(key, F.struct("*").alias("state")) for rows in (new, old))
     return unseen(new, old, [key, "state"]).select(key)
 
 
@@ -69,17 +67,18 @@ def history_since(transactions: DataFrame, cards: DataFrame, horizon: timedelta)
     def reaches(since: Column) -> Column:
         return F.col("trans_date") >= since - interval(horizon)
 
-    def looked_up(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        found = selective_lookup(rows, wanted, "card_num", row_id="trans_id")
-        return found.where(reaches(F.col("since"))).drop("since")
+    def trimmed(joined: DataFrame) -> DataFrame:
+        return joined.where(reaches(F.col("since"))).drop("since")
 
     if fits_broadcast(cards):
-        return looked_up(transactions, cards)
+        return trimmed(transactions.join(F.broadcast(cards), "card_num"))
     # Most of the cards are just those used on the day being loaded. A filter finds that day's rows
     # without a join, which leaves only the few cards that reach further back to be looked up.
     days = cards.groupBy(F.expr("date(since) AS day")).count()
     usual = wall_clock(midnight(days.agg(F.max_by("day", "count")).first()[0] or date.max))
-    older = looked_up(transactions.where(~reaches(usual)), cards.where(F.col("since") < usual))
+    further_back = cards.where(F.col("since") < usual)
+    older = transactions.where(~reaches(usual))
+    older = trimmed(selective_lookup(older, further_back, "card_num", row_id="trans_id"))
     return stack([transactions.where(reaches(usual)), older])
 
 
@@ -118,7 +117,8 @@ def _with_unseen_ids(delivered: DataFrame, transactions: DataFrame) -> DataFrame
 def _with_changed_owner(
     sources: extract.SourceRows, cards: DataFrame, accounts: DataFrame, loaded_through: date
 ) -> DataFrame:
-    links = cards.join(accounts.selectExpr("account_num", "client AS client_id"), "account_num", "left")
+    holders = accounts.selectExpr("account_num", "client AS client_id")
+    links = cards.join(holders, "account_num", "left")
     return stack(
         rows.select(*source.dimension.key, extract.change_date().alias("file_dt"))
         .where(F.col("file_dt") > loaded_through)
@@ -135,7 +135,9 @@ def _with_new_listing(blacklist: DataFrame, owners: DataFrame) -> DataFrame:
     return first_days.distinct().join(owners, "passport_num")
 
 
-def _at_moved_terminal(listed: DataFrame, terminals: DataFrame, transactions: DataFrame) -> DataFrame:
+def _at_moved_terminal(
+    listed: DataFrame, terminals: DataFrame, transactions: DataFrame
+) -> DataFrame:
     moved = (
         listed.selectExpr("terminal_id AS terminal", "file_dt", "terminal_city AS listed_city")
         .distinct()

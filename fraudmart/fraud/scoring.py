@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
@@ -55,17 +55,18 @@ def score(
         history = CardHistory(
             timed,
             attempts=rules.rejects if "amount" in conditions else 0,
-            cities=None if terminals is None else enrich.cities(terminals),
+            per_terminal=None if terminals is None else enrich.cities(terminals),
         )
         rows = history.join_cards(owners, "left" if keep_unflagged else "inner")
 
     if not keep_unflagged:
         rows = rows.where(" OR ".join(f"({condition})" for condition in conditions.values()))
-    fired = [
-        F.when(F.expr(f"client_id IS NOT NULL AND ({condition})"), F.lit([name])).otherwise(F.array())
-        for name, condition in conditions.items()
-    ]
-    return rows.withColumn("event_types", F.concat(*fired))
+
+    def listed_if_broken(name: str) -> Column:
+        is_broken = F.expr(f"client_id IS NOT NULL AND ({conditions[name]})")
+        return F.when(is_broken, F.lit([name])).otherwise(F.array())
+
+    return rows.withColumn("event_types", F.concat(*map(listed_if_broken, conditions)))
 
 
 def _lapsed_cards(owners: DataFrame, transactions: DataFrame, types: Sequence[str]) -> DataFrame:
@@ -90,7 +91,7 @@ def hits(scored: DataFrame, *also: str) -> DataFrame:
 
 
 def with_holder(rows: DataFrame) -> DataFrame:
-    """Add ``holder``, whose event a row is: its passport's, or without one its transaction's own."""
+    """Add the ``holder`` of each event: its passport, or failing that its own transaction."""
     return rows.withColumn("holder", F.expr("coalesce('p' || passport, 't' || trans_id)"))
 
 
@@ -98,4 +99,6 @@ def events(rule_hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per ``EVENT_KEY``, with its type labelled, described by its hit with the least id."""
     if rules.labels:
         rule_hits = rule_hits.replace(dict(rules.labels), subset="event_type")
-    return least_per_key(with_holder(rule_hits), EVENT_KEY, ["trans_id", "passport", "fio", "phone"])
+    return least_per_key(
+        with_holder(rule_hits), EVENT_KEY, ["trans_id", "passport", "fio", "phone"]
+    )

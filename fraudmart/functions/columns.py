@@ -22,7 +22,7 @@ def not_null(*names: str) -> str:
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """An array or map literal. Sent as JSON, it takes one call to the JVM and not one per element."""
+    """An array or map literal. As JSON it takes one call to the JVM, not one per element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
@@ -35,13 +35,3 @@ def first_label(conditions: Mapping[str, Column], default: str | None = None) ->
 def money_total(amount: Column | str) -> Column:
     """The exact sum of amounts, 0 if there is none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
-
-
-def count_up_to(ascending: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array are at most ``value``, found by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(max_size, 1).bit_length()))]
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found)
-
-    return F.aggregate(F.expr(f"array({', '.join(map(str, steps))})"), F.lit(0), advance)

@@ -17,7 +17,7 @@ _HABITS = {"hour": "hour(trans_date) < 6", "operation": "oper_type <=> 'WITHDRAW
 
 
 def anomaly_scores(scored: DataFrame) -> DataFrame:
-    """Each transaction's surprise at its amount, city, hour and operation, and their sum as ``score``.
+    """The surprise of each transaction's amount, city, hour and operation; ``score`` is their sum.
 
     A surprise is a negative log likelihood under the card's other transactions, so 0 is entirely
     expected and each further 2.3 is ten times rarer. The amount is judged on a log scale and only

@@ -28,10 +28,8 @@ class LogisticModel:
         total, positives = examples.agg(F.count("*"), F.count_if(label)).first()
         if positives in (0, total):
             return cls(math.log((positives + 0.5) / (total - positives + 0.5)), {})
-        vectors = examples.select(
-            array_to_vector(F.array(*(F.col(n).cast("double") for n in features))).alias("features"),
-            F.col(label).cast("double").alias("label"),
-        )
+        vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in features)))
+        vectors = examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
         fitted = LogisticRegression(regParam=1 / total, maxIter=50, tol=1e-4).fit(vectors)
         weights = {n: round(float(w), _DECIMALS) for n, w in zip(features, fitted.coefficients)}
         return cls(round(fitted.intercept, _DECIMALS), weights)

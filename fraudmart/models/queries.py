@@ -24,7 +24,7 @@ def reject_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = CUT
 
 
 def card_fraud_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
-    """Each card's predicted chance of a sequence alert in the held-out week, and whether it had one."""
+    """Each card's predicted chance of a sequence alert in the held-out week, and the outcome."""
     data = Dataset(spark, data_dir)
     scored = score_dataset(data, SEQUENCE_TYPES, keep_unflagged=True)
     return forecast.card_forecast(scored, data.read(CARDS), cutoff)
@@ -40,5 +40,5 @@ def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The passport rule is left out, since it needs a blacklist and says nothing about behaviour.
     """
-    types = ("contract", *SEQUENCE_TYPES)
-    return anomalies.anomaly_scores(score_dataset(Dataset(spark, data_dir), types, keep_unflagged=True))
+    data, types = Dataset(spark, data_dir), ("contract", *SEQUENCE_TYPES)
+    return anomalies.anomaly_scores(score_dataset(data, types, keep_unflagged=True))

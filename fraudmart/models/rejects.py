@@ -64,7 +64,8 @@ def reject_scores(transactions: DataFrame, terminals: DataFrame, cutoff: datetim
         **{name: f"({condition}) IS TRUE" for name, condition in _SIGNS.items()},
     }
     types = terminals.selectExpr("terminal_id AS terminal", "terminal_type")
-    history = CardHistory(decided, attempts=1, cities=types.join(record("terminal"), "terminal", "full"))
+    per_terminal = types.join(record("terminal"), "terminal", "full")
+    history = CardHistory(decided, attempts=1, per_terminal=per_terminal)
     described = history.join_cards(record("card_num"), "left").selectExpr(
         "trans_id", "is_reject", "is_past", *(f"{sql} AS {name}" for name, sql in features.items())
     )

@@ -31,14 +31,15 @@ def card_segments(transactions: DataFrame, segments: int = 5, starts: int = 3) -
     cards = used.agg(*(F.expr(sql).alias(name) for name, sql in FEATURES.items()))
     cards = materialize(cards, "card-features")
     moments = cards.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread]
+    scaled = [
+        (F.col(name) - mean) / spread for name, (mean, spread) in zip(FEATURES, moments) if spread
+    ]
     if not scaled:
         return cards.withColumn("segment", F.lit(0))
 
     points = cards.withColumn("features", array_to_vector(F.array(*scaled)))
-    runs = (
-        partial(KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit, points)
-        for seed in range(starts)
-    )
-    best = min(concurrently(cards.sparkSession, *runs), key=lambda model: model.summary.trainingCost)
+    kmeans = KMeans(k=segments, maxIter=50, tol=0.01, predictionCol="segment")
+    runs = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(starts))
+    models = concurrently(cards.sparkSession, *runs)
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

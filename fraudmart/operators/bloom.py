@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.skew import Skew, broadcast_limit
 
 WORDS = tuple(f"word_{place}" for place in range(4))
 KEYS_PER_BLOCK = 16
@@ -22,7 +22,7 @@ KEYS_PER_BLOCK = 16
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """``blocks`` has a ``block`` number below ``block_count`` and its ``WORDS``, if any bit is set."""
+    """``blocks`` has the ``WORDS`` of each non-empty ``block``, a number below ``block_count``."""
 
     blocks: DataFrame
     block_count: int
@@ -42,7 +42,10 @@ class BloomFilter:
         """Add the column ``flag``, which is false only if the row's key is certainly absent."""
         hashed = _hashed(rows, key, self.block_count)
         all_set = " AND ".join(f"({word} & {mask}) = {mask}" for word, mask in _masks().items())
-        probed = lookup(hashed, self.blocks, "block", "left", row_id=row_id)
+        if self.block_count <= broadcast_limit(rows.sparkSession):
+            probed = hashed.join(F.broadcast(self.blocks), "block", "left")
+        else:
+            probed = Skew(hashed, row_id).join(hashed, self.blocks, "block", "left")
         return probed.selectExpr(*rows.columns, f"({all_set}) IS TRUE AS {flag}")
 
 

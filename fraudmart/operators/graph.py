@@ -59,7 +59,7 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Each reachable ``node`` with its ``distance`` from the seeds and the least ``seed`` that near.
+    """Each reachable ``node`` with its least ``distance`` and the least ``seed`` that near.
 
     ``seeds`` has a ``node`` and the ``seed`` label that starts there. A breadth-first search takes
     one pass per edge of the longest path. Here each pass also doubles a set of shortcuts through
@@ -95,7 +95,7 @@ def _single_steps(edges: DataFrame) -> DataFrame:
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
-    """Each walk that can go on, followed by the walk that starts where it ends: a one-to-one join."""
+    """Each walk that can go on, followed by the one that starts at its end: a one-to-one join."""
     rest = walks.toDF("dst", "onward", "end", "beyond", "more")
     return walks.join(rest, ["dst", "onward"]).selectExpr(
         "src", "first", "end AS dst", "beyond AS onward", "length + more AS length"

@@ -73,7 +73,7 @@ def refused_rows(staged: DataFrame, screened: DataFrame, table: Table) -> DataFr
 def versions(listed: DataFrame, table: Table, when: str) -> DataFrame:
     """The rows whose attributes differ from those of their key's previous row, or that have none.
 
-    ``listed`` has one row per key and ``when``, so a key's window is bounded by the number of loads.
+    ``listed`` has one row per key and ``when``, so no window has more rows than there are loads.
     """
     state = F.expr(_state(table))
     previous = F.lag(state).over(Window.partitionBy(*table.key).orderBy(when))

@@ -19,6 +19,7 @@ def selective_lookup(
 
     The table is counted, and broadcast if it is small. If it isn't, but a Bloom filter of its keys
     is, that filter is broadcast and only the rows that pass it are shuffled. Beyond that, all are.
+    For a semi join the table may repeat its keys.
     """
     if how not in ("inner", "left_semi"):
         raise ValueError(f"a {how} join needs the rows that don't match")
@@ -31,4 +32,6 @@ def selective_lookup(
         if key_count <= capacity * _MAX_OVERLOAD:
             keys = BloomFilter.of(table, key, min(key_count, capacity))
             candidates = keys.probe(rows, key, "_passes", row_id=row_id).where("_passes")
+    if how == "left_semi":
+        table = table.select(key).distinct()
     return Skew(rows, row_id).join(candidates.drop("_passes"), table, key, how)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,6 @@ _SAMPLES_PER_PIECE = 64
 _MAX_PIECES = 32_768
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks that the session spreads a large stage over."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The most rows that a broadcast table may have; 0 if the session has turned broadcasts off."""
     forbidden = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
@@ -48,16 +43,22 @@ class Skew:
     def __init__(self, rows: DataFrame, row_id: str):
         self.rows = rows
         self.row_id = row_id
+        self._counting = threading.Lock()
+        self._count: int | None = None
         self._hot_keys: dict[str, dict[int, int]] = {}
 
-    @cached_property
+    @property
     def _row_count(self) -> int:
-        return self.rows.count()
+        with self._counting:
+            if self._count is None:
+                self._count = self.rows.count()
+            return self._count
 
     @cached_property
     def _piece_rows(self) -> int:
         spark = self.rows.sparkSession
-        share = self._row_count // (_PIECES_PER_PARTITION * parallelism(spark))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        share = self._row_count // (_PIECES_PER_PARTITION * partitions)
         wanted = PIECE_ROWS.of(spark) or max(share, _MIN_PIECE_ROWS)
         return max(wanted, math.ceil(self._row_count / _MAX_PIECES))
 

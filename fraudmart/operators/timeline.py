@@ -93,11 +93,16 @@ class Timeline:
         reach = self._passed("lead_in")
         if self._anchor is not None:
             reach = F.greatest(reach, F.when(F.expr(self._anchor), self._passed("anchor")))
-        located = self._count_marks(rows, self._time, self._row_id)
-        home = self._passed("cut")
-        copies = located.select("*", F.posexplode(F.sequence(home, reach)).alias("_copy", "_number"))
-        spread = copies.withColumn(SLICE, self.slice_id(F.col("_number"))).repartition(*self.partition)
-        return spread.withColumns(dict(columns)).where("_copy = 0").drop("_marks", "_copy", "_number")
+        numbers = F.sequence(self._passed("cut"), reach)
+        return (
+            self._count_marks(rows, self._time, self._row_id)
+            .select("*", F.posexplode(numbers).alias("_copy", "_number"))
+            .withColumn(SLICE, self.slice_id(F.col("_number")))
+            .repartition(*self.partition)
+            .withColumns(dict(columns))
+            .where("_copy = 0")
+            .drop("_marks", "_copy", "_number")
+        )
 
     def lookup(self, annotated: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join annotated rows to a table with one row per key, without shuffling them again."""
@@ -142,17 +147,20 @@ class Timeline:
         window = self._ordered_within([self._key])
         numbered = sample.withColumn("place", F.row_number().over(window))
         here = f"struct(place, {self._position(self._time, self._row_id)} AS position)"
-        key_start = F.expr(f"struct(0 AS place, {self._position('NULL', 'NULL', 'NULL')} AS position)")
+        key_start = f"struct(0 AS place, {self._position('NULL', 'NULL', 'NULL')} AS position)"
         marks = {"cut": F.expr(here), "lead_in": F.lag(F.expr(here), self._lookback).over(window)}
         if self._anchor is not None:
             marks["anchor"] = self._last_anchor(here, [self._key])
-        cuts = numbered.withColumns({n: F.coalesce(mark, key_start) for n, mark in marks.items()})
-        as_text = [
-            F.struct(f"{name}.place", F.to_json(f"{name}.position", _EXACT_TIMES).alias("position")).alias(name)
-            for name in marks
-        ]
-        cuts = cuts.where(f"place > 1 AND (place - 1) % {spacing} = 0")
-        cuts = cuts.select(F.col(self._key).alias("key"), F.struct(*as_text).alias("marks"))
+
+        def as_text(name: str) -> Column:
+            position = F.to_json(f"{name}.position", _EXACT_TIMES)
+            return F.col(name).withField("position", position).alias(name)
+
+        cuts = (
+            numbered.withColumns({n: F.coalesce(m, F.expr(key_start)) for n, m in marks.items()})
+            .where(f"place > 1 AND (place - 1) % {spacing} = 0")
+            .select(F.col(self._key).alias("key"), F.struct(*map(as_text, marks)).alias("marks"))
+        )
         return sorted(cuts.collect(), key=lambda cut: _rank(cut, cut.marks.cut))
 
     def _count_marks(self, rows: DataFrame, time: str, row_id: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Each query restated in plain DuckDB SQL, without regard for scale, to check the Spark job against.
+"""Each query restated in plain DuckDB SQL, without regard for scale, to check the Spark job.
 
 A query's statement is ``sql/<query>.sql`` beside its module. A line ``-- uses: a, b as c`` makes
 the library's ``a.sql`` available under the name ``a``, and ``b.sql`` under the name ``c``. The

@@ -57,15 +57,18 @@ class DailyLoad:
 
         Days can't be combined: each one's events depend on the dimensions as they stood that day.
         """
+        self._finish_interrupted_day()
         pending = self.pending_days()
-        self._acknowledge()
         for day in pending:
             self._load(day, end_of(day))
         return pending
 
     def load(self, day: date, load_time: datetime | None = None) -> bool:
-        """Load one day, by default as of the midnight that ends it. False if it is already loaded."""
-        self._acknowledge()
+        """Load what was delivered for one day, complete or not. False if it is already loaded.
+
+        ``load_time`` goes into the audit columns, and defaults to the midnight that ends the day.
+        """
+        self._finish_interrupted_day()
         if day_token(day) in self.loaded_tokens():
             log.info("%s is already loaded", day)
             return False
@@ -104,13 +107,19 @@ class DailyLoad:
                 lambda: control.set_statuses(draft, {day_token(day): control.SUCCESS}, load_time),
             )
             draft.notes[_UNACKNOWLEDGED] = day.isoformat()
-        self._acknowledge()
+        self._acknowledge(day)
 
-    def _acknowledge(self) -> None:
-        """Archive the last published day, also if the run that loaded it died before it could."""
+    def _acknowledge(self, day: date) -> None:
+        self.deliveries.acknowledge(day)
         with self.warehouse.change() as draft:
-            if day := draft.notes.pop(_UNACKNOWLEDGED, None):
-                self.deliveries.acknowledge(date.fromisoformat(day))
+            del draft.notes[_UNACKNOWLEDGED]
+
+    def _finish_interrupted_day(self) -> None:
+        """Archive the files of a day whose run died just after publishing it."""
+        if noted := self.warehouse.snapshot().notes.get(_UNACKNOWLEDGED):
+            day = date.fromisoformat(noted)
+            if day_token(day) in self.loaded_tokens():
+                self._acknowledge(day)
 
     def _sync_sources(self, draft: Draft, load_time: datetime) -> None:
         if self.sources is not None:

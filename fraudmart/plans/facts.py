@@ -37,7 +37,7 @@ def stored_again(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
     A resent id may carry any time, so all stored ids are read, but they aren't all shuffled.
     """
-    ids = delivered.select("trans_id").distinct()
+    ids = delivered.select("trans_id")
     return selective_lookup(stored, ids, "trans_id", "left_semi", row_id="trans_id")
 
 
@@ -55,7 +55,8 @@ def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
         lambda: stored_again(draft.read(TRANSACTIONS), staged),
     )
     new = new_transactions(checked.where("unknown IS NULL"), resent)
-    unmatched = checked.where("unknown IS NOT NULL").selectExpr("*", "'unknown_' || unknown AS reason")
+    reason = F.concat(F.lit("unknown_"), "unknown")
+    unmatched = checked.where("unknown IS NOT NULL").withColumn("reason", reason)
     written = draft.append(TRANSACTIONS, stack([new, unmatched]), QUARANTINE[TRANSACTIONS])
     return written.read(TRANSACTIONS)
 

@@ -60,7 +60,7 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: the transactions after a backfill that dies on its second day and resumes."""
+    """A recovery drill: the fact after a backfill that dies on its second day and resumes."""
     job = feed_load(Dataset(spark, data_dir))
     if days := job.pending_days()[:2]:
         *finished, interrupted = days
@@ -187,7 +187,9 @@ def scd1_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh would do to each client, and which columns it would change."""
     data = Dataset(spark, data_dir)
-    offered = merge.one_per_key(data.read(schema.SRC_CLIENTS).where(not_null("client_id")), schema.CLIENTS)
+    offered = merge.one_per_key(
+        data.read(schema.SRC_CLIENTS).where(not_null("client_id")), schema.CLIENTS
+    )
     return merge.classify(data.read(schema.CLIENTS), offered, schema.CLIENTS).selectExpr(
         "client_id",
         "if(conflict, 'conflict', change_kind) AS change_kind",
@@ -252,7 +254,7 @@ def _report_on(
 
 
 def fraud_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The report of all four rules on the stored transactions: one row per time, passport and type."""
+    """The four rules' report on the stored transactions: one row per time, passport and type."""
     data = Dataset(spark, data_dir)
     with sandbox(data).change() as draft:
         _report_on(draft, data, draft.read(schema.TRANSACTIONS), end_of(LOADED_THROUGH), rules)

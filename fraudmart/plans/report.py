@@ -56,14 +56,13 @@ def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULE
         rules=rules,
     )
     append_events(draft, scored, load_time, rules)
-    tables = draft.bookmark(DIMENSIONS + _GROWING_TABLES)
-    draft.notes[_LAST_SCORING] = {"rules": repr(rules), "tables": tables}
+    draft.bookmark(_LAST_SCORING, DIMENSIONS + _GROWING_TABLES)
+    draft.notes[_LAST_SCORING] = repr(rules)
 
 
 def _last_scored(draft: Draft, rules: Rules) -> Snapshot | None:
     """The tables as the last scoring saw them, unless the rules changed or rows were removed."""
-    last = draft.notes.get(_LAST_SCORING)
-    if not last or last["rules"] != repr(rules):
+    if draft.notes.get(_LAST_SCORING) != repr(rules):
         return None
-    before = draft.as_of(last["tables"])
+    before = draft.at(_LAST_SCORING)
     return None if any(map(before.minus(draft).has_files, _GROWING_TABLES)) else before

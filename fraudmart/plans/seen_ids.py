@@ -19,8 +19,7 @@ def refresh_summary(draft: Draft) -> BloomFilter:
     """Bring the summary up to date with the fact, hashing only new ids where that is enough."""
     transactions = draft.read(TRANSACTIONS)
     id_count = transactions.count()
-    last = draft.notes.get(_COVERAGE)
-    covered = draft.as_of(last["tables"]) if last else None
+    last, covered = draft.notes.get(_COVERAGE), draft.at(_COVERAGE)
     if not last or covered.minus(draft).has_files(TRANSACTIONS) or id_count > last["capacity"]:
         summary = BloomFilter.of(transactions, "trans_id", id_count)
         capacity = id_count * _MAX_GROWTH
@@ -32,9 +31,6 @@ def refresh_summary(draft: Draft) -> BloomFilter:
         summary = summary.including(added.read(TRANSACTIONS), "trans_id")
 
     draft.replace(SUMMARY, summary.blocks)
-    draft.notes[_COVERAGE] = {
-        "tables": draft.bookmark([TRANSACTIONS]),
-        "blocks": summary.block_count,
-        "capacity": capacity,
-    }
+    draft.bookmark(_COVERAGE, [TRANSACTIONS])
+    draft.notes[_COVERAGE] = {"blocks": summary.block_count, "capacity": capacity}
     return BloomFilter(draft.read(SUMMARY), summary.block_count)

@@ -29,7 +29,9 @@ def backfill_or_stop(job: DailyLoad, invalid_rows_folder: str) -> DataFrame:
     spark, before = job.warehouse.spark, job.warehouse.snapshot()
     recorded, failed = job.loaded_tokens(), date.max
     invalid = validation.invalid_rows(job.deliveries)
-    days, _ = concurrently(spark, job.deliveries.days, lambda: invalid.write.parquet(invalid_rows_folder))
+    days, _ = concurrently(
+        spark, job.deliveries.days, lambda: invalid.write.parquet(invalid_rows_folder)
+    )
     try:
         replace(job, strict=True).backfill()
     except validation.InvalidDay as failure:

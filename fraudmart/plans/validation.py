@@ -22,7 +22,7 @@ INPUTS = ("transactions", "terminals", "blacklist")
 
 
 class InvalidDay(Exception):
-    """A strict load refused a day. ``rows`` has the ``input``, ``reason`` and ``record`` of each."""
+    """A refused day. ``rows`` has each fault's ``input``, ``reason`` and ``record``."""
 
     def __init__(self, day: date, rows: DataFrame):
         super().__init__(f"{day} has invalid rows and was not loaded")

@@ -26,7 +26,9 @@ def row_counts(warehouse: Tables, tables: Sequence[Table] = COUNTED_TABLES) -> D
     """Each table's ``column_count``, without lineage columns, and its number of rows."""
     return stack(
         warehouse.read(table).selectExpr(
-            f"'{table.name}' AS table_name", f"{len(table.columns)} AS column_count", "count(*) AS cnt"
+            f"'{table.name}' AS table_name",
+            f"{len(table.columns)} AS column_count",
+            "count(*) AS cnt",
         )
         for table in tables
     )
@@ -49,8 +51,12 @@ def summary(warehouse: Tables) -> DataFrame:
     sections = {
         "row_counts": row_counts(warehouse).selectExpr("table_name AS item", "cnt"),
         "duplicates": duplicate_counts(warehouse),
-        "fraud_types": by_type.selectExpr("event_type AS item", "-count AS sort_key", "count AS cnt"),
-        "latest_report": report.selectExpr("'latest_report_dt' AS item", "max(report_dt) AS at_time"),
+        "fraud_types": by_type.selectExpr(
+            "event_type AS item", "-count AS sort_key", "count AS cnt"
+        ),
+        "latest_report": report.selectExpr(
+            "'latest_report_dt' AS item", "max(report_dt) AS at_time"
+        ),
         "source_marks": warehouse.read(MARKS).selectExpr(
             "source_table AS item", "last_update_dt AS at_time"
         ),
@@ -76,7 +82,9 @@ def constraint_violations(warehouse: Tables, tables: Sequence[Table] = COUNTED_T
             parent_keys = warehouse.read(parent).select(*parent.key)
             found[f"parent_of_{link}"] = constraints.missing_parents(rows.select(link), parent_keys)
         by_key = (
-            keys.selectExpr(f"'{name}' AS constraint_name", "coalesce(sum(row_count), 0) AS violations")
+            keys.selectExpr(
+                f"'{name}' AS constraint_name", "coalesce(sum(row_count), 0) AS violations"
+            )
             for name, keys in found.items()
         )
         by_row = rows.agg(

@@ -17,7 +17,9 @@ from fraudmart.sources import extract, feeds
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
 
-VIOLATIONS = Table("input_violations", (Field("table_name"), Field("column_names"), Field("record")))
+_VIOLATION = (Field("table_name"), Field("column_names"), Field("record"))
+MISSING_VALUES = Table("rows_missing_values", _VIOLATION)
+TOO_WIDE = Table("rows_too_wide", _VIOLATION)
 UNMATCHED = Table(
     "quarantine_unmatched",
     (
@@ -75,16 +77,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Counts of missing required values. The rows go to ``input_violations`` in ``warehouse``."""
+    """Counts of missing required values. The rows go to ``MISSING_VALUES`` in ``warehouse``."""
     data = Dataset(spark, data_dir)
-    _store(VIOLATIONS, inputs.rows_missing_values(data), warehouse)
+    _store(MISSING_VALUES, inputs.rows_missing_values(data), warehouse)
     return inputs.missing_value_counts(data)
 
 
 def check_widths(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Counts of text too wide to store. The rows go to ``input_violations`` in ``warehouse``."""
+    """Counts of text too wide to store. The rows go to ``TOO_WIDE`` in ``warehouse``."""
     data = Dataset(spark, data_dir)
-    _store(VIOLATIONS, inputs.rows_too_wide(data), warehouse)
+    _store(TOO_WIDE, inputs.rows_too_wide(data), warehouse)
     return inputs.width_counts(data)
 
 
@@ -104,7 +106,7 @@ def unmatched_transactions(
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's delivered transactions accounted for: quarantined, unmatched, repeated or loaded."""
+    """Each day's delivered rows accounted for: quarantined, unmatched, repeated or loaded."""
     data = Dataset(spark, data_dir)
     stored = map(data.read, (schema.TRANSACTIONS, schema.CARDS, schema.TERMINALS))
     return reconcile.row_accounts(_cleaned_transactions(data), *stored)
@@ -117,7 +119,7 @@ def resent_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored successes that differ only in their ids, and the money that was charged too much."""
+    """The stored successes that differ only in their ids, and the money charged too much."""
     return reconcile.repeated_charges(Dataset(spark, data_dir).read(schema.TRANSACTIONS))
 
 
@@ -144,8 +146,9 @@ def vanished_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     terminals = inputs.as_loaded(data, schema.FEED_TERMINALS)
     passports = inputs.as_loaded(data, schema.FEED_BLACKLIST)
+    stored = data.read(schema.TERMINALS)
     dropped = {
-        "terminal": reconcile.dropped_from_list(terminals, "terminal_id", data.read(schema.TERMINALS)),
+        "terminal": reconcile.dropped_from_list(terminals, "terminal_id", stored),
         "passport": reconcile.dropped_from_list(passports, "passport"),
     }
     return stack(rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in dropped.items())

@@ -109,13 +109,14 @@ def delivery_lags(cleaned: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.count_distinct("card_num").alias("card_count"))
         .where(not_null("trans_day"))
     )
+    delivered = F.sum("row_count").over(Window.partitionBy("file_dt"))
     return days.select(
         "file_dt",
         "trans_day",
         F.date_diff("file_dt", "trans_day").alias("lag_days"),
         "row_count",
         "card_count",
-        (F.col("row_count") / F.sum("row_count").over(Window.partitionBy("file_dt"))).alias("share"),
+        (F.col("row_count") / delivered).alias("share"),
     )
 
 

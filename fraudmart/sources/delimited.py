@@ -39,7 +39,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def bind_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From each file's ``header`` line, the ``places`` of the columns or a ``reason`` to skip it."""
+    """From each file's ``header``, the ``places`` of the columns or a ``reason`` to skip it."""
     named = files.withColumn("names", F.transform(_fields(F.col("header")), _unquoted))
     places = F.array(*(F.array_position("names", name).cast("int") for name in columns))
     reason = F.expr(
@@ -54,7 +54,9 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     Empty lines and header lines are skipped. Empty and missing fields are null.
     """
     lines = lines.withColumn("line", F.rtrim("line", F.lit("\r")))
-    split = lines.where("line != '' AND line != header").withColumn("fields", _fields(F.col("line")))
+    split = lines.where("line != '' AND line != header").withColumn(
+        "fields", _fields(F.col("line"))
+    )
     picked = (F.expr(f"try_element_at(fields, places[{place}])") for place in range(len(columns)))
     return split.select(
         "folder",

@@ -37,7 +37,9 @@ def clean_transactions(delivered: DataFrame, time_format: str | None = None) ->
             "bad_amount": unreadable,
         }
     )
-    judged = typed.withColumns({"bad_amount": F.when(unreadable, F.col("amount")), "reason": reason})
+    judged = typed.withColumns(
+        {"bad_amount": F.when(unreadable, F.col("amount")), "reason": reason}
+    )
     return judged.drop("amount")
 
 

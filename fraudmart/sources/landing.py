@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fraudmart.operators.rows import literal_rows
-from fraudmart.operators.skew import lookup, parallelism
+from fraudmart.operators.skew import lookup
 from fraudmart.session import ship_package
 from fraudmart.sources import delimited
 from fraudmart.sources.delimited import FileRows
-from fraudmart.sources.manifest import TRANSACTION_FILES
+from fraudmart.sources.manifest import TRANSACTION_FILES, spread
 from fraudmart.storage import files
 from fraudmart.storage.scratch import materialize
 
@@ -64,14 +64,15 @@ class LandingArea:
         contents = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(self.root)
         return contents.select(*self._file_columns(), "content")
 
-    def read_delimited(self, named: DataFrame, lines: DataFrame, columns: Sequence[str]) -> FileRows:
+    def read_delimited(
+        self, named: DataFrame, lines: DataFrame, columns: Sequence[str]
+    ) -> FileRows:
         """The records in the ``lines`` of the ``named`` files.
 
         A task that reads the middle of a file doesn't see its header, so the headers are fetched
         first and joined to the lines.
         """
-        spread = named.select("folder", "file_name").repartition(parallelism(self.spark))
-        headers = spread.mapInPandas(
+        headers = spread(named.select("folder", "file_name")).mapInPandas(
             partial(_with_headers, self.root), "folder string, file_name string, header string"
         )
         bound = materialize(delimited.bind_headers(headers, columns), "headers")
@@ -112,8 +113,7 @@ def restore(spark: SparkSession, archive: str, landing: str) -> int:
 
 def _move(named: DataFrame, source: str, target: str, new_name: Column) -> None:
     moves = named.select("folder", "file_name", new_name.alias("new_name"))
-    spread = moves.repartition(parallelism(named.sparkSession), "folder", "file_name")
-    spread.foreachPartition(partial(_move_all, source, target))
+    spread(moves).foreachPartition(partial(_move_all, source, target))
 
 
 def _list_below(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

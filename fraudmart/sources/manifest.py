@@ -41,6 +41,12 @@ def file_token() -> Column:
     return F.expr("right(substring_index(file_name, '.', 1), 8) AS file_token")
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out over all cores. Going by the rows' bytes, Spark would use only a few."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "folder", "file_name")
+
+
 def daily_files(files: DataFrame) -> DataFrame:
     """The files that aren't strays, with ``kind``, ``file_token`` and ``file_dt``.
 
@@ -62,7 +68,11 @@ def batch_statuses(manifest: DataFrame, loaded_tokens: DataFrame) -> DataFrame:
     days = file_sets(manifest, "folder", "file_token", "file_dt")
     days = days.join(loaded_tokens.withColumn("loaded", F.lit(True)), "file_token", "left")
     status = first_label(
-        {"bad_date": F.isnull("file_dt"), "done": F.col("loaded"), "incomplete": ~F.col("complete")},
+        {
+            "bad_date": F.isnull("file_dt"),
+            "done": F.col("loaded"),
+            "incomplete": ~F.col("complete"),
+        },
         default="pending",
     )
     place = F.row_number().over(Window.partitionBy("folder", "status").orderBy("file_dt"))

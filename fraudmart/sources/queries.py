@@ -14,8 +14,8 @@ from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
 
 
-def _files(spark: SparkSession, data_dir: str, kind: FileKind | None = None) -> DataFrame:
-    files = Dataset(spark, data_dir).read(schema.RAW_FILES)
+def _files(data: Dataset, kind: FileKind | None = None) -> DataFrame:
+    files = data.read(schema.RAW_FILES)
     return files.where(kind.matches()) if kind else manifest.daily_files(files)
 
 
@@ -27,7 +27,7 @@ def _after_quarantine(outcome: FileRows) -> DataFrame:
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of landed daily files with their kind, business day and size, without strays."""
-    sized = _files(spark, data_dir).withColumn("size_bytes", F.length("content"))
+    sized = _files(Dataset(spark, data_dir)).withColumn("size_bytes", F.length("content"))
     with Warehouse.temporary(spark).change() as draft:
         return draft.replace(schema.MANIFEST, sized).read(schema.MANIFEST)
 
@@ -36,12 +36,12 @@ def preferred_delivery(
     spark: SparkSession, data_dir: str, preferred: str = "branch_00001"
 ) -> DataFrame:
     """The folder to read each day from: the preferred one if complete, else the first that is."""
-    return manifest.choose_folders(_files(spark, data_dir), preferred)
+    return manifest.choose_folders(_files(Dataset(spark, data_dir)), preferred)
 
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of all transaction files, typed; the rest is quarantined."""
-    files = _files(spark, data_dir, manifest.TRANSACTION_FILES)
+    files = _files(Dataset(spark, data_dir), manifest.TRANSACTION_FILES)
     records, refused_files = delimited.read_contents(files, schema.FEED_TRANSACTIONS.columns)
     cleaned = feeds.clean_transactions(records)
     staging = schema.STG_TRANSACTIONS
@@ -56,13 +56,13 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all terminal workbooks; unreadable files are quarantined."""
-    files = _files(spark, data_dir, manifest.TERMINAL_FILES)
+    files = _files(Dataset(spark, data_dir), manifest.TERMINAL_FILES)
     rows = _after_quarantine(workbooks.read_terminal_workbooks(files))
     return rows.select("folder", manifest.file_token(), "row_no", *schema.FEED_TERMINALS.columns)
 
 
 def read_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all blacklist workbooks; unreadable files are quarantined."""
-    files = _files(spark, data_dir, manifest.BLACKLIST_FILES)
+    files = _files(Dataset(spark, data_dir), manifest.BLACKLIST_FILES)
     rows = feeds.clean_blacklist(_after_quarantine(workbooks.read_blacklist_workbooks(files)))
     return rows.select("folder", manifest.file_token(), "row_no", *schema.BLACKLIST.columns)

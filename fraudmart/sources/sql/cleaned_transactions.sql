@@ -13,7 +13,8 @@ WITH trimmed AS (
     FROM feed_transactions
 ), typed AS (
     SELECT *,
-           CASE WHEN regexp_full_match(transaction_date, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
+           CASE WHEN regexp_full_match(transaction_date,
+                                       '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
                      AND transaction_date >= '0001'
                 THEN try_cast(transaction_date AS TIMESTAMP) END AS trans_date,
            CASE WHEN regexp_full_match(amount, '[+-]?[0-9]+([.,][0-9]+)?')

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.parsing import parse_date, parse_day_serial
 from fraudmart.functions.text import stripped
-from fraudmart.operators.skew import parallelism
 from fraudmart.schema import FEED_TERMINALS
 from fraudmart.session import ship_package
 from fraudmart.sources import xlsx
 from fraudmart.sources.delimited import FileRows
+from fraudmart.sources.manifest import spread
 from fraudmart.storage.scratch import materialize
 
 _BATCH_ROWS = 10_000
@@ -70,12 +70,9 @@ def _read_sheets(files: DataFrame, headers: Sequence[str]) -> FileRows:
     Unpacking costs far more than moving the compressed bytes, so the files are first spread over
     all tasks, and the outcome is kept so that rows and refusals come from one pass.
     """
-    spark = files.sparkSession
-    ship_package(spark)
-    spread = files.select("folder", "file_name", "content").repartition(
-        parallelism(spark), "folder", "file_name"
-    )
-    cells = materialize(spread.mapInArrow(partial(_unpack, headers), _SHEET_ROWS), "sheet-rows")
+    ship_package(files.sparkSession)
+    contents = spread(files.select("folder", "file_name", "content"))
+    cells = materialize(contents.mapInArrow(partial(_unpack, headers), _SHEET_ROWS), "sheet-rows")
     return FileRows(
         cells.where("reason IS NULL"),
         cells.where("reason IS NOT NULL").select("folder", "file_name", "reason"),

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart.schema import Table
+from fraudmart.storage import files
 
 # The last business day in a dataset's ``dwh_*`` tables, unless a query is told otherwise.
 LOADED_THROUGH = date(2024, 3, 28)
@@ -28,7 +29,12 @@ class Dataset:
     folder: str
 
     def path(self, table: Table) -> str:
-        return f"{self.folder}/{table.name}.parquet"
+        """Where the table is. Fails if it lacks a column, which Spark would read as all null."""
+        path = f"{self.folder}/{table.name}.parquet"
+        stored = files.parquet_columns(files.qualify(self.spark, path))
+        if stored and (missing := set(table.columns) - {name.lower() for name in stored}):
+            raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+        return path
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Fails if the folder doesn't have the table."""
@@ -38,7 +44,7 @@ class Dataset:
         """The table's files, and those added to it later, as a stream."""
         reader = self.spark.readStream.schema(table.ddl).options(**stream_options(files_per_batch))
         # Given as a glob, the path may be a single file as well as a folder.
-        return reader.parquet(f"{self.folder}/{{{table.name}.parquet}}")
+        return reader.parquet(self.path(table).removesuffix(".parquet") + "{.parquet}")
 
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:

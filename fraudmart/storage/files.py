@@ -11,7 +11,7 @@ import re
 import uuid
 from functools import cache
 
-from pyarrow import fs
+from pyarrow import fs, parquet
 from pyspark.sql import SparkSession
 
 _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(//(?P<authority>[^/]*))?(?P<path>.*)", re.DOTALL)
@@ -65,6 +65,18 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def parquet_columns(uri: str) -> list[str] | None:
+    """The columns in the footer of a Parquet file, or of a folder's first; None if it has none."""
+    system, path = locate(uri)
+    if system.get_file_info(path).is_file:
+        return parquet.read_schema(path, filesystem=system).names
+    visible = (e.base_name for e in entries(uri) if not e.base_name.startswith(("_", ".")))
+    for name in visible:
+        if columns := parquet_columns(f"{uri}/{name}"):
+            return [*columns, name.partition("=")[0]] if "=" in name else columns
+    return None
+
+
 def read_bytes(uri: str) -> bytes:
     """The content of a small file."""
     system, path = locate(uri)

@@ -9,10 +9,12 @@ that dies leaves only folders that no version lists. One writer at a time is ass
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +24,25 @@ from fraudmart.schema import REASON, Table
 from fraudmart.storage import files
 from fraudmart.storage.scratch import scratch_folder
 
+# For each table name, its folders: below the warehouse, or as URIs if they were attached.
+Folders = dict[str, list[str]]
+
+_FOLDER_NAME = re.compile(r"([0-9]{8,})-[0-9a-f]{12}")
+
 
 @dataclass
 class Snapshot:
-    """All tables as of one version. ``notes`` hold what jobs remember between their runs."""
+    """All tables as of one version.
+
+    Jobs remember things between runs in ``notes``, and how far they have read in ``bookmarks``.
+    """
 
     spark: SparkSession
     root: str
     version: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
+    bookmarks: dict[str, Folders] = field(default_factory=dict)
 
     def exists(self, table: Table) -> bool:
         return table.name in self.folders
@@ -51,13 +62,9 @@ class Snapshot:
         ]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def bookmark(self, tables: Iterable[Table]) -> dict[str, list[str]]:
-        """The present state of some tables, in a form that can be kept in ``notes``."""
-        return {table.name: list(self.folders.get(table.name, [])) for table in tables}
-
-    def as_of(self, bookmark: dict[str, list[str]]) -> Snapshot:
-        """The bookmarked tables as they were."""
-        return Snapshot(self.spark, self.root, folders=bookmark)
+    def at(self, bookmark: str) -> Snapshot:
+        """The bookmarked tables as they were; all empty if there is no such bookmark."""
+        return self._view(self.bookmarks.get(bookmark, {}))
 
     def minus(self, other: Snapshot) -> Snapshot:
         """Each table reduced to the folders that it doesn't have in ``other``."""
@@ -65,6 +72,9 @@ class Snapshot:
             name: sorted(set(listed) - set(other.folders.get(name, [])))
             for name, listed in list(self.folders.items())
         }
+        return self._view(folders)
+
+    def _view(self, folders: Folders) -> Snapshot:
         return Snapshot(self.spark, self.root, folders=folders)
 
 
@@ -81,8 +91,12 @@ class Draft(Snapshot):
     def truncate(self, table: Table) -> None:
         self.folders[table.name] = []
 
+    def bookmark(self, name: str, tables: Iterable[Table]) -> None:
+        """Remember the present state of some tables, for ``at``."""
+        self.bookmarks[name] = {t.name: list(self.folders.get(t.name, [])) for t in tables}
+
     def attach(self, table: Table, location: str) -> None:
-        """Start an empty table from existing Parquet files, which are neither copied nor changed."""
+        """Start an empty table from Parquet files, which are neither copied nor changed."""
         uri = files.qualify(self.spark, location)
         if self.has_files(table):
             raise ValueError(f"{table.name} already has rows")
@@ -120,12 +134,12 @@ class Draft(Snapshot):
         rows = rows.selectExpr(*typed.values())
         if not quarantine:
             rows.write.parquet(f"{self.root}/{folder}")
-            return self.as_of({table.name: [folder]})
+            return self._view({table.name: [folder]})
 
         routed = rows.withColumn("refused", F.isnotnull(REASON.name))
         routed.write.partitionBy("refused").parquet(f"{self.root}/{folder}")
         routes = {table.name: f"{folder}/refused=false", quarantine.name: f"{folder}/refused=true"}
-        return self.as_of(
+        return self._view(
             {
                 name: [route] if files.exists(f"{self.root}/{route}") else []
                 for name, route in routes.items()
@@ -154,7 +168,7 @@ class Warehouse:
         if not version:
             return Snapshot(self.spark, self.root)
         state = json.loads(files.read_bytes(self._version_file(version)))
-        return Snapshot(self.spark, self.root, version, state["folders"], state["notes"])
+        return Snapshot(self.spark, self.root, version, **state)
 
     def read(self, table: Table) -> DataFrame:
         """The table's latest published rows."""
@@ -163,14 +177,13 @@ class Warehouse:
     def draft(self) -> Draft:
         """Begin the next version. It has no effect unless it is published."""
         latest = self.snapshot()
-        return Draft(self.spark, self.root, latest.version + 1, latest.folders, latest.notes)
+        return Draft(self.spark, self.root, latest.version + 1, **_state(latest))
 
     def publish(self, draft: Draft) -> None:
         """Make all of a draft's changes visible at once. Fails if another writer was faster."""
-        base = self.snapshot(draft.version - 1)
-        if (draft.folders, draft.notes) != (base.folders, base.notes):
-            state = json.dumps({"folders": draft.folders, "notes": draft.notes}, indent=1)
-            files.create(self._version_file(draft.version), state.encode())
+        state = _state(draft)
+        if state != _state(self.snapshot(draft.version - 1)):
+            files.create(self._version_file(draft.version), json.dumps(state, indent=1).encode())
 
     @contextmanager
     def change(self) -> Iterator[Draft]:
@@ -179,5 +192,29 @@ class Warehouse:
         yield draft
         self.publish(draft)
 
+    def stale_folders(self) -> list[str]:
+        """The folders that only earlier versions and failed loads use.
+
+        Nothing here removes them. They can go once no reader holds an earlier version.
+        """
+        latest = self.snapshot()
+        in_use = {
+            folder.partition("/refused=")[0]
+            for folders in (latest.folders, *latest.bookmarks.values())
+            for folder in chain.from_iterable(folders.values())
+        }
+        # A folder's name starts with its version, and that of a running load is yet to come.
+        written = {
+            f"{table}/{entry.base_name}"
+            for table in latest.folders
+            for entry in files.entries(f"{self.root}/{table}")
+            if (name := _FOLDER_NAME.fullmatch(entry.base_name)) and int(name[1]) <= latest.version
+        }
+        return sorted(f"{self.root}/{folder}" for folder in written - in_use)
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:08d}.json"
+
+
+def _state(snapshot: Snapshot) -> dict[str, Any]:
+    return {"folders": snapshot.folders, "notes": snapshot.notes, "bookmarks": snapshot.bookmarks}

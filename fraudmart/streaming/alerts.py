@@ -28,7 +28,9 @@ SEQUENCE_ALERTS = Table(
 )
 
 SEEN_LISTINGS = Table("seen_listings", BLACKLIST.fields, key=BLACKLIST.key)
-PASSPORT_USES = Table("passport_uses", (Field("trans_id"), Field("event_dt", TIME), Field("passport")))
+PASSPORT_USES = Table(
+    "passport_uses", (Field("trans_id"), Field("event_dt", TIME), Field("passport"))
+)
 BLACKLIST_ALERTS = Table("blacklist_alerts", PASSPORT_USES.fields, key=tuple(PASSPORT_USES.columns))
 
 
@@ -46,7 +48,9 @@ def sequence_alerter(
     """
 
     def alerts_in(history: DataFrame) -> DataFrame:
-        flagged = scoring.score(history, owners, terminals=terminals, types=SEQUENCE_TYPES, rules=rules)
+        flagged = scoring.score(
+            history, owners, terminals=terminals, types=SEQUENCE_TYPES, rules=rules
+        )
         return scoring.hits(flagged, "card_num")
 
     def apply(draft: Draft, batch: DataFrame) -> None:

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from fraudmart.functions.columns import money_total
 from fraudmart.functions.parsing import parse_day_token
 from fraudmart.operators.rows import unseen
-from fraudmart.schema import FEED_TRANSACTIONS, QUARANTINE, REFUSED_FILES, STG_TRANSACTIONS
-from fraudmart.schema import Field, Table
+from fraudmart.schema import (
+    FEED_TRANSACTIONS,
+    QUARANTINE,
+    REFUSED_FILES,
+    STG_TRANSACTIONS,
+    Field,
+    Table,
+)
 from fraudmart.session import concurrently
 from fraudmart.sources import feeds, manifest
 from fraudmart.sources.landing import LandingArea
@@ -40,9 +46,10 @@ def ingest_landed_files(
         named = draft.append(INGESTED_FILES, named).read(INGESTED_FILES)
         records, refused_files = landing.read_delimited(named, batch, FEED_TRANSACTIONS.columns)
         dated = records.withColumn("file_dt", parse_day_token(manifest.file_token()))
+        cleaned = feeds.clean_transactions(dated)
         concurrently(
             draft.spark,
-            lambda: draft.append(INGESTED, feeds.clean_transactions(dated), QUARANTINE[STG_TRANSACTIONS]),
+            lambda: draft.append(INGESTED, cleaned, QUARANTINE[STG_TRANSACTIONS]),
             lambda: draft.append(REFUSED_FILES, refused_files),
         )
 
@@ -50,9 +57,9 @@ def ingest_landed_files(
     _refuse_empty_files(warehouse, landing)
     # Only now, when Spark can't ask for a batch's files again, are they moved.
     with warehouse.change() as draft:
-        waiting = draft.minus(draft.as_of(draft.notes.get(_ARCHIVED, {})))
+        waiting = draft.minus(draft.at(_ARCHIVED))
         landing.archive(waiting.read(INGESTED_FILES), archive)
-        draft.notes[_ARCHIVED] = draft.bookmark([INGESTED_FILES])
+        draft.bookmark(_ARCHIVED, [INGESTED_FILES])
 
 
 def _refuse_empty_files(warehouse: Warehouse, landing: LandingArea) -> None:

@@ -32,7 +32,9 @@ def terminal_loader(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
     return StreamJob("terminals", warehouse, feed, apply)
 
 
-def fraud_reporter(warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES) -> StreamJob:
+def fraud_reporter(
+    warehouse: Warehouse, feed: DataFrame, rules: Rules = DEFAULT_RULES
+) -> StreamJob:
     """Load a feed's transactions and grow the report, one delivery day at a time.
 
     An event that a later day's row would have prevented still counts. So when several days arrive

@@ -20,7 +20,12 @@ from fraudmart.streaming.runner import StreamJob
 _COUNTS = (Field("attempts", "bigint"), Field("rejects", "bigint"))
 REJECT_BURSTS = Table(
     "reject_bursts",
-    (Field("terminal"), Field("window_start", TIME), *_COUNTS, Field("rejected_amt", "decimal(28,2)")),
+    (
+        Field("terminal"),
+        Field("window_start", TIME),
+        *_COUNTS,
+        Field("rejected_amt", "decimal(28,2)"),
+    ),
 )
 SESSIONS = Table(
     "card_sessions",
@@ -29,15 +34,18 @@ SESSIONS = Table(
 )
 
 
-def reject_monitor(warehouse: Warehouse, transactions: DataFrame, min_rejects: int = 3) -> StreamJob:
+def reject_monitor(
+    warehouse: Warehouse, transactions: DataFrame, min_rejects: int = 3
+) -> StreamJob:
     """Log each terminal's sliding one-hour windows with many rejects, again whenever one grows.
 
     Counts only grow, so this is Spark's own windowed aggregation in update mode, and a batch
     touches just its own windows. There is no watermark, so use the RocksDB state store.
     """
+    start = F.window("trans_date", "1 hour", "20 minutes").start
     windows = (
         transactions.where(not_null("trans_date", "terminal"))
-        .groupBy("terminal", F.window("trans_date", "1 hour", "20 minutes").start.alias("window_start"))
+        .groupBy("terminal", start.alias("window_start"))
         .agg(
             F.count("*").alias("attempts"),
             F.expr(f"count_if({REJECTED}) AS rejects"),

@@ -14,7 +14,7 @@ from fraudmart.streaming import alerts, loads, monitors
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions that streaming the feed appends to the fact, with the day that added each."""
+    """The transactions that streaming the feed appends, with the day that added each."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, [schema.TRANSACTIONS, schema.CARDS, schema.TERMINALS])
     before = warehouse.snapshot()
@@ -31,7 +31,7 @@ def stream_terminal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report after loading and scoring each streamed day, against fixed dimensions and lists."""
+    """The report after loading and scoring each streamed day, with all else fixed."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     listed = feeds.clean_blacklist(data.read(schema.FEED_BLACKLIST)).select(*schema.BLACKLIST.key)
@@ -42,11 +42,10 @@ def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sequence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-city and amount-guessing alerts that stand after streaming the stored transactions."""
+    """The two-city and amount-guessing alerts that stand after streaming the fact."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    alerts.sequence_alerter(
-        warehouse, data.stream(schema.TRANSACTIONS), enrich.owners_in(data), data.read(schema.TERMINALS)
-    ).drain()
+    owners, terminals = enrich.owners_in(data), data.read(schema.TERMINALS)
+    alerts.sequence_alerter(warehouse, data.stream(schema.TRANSACTIONS), owners, terminals).drain()
     return alerts.standing_sequence_alerts(warehouse)
 
 
@@ -60,13 +59,13 @@ def stream_blacklist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_terminal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding one-hour windows in which a terminal rejected at least three transactions."""
-    warehouse = Warehouse.temporary(spark)
-    monitors.reject_monitor(warehouse, Dataset(spark, data_dir).stream(schema.TRANSACTIONS)).drain()
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    monitors.reject_monitor(warehouse, data.stream(schema.TRANSACTIONS)).drain()
     return monitors.reject_bursts(warehouse)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, separated by more than 20 minutes."""
-    warehouse = Warehouse.temporary(spark)
-    monitors.session_tracker(warehouse, Dataset(spark, data_dir).stream(schema.TRANSACTIONS)).drain()
+    data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
+    monitors.session_tracker(warehouse, data.stream(schema.TRANSACTIONS)).drain()
     return monitors.sessions(warehouse)

@@ -34,13 +34,12 @@ class StreamJob:
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-            .trigger(**trigger)
-            .start()
         )
+        return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
         """Process everything that has arrived, then stop."""

@@ -8,6 +8,9 @@ from fraudmart.session import build_session
 from tests.support.awkward import AwkwardData
 from tests.support.tables import AS_IF_LARGE, write_dataset
 
+# The tests are thousands of tiny jobs, for which the optimising compiler never pays.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # The tests are thousands of tiny jobs, for which the optimising compiler never pays.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             # Its clocks skip 02:00 to 03:00 on 2024-03-31, which must make no difference.
             "spark.sql.session.timeZone": "Europe/Berlin",
         },

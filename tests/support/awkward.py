@@ -51,7 +51,11 @@ class AwkwardData:
             ],
             schema.FEED_BLACKLIST: [row for day in DAYS for row in self.blacklist(day)],
             schema.RAW_FILES: [
-                {"folder": folder, "file_name": name.format(token), "content": b"?" * self.pick(0, 9)}
+                {
+                    "folder": folder,
+                    "file_name": name.format(token),
+                    "content": b"?" * self.pick(0, 9),
+                }
                 for folder in ("branch_00001", "branch_00000", "Z", "я")
                 for token in ("31012024", "01022024", "31022024")
                 for name in self.random.sample(FILE_NAMES, k=self.pick(3, 4))
@@ -123,7 +127,9 @@ class AwkwardData:
 
     def source(self, stored, make, prefix):
         rows = [row for row in stored for _ in range(self.pick(0, 1, 1, 2))]
-        rows += [make(self.rarely(self.key(prefix, 27), f"{prefix}1 ", "9" * 33)) for _ in range(24)]
+        rows += [
+            make(self.rarely(self.key(prefix, 27), f"{prefix}1 ", "9" * 33)) for _ in range(24)
+        ]
         dates = [None, date(2024, 1, 1), DAYS[0], DAYS[1], DAYS[3]]
         return [
             row
@@ -158,14 +164,18 @@ class AwkwardData:
             rows[0] = rows[0] | {"terminal_address": "д" * 257}
             rows += [rows[1], *(self.terminal(key) for key in (self.key("T", 14), None, " "))]
         fields = schema.FEED_TERMINALS.columns
-        return [{name: self.padded(row[name]) for name in fields} | {"file_dt": day} for row in rows]
+        return [
+            {name: self.padded(row[name]) for name in fields} | {"file_dt": day} for row in rows
+        ]
 
     def blacklist(self, day):
         dirt = 0 if day == CLEAN_DAY else 0.15
         rows = [
             {
                 "file_dt": day,
-                "passport": self.rarely(self.padded(f"P{number}"), None, " ", "P" * 33, chance=dirt),
+                "passport": self.rarely(
+                    self.padded(f"P{number}"), None, " ", "P" * 33, chance=dirt
+                ),
                 "entry_dt": self.rarely(self.day(), None, chance=dirt),
             }
             for number in self.random.choices(range(8), k=0 if day == DAY_WITHOUT_BLACKLIST else 4)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from datetime import date
 
 import pytest
 
@@ -31,12 +30,16 @@ def test_first_load_repeat_and_replay(spark, data_root, tmp_path, capsys):
     expected = as_feeds(sources, tmp_path / "feeds", from_nothing=True)
     locations = [f"--warehouse={warehouse.root}", f"--landing={landing}", f"--archive={archive}"]
     files = listing(landing)
-    archived = {f"{name}.backup": files.pop(name) for name in list(files) if LOADED_DAYS.fullmatch(name)}
+    archived = {
+        f"{name}.backup": files.pop(name) for name in list(files) if LOADED_DAYS.fullmatch(name)
+    }
 
     for command in ("load", "replay"):
         assert main([command, *locations, f"--sources={sources}"]) == 0
         assert "Loaded: 2024-01-30, 2024-01-31, 2024-02-02" in capsys.readouterr().out
-        for table, query in ((schema.REPORT, "backfill"), (schema.TRANSACTIONS, "backfill_restart")):
+        for table, query in (
+            (schema.REPORT, "backfill"), (schema.TRANSACTIONS, "backfill_restart")
+        ):
             assert_matches_sql(warehouse.read(table), expected, statement_for(QUERIES[query]))
         assert (listing(landing), listing(archive)) == (files, archived)
 
@@ -59,7 +62,9 @@ def one_day(tmp_path):
     return land(tmp_path / "landing", [raw_file("", *file) for file in files.items()])
 
 
-def test_files_are_archived_after_a_crash_that_follows_the_load(spark, one_day, tmp_path, monkeypatch):
+def test_files_are_archived_after_a_crash_that_follows_the_load(
+    spark, one_day, tmp_path, monkeypatch
+):
     warehouse, archive = Warehouse.temporary(spark), str(tmp_path / "archive")
     with monkeypatch.context() as patched, pytest.raises(TypeError):
         patched.setattr(FileDeliveries, "acknowledge", None)
@@ -83,10 +88,26 @@ def test_files_are_archived_after_a_crash_that_follows_the_load(spark, one_day,
 def test_a_strict_failure_sets_the_exit_status(spark, awkward, tmp_path, capsys):
     locations = [f"--warehouse={tmp_path}", f"--data={awkward}"]
     assert main(["adopt", *locations, "--loaded-through=2024-03-28"]) == 0
-    assert main(["load-feeds", *locations, "--strict", f"--day={date(2024, 3, 31)}"]) == 1
+    assert main(["load-feeds", *locations, "--strict", "--day=2024-03-31"]) == 1
     assert "2024-03-31 has invalid rows" in capsys.readouterr().out
 
 
+def test_inspecting_and_maintaining_a_warehouse(spark, awkward, tmp_path, capsys):
+    def output_of(*command):
+        assert main([*command, f"--warehouse={tmp_path}"]) == 0
+        return capsys.readouterr().out
+
+    output_of("adopt", f"--data={awkward}")
+    output_of("compact", "meta_source_load")
+    assert "/meta_source_load/" in output_of("stale")
+    assert "|24 " in output_of("sql", "SELECT count(*) FROM DWH_DIM_CARDS")
+    assert re.search(r"dwh_dim_cards +\|unique_key +\|0 ", output_of("audit"))
+    assert "Recovered 0" in output_of("retry")
+    assert "dwh_fact_transactions" in output_of("reset")
+    with pytest.raises(LookupError, match="all three feeds"):
+        output_of("load-feeds", f"--data={awkward}", "--day=2024-03-30")
+
+
 def test_missing_locations_are_errors(spark, awkward, tmp_path):
     locations = [f"--{name}={tmp_path}/{name}" for name in ("warehouse", "landing", "archive")]
     with pytest.raises(FileNotFoundError, match="no landing area"):
@@ -97,4 +118,6 @@ def test_missing_locations_are_errors(spark, awkward, tmp_path):
 
 def test_a_query_result_can_be_written(spark, awkward, tmp_path):
     assert main(["query", "late_arrivals", f"--data={awkward}", f"--output={tmp_path}/out"]) == 0
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(QUERIES["late_arrivals"](spark, awkward))
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(
+        QUERIES["late_arrivals"](spark, awkward)
+    )

@@ -79,7 +79,9 @@ def test_each_kind_of_change_reaches_back_into_history(spark, tmp_path, configur
     inputs = {
         schema.FEED_TERMINALS: [{"file_dt": moved, "terminal_id": "T1", "terminal_city": "Орёл"}],
         schema.FEED_BLACKLIST: [{"file_dt": listed, "passport": "P1", "entry_dt": march}],
-        schema.SRC_ACCOUNTS: [{"account": "A1", "client": "K1", "valid_to": march, "update_dt": ended}],
+        schema.SRC_ACCOUNTS: [
+            {"account": "A1", "client": "K1", "valid_to": march, "update_dt": ended}
+        ],
     }
     job = queries.feed_load(small_bank(spark, tmp_path, inputs))
     for day in (DAY, moved, listed):

@@ -26,7 +26,9 @@ def transactions(folder):
 
 
 def test_active_cards(spark, folder, transactions):
-    cities = {t["terminal_id"]: t["terminal_city"] for t in read_dataset_table(folder, schema.TERMINALS)}
+    cities = {
+        t["terminal_id"]: t["terminal_city"] for t in read_dataset_table(folder, schema.TERMINALS)
+    }
     uses = defaultdict(list)
     for row in transactions:
         if None not in (row["trans_date"], row["card_num"], cities.get(row["terminal"])):

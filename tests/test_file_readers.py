@@ -25,7 +25,9 @@ TEXT_FILES = {
     "a+b 100%/nested=1": ("a;b\n1;x\ry\n", [("1", "x\ry")]),
     "": ("a;b\nЯ;😀\n", [("Я", "😀")]),
     "header only": ("a;b\n", []),
-    "large": ("b;a\n" + "".join(f"{n};x\n" for n in range(3000)), [("x", str(n)) for n in range(3000)]),
+    "large": (
+        "b;a\n" + "".join(f"{n};x\n" for n in range(3000)), [("x", str(n)) for n in range(3000)]
+    ),
 }
 REFUSED_TEXT_FILES = {
     "wrong case": ("A;b\na;b\n1;2\n", "bad_header"),
@@ -44,7 +46,9 @@ def test_delimited_files(spark, tmp_path, configure, held_in):
         outcome = delimited.read_contents(frame(spark, schema.RAW_FILES, files), ["a", "b"])
     else:
         area = LandingArea(spark, land(tmp_path / "in box", files))
-        outcome = area.read_delimited(area.list_files(), area.transaction_lines(spark.read), ["a", "b"])
+        outcome = area.read_delimited(
+            area.list_files(), area.transaction_lines(spark.read), ["a", "b"]
+        )
 
     expected = [(folder, *row) for folder, (_, rows) in TEXT_FILES.items() for row in rows]
     assert bag(outcome.rows.drop("file_name")) == bag(expected)
@@ -97,7 +101,9 @@ def test_which_files_count_and_which_days_are_pending(spark):
     strays = ["Terminals_02022024.xlsx", "terminals_02022024.xlsx\n", "terminals_02022024_xlsx"]
     strays += ["terminals_٠٢٠٢٢٠٢٤.xlsx", "~$terminals_02022024.xlsx", "terminals_02022024.txt"]
     files = [raw_file("b", name, "") for name in strays] + day("b", "02022024", manifest.KINDS[::2])
-    files += [f for token in ("30012024", "01022024", "31012024", "31022024") for f in day("b", token)]
+    files += [
+        f for token in ("30012024", "01022024", "31012024", "31022024") for f in day("b", token)
+    ]
     files += day("a", "30012024") + day("a", "01022024") + day("c", "30012024")
     landed = manifest.daily_files(frame(spark, schema.RAW_FILES, files))
 
@@ -132,7 +138,10 @@ def test_sample_transaction_files(spark, sample, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "table"),
-    [(queries.read_terminals, schema.FEED_TERMINALS), (queries.read_blacklist, schema.FEED_BLACKLIST)],
+    [
+        (queries.read_terminals, schema.FEED_TERMINALS),
+        (queries.read_blacklist, schema.FEED_BLACKLIST),
+    ],
 )
 def test_sample_workbooks(spark, sample, query, table):
     folder, feeds = sample

@@ -34,7 +34,9 @@ def area_under_curve(frame, label):
 
 def with_transactions(folder, target, change):
     tables = {table: read_dataset_table(folder, table) for table in DATASET_TABLES}
-    return write_dataset(target, tables | {schema.TRANSACTIONS: change(tables[schema.TRANSACTIONS])})
+    return write_dataset(
+        target, tables | {schema.TRANSACTIONS: change(tables[schema.TRANSACTIONS])}
+    )
 
 
 def is_held_out(row):
@@ -85,7 +87,9 @@ def test_the_forecast_is_accurate(spark, data_root):
 
 def test_the_forecast_ignores_later_transactions(spark, awkward, tmp_path):
     cutoff = CUTOFF + timedelta(days=1)
-    shortened = with_transactions(awkward, tmp_path, lambda rows: [r for r in rows if not is_held_out(r)])
+    shortened = with_transactions(
+        awkward, tmp_path, lambda rows: [r for r in rows if not is_held_out(r)]
+    )
     scores, other_scores = (
         bag(queries.card_fraud_forecast(spark, folder, cutoff).drop("will_hit"))
         for folder in (awkward, shortened)

@@ -116,7 +116,9 @@ def test_hits_collapse_and_those_without_a_passport_are_quarantined_once(relativ
     for load_time in (first_run, datetime(2024, 4, 2)):
         with warehouse.change() as draft:
             report.update_report(draft, load_time)
-        assert bag(warehouse.read(schema.REPORT)) == bag([(when, "P", "Анна", None, "city", first_run)])
+        assert bag(warehouse.read(schema.REPORT)) == bag(
+            [(when, "P", "Анна", None, "city", first_run)]
+        )
         held = warehouse.read(schema.QUARANTINE[schema.REPORT]).select("trans_id", "reason")
         assert bag(held) == bag([("c/1", "no_passport")])
 

@@ -91,7 +91,9 @@ def test_transaction_loader(inbox, warehouse):
     appended = warehouse.read(schema.TRANSACTIONS).dropna(subset="file_dt")
     inbox.assert_equals_batch(appended, "stream_load_transactions")
     held = warehouse.read(schema.QUARANTINE[schema.STG_TRANSACTIONS])
-    invalid = feeds.clean_transactions(inbox.data.read(schema.FEED_TRANSACTIONS)).dropna(subset="reason")
+    invalid = feeds.clean_transactions(inbox.data.read(schema.FEED_TRANSACTIONS)).dropna(
+        subset="reason"
+    )
     assert held.count() == invalid.count() > 0
 
 
@@ -116,7 +118,9 @@ def test_fraud_reporter(inbox, warehouse, configure):
 
 def test_sequence_alerter(inbox, warehouse, as_if_large):
     dimensions = enrich.owners_in(inbox.data), inbox.data.read(schema.TERMINALS)
-    inbox.run_shuffled(alerts.sequence_alerter(warehouse, inbox.stream(schema.TRANSACTIONS), *dimensions))
+    inbox.run_shuffled(
+        alerts.sequence_alerter(warehouse, inbox.stream(schema.TRANSACTIONS), *dimensions)
+    )
     inbox.assert_equals_batch(alerts.standing_sequence_alerts(warehouse), "stream_sequence_alerts")
     assert not warehouse.read(alerts.SEQUENCE_ALERTS).where("sign < 0").isEmpty()
 
@@ -161,7 +165,9 @@ def test_ingest_reads_and_archives_each_file_once(spark, tmp_path):
     warehouse = Warehouse.temporary(spark)
 
     def run():
-        ingest.ingest_landed_files(warehouse, LandingArea(spark, landing), archive, files_per_batch=1)
+        ingest.ingest_landed_files(
+            warehouse, LandingArea(spark, landing), archive, files_per_batch=1
+        )
 
     run_twice(run)
     land(landing, [later])

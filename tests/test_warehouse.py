@@ -118,6 +118,33 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     assert len(warehouse.read(BLACKLIST).inputFiles()) == 1
 
 
+def test_stale_folders_are_those_that_nothing_current_needs(spark, warehouse):
+    def write(draft, passport):
+        rows = listed(spark, passport).selectExpr("*", "NULL AS reason")
+        draft.replace(BLACKLIST, rows, QUARANTINE[BLACKLIST])
+
+    write(warehouse.draft(), "failed")
+    with warehouse.change() as draft:
+        write(draft, "bookmarked")
+        draft.bookmark("reader", [BLACKLIST])
+        write(draft, "replaced")
+        write(draft, "current")
+    write(warehouse.draft(), "still running")
+    stale = [
+        spark.read.parquet(folder).first().passport_num for folder in warehouse.stale_folders()
+    ]
+    assert sorted(stale) == ["failed", "replaced"]
+
+
+def test_a_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    rows, data = listed(spark, "a"), Dataset(spark, str(tmp_path))
+    rows.write.partitionBy("entry_dt").parquet(data.path(BLACKLIST))
+    rows.write.parquet(data.path(schema.FEED_BLACKLIST))
+    assert passports(data) == ["a"]
+    with pytest.raises(ValueError, match=r"lacks the columns \['passport'\]"):
+        data.read(schema.FEED_BLACKLIST)
+
+
 def test_the_duplicate_check_counts_keys_and_not_rows(spark, warehouse):
     with warehouse.change() as draft:
         draft.append(BLACKLIST, listed(spark, "a", "a", "b", "b", "c"))
