@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudmart import schema
 from fraudmart.analytics import activity, backtests, cases, estimates, networks
 from fraudmart.fraud import enrich
-from fraudmart.fraud.queries import listed_transactions, score_dataset
+from fraudmart.fraud.queries import delivered_blacklist, listed_transactions, score_dataset
 from fraudmart.fraud.rules import SEQUENCE_TYPES
 from fraudmart.functions.times import end_of_day
 from fraudmart.operators import merge
@@ -100,7 +100,7 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared passports or phones separate a client from a blacklisted one."""
     data = Dataset(spark, data_dir)
-    blacklist = feeds.clean_blacklist(data.read(schema.FEED_BLACKLIST))
+    blacklist = delivered_blacklist(data)
     return networks.distances_to_listed(data.read(schema.CLIENTS), blacklist)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart import schema
 from fraudmart.catalog import QUERIES
 from fraudmart.fraud.rules import OFFICIAL_LABELS, Rules
-from fraudmart.plans import facts, landed, maintenance
+from fraudmart.plans import facts, landed, maintenance, seen_ids
 from fraudmart.plans.daily import DailyLoad
 from fraudmart.plans.validation import InvalidDay
 from fraudmart.quality import post_load
@@ -22,12 +22,23 @@ from fraudmart.sources import extract, landing
 from fraudmart.sources.deliveries import FeedDeliveries
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
-from fraudmart.streaming.ingest import ingest_landed_files
+from fraudmart.streaming import alerts, monitors
+from fraudmart.streaming.ingest import INGESTED, ingest_landed_files
+from fraudmart.streaming.jobs import JOBS
 
 _SHOWN_ROWS = 1000
 _TABLES = {
     table.name: table
-    for table in (*schema.WAREHOUSE_TABLES, *schema.QUARANTINE.values(), schema.REFUSED_FILES)
+    for table in (
+        *schema.WAREHOUSE_TABLES,
+        *schema.QUARANTINE.values(),
+        schema.REFUSED_FILES,
+        INGESTED,
+        alerts.SEQUENCE_ALERTS,
+        alerts.BLACKLIST_ALERTS,
+        monitors.REJECT_BURSTS,
+        monitors.SESSIONS,
+    )
 }
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
@@ -45,6 +56,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--time-format": {"help": "Spark pattern of transaction times"},
     "--output": {"help": "new folder to write the result to; default: show its first rows"},
     "statement": {"help": "a SELECT that names tables such as rep_fraud"},
+    "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "job": {"choices": JOBS, "metavar": "job", "help": "one of: %(choices)s"},
     "table": {"choices": _TABLES, "metavar": "table"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
 }
@@ -95,6 +108,15 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     ingest_landed_files(Warehouse(spark, args.warehouse), area, args.archive)
 
 
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that have been added to a folder of tables."""
+    job = JOBS[args.job](Warehouse(spark, args.warehouse), Dataset(spark, args.data))
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.drain()
+
+
 def retry(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the quarantined transactions whose card and terminal have arrived since."""
     with Warehouse(spark, args.warehouse).change() as draft:
@@ -131,6 +153,12 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(_existing(spark, args), _TABLES[args.table])
 
 
+def summarize_ids(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the summary of stored ids, with which later loads find resends more cheaply."""
+    with _existing(spark, args).change() as draft:
+        seen_ids.refresh_summary(draft)
+
+
 def stale(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that only earlier versions and failed loads use."""
     print(*_existing(spark, args).stale_folders(), sep="\n")
@@ -155,6 +183,7 @@ _COMMANDS = {
     load: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
     load_feeds: ("--warehouse", "--data", "--day", "--load-time", *_LOAD_OPTIONS),
     ingest: _FILE_LOCATIONS,
+    stream: ("job", "--warehouse", "--data", "--every"),
     retry: ("--warehouse",),
     qa: ("--warehouse",),
     audit: ("--warehouse",),
@@ -162,6 +191,7 @@ _COMMANDS = {
     restore: ("--archive", "--landing"),
     replay: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
     compact: ("table", "--warehouse"),
+    summarize_ids: ("--warehouse",),
     stale: ("--warehouse",),
     query: ("name", "--data", "--output"),
     sql: ("statement", "--warehouse", "--output"),

@@ -12,7 +12,7 @@ from fraudmart.functions.columns import not_null
 from fraudmart.functions.text import full_name
 from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import selective_lookup
-from fraudmart.operators.skew import Skew, lookup
+from fraudmart.operators.skew import Skew, fits_broadcast, lookup
 from fraudmart.schema import ACCOUNTS, CARDS, CLIENTS, TRANSACTIONS
 from fraudmart.storage.dataset import Tables
 from fraudmart.storage.scratch import materialize
@@ -20,19 +20,37 @@ from fraudmart.storage.scratch import materialize
 OWNER_COLUMNS = ("valid_to", "passport_num", "passport_valid_to", "fio", "phone")
 
 
-def card_owners(cards: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """One row for each card that leads through an account to a client."""
-    return (
-        cards.select("card_num", "account_num")
-        .join(accounts.selectExpr("account_num", "valid_to", "client AS client_id"), "account_num")
-        .join(clients.withColumn("fio", full_name()), "client_id")
-        .select("card_num", "client_id", *OWNER_COLUMNS)
+def card_owners(
+    cards: DataFrame, accounts: DataFrame, clients: DataFrame, blacklist: DataFrame | None = None
+) -> DataFrame:
+    """One row for each card that leads through an account to a client.
+
+    With a ``blacklist``, each row also has the day on which its passport was ``first_listed``.
+    If the cards are many, a passport, client or account that has a great part of them is spread
+    over several tasks, and the result is stored, because most jobs read it more than once.
+    """
+    is_small = fits_broadcast(cards)
+
+    def join(rows: DataFrame, row_id: str, table: DataFrame, key: str, how: str) -> DataFrame:
+        if is_small:
+            return rows.join(table, key, how)
+        return Skew(rows, row_id).join(rows, table, key, how)
+
+    people = clients.select(
+        "client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone"
     )
+    if blacklist is not None:
+        people = join(people, "client_id", first_listings(blacklist), "passport_num", "left")
+    held = accounts.selectExpr("account_num", "valid_to", "client AS client_id")
+    held = join(held, "account_num", people, "client_id", "inner")
+    owned = join(cards.select("card_num", "account_num"), "card_num", held, "account_num", "inner")
+    owners = owned.drop("account_num")
+    return owners if is_small else materialize(owners, "owners")
 
 
-def owners_in(tables: Tables) -> DataFrame:
+def owners_in(tables: Tables, blacklist: DataFrame | None = None) -> DataFrame:
     """``card_owners`` from the dimensions of a dataset or warehouse."""
-    return card_owners(*map(tables.read, (CARDS, ACCOUNTS, CLIENTS)))
+    return card_owners(*map(tables.read, (CARDS, ACCOUNTS, CLIENTS)), blacklist)
 
 
 def cities(terminals: DataFrame) -> DataFrame:
@@ -59,13 +77,14 @@ def listings_as_of(transactions: DataFrame, owners: DataFrame, blacklist: DataFr
     """The transactions whose owner's passport was listed on or before their day.
 
     ``first_listed`` and ``last_listed`` are the earliest and latest such entry dates, and
-    ``known_on`` the earliest ``file_dt`` that delivered one of them.
+    ``known_on`` the earliest ``file_dt`` that delivered one of them. ``owners`` must have been
+    built with the same ``blacklist``.
 
     Joining transactions to listings would pair all of a passport's with each other. Instead the
     days on which a passport is used or listed are put in order, which takes at most one row per
     day of the calendar, and each transaction looks up its own day.
     """
-    listed_cards = owners.join(first_listings(blacklist), "passport_num")
+    listed_cards = owners.where(not_null("first_listed"))
     uses = (
         selective_lookup(transactions, listed_cards, "card_num", row_id="trans_id")
         .where("first_listed <= date(trans_date)")

@@ -18,15 +18,19 @@ from fraudmart.sources.feeds import clean_blacklist
 from fraudmart.storage.dataset import LOADED_THROUGH, Dataset
 
 
+def delivered_blacklist(data: Dataset) -> DataFrame:
+    """The cleaned rows of all of a dataset's daily blacklists."""
+    return clean_blacklist(data.read(FEED_BLACKLIST))
+
+
 def score_dataset(
     data: Dataset, types: Sequence[str] = EVENT_TYPES, keep_unflagged: bool = False
 ) -> DataFrame:
     """``scoring.score`` on a dataset, reading only the tables that the chosen rules need."""
     return scoring.score(
         data.read(TRANSACTIONS),
-        enrich.owners_in(data),
+        enrich.owners_in(data, delivered_blacklist(data) if "passport" in types else None),
         terminals=data.read(TERMINALS) if "city" in types else None,
-        blacklist=clean_blacklist(data.read(FEED_BLACKLIST)) if "passport" in types else None,
         types=types,
         keep_unflagged=keep_unflagged,
     )
@@ -34,8 +38,9 @@ def score_dataset(
 
 def listed_transactions(data: Dataset) -> DataFrame:
     """``enrich.listings_as_of`` on a dataset, against all of its delivered blacklists."""
-    blacklist = clean_blacklist(data.read(FEED_BLACKLIST))
-    return enrich.listings_as_of(data.read(TRANSACTIONS), enrich.owners_in(data), blacklist)
+    blacklist = delivered_blacklist(data)
+    owners = enrich.owners_in(data, blacklist)
+    return enrich.listings_as_of(data.read(TRANSACTIONS), owners, blacklist)
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,19 +29,20 @@ from fraudmart.storage.warehouse import Snapshot
 CAUSES = ("new_transaction", "owner_changed", "passport_listed", "terminal_moved")
 
 
-def changed_cards(before: Snapshot, after: Snapshot) -> DataFrame:
+def changed_cards(before: Snapshot, after: Snapshot, owners: DataFrame) -> DataFrame:
     """The cards that may have new hits in ``after``, each with the time ``since`` which.
 
-    The facts must only have grown. A table whose folders are the same isn't read at all.
+    ``owners`` are those of ``after``. The facts must only have grown. A table whose folders are the
+    same isn't read at all.
     """
-    added = after.minus(before)
+    added, owners = after.minus(before), owners.drop("first_listed")
     causes = [added.read(TRANSACTIONS).selectExpr("card_num", "trans_date AS since")]
     if any(map(added.has_files, (CARDS, ACCOUNTS, CLIENTS))):
-        reowned = _differing(enrich.owners_in(after), enrich.owners_in(before), "card_num")
+        reowned = _differing(owners, enrich.owners_in(before), "card_num")
         causes.append(reowned.withColumn("since", wall_clock(datetime.min)))
     if added.has_files(BLACKLIST):
         listings = enrich.first_listings(added.read(BLACKLIST))
-        listed = enrich.owners_in(after).join(listings, "passport_num")
+        listed = owners.join(listings, "passport_num")
         causes.append(listed.select("card_num", F.col("first_listed").cast(TIME).alias("since")))
     if added.has_files(TERMINALS):
         new, old = (enrich.cities(version.read(TERMINALS)) for version in (after, before))

@@ -28,7 +28,6 @@ def score(
     owners: DataFrame,
     *,
     terminals: DataFrame | None = None,
-    blacklist: DataFrame | None = None,
     types: Sequence[str] | None = None,
     rules: Rules = DEFAULT_RULES,
     keep_unflagged: bool = False,
@@ -36,16 +35,15 @@ def score(
     """The flagged transactions, each with its owner and the array of its ``event_types``.
 
     Only transactions with a time and an owner can be flagged. All rules, or those named in
-    ``types``, are judged in one pass. The passport rule needs ``blacklist``, and the two-city rule
-    ``terminals``. ``keep_unflagged`` returns the other timed transactions too, with no types.
+    ``types``, are judged in one pass. The passport rule needs ``owners`` built with a blacklist,
+    and the two-city rule needs ``terminals``. ``keep_unflagged`` returns the other timed
+    transactions too, with no types.
     """
     conditions = {name: rules.conditions[name] for name in sorted(types or rules.conditions)}
     if "city" in conditions and terminals is None:
         raise ValueError("the city rule needs terminals")
-    if "passport" in conditions:
-        if blacklist is None:
-            raise ValueError("the passport rule needs a blacklist")
-        owners = owners.join(enrich.first_listings(blacklist), "passport_num", "left")
+    if "passport" in conditions and "first_listed" not in owners.columns:
+        raise ValueError("the passport rule needs a blacklist in its owners")
 
     timed = transactions.where(not_null("trans_date"))
     if set(conditions) <= set(VALIDITY_TYPES) and not keep_unflagged:
@@ -99,6 +97,5 @@ def events(rule_hits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per ``EVENT_KEY``, with its type labelled, described by its hit with the least id."""
     if rules.labels:
         rule_hits = rule_hits.replace(dict(rules.labels), subset="event_type")
-    return least_per_key(
-        with_holder(rule_hits), EVENT_KEY, ["trans_id", "passport", "fio", "phone"]
-    )
+    described_by = ["trans_id", "passport", "fio", "phone"]
+    return least_per_key(with_holder(rule_hits), EVENT_KEY, described_by)

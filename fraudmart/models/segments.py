@@ -22,7 +22,7 @@ FEATURES = {
 }
 
 
-def card_segments(transactions: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
+def card_segments(transactions: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
     """Each card's features and its k-means ``segment`` among the standardised features.
 
     K-means can settle on a poor split, so it runs from several starts at once and the best wins.

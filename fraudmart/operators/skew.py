@@ -13,8 +13,8 @@ from fraudmart.functions.columns import constant
 from fraudmart.settings import BROADCAST_ROWS, PIECE_ROWS
 
 # Several pieces may hash to one partition, so each is kept well below an average partition.
-_PIECES_PER_PARTITION = 4
-_MIN_PIECE_ROWS = 4_000
+_PIECES_PER_PARTITION = 16
+_MIN_PIECE_ROWS = 1_000
 _SAMPLES_PER_PIECE = 64
 # Bounds the sample at about two million rows, and what is collected from it at this many.
 _MAX_PIECES = 32_768
@@ -37,7 +37,7 @@ class Skew:
 
     The sample only decides where rows are sent. Every row is processed, and results are the same
     whatever it contains. It is drawn on first use, so ``rows`` should be cheap to scan again.
-    ``row_id`` is a column that differs between the rows of one key.
+    ``row_id`` is a column, or several with commas, that tells the rows of one key apart.
     """
 
     def __init__(self, rows: DataFrame, row_id: str):
@@ -100,7 +100,7 @@ class Skew:
         counts = constant([hot_keys[key_hash] for key_hash in largest_first], "array<bigint>")
         is_hot = F.expr(f"xxhash64({key}) IN ({', '.join(f'{h}L' for h in hot_keys)})")
         pieces = F.when(is_hot, F.map_from_arrays(hashes, counts)[F.xxhash64(key)]).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(self.row_id), pieces))
+        salted = rows.withColumn("_salt", F.pmod(F.expr(f"xxhash64({self.row_id})"), pieces))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 

@@ -10,6 +10,7 @@ from fraudmart.operators.constraints import has_null_key, is_too_long
 from fraudmart.operators.rows import least_per_key, stack, unseen
 from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import Skew
+from fraudmart.plans.seen_ids import possible_resends
 from fraudmart.schema import BLACKLIST, CARDS, QUARANTINE, TERMINALS, TRANSACTIONS
 from fraudmart.session import concurrently
 from fraudmart.storage.warehouse import Draft
@@ -23,7 +24,7 @@ def unknown_parents(has_card: str, has_terminal: str) -> Column:
 
 def match_parents(rows: DataFrame, cards: DataFrame, terminals: DataFrame) -> DataFrame:
     """Add ``unknown``: which of a row's card and terminal is null or not in its dimension."""
-    skew = Skew(rows, "trans_id")
+    skew = Skew(rows, "trans_id, row_id" if "row_id" in rows.columns else "trans_id")
     known_cards = cards.selectExpr("card_num", "true AS has_card")
     known_terminals = terminals.selectExpr("terminal_id AS terminal", "true AS has_terminal")
     rows = skew.lookup(rows, known_cards, "card_num", "left")
@@ -52,7 +53,7 @@ def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
     checked, resent = concurrently(
         draft.spark,
         lambda: match_parents(staged, draft.read(CARDS), draft.read(TERMINALS)),
-        lambda: stored_again(draft.read(TRANSACTIONS), staged),
+        lambda: stored_again(draft.read(TRANSACTIONS), possible_resends(draft, staged)),
     )
     new = new_transactions(checked.where("unknown IS NULL"), resent)
     reason = F.concat(F.lit("unknown_"), "unknown")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fraudmart import schema
 from fraudmart.fraud import enrich, scoring
+from fraudmart.fraud.queries import delivered_blacklist
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import end_of, end_of_day, midnight, wall_clock
@@ -212,7 +213,7 @@ def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist fact after appending every day's list, with the day that brought each pair."""
     data = Dataset(spark, data_dir)
     with sandbox(data, []).change() as draft:
-        facts.append_blacklist(draft, feeds.clean_blacklist(data.read(schema.FEED_BLACKLIST)))
+        facts.append_blacklist(draft, delivered_blacklist(data))
     return draft.read(schema.BLACKLIST)
 
 
@@ -243,12 +244,9 @@ def retry_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def _report_on(
     draft: Draft, data: Dataset, transactions: DataFrame, load_time: datetime, rules: Rules
 ) -> None:
+    owners = enrich.owners_in(draft, delivered_blacklist(data))
     scored = scoring.score(
-        transactions,
-        enrich.owners_in(draft),
-        terminals=draft.read(schema.TERMINALS),
-        blacklist=feeds.clean_blacklist(data.read(schema.FEED_BLACKLIST)),
-        rules=rules,
+        transactions, owners, terminals=draft.read(schema.TERMINALS), rules=rules
     )
     report.append_events(draft, scored, load_time, rules)
 

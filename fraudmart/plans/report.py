@@ -43,18 +43,13 @@ def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULE
     been affected since is scored, which finds exactly the same new events.
     """
     transactions = draft.read(TRANSACTIONS)
+    owners = enrich.owners_in(draft, draft.read(BLACKLIST))
     before = _last_scored(draft, rules)
     if before and transactions.count() > RESCORE_ALL_ROWS.of(draft.spark):
-        cards = materialize(scope.changed_cards(before, draft), "changed-cards")
+        cards = materialize(scope.changed_cards(before, draft, owners), "changed-cards")
         affected = scope.history_since(transactions, cards, rules.horizon)
         transactions = materialize(affected, "affected-history")
-    scored = scoring.score(
-        transactions,
-        enrich.owners_in(draft),
-        terminals=draft.read(TERMINALS),
-        blacklist=draft.read(BLACKLIST),
-        rules=rules,
-    )
+    scored = scoring.score(transactions, owners, terminals=draft.read(TERMINALS), rules=rules)
     append_events(draft, scored, load_time, rules)
     draft.bookmark(_LAST_SCORING, DIMENSIONS + _GROWING_TABLES)
     draft.notes[_LAST_SCORING] = repr(rules)

@@ -1,9 +1,16 @@
-"""A stored Bloom filter of the fact's transaction ids, about two bytes per id."""
+"""A stored Bloom filter of the fact's transaction ids, about two bytes per id.
+
+It pays once a day brings so many ids that checking them would shuffle all the stored ones. After
+it has been built once, every load keeps it up to date and checks only the ids that pass it.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from fraudmart.operators.bloom import WORDS, BloomFilter
 from fraudmart.schema import TRANSACTIONS, Field, Table
+from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Draft
 
 SUMMARY = Table(
@@ -34,3 +41,12 @@ def refresh_summary(draft: Draft) -> BloomFilter:
     draft.bookmark(_COVERAGE, [TRANSACTIONS])
     draft.notes[_COVERAGE] = {"blocks": summary.block_count, "capacity": capacity}
     return BloomFilter(draft.read(SUMMARY), summary.block_count)
+
+
+def possible_resends(draft: Draft, delivered: DataFrame) -> DataFrame:
+    """The delivered ids that may be stored: all of them, unless the warehouse has a summary."""
+    ids = delivered.select("trans_id")
+    if not draft.exists(SUMMARY):
+        return ids
+    probed = refresh_summary(draft).probe(ids.distinct(), "trans_id", "passes", row_id="trans_id")
+    return materialize(probed.where("passes").drop("passes"), "possible-resends")

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import threading
 import zipfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
+from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from fraudmart.storage import files
+from fraudmart.storage.scratch import scratch_folder
+
 # These affect speed only: every job gives the same rows on any session, in any time zone.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # By default Spark starts one task for every landed folder or file that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The reject monitor keeps every window's counts, which soon outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,20 +51,19 @@ def build_session(
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this package even where it isn't installed; once per application.
-
-    Spark serves the archive to executors itself, so it needn't be in a shared folder.
-    """
+    """Let tasks import this package even where it isn't installed; once per application."""
     context = spark.sparkContext
     package = Path(__file__).parent
     with _shipping:
         if context.applicationId in _shipped_to:
             return
-        with tempfile.NamedTemporaryFile(prefix="fraudmart-", suffix=".zip", delete=False) as file:
-            with zipfile.ZipFile(file, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.write(module, module.relative_to(package.parent))
-        context.addPyFile(file.name)
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        uri = files.qualify(spark, scratch_folder(spark, "package")) + ".zip"
+        files.create(uri, content.getvalue())
+        context.addPyFile(quote(uri, safe=":/@"))
         _shipped_to.add(context.applicationId)
 
 

@@ -53,7 +53,7 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Empty lines and header lines are skipped. Empty and missing fields are null.
     """
-    lines = lines.withColumn("line", F.rtrim("line", F.lit("\r")))
+    lines = lines.withColumn("line", F.expr(r"trim(TRAILING '\r' FROM line)"))
     split = lines.where("line != '' AND line != header").withColumn(
         "fields", _fields(F.col("line"))
     )
@@ -67,8 +67,8 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def read_contents(files: DataFrame, columns: Sequence[str]) -> FileRows:
     """Read files that are held in a table as ``folder``, ``file_name`` and ``content``."""
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK + "\r\n"))
-    header = F.rtrim(F.substring_index("text", "\n", 1), F.lit("\r"))
+    text = F.expr(rf"trim(LEADING '{_BYTE_ORDER_MARK}\r\n' FROM string(content))")
+    header = F.expr(r"trim(TRAILING '\r' FROM substring_index(text, '\n', 1))")
     texts = files.select("folder", "file_name", text.alias("text")).withColumn("header", header)
     bound = bind_headers(texts, columns)
     lines = F.explode(F.split(F.when(F.isnull("reason"), F.col("text")), "\n"))

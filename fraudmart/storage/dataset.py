@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart.schema import Table
 from fraudmart.storage import files
 
+log = logging.getLogger(__name__)
+
 # The last business day in a dataset's ``dwh_*`` tables, unless a query is told otherwise.
 LOADED_THROUGH = date(2024, 3, 28)
 
@@ -31,7 +34,12 @@ class Dataset:
     def path(self, table: Table) -> str:
         """Where the table is. Fails if it lacks a column, which Spark would read as all null."""
         path = f"{self.folder}/{table.name}.parquet"
-        stored = files.parquet_columns(files.qualify(self.spark, path))
+        try:
+            stored = files.parquet_columns(files.qualify(self.spark, path))
+        except (OSError, ValueError) as error:
+            # Spark reaches file systems that Arrow doesn't, and reports a damaged file itself.
+            log.warning("couldn't check the columns of %s: %s", path, error)
+            return path
         if stored and (missing := set(table.columns) - {name.lower() for name in stored}):
             raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         return path

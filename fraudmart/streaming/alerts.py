@@ -115,5 +115,5 @@ def blacklist_alerter(
 
 def _listed(uses: DataFrame, listings: DataFrame) -> DataFrame:
     first = enrich.first_listings(listings).withColumnRenamed("passport_num", "passport")
-    matched = selective_lookup(uses, first, "passport", row_id="trans_id")
+    matched = selective_lookup(uses, first, "passport", row_id="trans_id, event_dt")
     return matched.where("date(event_dt) >= first_listed").select(*PASSPORT_USES.columns)

@@ -72,9 +72,9 @@ def _refuse_empty_files(warehouse: Warehouse, landing: LandingArea) -> None:
             draft.append(REFUSED_FILES, new.withColumn("reason", F.lit("empty")))
 
 
-def totals_by_file(warehouse: Warehouse) -> DataFrame:
+def totals_by_file(ingested: DataFrame) -> DataFrame:
     """For each ingested file with records, their number, how many lack a time, and their sum."""
-    return warehouse.read(INGESTED).groupBy("folder", manifest.file_token()).agg(
+    return ingested.groupBy("folder", manifest.file_token()).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("trans_date")).alias("untimed_rows"),
         money_total("amt").alias("total_amt"),

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import end_of, end_of_day
 from fraudmart.plans import dimensions, facts, report, staging
-from fraudmart.schema import TERMINALS
+from fraudmart.schema import STG_TRANSACTIONS, TERMINALS
 from fraudmart.storage.warehouse import Draft, Warehouse
-from fraudmart.streaming.runner import StreamJob
+from fraudmart.streaming.runner import Step, StreamJob
 
 
 def transaction_loader(warehouse: Warehouse, feed: DataFrame) -> StreamJob:
@@ -37,14 +40,22 @@ def fraud_reporter(
 ) -> StreamJob:
     """Load a feed's transactions and grow the report, one delivery day at a time.
 
-    An event that a later day's row would have prevented still counts. So when several days arrive
-    together each is loaded and scored in turn, and the report doesn't depend on the batching.
+    An event that a later day's row would have prevented still counts. So each day is a batch of
+    its own: days that arrive together are loaded, scored and published in turn, oldest first.
     """
+    name = "fraud_report"
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        staged = staging.stage_transactions(draft, batch)
-        for (day,) in sorted(batch.select("file_dt").distinct().collect()):
-            facts.append_transactions(draft, staged.where(F.col("file_dt") == day))
-            report.update_report(draft, end_of(day), rules)
+    def stage(draft: Draft, batch: DataFrame) -> None:
+        staging.stage_transactions(draft, batch)
+        draft.bookmark(name, [STG_TRANSACTIONS])
+
+    def load(day: date, draft: Draft) -> None:
+        staged = draft.at(name).read(STG_TRANSACTIONS)
+        facts.append_transactions(draft, staged.where(F.col("file_dt") == day))
+        report.update_report(draft, end_of(day), rules)
+
+    def each_day(batch: DataFrame) -> list[Step]:
+        days = batch.select("file_dt").distinct().collect()
+        return [partial(load, day) for (day,) in sorted(days)]
 
-    return StreamJob("fraud_report", warehouse, feed, apply)
+    return StreamJob(name, warehouse, feed, stage, then=each_day)

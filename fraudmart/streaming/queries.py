@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart import schema
-from fraudmart.fraud import enrich
+from fraudmart.fraud.queries import delivered_blacklist
 from fraudmart.plans.maintenance import sandbox
-from fraudmart.sources import feeds
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
-from fraudmart.streaming import alerts, loads, monitors
+from fraudmart.streaming import alerts, jobs, monitors
 
 
 def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +17,7 @@ def stream_load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, [schema.TRANSACTIONS, schema.CARDS, schema.TERMINALS])
     before = warehouse.snapshot()
-    loads.transaction_loader(warehouse, data.stream(schema.FEED_TRANSACTIONS)).drain()
+    jobs.transactions(warehouse, data).drain()
     return warehouse.snapshot().minus(before).read(schema.TRANSACTIONS)
 
 
@@ -26,7 +25,7 @@ def stream_terminal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal dimension after streaming the daily terminal lists into it."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, [schema.TERMINALS])
-    loads.terminal_loader(warehouse, data.stream(schema.FEED_TERMINALS)).drain()
+    jobs.terminals(warehouse, data).drain()
     return warehouse.read(schema.TERMINALS)
 
 
@@ -34,38 +33,36 @@ def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after loading and scoring each streamed day, with all else fixed."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
-    listed = feeds.clean_blacklist(data.read(schema.FEED_BLACKLIST)).select(*schema.BLACKLIST.key)
+    listed = delivered_blacklist(data).select(*schema.BLACKLIST.key)
     with warehouse.change() as draft:
         draft.replace(schema.BLACKLIST, listed.dropna().distinct())
-    loads.fraud_reporter(warehouse, data.stream(schema.FEED_TRANSACTIONS)).drain()
+    jobs.fraud_report(warehouse, data).drain()
     return warehouse.read(schema.REPORT)
 
 
 def stream_sequence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-city and amount-guessing alerts that stand after streaming the fact."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    owners, terminals = enrich.owners_in(data), data.read(schema.TERMINALS)
-    alerts.sequence_alerter(warehouse, data.stream(schema.TRANSACTIONS), owners, terminals).drain()
+    jobs.sequence_alerts(warehouse, data).drain()
     return alerts.standing_sequence_alerts(warehouse)
 
 
 def stream_blacklist_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed transactions whose owner's passport is on a streamed blacklist."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    both_feeds = map(data.stream, (schema.FEED_TRANSACTIONS, schema.FEED_BLACKLIST))
-    alerts.blacklist_alerter(warehouse, *both_feeds, enrich.owners_in(data)).drain()
+    jobs.blacklist_alerts(warehouse, data).drain()
     return warehouse.read(alerts.BLACKLIST_ALERTS)
 
 
 def stream_terminal_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding one-hour windows in which a terminal rejected at least three transactions."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    monitors.reject_monitor(warehouse, data.stream(schema.TRANSACTIONS)).drain()
+    jobs.reject_bursts(warehouse, data).drain()
     return monitors.reject_bursts(warehouse)
 
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, separated by more than 20 minutes."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.temporary(spark)
-    monitors.session_tracker(warehouse, data.stream(schema.TRANSACTIONS)).drain()
+    jobs.card_sessions(warehouse, data).drain()
     return monitors.sessions(warehouse)

@@ -7,7 +7,7 @@ executors' state stores.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,13 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fraudmart.storage.warehouse import Draft, Warehouse
 
+Step = Callable[[Draft], Any]
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what each of its batches does to the warehouse.
 
-    A batch's number is published together with its changes. If Spark repeats the batch after a
-    stop, the number shows that it is already applied. The checkpoint lies in the warehouse too,
+    ``apply`` takes in a batch. ``then`` may name further steps for it, each published on its own.
+
+    The batch's and step's numbers are published together with their changes. If Spark repeats the
+    batch after a stop, they show what is already done. The checkpoint lies in the warehouse too,
     under the job's ``name``, so that the two can't drift apart.
     """
 
@@ -30,6 +34,7 @@ class StreamJob:
     warehouse: Warehouse
     stream: DataFrame
     apply: Callable[[Draft, DataFrame], Any]
+    then: Callable[[DataFrame], Iterable[Step]] = lambda batch: ()
     output_mode: str = "append"
 
     def start(self, **trigger: Any) -> StreamingQuery:
@@ -46,12 +51,14 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
 
     def process(self, batch: DataFrame, number: int) -> None:
-        """Apply one batch, unless it has been applied."""
+        """Run and publish those of a batch's steps that haven't been published."""
         progress = f"stream:{self.name}"
-        with self.warehouse.change() as draft:
-            if draft.notes.get(progress, -1) < number:
-                self.apply(draft, batch)
-                draft.notes[progress] = number
-            else:
-                # A stateful stream only saves its state if the batch is computed.
-                batch.write.format("noop").mode("append").save()
+        done = self.warehouse.snapshot().notes.get(progress, [-1, 0])
+        if number <= done[0]:
+            # A stateful stream only saves its state if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        for place, step in enumerate([lambda draft: self.apply(draft, batch), *self.then(batch)]):
+            if [number, place] > done:
+                with self.warehouse.change() as draft:
+                    step(draft)
+                    draft.notes[progress] = [number, place]

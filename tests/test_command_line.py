@@ -102,6 +102,9 @@ def test_inspecting_and_maintaining_a_warehouse(spark, awkward, tmp_path, capsys
     assert "/meta_source_load/" in output_of("stale")
     assert "|24 " in output_of("sql", "SELECT count(*) FROM DWH_DIM_CARDS")
     assert re.search(r"dwh_dim_cards +\|unique_key +\|0 ", output_of("audit"))
+    output_of("stream", "terminals", f"--data={awkward}")
+    assert "|T13 " in output_of("sql", "SELECT terminal_id FROM dwh_dim_terminals")
+    output_of("summarize-ids")
     assert "Recovered 0" in output_of("retry")
     assert "dwh_fact_transactions" in output_of("reset")
     with pytest.raises(LookupError, match="all three feeds"):

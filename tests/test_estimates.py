@@ -10,9 +10,13 @@ import pytest
 
 from fraudmart import schema
 from fraudmart.analytics import queries
-from fraudmart.plans import seen_ids
+from fraudmart.plain_sql import statement_for
+from fraudmart.plans import facts, seen_ids, staging
+from fraudmart.plans.maintenance import sandbox
+from fraudmart.plans.queries import load_transactions
+from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
-from tests.support.tables import frame, read_dataset_table, transaction
+from tests.support.tables import assert_matches_sql, frame, read_dataset_table, transaction
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -100,3 +104,15 @@ def test_the_id_summary_follows_the_fact(spark):
         passed = {int(row.trans_id) for row in passed.collect()}
         assert passed >= set(stored) and len(passed) < len(stored) + 30
         assert summary.block_count == blocks
+
+
+def test_loads_that_use_the_summary_append_the_same_rows(spark, awkward):
+    data = Dataset(spark, awkward)
+    draft = sandbox(data).draft()
+    seen_ids.refresh_summary(draft)
+    staged = staging.stage_transactions(draft, data.read(schema.FEED_TRANSACTIONS))
+    assert seen_ids.possible_resends(draft, staged).count() < staged.count() / 10
+    facts.append_transactions(draft, staged.where("file_dt < '2024-03-30'"))
+    facts.append_transactions(draft, staged)
+    appended = draft.read(schema.TRANSACTIONS).dropna(subset="file_dt")
+    assert_matches_sql(appended, awkward, statement_for(load_transactions))

@@ -173,7 +173,7 @@ def test_ingest_reads_and_archives_each_file_once(spark, tmp_path):
     land(landing, [later])
     run()
 
-    assert bag(ingest.totals_by_file(warehouse)) == bag(
+    assert bag(ingest.totals_by_file(warehouse.read(ingest.INGESTED))) == bag(
         [("a", "01022024", 3, 1, Decimal(5)), ("a", "31022024", 1, 0, Decimal("2.5"))]
     )
     refused = warehouse.read(schema.REFUSED_FILES).select("folder", "reason")
