@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
 from fraudmart.functions.columns import not_null
-from fraudmart.operators.rows import stack
 from fraudmart.operators.skew import lookup
 from fraudmart.schema import MONEY
-from fraudmart.session import concurrently
 
 # 2^13 registers: a standard error of about 1.2%.
 _HLL_LOG_REGISTERS = 13
 # A rank error of about 0.035% with 99% confidence.
 _KLL_SIZE = 8192
+_KLL_PARTS = 512
+# At most one bucket in so many can be heavy, which is the share of other values that gets counted.
+_BUCKETS_PER_HEAVY_VALUE = 50
 
 
 def active_cards(transactions: DataFrame, terminals: DataFrame) -> DataFrame:
@@ -53,38 +54,44 @@ def amount_quantiles(
     ``percentile_approx`` would pass amounts through doubles, which can't hold the largest ones.
     """
     group = ["oper_type", "oper_result"]
-    sketches = transactions.where(not_null(*group, "amt")).groupBy(*group).agg(
-        F.count("*").alias("amount_count"),
-        F.expr(f"kll_sketch_agg_bigint(bigint(amt * 100), {_KLL_SIZE}) AS cents"),
+    # Merged in two levels, or one task would get a group's sketch from every task of the scan.
+    sketches = (
+        transactions.where(not_null(*group, "amt"))
+        .withColumn("part", F.pmod(F.spark_partition_id(), F.lit(_KLL_PARTS)))
+        .groupBy(*group, "part")
+        .agg(F.expr(f"kll_sketch_agg_bigint(bigint(amt * 100), {_KLL_SIZE}) AS cents"))
+        .groupBy(*group)
+        .agg(F.expr(f"kll_merge_agg_bigint(cents, {_KLL_SIZE}) AS cents"))
     )
     quantiles = (
         f"CAST(kll_sketch_get_quantile_bigint(cents, {p / 100}D) * 0.01 AS {MONEY}) AS p{p}"
         for p in percents
     )
-    return sketches.selectExpr(*group, "amount_count", *quantiles)
+    return sketches.selectExpr(*group, "kll_sketch_get_n_bigint(cents) AS amount_count", *quantiles)
 
 
 def heavy_hitters(rows: DataFrame, columns: Mapping[str, str], min_share: float) -> DataFrame:
     """The values that fill at least ``min_share`` of a column's non-null rows, by ``kind``.
 
-    ``columns`` maps each kind to a text column. A frequent-items summary of bounded size proposes
-    candidates and misses none; a second scan counts them exactly, and all other values as one.
+    ``columns`` maps each kind to a column. A first scan counts rows in a fixed number of hash
+    buckets, like one row of a count-min sketch. A heavy value's bucket is heavy too, so the second
+    scan needs to count only the values of the few heavy buckets, and its counts are exact.
     """
-
-    def counted(kind: str) -> DataFrame:
-        values = rows.selectExpr(f"{columns[kind]} AS value").dropna()
-        summary = values.freqItems(["value"], min_share / 2)
-        # The summary has at most 2 / min_share places.
-        candidates = F.broadcast(summary.selectExpr("explode(value_freqItems) AS key_value"))
-        return (
-            values.join(candidates, F.col("value") == F.col("key_value"), "left")
-            .groupBy("key_value")
-            .agg(F.lit(kind).alias("kind"), F.count("*").alias("estimated_rows"))
-        )
-
-    counts = stack(concurrently(rows.sparkSession, *(partial(counted, kind) for kind in columns)))
-    total = F.sum("estimated_rows").over(Window.partitionBy("kind"))
-    heavy = counts.withColumn("heavy", F.col("estimated_rows") >= min_share * total)
-    return heavy.where("heavy AND key_value IS NOT NULL").select(
-        "kind", "key_value", "estimated_rows"
+    bucket_count = math.ceil(_BUCKETS_PER_HEAVY_VALUE / min_share)
+    kinds = ", ".join(f"'{kind}', {name}" for kind, name in columns.items())
+    values = (
+        rows.selectExpr(f"stack({len(columns)}, {kinds}) AS (kind, key_value)")
+        .where(not_null("key_value"))
+        .withColumn("bucket", F.pmod(F.xxhash64("key_value"), F.lit(bucket_count)))
+    )
+    least = min_share * F.sum("count").over(Window.partitionBy("kind"))
+    buckets = values.groupBy("kind", "bucket").count().withColumn("least", least)
+    # No more than 1 / min_share buckets of a kind can pass.
+    heavy_buckets = F.broadcast(buckets.where("count >= least").drop("count"))
+    return (
+        values.join(heavy_buckets, ["kind", "bucket"])
+        .groupBy("kind", "key_value", "least")
+        .agg(F.count("*").alias("estimated_rows"))
+        .where("estimated_rows >= least")
+        .drop("least")
     )

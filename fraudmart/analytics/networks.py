@@ -1,23 +1,18 @@
-"""Networks of clients who share a passport or phone, and of cards that share terminals."""
+"""Networks of clients who share a passport or phone."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.functions.columns import not_null
 from fraudmart.operators import graph
 from fraudmart.operators.rows import stack
-from fraudmart.operators.skew import Skew, fits_broadcast, lookup
-from fraudmart.session import concurrently
+from fraudmart.operators.skew import Skew, lookup
 from fraudmart.storage.scratch import materialize
 
 # Entered where a client's phone isn't known; it links nobody.
 PLACEHOLDER_PHONE = "+0 000 000-00-00"
 
-# Scores are written out this often, which bounds the plan and the work that a lost executor costs.
-_ITERATIONS_PER_PLAN = 5
-
 
 def shared_identifiers(clients: DataFrame) -> DataFrame:
     """Each ``client_id`` and ``identifier``, a passport or phone, that another client has too.
@@ -77,66 +72,3 @@ def distances_to_listed(clients: DataFrame, blacklist: DataFrame) -> DataFrame:
     )
     nearest = ways.groupBy("client_id").agg(F.expr("min(struct(distance, nearest_listed)) AS way"))
     return nearest.select("client_id", "way.*")
-
-
-def terminal_risk(
-    transactions: DataFrame, seed_cards: DataFrame, iterations: int = 10, damping: float = 0.85
-) -> DataFrame:
-    """Personalised PageRank over cards and the terminals they used: each terminal's ``risk``.
-
-    Suspicion starts evenly on the seed cards. In each iteration cards share theirs among their
-    terminals and terminals among their cards, and all but ``damping`` of it returns to the seeds.
-
-    The distinct pairs are stored once, with numbers in place of the text keys. Every iteration
-    joins them in the same two ways, so Spark reuses their shuffles and then moves only scores.
-    """
-    spark = transactions.sparkSession
-    used = transactions.where(not_null("card_num", "terminal")).select("card_num", "terminal")
-    seed_cards = seed_cards.selectExpr("card_num", "true AS is_seed")
-    pairs, seeds = concurrently(
-        spark,
-        lambda: materialize(used.distinct(), "pairs"),
-        lambda: materialize(seed_cards.distinct(), "seeds"),
-    )
-    cards, terminals, seed_count = concurrently(
-        spark,
-        lambda: _nodes(pairs, "card_num", "card"),
-        lambda: _nodes(pairs, "terminal", "place"),
-        seeds.count,
-    )
-    is_small = {"card": fits_broadcast(cards), "place": fits_broadcast(terminals)}
-
-    def join(skew: Skew, rows: DataFrame, per_node: DataFrame, key: str, side: str) -> DataFrame:
-        if is_small[side]:
-            return rows.join(F.broadcast(per_node), key)
-        return skew.join(rows, per_node, key)
-
-    # Each edge carries its part of its card's starting score, so a restart needs no further join.
-    starts = cards.join(seeds, "card_num", "left").selectExpr(
-        "card_num", "card", f"if(is_seed, 1 / {max(seed_count, 1)} / degree, 0) AS start"
-    )
-    edges = join(Skew(pairs, "terminal"), pairs, starts, "card_num", "card")
-    edges = join(Skew(pairs, "card_num"), edges, terminals, "terminal", "place")
-    edges = materialize(edges.select("card", "place", "start"), "edges")
-    skews = {"card": Skew(edges, "place"), "place": Skew(edges, "card")}
-
-    def passed_on(shares: DataFrame, source: str, target: str, flow: str) -> DataFrame:
-        flows = join(skews[source], edges, shares, source, source)
-        return flows.groupBy(target).agg(F.expr(f"avg({flow}) AS share"))
-
-    # A node's share is its score divided by its degree: the mean of what flows in on its edges.
-    shares = edges.groupBy("place").agg(F.avg("start").alias("share"))
-    for done in range(1, iterations):
-        if done % _ITERATIONS_PER_PLAN == 0:
-            shares = materialize(shares, "shares")
-        shares = passed_on(shares, "place", "card", f"{damping}D * share + {1 - damping}D * start")
-        shares = passed_on(shares, "card", "place", "share")
-    return terminals.join(shares, "place").selectExpr(
-        "terminal", "degree AS card_count", "share * degree AS risk"
-    )
-
-
-def _nodes(pairs: DataFrame, key: str, number: str) -> DataFrame:
-    """Each key's ``degree`` and a number, which is stable because it is written before any use."""
-    degrees = pairs.groupBy(key).agg(F.count("*").alias("degree"))
-    return materialize(degrees.withColumn(number, F.monotonically_increasing_id()), "nodes")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schema
-from fraudmart.analytics import activity, backtests, cases, estimates, networks
+from fraudmart.analytics import activity, backtests, cases, estimates, networks, risk_spread
 from fraudmart.fraud import enrich
 from fraudmart.fraud.queries import delivered_blacklist, listed_transactions, score_dataset
 from fraudmart.fraud.rules import SEQUENCE_TYPES
@@ -107,7 +107,8 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def terminal_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals scored by their nearness, through shared cards, to cards that guessed amounts."""
     data = Dataset(spark, data_dir)
-    return networks.terminal_risk(data.read(schema.TRANSACTIONS), score_dataset(data, ["amount"]))
+    guessers = score_dataset(data, ["amount"])
+    return risk_spread.terminal_risk(data.read(schema.TRANSACTIONS), guessers)
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fraudmart.fraud import enrich, scope, scoring
+from fraudmart.fraud import enrich, scoring
 from fraudmart.fraud.history import CardHistory
 from fraudmart.fraud.rules import EVENT_TYPES, OFFICIAL_LABELS, SUCCEEDED
+from fraudmart.fraud.scope_preview import cards_by_day
 from fraudmart.functions.columns import not_null
 from fraudmart.schema import FEED_BLACKLIST, REPORT, TERMINALS, TRANSACTIONS
 from fraudmart.sources.deliveries import FeedDeliveries
@@ -115,4 +116,4 @@ def fraud_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day, the stored cards whose history its inputs can affect, and why."""
     data = Dataset(spark, data_dir)
-    return scope.cards_by_day(data, FeedDeliveries.of(data), read_sources(data), LOADED_THROUGH)
+    return cards_by_day(data, FeedDeliveries.of(data), read_sources(data), LOADED_THROUGH)

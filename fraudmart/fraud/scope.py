@@ -13,21 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
-from fraudmart.functions.columns import not_null
-from fraudmart.functions.text import stripped
 from fraudmart.functions.times import interval, midnight, wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import fits_broadcast
 from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TIME, TRANSACTIONS
-from fraudmart.sources import extract
-from fraudmart.sources.deliveries import FeedDeliveries
-from fraudmart.sources.feeds import clean_blacklist, clean_terminals
-from fraudmart.storage.dataset import Tables
 from fraudmart.storage.warehouse import Snapshot
 
-CAUSES = ("new_transaction", "owner_changed", "passport_listed", "terminal_moved")
-
 
 def changed_cards(before: Snapshot, after: Snapshot, owners: DataFrame) -> DataFrame:
     """The cards that may have new hits in ``after``, each with the time ``since`` which.
@@ -42,7 +34,7 @@ def changed_cards(before: Snapshot, after: Snapshot, owners: DataFrame) -> DataF
         causes.append(reowned.withColumn("since", wall_clock(datetime.min)))
     if added.has_files(BLACKLIST):
         listings = enrich.first_listings(added.read(BLACKLIST))
-        listed = owners.join(listings, "passport_num")
+        listed = selective_lookup(owners, listings, "passport_num", row_id="card_num")
         causes.append(listed.select("card_num", F.col("first_listed").cast(TIME).alias("since")))
     if added.has_files(TERMINALS):
         new, old = (enrich.cities(version.read(TERMINALS)) for version in (after, before))
@@ -81,71 +73,3 @@ def history_since(transactions: DataFrame, cards: DataFrame, horizon: timedelta)
     older = transactions.where(~reaches(usual))
     older = trimmed(selective_lookup(older, further_back, "card_num", row_id="trans_id"))
     return stack([transactions.where(reaches(usual)), older])
-
-
-def cards_by_day(
-    stored: Tables, feeds: FeedDeliveries, sources: extract.SourceRows, loaded_through: date
-) -> DataFrame:
-    """A preview of the scope: per day, the stored cards that its inputs touch, and for what cause.
-
-    Each day is judged alone against the stored warehouse.
-    """
-    transactions = stored.read(TRANSACTIONS)
-    cards = stored.read(CARDS).select("card_num", "account_num")
-    touched = (
-        _with_unseen_ids(feeds.transactions, transactions),
-        _with_changed_owner(sources, cards, stored.read(ACCOUNTS), loaded_through),
-        _with_new_listing(clean_blacklist(feeds.blacklist), enrich.owners_in(stored)),
-        _at_moved_terminal(clean_terminals(feeds.terminals), stored.read(TERMINALS), transactions),
-    )
-    causes = stack(
-        rows.selectExpr("file_dt AS batch_dt", "card_num", f"'{cause}' AS cause")
-        for cause, rows in zip(CAUSES, touched)
-    )
-    flagged = causes.groupBy("batch_dt", "card_num").agg(
-        *(F.expr(f"bool_or(cause = '{cause}') AS {cause}") for cause in CAUSES)
-    )
-    return flagged.join(cards, "card_num").select("batch_dt", "card_num", *CAUSES)
-
-
-def _with_unseen_ids(delivered: DataFrame, transactions: DataFrame) -> DataFrame:
-    ids = delivered.select(
-        "file_dt", F.col("transaction_id").alias("trans_id"), stripped("card_num").alias("card_num")
-    )
-    return unseen(ids.dropna().distinct(), transactions, ["trans_id"])
-
-
-def _with_changed_owner(
-    sources: extract.SourceRows, cards: DataFrame, accounts: DataFrame, loaded_through: date
-) -> DataFrame:
-    holders = accounts.selectExpr("account_num", "client AS client_id")
-    links = cards.join(holders, "account_num", "left")
-    return stack(
-        rows.select(*source.dimension.key, extract.change_date().alias("file_dt"))
-        .where(F.col("file_dt") > loaded_through)
-        .distinct()
-        .join(links, list(source.dimension.key))
-        .select("file_dt", "card_num")
-        for source, rows in sources.items()
-    )
-
-
-def _with_new_listing(blacklist: DataFrame, owners: DataFrame) -> DataFrame:
-    pairs = blacklist.where(not_null(*BLACKLIST.key)).groupBy(*BLACKLIST.key)
-    first_days = pairs.agg(F.min("file_dt").alias("file_dt")).select("passport_num", "file_dt")
-    return first_days.distinct().join(owners, "passport_num")
-
-
-def _at_moved_terminal(
-    listed: DataFrame, terminals: DataFrame, transactions: DataFrame
-) -> DataFrame:
-    moved = (
-        listed.selectExpr("terminal_id AS terminal", "file_dt", "terminal_city AS listed_city")
-        .distinct()
-        .join(enrich.cities(terminals), "terminal")
-        .where("NOT listed_city <=> terminal_city")
-        .groupBy("terminal")
-        .agg(F.collect_set("file_dt").alias("days"))
-    )
-    uses = selective_lookup(transactions, moved, "terminal", row_id="trans_id")
-    return uses.select(F.explode("days").alias("file_dt"), "card_num")

@@ -104,9 +104,21 @@ class Skew:
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
-    def lookup(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-        """``join``, unless a count of the table shows that it is small enough to broadcast."""
-        if fits_broadcast(table):
+    def lookup(
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        key: str,
+        how: str = "inner",
+        fits: bool | None = None,
+    ) -> DataFrame:
+        """``join``, unless a count of the table shows that it is small enough to broadcast.
+
+        ``fits`` saves the count: it is what ``fits_broadcast`` said of a table with as many rows.
+        """
+        if fits is None:
+            fits = fits_broadcast(table)
+        if fits:
             return rows.join(F.broadcast(table), key, how)
         return self.join(rows, table, key, how)
 

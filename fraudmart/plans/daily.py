@@ -145,6 +145,8 @@ def _quarantine_files(draft: Draft, delivery: Delivery) -> None:
 
 
 def _log_counts(day: date, written: Snapshot) -> None:
+    if not log.isEnabledFor(logging.INFO):
+        return
     tables = {
         "valid transactions": schema.STG_TRANSACTIONS,
         "invalid transactions": schema.QUARANTINE[schema.STG_TRANSACTIONS],

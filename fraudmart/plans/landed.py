@@ -14,7 +14,7 @@ from fraudmart.storage.warehouse import Warehouse
 
 
 def load_landed_days(
-    warehouse: Warehouse, landing: str, archive: str, sources: SourceRows, **options: Any
+    warehouse: Warehouse, landing: str, archive: str, sources: SourceRows | None, **options: Any
 ) -> list[date]:
     """Create missing tables, then load and archive each pending day of the landing area.
 
@@ -26,7 +26,7 @@ def load_landed_days(
 
 
 def replay_archive(
-    warehouse: Warehouse, landing: str, archive: str, sources: SourceRows, **options: Any
+    warehouse: Warehouse, landing: str, archive: str, sources: SourceRows | None, **options: Any
 ) -> list[date]:
     """Restore the archived files, empty what came from files, and load every day again."""
     restore(warehouse.spark, archive, landing)

@@ -65,14 +65,22 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def read_contents(files: DataFrame, columns: Sequence[str]) -> FileRows:
-    """Read files that are held in a table as ``folder``, ``file_name`` and ``content``."""
+def read_contents(
+    files: DataFrame, columns: Sequence[str], spread_above: int = 8 << 20
+) -> FileRows:
+    """Read files that are held in a table as ``folder``, ``file_name`` and ``content``.
+
+    The lines of a file of more than ``spread_above`` bytes are dealt out to several tasks.
+    """
     text = F.expr(rf"trim(LEADING '{_BYTE_ORDER_MARK}\r\n' FROM string(content))")
     header = F.expr(r"trim(TRAILING '\r' FROM substring_index(text, '\n', 1))")
     texts = files.select("folder", "file_name", text.alias("text")).withColumn("header", header)
     bound = bind_headers(texts, columns)
-    lines = F.explode(F.split(F.when(F.isnull("reason"), F.col("text")), "\n"))
+    line = F.explode(F.split(F.when(F.isnull("reason"), F.col("text")), "\n"))
+    is_large = F.octet_length("text") > spread_above
+    small, large = (bound.where(size).withColumn("line", line) for size in (~is_large, is_large))
+    lines = small.drop("text").union(large.drop("text").hint("rebalance"))
     return FileRows(
-        records(bound.withColumn("line", lines), columns),
+        records(lines, columns),
         bound.where("reason IS NOT NULL").select("folder", "file_name", "reason"),
     )

@@ -103,6 +103,7 @@ class FileDeliveries:
 
     def acknowledge(self, day: date) -> None:
         self._landing.archive(_of_day(self._manifest, day), self._archive)
+        self._manifest = self._manifest.where(F.col("file_token") != day_token(day))
 
     @cached_property
     def _contents(self) -> tuple[list[DataFrame], DataFrame]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
@@ -12,6 +13,7 @@ from fraudmart.cli import main
 from fraudmart.plain_sql import statement_for
 from fraudmart.plans import landed
 from fraudmart.sources.deliveries import FileDeliveries
+from fraudmart.sources.manifest import KINDS
 from fraudmart.storage.warehouse import Warehouse
 from tests.support.files import HEADER, as_feeds, land, listing, raw_file, workbook
 from tests.support.tables import assert_matches_sql, bag, read_dataset_table
@@ -50,37 +52,35 @@ def test_first_load_repeat_and_replay(spark, data_root, tmp_path, capsys):
     assert warehouse.snapshot() == loaded
 
 
-@pytest.fixture
-def one_day(tmp_path):
-    """A landing area with one day, whose blacklist is an empty file."""
-    terminals = workbook([schema.FEED_TERMINALS.columns, ["T1", "POS", "Тверь", None]])
-    files = {
-        "transactions_01022024.txt": HEADER,
-        "terminals_01022024.xlsx": terminals,
-        "passport_blacklist_01022024.xlsx": "",
-    }
-    return land(tmp_path / "landing", [raw_file("", *file) for file in files.items()])
+def day_with_an_empty_blacklist(token):
+    terminals = workbook([schema.FEED_TERMINALS.columns, [token, "POS", "Тверь", None]])
+    contents = zip(KINDS, (HEADER, terminals, ""))
+    return [raw_file("", kind.file_name(token), content) for kind, content in contents]
+
+
+def test_files_are_archived_after_a_crash_that_follows_the_load(spark, tmp_path, monkeypatch):
+    days = day_with_an_empty_blacklist("01022024") + day_with_an_empty_blacklist("02022024")
+    landing, archive = land(tmp_path / "landing", days), str(tmp_path / "archive")
+    warehouse = Warehouse.temporary(spark)
 
+    def load():
+        return landed.load_landed_days(warehouse, landing, archive, None, rules=None)
 
-def test_files_are_archived_after_a_crash_that_follows_the_load(
-    spark, one_day, tmp_path, monkeypatch
-):
-    warehouse, archive = Warehouse.temporary(spark), str(tmp_path / "archive")
     with monkeypatch.context() as patched, pytest.raises(TypeError):
         patched.setattr(FileDeliveries, "acknowledge", None)
-        landed.load_landed_days(warehouse, one_day, archive, None, rules=None)
+        load()
     assert warehouse.read(schema.TERMINALS).count() == 1 and not listing(archive)
 
-    assert landed.load_landed_days(warehouse, one_day, archive, None, rules=None) == []
-    assert (len(listing(one_day)), len(listing(archive))) == (0, 3)
-    refused = [("", "passport_blacklist_01022024.xlsx", "empty")]
+    assert load() == [date(2024, 2, 2)]
+    assert (len(listing(landing)), len(listing(archive))) == (0, 6)
+    refused = [("", f"passport_blacklist_0{day}022024.xlsx", "empty") for day in (1, 2)]
     assert bag(warehouse.read(schema.REFUSED_FILES)) == bag(refused)
 
     # A correction for a finished day is neither loaded nor archived, and survives a restore.
-    land(one_day, [raw_file("", "transactions_01022024.txt", "corrected")])
-    assert landed.load_landed_days(warehouse, one_day, archive, None, rules=None) == []
-    assert main(["restore", f"--archive={archive}", f"--landing={one_day}"]) == 0
-    restored = listing(one_day)
+    land(landing, [raw_file("", "transactions_01022024.txt", "corrected")])
+    assert load() == []
+    assert main(["restore", f"--archive={archive}", f"--landing={landing}"]) == 0
+    restored = listing(landing)
     assert restored["transactions_01022024.txt"] == HEADER.encode()
     assert b"corrected" in restored.values() and not listing(archive)
 

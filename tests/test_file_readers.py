@@ -43,7 +43,7 @@ def test_delimited_files(spark, tmp_path, configure, held_in):
     cases = (TEXT_FILES | REFUSED_TEXT_FILES).items()
     files = [raw_file(folder, "transactions_01022024.txt", text) for folder, (text, _) in cases]
     if held_in == "table":
-        outcome = delimited.read_contents(frame(spark, schema.RAW_FILES, files), ["a", "b"])
+        outcome = delimited.read_contents(frame(spark, schema.RAW_FILES, files), ["a", "b"], 4096)
     else:
         area = LandingArea(spark, land(tmp_path / "in box", files))
         outcome = area.read_delimited(
