@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart import schema
 from fraudmart.catalog import QUERIES
 from fraudmart.fraud.rules import OFFICIAL_LABELS, Rules
-from fraudmart.plans import facts, landed, maintenance, seen_ids
+from fraudmart.plans import control, facts, landed, maintenance, seen_ids
 from fraudmart.plans.daily import DailyLoad
 from fraudmart.plans.validation import InvalidDay
 from fraudmart.quality import post_load
 from fraudmart.session import build_session
-from fraudmart.sources import extract, landing
+from fraudmart.sources import extract, landing, manifest
 from fraudmart.sources.deliveries import FeedDeliveries
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
@@ -78,6 +78,13 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.initialize(warehouse)
 
 
+def status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show, for each folder of the landing area, which days are done, incomplete or pending."""
+    landed_files = manifest.daily_files(landing.LandingArea(spark, args.landing).list_files())
+    loaded = control.loaded_tokens(Warehouse(spark, args.warehouse).snapshot())
+    _deliver(manifest.batch_statuses(landed_files, loaded), args.output)
+
+
 def load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load and archive every complete day in the landing area."""
     _run_on_files(landed.load_landed_days, spark, args)
@@ -180,6 +187,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS = {
     init: ("--warehouse",),
     adopt: ("--warehouse", "--data", "--loaded-through"),
+    status: ("--warehouse", "--landing", "--output"),
     load: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
     load_feeds: ("--warehouse", "--data", "--day", "--load-time", *_LOAD_OPTIONS),
     ingest: _FILE_LOCATIONS,

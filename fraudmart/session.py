@@ -17,23 +17,24 @@ from pyspark.sql import SparkSession
 from fraudmart.storage import files
 from fraudmart.storage.scratch import scratch_folder
 
-# These affect speed only: every job gives the same rows on any session, in any time zone.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These settings affect speed only: every job gives the same rows on any session, in any time zone.
+_STARTUP_SETTINGS = {
     # A load runs the same few hundred generated classes for every day.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+# Applied unless the cluster or the caller has chosen otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # By default Spark starts one task for every landed folder or file that it lists.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     # The reject monitor keeps every window's counts, which soon outgrow an executor's heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 _shipping = threading.Lock()
@@ -47,7 +48,10 @@ def build_session(
     builder = SparkSession.builder.appName("fraudmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name in _DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, _DEFAULT_SETTINGS[name])
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudmart.operators.rows import stack
 from fraudmart.schema import REASON, Table
 from fraudmart.storage import files
 from fraudmart.storage.scratch import scratch_folder
@@ -56,11 +57,12 @@ class Snapshot:
         if not self.has_files(table):
             nulls = [f"CAST(NULL AS {f.type}) AS {f.name}" for f in table.stored_fields]
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        paths = [
-            folder if ":" in folder else f"{self.root}/{folder}"
-            for folder in self.folders[table.name]
-        ]
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        folders = self.folders[table.name]
+        written = [f"{self.root}/{folder}" for folder in folders if ":" not in folder]
+        # Attached files may be partitioned, and Spark can't read two layouts in one scan.
+        scans = [[uri] for uri in folders if ":" in uri] + [written]
+        parts = (self.spark.read.schema(table.ddl).parquet(*paths) for paths in scans if paths)
+        return stack(parts).selectExpr(*table.stored_columns)
 
     def at(self, bookmark: str) -> Snapshot:
         """The bookmarked tables as they were; all empty if there is no such bookmark."""

@@ -36,6 +36,8 @@ def test_first_load_repeat_and_replay(spark, data_root, tmp_path, capsys):
         f"{name}.backup": files.pop(name) for name in list(files) if LOADED_DAYS.fullmatch(name)
     }
 
+    assert main(["status", *locations[:2]]) == 0
+    assert re.search(r"01022024 +\|2 +\|incomplete", capsys.readouterr().out)
     for command in ("load", "replay"):
         assert main([command, *locations, f"--sources={sources}"]) == 0
         assert "Loaded: 2024-01-30, 2024-01-31, 2024-02-02" in capsys.readouterr().out

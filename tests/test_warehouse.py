@@ -109,6 +109,15 @@ def test_adopting_never_hides_stored_rows(spark, warehouse, awkward, tmp_path):
         maintenance.adopt(warehouse, Dataset(spark, awkward))
 
 
+def test_a_partitioned_table_can_be_adopted_and_appended_to(spark, warehouse, tmp_path):
+    data = Dataset(spark, str(tmp_path))
+    listed(spark, "a", "b").write.partitionBy("passport_num").parquet(data.path(BLACKLIST))
+    maintenance.adopt(warehouse, data, [BLACKLIST])
+    with warehouse.change() as draft:
+        draft.append(BLACKLIST, listed(spark, "c"))
+    assert bag(warehouse.read(BLACKLIST)) == bag(listed(spark, "a", "b", "c"))
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse):
     for passport in "abc":
         with warehouse.change() as draft:
