@@ -6,14 +6,20 @@ Each analysis shuffles the transactions once, however many variants it judges.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
 from fraudmart.fraud.history import CardHistory
-from fraudmart.fraud.rules import DEFAULT_RULES, SUCCEEDED, Rules, amount_guessed, city_changed
+from fraudmart.fraud.rules import (
+    DEFAULT_RULES,
+    SUCCEEDED,
+    Rules,
+    city_changed,
+    time_to_change_city,
+    time_to_guess,
+)
 from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import literal_rows
 from fraudmart.operators.skew import Skew
@@ -30,29 +36,29 @@ def threshold_sweep(
     guess_minutes: Sequence[int] = (5, 10, 20, 60),
 ) -> DataFrame:
     """The hits and flagged cards for each setting of the two rules, 0 if it has none."""
-    grid = {("city", 0, limit): city_changed(timedelta(minutes=limit)) for limit in city_minutes}
-    for count in rejects:
-        for limit in guess_minutes:
-            grid["amount", count, limit] = amount_guessed(count, timedelta(minutes=limit))
-    # Every hit is also one of its rule's loosest setting, so only those rows meet the whole grid.
-    loosest = [grid["city", 0, max(city_minutes)], grid["amount", min(rejects), max(guess_minutes)]]
+    grid = [("city", 0, limit) for limit in city_minutes]
+    grid += [("amount", count, limit) for count in rejects for limit in guess_minutes]
+    settings = literal_rows(
+        transactions.sparkSession, grid, "event_type string, rejects int, max_minutes int"
+    )
+    patterns = {"'city', 0": time_to_change_city()}
+    patterns |= {f"'amount', {count}": time_to_guess(count) for count in rejects}
+    measured = ", ".join(f"{pattern}, {time}" for pattern, time in patterns.items())
 
     timed = transactions.where(not_null("trans_date"))
-    history = CardHistory(timed, attempts=max(rejects), per_terminal=enrich.cities(terminals))
     counts = (
-        history.join_cards(owners)
-        .where(" OR ".join(loosest))
-        .selectExpr("card_num", f"posexplode(array({', '.join(grid.values())})) AS (setting, hit)")
-        .where("hit")
-        .groupBy("setting")
+        CardHistory(timed, attempts=max(rejects), per_terminal=enrich.cities(terminals))
+        .join_cards(owners)
+        .where(f"coalesce({', '.join(patterns.values())}) IS NOT NULL")
+        .selectExpr(
+            "card_num", f"stack({len(patterns)}, {measured}) AS (event_type, rejects, took)"
+        )
+        .join(F.broadcast(settings), ["event_type", "rejects"])
+        .where("took <= make_dt_interval(0, 0, max_minutes)")
+        .groupBy(*settings.columns)
         .agg(F.count("*").alias("hits"), F.count_distinct("card_num").alias("card_count"))
     )
-    settings = literal_rows(
-        transactions.sparkSession,
-        [(place, *setting) for place, setting in enumerate(grid)],
-        "setting int, event_type string, rejects int, max_minutes int",
-    )
-    return settings.join(counts, "setting", "left").drop("setting").fillna(0)
+    return settings.join(counts, settings.columns, "left").fillna(0)
 
 
 def city_change_impact(

@@ -80,19 +80,32 @@ def contract_ended(day: str = "date(trans_date)") -> str:
     return f"({day} > valid_to)"
 
 
+def time_to_change_city(city: str = "terminal_city") -> str:
+    """For a success in another city than the previous one, the time between them; else null.
+
+    An unknown city breaks the chain.
+    """
+    moved = f"{SUCCEEDED} AND {city} != last_success.{city}"
+    return f"if({moved}, trans_date - last_success.trans_date, NULL)"
+
+
 def city_changed(gap: timedelta, city: str = "terminal_city") -> str:
-    """A success soon after the previous one, in another city. An unknown city breaks the chain."""
-    return (
-        f"({SUCCEEDED} AND {city} != last_success.{city}"
-        f" AND trans_date - last_success.trans_date <= {interval_sql(gap)})"
-    )
+    """The card changed city within ``gap``."""
+    return f"({time_to_change_city(city)} <= {interval_sql(gap)})"
 
 
-def amount_guessed(rejects: int, span: timedelta) -> str:
-    """A success directly after so many rejects, all the amounts strictly falling."""
+def time_to_guess(rejects: int) -> str:
+    """For a success directly after so many rejects, the time since the first of them; else null.
+
+    The amounts must fall strictly, from the first reject to the success.
+    """
     steps = [SUCCEEDED]
     for back in range(1, rejects + 1):
         later_amount = f"attempt_{back - 1}.amt" if back > 1 else "amt"
         steps += [f"attempt_{back}.{REJECTED}", f"attempt_{back}.amt > {later_amount}"]
-    steps.append(f"trans_date - attempt_{rejects}.trans_date <= {interval_sql(span)}")
-    return f"({' AND '.join(steps)})"
+    return f"if({' AND '.join(steps)}, trans_date - attempt_{rejects}.trans_date, NULL)"
+
+
+def amount_guessed(rejects: int, span: timedelta) -> str:
+    """An amount was guessed, after so many rejects, within ``span``."""
+    return f"({time_to_guess(rejects)} <= {interval_sql(span)})"

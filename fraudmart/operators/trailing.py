@@ -30,16 +30,16 @@ def trailing_sums(
     and ``row_id`` must not be null.
     """
     timeline = Timeline(Skew(rows, row_id), key, time)
-    values = rows.selectExpr(key, time, row_id, *(f"{m[0]} AS {n}" for n, m in measures.items()))
-    values = timeline.with_slice_number(values, "number", time, row_id)
+    plain = rows.selectExpr(key, time, row_id, *(f"{m[0]} AS {n}" for n, m in measures.items()))
+    values = timeline.with_slice_number(plain, "number", time, row_id)
     if timeline.is_sliced:
-        longest = max(period for _, period in measures.values())
-        shared = values.where(timeline.is_cut)
-        for name, moment in (("first", time), ("last", f"{time} + {interval_sql(longest + TICK)}")):
-            shared = timeline.with_slice_number(shared, name, moment, "NULL")
+        # A row counts in the slices from the first that has its instant to the last it reaches.
+        expiry = f"{time} + {interval_sql(max(period for _, period in measures.values()) + TICK)}"
+        shared = timeline.with_slice_number(plain.where(timeline.is_cut), "first", time, "NULL")
+        shared = timeline.with_slice_number(shared, "last", expiry, "NULL").where("first < last")
         copies = (
-            shared.where("first < last")
-            .groupBy(key, time, "first", "last", F.col("number").alias("home"))
+            timeline.with_slice_number(shared, "home", time, row_id)
+            .groupBy(key, time, "first", "last", "home")
             .agg(*(F.sum(name).alias(name) for name in measures))
             .withColumn("number", F.explode(F.sequence("first", "last")))
             .where("number != home")

@@ -53,9 +53,10 @@ def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Empty lines and header lines are skipped. Empty and missing fields are null.
     """
-    lines = lines.withColumn("line", F.expr(r"trim(TRAILING '\r' FROM line)"))
-    split = lines.where("line != '' AND line != header").withColumn(
-        "fields", _fields(F.col("line"))
+    split = (
+        lines.withColumn("line", F.expr(r"trim(TRAILING '\r' FROM line)"))
+        .where("line != '' AND line != header")
+        .withColumn("fields", _fields(F.col("line")))
     )
     picked = (F.expr(f"try_element_at(fields, places[{place}])") for place in range(len(columns)))
     return split.select(

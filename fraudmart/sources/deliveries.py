@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import day_token
-from fraudmart.operators.rows import stack
+from fraudmart.operators.rows import stack, unseen
 from fraudmart.schema import FEED_BLACKLIST, FEED_TERMINALS, FEED_TRANSACTIONS
 from fraudmart.session import concurrently
 from fraudmart.sources import manifest, workbooks
@@ -119,12 +119,15 @@ class FileDeliveries:
             return landing.read_delimited(named, lines, FEED_TRANSACTIONS.columns)
 
         def read_books() -> list[FileRows]:
-            books = landing.workbooks().join(filled, ["folder", "file_name"], "left_semi")
-            return concurrently(
+            contents = landing.contents()
+            books = contents.join(filled, ["folder", "file_name"], "left_semi")
+            *sheets, _ = concurrently(
                 landing.spark,
                 lambda: workbooks.read_terminal_workbooks(books.where(TERMINAL_FILES.matches())),
                 lambda: workbooks.read_blacklist_workbooks(books.where(BLACKLIST_FILES.matches())),
+                lambda: _require_all(filled, contents),
             )
+            return sheets
 
         text, sheets = concurrently(landing.spark, read_text, read_books)
         empty = self._manifest.where("size_bytes = 0").select("folder", "file_name")
@@ -135,6 +138,12 @@ class FileDeliveries:
         )
 
 
+def _require_all(listed: DataFrame, found: DataFrame) -> None:
+    """Fail if Spark doesn't find a listed file, whose day would else be recorded without it."""
+    if lost := unseen(listed, found, ["folder", "file_name"]).first():
+        raise FileNotFoundError(f"Spark can't find the landed {lost.folder}/{lost.file_name}")
+
+
 def _of_day(rows: DataFrame, day: date) -> DataFrame:
     names = [kind.file_name(day_token(day)) for kind in manifest.KINDS]
     return rows.where(F.col("file_name").isin(names))

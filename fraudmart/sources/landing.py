@@ -58,11 +58,10 @@ class LandingArea:
         lines = reader.text(self.root, lineSep="\n")
         return lines.select(*self._file_columns(), F.col("value").alias("line"))
 
-    def workbooks(self) -> DataFrame:
-        """Each workbook's ``content``. A filter on ``file_name`` keeps the others unopened."""
-        reader = self.spark.read.format("binaryFile")
-        contents = reader.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx").load(self.root)
-        return contents.select(*self._file_columns(), "content")
+    def contents(self) -> DataFrame:
+        """Each non-empty file's ``content``. A filter on ``file_name`` keeps the rest unopened."""
+        found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
+        return found.select(*self._file_columns(), "content")
 
     def read_delimited(
         self, named: DataFrame, lines: DataFrame, columns: Sequence[str]

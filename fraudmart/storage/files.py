@@ -18,16 +18,19 @@ _URI = re.compile(r"(?P<scheme>[A-Za-z][\w+.-]*):(//(?P<authority>[^/]*))?(?P<pa
 
 
 def qualify(spark: SparkSession, location: str) -> str:
-    """The location as a full URI, resolved the way Spark resolves it."""
-    location = str(location).rstrip("/")
-    if _URI.fullmatch(location):
-        return location
-    default = _default_file_system(spark)
-    if default.startswith("file:"):
-        return f"file://{posixpath.abspath(location)}"
-    if not location.startswith("/"):
-        raise ValueError(f"{location!r} must be an absolute path or a URI on {default}")
-    return default.rstrip("/") + location
+    """The location as a full URI with a normalised path, resolved the way Spark resolves it."""
+    location = str(location)
+    if not _URI.fullmatch(location):
+        default = _default_file_system(spark)
+        if default.startswith("file:"):
+            location = f"file://{posixpath.abspath(location)}"
+        elif location.startswith("/"):
+            location = default + location
+        else:
+            raise ValueError(f"{location!r} must be an absolute path or a URI on {default}")
+    parts = _URI.fullmatch(location)
+    path = posixpath.normpath("/" + parts["path"].lstrip("/")).rstrip("/")
+    return f"{parts['scheme']}://{parts['authority'] or ''}{path}"
 
 
 @cache

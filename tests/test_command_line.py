@@ -13,6 +13,7 @@ from fraudmart.cli import main
 from fraudmart.plain_sql import statement_for
 from fraudmart.plans import landed
 from fraudmart.sources.deliveries import FileDeliveries
+from fraudmart.sources.landing import LandingArea
 from fraudmart.sources.manifest import KINDS
 from fraudmart.storage.warehouse import Warehouse
 from tests.support.files import HEADER, as_feeds, land, listing, raw_file, workbook
@@ -87,6 +88,14 @@ def test_files_are_archived_after_a_crash_that_follows_the_load(spark, tmp_path,
     assert b"corrected" in restored.values() and not listing(archive)
 
 
+def test_a_day_is_not_loaded_without_a_file_that_was_listed(spark, tmp_path):
+    land(tmp_path, day_with_an_empty_blacklist("01022024"))
+    deliveries = FileDeliveries(LandingArea(spark, str(tmp_path)), "unused")
+    (tmp_path / "terminals_01022024.xlsx").rename(tmp_path / "withdrawn.xlsx")
+    with pytest.raises(FileNotFoundError, match="terminals_01022024.xlsx"):
+        deliveries.delivery(date(2024, 2, 1))
+
+
 def test_a_strict_failure_sets_the_exit_status(spark, awkward, tmp_path, capsys):
     locations = [f"--warehouse={tmp_path}", f"--data={awkward}"]
     assert main(["adopt", *locations, "--loaded-through=2024-03-28"]) == 0

@@ -45,7 +45,7 @@ def test_delimited_files(spark, tmp_path, configure, held_in):
     if held_in == "table":
         outcome = delimited.read_contents(frame(spark, schema.RAW_FILES, files), ["a", "b"], 4096)
     else:
-        area = LandingArea(spark, land(tmp_path / "in box", files))
+        area = LandingArea(spark, f"file:{land(tmp_path / 'in box', files)}//plain/..")
         outcome = area.read_delimited(
             area.list_files(), area.transaction_lines(spark.read), ["a", "b"]
         )
