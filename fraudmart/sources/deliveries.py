@@ -16,7 +16,6 @@ from fraudmart.operators.rows import stack, unseen
 from fraudmart.schema import FEED_BLACKLIST, FEED_TERMINALS, FEED_TRANSACTIONS
 from fraudmart.session import concurrently
 from fraudmart.sources import manifest, workbooks
-from fraudmart.sources.delimited import FileRows
 from fraudmart.sources.landing import LandingArea
 from fraudmart.sources.manifest import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES
 from fraudmart.storage.dataset import Tables
@@ -112,24 +111,21 @@ class FileDeliveries:
         Headers and workbooks are read once for all days. Text is read when its day is loaded.
         """
         landing, filled = self._landing, self._manifest.where("size_bytes > 0")
+        lines, contents = concurrently(
+            landing.spark, lambda: landing.transaction_lines(landing.spark.read), landing.contents
+        )
 
-        def read_text() -> FileRows:
-            lines = landing.transaction_lines(landing.spark.read)
-            named = filled.where(TRANSACTION_FILES.matches())
-            return landing.read_delimited(named, lines, FEED_TRANSACTIONS.columns)
-
-        def read_books() -> list[FileRows]:
-            contents = landing.contents()
-            books = contents.join(filled, ["folder", "file_name"], "left_semi")
-            *sheets, _ = concurrently(
-                landing.spark,
-                lambda: workbooks.read_terminal_workbooks(books.where(TERMINAL_FILES.matches())),
-                lambda: workbooks.read_blacklist_workbooks(books.where(BLACKLIST_FILES.matches())),
-                lambda: _require_all(filled, contents),
-            )
-            return sheets
+        def files_of(kind: manifest.FileKind) -> DataFrame:
+            return contents.where(kind.matches()).join(filled, ["folder", "file_name"], "left_semi")
 
-        text, sheets = concurrently(landing.spark, read_text, read_books)
+        texts = files_of(TRANSACTION_FILES)
+        text, *sheets, _ = concurrently(
+            landing.spark,
+            lambda: landing.read_delimited(texts, lines, FEED_TRANSACTIONS.columns),
+            lambda: workbooks.read_terminal_workbooks(files_of(TERMINAL_FILES)),
+            lambda: workbooks.read_blacklist_workbooks(files_of(BLACKLIST_FILES)),
+            lambda: _require_all(filled, contents),
+        )
         empty = self._manifest.where("size_bytes = 0").select("folder", "file_name")
         refused = [empty.withColumn("reason", F.lit("empty")), text.refused_files]
         return (

@@ -29,6 +29,8 @@ from fraudmart.storage.scratch import materialize
 
 ARCHIVE_SUFFIX = ".backup"
 
+_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_name")
+
 
 class LandingArea:
     """The files below one location. Fails if the location doesn't exist."""
@@ -53,33 +55,42 @@ class LandingArea:
         return materialize(listed, "landed-files")
 
     def transaction_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Each ``line`` of the transaction files. Spark splits a large file over many tasks."""
+        """Each ``line`` of the transaction files, with its ``path`` and ``file_name``.
+
+        Spark splits a large file over many tasks, and skips the files that a filter rules out.
+        """
         reader = reader.options(recursiveFileLookup=True, pathGlobFilter=TRANSACTION_FILES.glob)
-        lines = reader.text(self.root, lineSep="\n")
-        return lines.select(*self._file_columns(), F.col("value").alias("line"))
+        return reader.text(self.root, lineSep="\n").selectExpr(*_ORIGIN, "value AS line")
 
     def contents(self) -> DataFrame:
-        """Each non-empty file's ``content``. A filter on ``file_name`` keeps the rest unopened."""
+        """Each non-empty file's ``content``, which is only read if a plan uses it."""
         found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        return found.select(*self._file_columns(), "content")
+        return self.with_folder(found.selectExpr(*_ORIGIN, "content"))
+
+    def with_folder(self, rows: DataFrame) -> DataFrame:
+        """Add the ``folder`` of each row's ``path``."""
+        # The path is a URI, in which a plus sign stands for itself and not for a space.
+        uri = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        depth = files.path_of(self.root).count("/")
+        below_root = rf"(?s)\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:(.*)/)?[^/]+\z"
+        return rows.withColumn("folder", F.regexp_extract(uri, below_root, 1))
 
     def read_delimited(
         self, named: DataFrame, lines: DataFrame, columns: Sequence[str]
     ) -> FileRows:
-        """The records in the ``lines`` of the ``named`` files.
+        """The records in the ``lines`` of the files ``named`` by path, folder and file name.
 
         A task that reads the middle of a file doesn't see its header, so the headers are fetched
         first and joined to the lines.
         """
-        headers = spread(named.select("folder", "file_name")).mapInPandas(
-            partial(_with_headers, self.root), "folder string, file_name string, header string"
+        headers = spread(named.select("path", "folder", "file_name")).mapInPandas(
+            partial(_with_headers, self.root),
+            "path string, folder string, file_name string, header string",
         )
         bound = materialize(delimited.bind_headers(headers, columns), "headers")
-        path = F.concat_ws("/", "folder", "file_name").alias("path")
-        readable = bound.where("reason IS NULL").select(path, "header", "places")
-        headed_lines = lookup(lines.select("*", path), readable, "path", row_id="line")
+        readable = bound.where("reason IS NULL").select("path", "folder", "header", "places")
         return FileRows(
-            delimited.records(headed_lines, columns),
+            delimited.records(lookup(lines, readable, "path", row_id="line"), columns),
             bound.where("reason IS NOT NULL").select("folder", "file_name", "reason"),
         )
 
@@ -88,13 +99,6 @@ class LandingArea:
         target = files.qualify(self.spark, location)
         _move(named, self.root, target, F.concat("file_name", F.lit(ARCHIVE_SUFFIX)))
 
-    def _file_columns(self) -> list[Column]:
-        # The path is a URI, in which a plus sign stands for itself and not for a space.
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        depth = files.path_of(self.root).count("/")
-        below_root = rf"(?s)\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:(.*)/)?[^/]+\z"
-        return [F.regexp_extract(uri, below_root, 1).alias("folder"), F.col("_metadata.file_name")]
-
 
 def restore(spark: SparkSession, archive: str, landing: str) -> int:
     """Move all archived files back under their own names, and return how many there were.

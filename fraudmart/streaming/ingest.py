@@ -25,7 +25,10 @@ from fraudmart.streaming.runner import StreamJob
 
 INGESTED = Table("ingested_transactions", STG_TRANSACTIONS.fields, lineage=STG_TRANSACTIONS.lineage)
 INGESTED_FILES = Table(
-    "ingested_files", (Field("folder"), Field("file_name")), key=("folder", "file_name")
+    "ingested_files",
+    (Field("folder"), Field("file_name")),
+    key=("folder", "file_name"),
+    lineage=(Field("path"),),
 )
 
 _ARCHIVED = "archived_files"
@@ -42,7 +45,7 @@ def ingest_landed_files(
     lines = landing.transaction_lines(reader.options(**stream_options(files_per_batch)))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        named = batch.select(*INGESTED_FILES.key).distinct()
+        named = landing.with_folder(batch.drop("line").distinct())
         named = draft.append(INGESTED_FILES, named).read(INGESTED_FILES)
         records, refused_files = landing.read_delimited(named, batch, FEED_TRANSACTIONS.columns)
         dated = records.withColumn("file_dt", parse_day_token(manifest.file_token()))

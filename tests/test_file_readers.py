@@ -47,7 +47,7 @@ def test_delimited_files(spark, tmp_path, configure, held_in):
     else:
         area = LandingArea(spark, f"file:{land(tmp_path / 'in box', files)}//plain/..")
         outcome = area.read_delimited(
-            area.list_files(), area.transaction_lines(spark.read), ["a", "b"]
+            area.contents(), area.transaction_lines(spark.read), ["a", "b"]
         )
 
     expected = [(folder, *row) for folder, (_, rows) in TEXT_FILES.items() for row in rows]
