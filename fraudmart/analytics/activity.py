@@ -38,30 +38,7 @@ def guess_chains(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     at most two fragments per slice that touch an edge are then joined up.
     """
     rows = transactions.where(not_null("card_num", "trans_date"))
-    timeline = Timeline(Skew(rows, "trans_id"), "card_num", "trans_date", lookback=1)
-    previous = timeline.lag(F.struct("trans_date", "amt", "oper_result"))
-    ends_slice = timeline.is_cut & F.lead("trans_id").over(timeline.window).isNull()
-    continues = F.expr(
-        f"(previous.{REJECTED} AND ({REJECTED} OR {SUCCEEDED}) AND amt < previous.amt"
-        f" AND trans_date - previous.trans_date <= {interval_sql(rules.guess_span)}) IS TRUE"
-    )
-    members = (
-        timeline.annotate(rows, {"previous": previous, "ends_slice": ends_slice})
-        .withColumn("continues", continues)
-        .where(f"continues OR ({REJECTED} AND amt IS NOT NULL)")
-        .withColumn("run", F.count_if(~F.col("continues")).over(timeline.window))
-    )
-    reject = f"if({REJECTED}, struct(trans_date, trans_id, amt), NULL)"
-    fragments = members.groupBy(*timeline.partition, "run").agg(
-        F.expr("min(struct(trans_date, trans_id)) AS position"),
-        F.expr(f"min({reject}) AS first"),
-        F.expr(f"max({reject}) AS last"),
-        F.expr(f"count_if({REJECTED}) AS rejects"),
-        F.expr(f"max(if({SUCCEEDED}, trans_id, NULL)) AS success_id"),
-        F.expr("bool_and(continues) AS continues"),
-        F.expr("bool_and(continues) OR bool_or(ends_slice) AS at_edge"),
-    )
-
+    fragments = _run_fragments(rows, rules.guess_span)
     # A fragment inside a slice is a whole run, and gets a window to itself.
     fragments = fragments.where(f"at_edge OR rejects >= {rules.rejects}").withColumn(
         "alone", F.expr("if(at_edge, NULL, position.trans_id)")
@@ -88,3 +65,34 @@ def guess_chains(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
             "success_id",
         )
     )
+
+
+def _run_fragments(rows: DataFrame, gap: timedelta) -> DataFrame:
+    """One row for each run, or part of one, within a slice.
+
+    It ``continues`` if the run began in an earlier slice, and is ``at_edge`` if it does that or
+    may go on in the next.
+    """
+    timeline = Timeline(Skew(rows, "trans_id"), "card_num", "trans_date", lookback=1)
+    previous = timeline.lag(F.struct("trans_date", "amt", "oper_result"))
+    ends_slice = timeline.is_cut & F.lead("trans_id").over(timeline.window).isNull()
+    continues = F.expr(
+        f"(previous.{REJECTED} AND ({REJECTED} OR {SUCCEEDED}) AND amt < previous.amt"
+        f" AND trans_date - previous.trans_date <= {interval_sql(gap)}) IS TRUE"
+    )
+    members = (
+        timeline.annotate(rows, {"previous": previous, "ends_slice": ends_slice})
+        .withColumn("continues", continues)
+        .where(f"continues OR ({REJECTED} AND amt IS NOT NULL)")
+        .withColumn("run", F.count_if(~F.col("continues")).over(timeline.window))
+    )
+    reject = f"if({REJECTED}, struct(trans_date, trans_id, amt), NULL)"
+    return members.groupBy(*timeline.partition, "run").agg(
+        F.expr("min(struct(trans_date, trans_id)) AS position"),
+        F.expr(f"min({reject}) AS first"),
+        F.expr(f"max({reject}) AS last"),
+        F.expr(f"count_if({REJECTED}) AS rejects"),
+        F.expr(f"max(if({SUCCEEDED}, trans_id, NULL)) AS success_id"),
+        F.expr("bool_and(continues) AS continues"),
+        F.expr("bool_and(continues) OR bool_or(ends_slice) AS at_edge"),
+    )

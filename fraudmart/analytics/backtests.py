@@ -94,9 +94,11 @@ def city_changes_by_client(
     clients = owners.select("card_num", "client_id")
     skew = Skew(successes, "trans_id")
     timeline = Timeline(
-        skew, "client_id", "trans_date", lookback=1, add_key=lambda rows: rows.join(
-            clients, "card_num"
-        )
+        skew,
+        "client_id",
+        "trans_date",
+        lookback=1,
+        add_key=lambda sample: sample.join(clients, "card_num"),
     )
     located = skew.lookup(successes, enrich.cities(terminals), "terminal", "left")
     previous = timeline.lag(F.struct("trans_id", "trans_date", "card_num", "terminal_city"))

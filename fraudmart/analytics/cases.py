@@ -16,9 +16,8 @@ def _success_total() -> Column:
 def rule_combinations(flagged: DataFrame) -> DataFrame:
     """For each day and combination of rules, the transactions that exactly those rules flagged."""
     return flagged.groupBy(
-        F.expr("date(trans_date) AS event_day"), F.array_join("event_types", "+").alias(
-            "combination"
-        )
+        F.expr("date(trans_date) AS event_day"),
+        F.array_join("event_types", "+").alias("combination"),
     ).agg(
         F.count("*").alias("transaction_count"),
         F.count_distinct("card_num").alias("card_count"),

@@ -1,8 +1,13 @@
-"""How unusual each transaction is for its own card, to surface fraud that no rule describes."""
+"""How unusual each transaction is for its own card, to surface fraud that no rule describes.
+
+A transaction is compared with its card's other transactions in four respects. Each gives a
+surprise, a negative log likelihood: 0 is entirely expected, and each further 2.3 is ten times
+rarer.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import first_label, not_null
@@ -14,74 +19,81 @@ from fraudmart.storage.scratch import materialize
 _PRIOR_WEIGHT = 5
 _MIN_VARIANCE = 0.01
 _HABITS = {"hour": "hour(trans_date) < 6", "operation": "oper_type <=> 'WITHDRAW'"}
+_DESCRIPTION = ("trans_id", "card_num", "client_id", "trans_date", "amt", "terminal_city")
 
 
 def anomaly_scores(scored: DataFrame) -> DataFrame:
-    """The surprise of each transaction's amount, city, hour and operation; ``score`` is their sum.
+    """Each transaction's four surprises, their sum as ``score``, and the ``main_cause``.
 
-    A surprise is a negative log likelihood under the card's other transactions, so 0 is entirely
-    expected and each further 2.3 is ten times rarer. The amount is judged on a log scale and only
-    if it is high; the hour as night or day; the operation as a cash withdrawal or not. ``scored``
-    must include unflagged transactions; ``rule_flagged`` tells which ones a rule already reports.
+    ``scored`` must include the unflagged transactions; ``rule_flagged`` tells which ones a rule
+    already reports.
     """
-    rows = scored.where(not_null("card_num")).selectExpr(
-        "trans_id",
-        "card_num",
-        "client_id",
-        "trans_date",
-        "amt",
-        "terminal_city",
+    described = scored.where(not_null("card_num")).selectExpr(
+        *_DESCRIPTION,
         "size(event_types) > 0 AS rule_flagged",
         *(f"int({condition}) AS {name}" for name, condition in _HABITS.items()),
     )
-    rows = materialize(rows, "described").selectExpr(
-        "*", "log1p(abs(amt)) AS size", "struct(card_num, terminal_city) AS visit"
-    )
-    overall = rows.selectExpr(
-        "coalesce(avg(size), 0) AS mean",
-        f"greatest(var_pop(size), {_MIN_VARIANCE}D) AS variance",
-        *(f"(coalesce(sum({name}), 0) + 0.5D) / (count(*) + 1) AS {name}" for name in _HABITS),
+    rows = materialize(described, "described")
+    log_amount = F.log1p(F.abs("amt"))
+    overall = rows.agg(
+        F.coalesce(F.avg(log_amount), F.lit(0)).alias("mean"),
+        F.greatest(F.var_pop(log_amount), F.lit(_MIN_VARIANCE)).alias("variance"),
+        *(F.expr(f"(count_if({name} = 1) + 0.5D) / (count(*) + 1) AS {name}") for name in _HABITS),
     ).first()
-
-    centred = f"(size - {overall.mean}D)"
-    habits = rows.groupBy("card_num").agg(
-        F.expr("count(*) - 1 AS others"),
-        F.expr("count(size) - 1 AS other_sizes"),
-        F.expr(f"sum({centred}) AS size_sum"),
-        F.expr(f"sum(pow({centred}, 2)) AS size_squares"),
-        *(F.sum(name).alias(f"{name}_count") for name in _HABITS),
+    rows = rows.withColumns(
+        {"excess": log_amount - overall.mean, "visit": F.struct("card_num", "terminal_city")}
     )
-    visits = rows.groupBy("visit").agg(F.count("*").alias("visits"))
-    profiles = visits.join(habits, F.col("visit.card_num") == F.col("card_num")).drop("card_num")
 
-    sizes = f"(other_sizes + {_PRIOR_WEIGHT})"
-    usual = f"((size_sum - {centred}) / {sizes})"
-    squares = f"size_squares - pow({centred}, 2) + {_PRIOR_WEIGHT * overall.variance}D"
     surprises = {
-        "amount": f"pow(greatest({centred} - {usual}, 0), 2) / 2"
-        f" / (({squares}) / {sizes} - pow({usual}, 2))",
-        "city": "if(terminal_city IS NULL, 0, ln((others + 0.5D) / (visits - 0.5D)))",
+        "amount": _amount_surprise(overall.variance),
+        "city": _city_surprise(),
+        **{name: _habit_surprise(name, overall[name]) for name in _HABITS},
     }
-    for name in _HABITS:
-        expected = _PRIOR_WEIGHT * overall[name]
-        rate = f"({name}_count - {name} + {expected}D) / (others + {_PRIOR_WEIGHT})"
-        surprises[name] = f"-ln(if({name} = 1, {rate}, 1 - {rate}))"
-
-    columns = {name: f"{name}_surprise" for name in surprises}
-    judged = Skew(rows, "trans_id").join(rows, profiles, "visit").selectExpr(
-        "trans_id",
-        "card_num",
-        "client_id",
-        "trans_date",
-        "amt",
-        "terminal_city",
+    judged = (
+        Skew(rows, "trans_id")
+        .join(rows, _profiles(rows), "visit")
+        .withColumns({f"{name}_surprise": surprise for name, surprise in surprises.items()})
+    )
+    parts = {name: F.col(f"{name}_surprise") for name in surprises}
+    main_cause = first_label({n: part == F.greatest(*parts.values()) for n, part in parts.items()})
+    return judged.select(
+        *_DESCRIPTION,
         "rule_flagged",
-        *(f"coalesce({sql}, 0) AS {columns[name]}" for name, sql in surprises.items()),
+        *parts.values(),
+        sum(parts.values()).alias("score"),
+        main_cause.alias("main_cause"),
     )
-    greatest = F.greatest(*columns.values())
-    return judged.withColumns(
-        {
-            "score": F.expr(" + ".join(columns.values())),
-            "main_cause": first_label({n: F.col(c) == greatest for n, c in columns.items()}),
-        }
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """For each card and city, the totals from which one transaction can be taken out again."""
+    cards = rows.groupBy("card_num").agg(
+        F.count("*").alias("uses"),
+        F.count("excess").alias("amounts"),
+        F.sum("excess").alias("excess_sum"),
+        F.sum(F.col("excess") ** 2).alias("excess_squares"),
+        *(F.sum(name).alias(f"{name}_count") for name in _HABITS),
     )
+    visits = rows.groupBy("visit").agg(F.count("*").alias("visits"))
+    return visits.join(cards, F.col("visit.card_num") == F.col("card_num")).drop("card_num")
+
+
+def _amount_surprise(overall_variance: float) -> Column:
+    """Under a normal distribution of the card's log amounts. Only a high amount is surprising."""
+    own, weight = F.col("excess"), F.col("amounts") - 1 + _PRIOR_WEIGHT
+    mean = (F.col("excess_sum") - own) / weight
+    mean_square = (F.col("excess_squares") - own**2 + _PRIOR_WEIGHT * overall_variance) / weight
+    return F.when(own > mean, (own - mean) ** 2 / (2 * (mean_square - mean**2))).otherwise(0)
+
+
+def _city_surprise() -> Column:
+    """From the share of the card's uses that were in this city; 0 if the city is unknown."""
+    rarity = (F.col("uses") - 0.5) / (F.col("visits") - 0.5)
+    return F.when(F.isnotnull("terminal_city"), F.ln(rarity)).otherwise(0)
+
+
+def _habit_surprise(name: str, overall_rate: float) -> Column:
+    """From how often the card does, or doesn't do, what this transaction does."""
+    others = F.col(f"{name}_count") - F.col(name)
+    rate = (others + _PRIOR_WEIGHT * overall_rate) / (F.col("uses") - 1 + _PRIOR_WEIGHT)
+    return -F.ln(F.when(F.col(name) == 1, rate).otherwise(1 - rate))

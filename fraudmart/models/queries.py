@@ -5,9 +5,12 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fraudmart.fraud.enrich import owners_in
 from fraudmart.fraud.queries import score_dataset
 from fraudmart.fraud.rules import SEQUENCE_TYPES
+from fraudmart.fraud.scoring import score
 from fraudmart.functions.times import end_of
 from fraudmart.models import anomalies, forecast, rejects, segments
 from fraudmart.schema import CARDS, TERMINALS, TRANSACTIONS
@@ -38,7 +41,10 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each timed transaction is for its card, why, and whether a rule flags it too.
 
-    The passport rule is left out, since it needs a blacklist and says nothing about behaviour.
+    The stored tables hold no blacklist, so here the passport rule sees only expiry dates.
     """
-    data, types = Dataset(spark, data_dir), ("contract", *SEQUENCE_TYPES)
-    return anomalies.anomaly_scores(score_dataset(data, types, keep_unflagged=True))
+    data = Dataset(spark, data_dir)
+    owners = owners_in(data).withColumn("first_listed", F.lit(None).cast("date"))
+    transactions, terminals = data.read(TRANSACTIONS), data.read(TERMINALS)
+    scored = score(transactions, owners, terminals=terminals, keep_unflagged=True)
+    return anomalies.anomaly_scores(scored)

@@ -58,6 +58,7 @@ def reject_scores(transactions: DataFrame, terminals: DataFrame, cutoff: datetim
         return f"ln(({rejects} + {_PRIOR_WEIGHT * base_rate}D) / ({seen}))"
 
     features = {
+        # Capped at about 160,000, so that a few absurd amounts can't flatten the slope.
         "log_amount": "least(log1p(abs(coalesce(amt, 0))), 12)",
         "card_log_rate": log_rate("card_num"),
         "terminal_log_rate": log_rate("terminal"),

@@ -5,17 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators import merge
 from fraudmart.operators.rows import stack
 from fraudmart.plans import staging
-from fraudmart.schema import QUARANTINE, Table
-from fraudmart.sources.extract import SOURCES, SourceRows
+from fraudmart.schema import QUARANTINE, TIME, Table
+from fraudmart.sources.extract import SOURCES, Source, SourceRows
+from fraudmart.storage.dataset import Tables
 from fraudmart.storage.warehouse import Draft, Snapshot
 
 
-def screen(
+def _screen(
     snapshot: Snapshot,
     table: Table,
     staged: DataFrame,
@@ -35,7 +38,7 @@ def merge_into(
 
     ``load_time`` may differ between rows, which applies several loads at once, oldest first.
     """
-    screened = screen(draft, table, staged, load_time, check_parents)
+    screened = _screen(draft, table, staged, load_time, check_parents)
     merged = merge.upsert(draft.read(table), screened.where("reason IS NULL"), table)
     refused = merge.refused_rows(staged.withColumn("load_dt", load_time), screened, table)
     draft.replace(table, stack([merged, refused]), QUARANTINE[table])
@@ -49,3 +52,20 @@ def sync_sources(
     for source in SOURCES:
         if source in sources and draft.has_files(source.staging):
             merge_into(draft, source.dimension, draft.read(source.staging), wall_clock(load_time))
+
+
+def sync_outcomes(before: Tables, after: Snapshot, source: Source) -> DataFrame:
+    """What a sync did with each key that it staged for a source.
+
+    The ``outcome`` is ``inserted``, ``updated``, ``unchanged`` or the reason for its quarantine.
+    """
+    table = source.dimension
+    staged = after.read(source.staging).where(not_null(*table.key))
+    screened = _screen(after, table, staged, F.lit(None).cast(TIME))
+    compared = merge.classify(before.read(table), screened, table).where("change_kind != 'absent'")
+    outcomes = compared.selectExpr(
+        f"'{source.name}' AS source_table",
+        f"{table.key[0]} AS record_key",
+        "coalesce(reason, change_kind) AS outcome",
+    )
+    return outcomes.replace({"new": "inserted", "changed": "updated"}, subset="outcome")

@@ -98,7 +98,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after cleaning, typing and validating all delivered transactions."""
     data = Dataset(spark, data_dir)
-    with sandbox(data, []).change() as draft:
+    with Warehouse.temporary(spark).change() as draft:
         staged = staging.stage_transactions(draft, data.read(schema.FEED_TRANSACTIONS))
     return staged.select("row_id", "file_dt", *schema.TRANSACTIONS.columns)
 
@@ -106,7 +106,7 @@ def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_incremental(spark: SparkSession, data_dir: str, mark: datetime = MARK) -> DataFrame:
     """The key, parent and change date of each source row that is staged as changed after a mark."""
     data = Dataset(spark, data_dir)
-    with sandbox(data, []).change() as draft:
+    with Warehouse.temporary(spark).change() as draft:
         control.set_marks(draft, {source.name: mark for source in extract.SOURCES}, mark)
         staging.stage_sources(draft, extract.read_sources(data), NEXT_LOAD_TIME)
     return stack(
@@ -126,23 +126,7 @@ def sync_dimensions(spark: SparkSession, data_dir: str, mark: datetime = MARK) -
     with sandbox(data, [source.dimension for source in extract.SOURCES]).change() as draft:
         control.set_marks(draft, {source.name: mark for source in extract.SOURCES}, mark)
         dimensions.sync_sources(draft, extract.read_sources(data), NEXT_LOAD_TIME)
-
-    def outcomes(source: extract.Source) -> DataFrame:
-        table = source.dimension
-        staged = draft.read(source.staging).where(not_null(*table.key))
-        screened = dimensions.screen(draft, table, staged, wall_clock(NEXT_LOAD_TIME))
-        return (
-            merge.classify(data.read(table), screened, table)
-            .where("load_dt IS NOT NULL")
-            .selectExpr(
-                f"'{source.name}' AS source_table",
-                f"{table.key[0]} AS record_key",
-                "coalesce(reason, if(change_kind = 'new', 'inserted', NULL),"
-                " if(change_kind = 'changed', 'updated', 'unchanged')) AS outcome",
-            )
-        )
-
-    return stack(map(outcomes, extract.SOURCES))
+    return stack(dimensions.sync_outcomes(data, draft, source) for source in extract.SOURCES)
 
 
 def _merge_source(draft: Draft, data: Dataset, source: extract.Source) -> None:
@@ -188,9 +172,8 @@ def scd1_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a full refresh would do to each client, and which columns it would change."""
     data = Dataset(spark, data_dir)
-    offered = merge.one_per_key(
-        data.read(schema.SRC_CLIENTS).where(not_null("client_id")), schema.CLIENTS
-    )
+    keyed = data.read(schema.SRC_CLIENTS).where(not_null("client_id"))
+    offered = merge.one_per_key(keyed, schema.CLIENTS)
     return merge.classify(data.read(schema.CLIENTS), offered, schema.CLIENTS).selectExpr(
         "client_id",
         "if(conflict, 'conflict', change_kind) AS change_kind",
@@ -203,7 +186,7 @@ def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS)).where(not_null("terminal_id"))
     agreed = merge.one_per_key(listed, schema.TERMINALS, ["file_dt"]).where("NOT conflict")
-    with sandbox(data, []).change() as draft:
+    with Warehouse.temporary(spark).change() as draft:
         periods = merge.validity_periods(agreed, schema.TERMINALS, "file_dt")
         draft.replace(schema.TERMINAL_HISTORY, periods)
     return draft.read(schema.TERMINAL_HISTORY)
@@ -212,7 +195,7 @@ def terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blacklist fact after appending every day's list, with the day that brought each pair."""
     data = Dataset(spark, data_dir)
-    with sandbox(data, []).change() as draft:
+    with Warehouse.temporary(spark).change() as draft:
         facts.append_blacklist(draft, delivered_blacklist(data))
     return draft.read(schema.BLACKLIST)
 

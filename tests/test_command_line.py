@@ -132,6 +132,5 @@ def test_missing_locations_are_errors(spark, awkward, tmp_path):
 
 def test_a_query_result_can_be_written(spark, awkward, tmp_path):
     assert main(["query", "late_arrivals", f"--data={awkward}", f"--output={tmp_path}/out"]) == 0
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(
-        QUERIES["late_arrivals"](spark, awkward)
-    )
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert bag(written) == bag(QUERIES["late_arrivals"](spark, awkward))

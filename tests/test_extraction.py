@@ -58,9 +58,8 @@ def test_sources_are_found_in_the_catalog(spark, awkward, tmp_path, request):
         spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/{database}'")
         request.addfinalizer(lambda: spark.sql(f"DROP DATABASE {database} CASCADE"))
         for source in sources:
-            Dataset(spark, awkward).read(source.table).write.saveAsTable(
-                f"{database}.{source.name}"
-            )
+            rows = Dataset(spark, awkward).read(source.table)
+            rows.write.saveAsTable(f"{database}.{source.name}")
 
     def found_in(**options):
         return extract.find_sources(spark, **options)[CARD_SOURCE].inputFiles()[0].split("/")[-3]

@@ -91,10 +91,8 @@ def test_transaction_loader(inbox, warehouse):
     appended = warehouse.read(schema.TRANSACTIONS).dropna(subset="file_dt")
     inbox.assert_equals_batch(appended, "stream_load_transactions")
     held = warehouse.read(schema.QUARANTINE[schema.STG_TRANSACTIONS])
-    invalid = feeds.clean_transactions(inbox.data.read(schema.FEED_TRANSACTIONS)).dropna(
-        subset="reason"
-    )
-    assert held.count() == invalid.count() > 0
+    cleaned = feeds.clean_transactions(inbox.data.read(schema.FEED_TRANSACTIONS))
+    assert held.count() == cleaned.dropna(subset="reason").count() > 0
 
 
 def test_terminal_loader(inbox, warehouse):
