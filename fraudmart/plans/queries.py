@@ -39,7 +39,7 @@ def feed_load(data: Dataset) -> DailyLoad:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the stored tables to a warehouse, twice over, and count what each table holds."""
+    """Each table's size after creating what the warehouse lacks, and running that again."""
     warehouse = sandbox(Dataset(spark, data_dir))
     maintenance.initialize(warehouse)
     maintenance.initialize(warehouse)
