@@ -32,6 +32,11 @@ def wrapped(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(row_key(*also), F.struct("*").alias("doc"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to the far smaller findings about them by ``row_key``, without sorting any text."""
+    return rows.join(findings.hint("shuffle_hash"), "row_key", how)
+
+
 def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns of ``doc`` again, with the given ones added or replacing their namesakes."""
     doc = F.col("doc")

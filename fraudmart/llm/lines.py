@@ -35,7 +35,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: in
         .groupBy("row_key")
         .agg(F.collect_set("position").alias("dropped"))
     )
-    rows = documents.wrapped(docs).join(settle(dropped, "dropped-lines"), "row_key", "left")
+    rows = documents.with_findings(documents.wrapped(docs), settle(dropped, "dropped"), "left")
     rows = rows.withColumn("lines", F.split(F.coalesce("doc.text", F.lit("")), "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(lines) - 1), dropped), i -> lines[i])")
     is_changed = F.col("dropped").isNotNull()

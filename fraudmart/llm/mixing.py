@@ -95,7 +95,7 @@ def mix(
     turns = plan.groupBy("row_key").agg(F.expr("array_sort(collect_list(positions)) AS turns"))
     # Identical rows share a key, and each takes its own turn.
     rows = documents.wrapped(docs, "source").withColumn("copy", documents.copy_number())
-    taken = rows.join(settle(turns, "turns"), "row_key").select(
+    taken = documents.with_findings(rows, settle(turns, "turns")).select(
         "row_key", "doc", F.explode(F.get("turns", F.col("copy") - 1)).alias("position")
     )
     return documents.unwrapped(taken.orderBy("position", "row_key"), position=F.col("position"))

@@ -56,7 +56,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     grouped = _grouped(docs, shingle_words, max_distance, PART_ROWS)
     least = grouped.where("row_key.doc_id <=> component_id")
     kept = least.groupBy("component_id").agg(F.min("row_key").alias("row_key"))
-    rows = documents.wrapped(docs).join(settle(kept, "kept"), "row_key", "left_semi")
+    rows = documents.with_findings(documents.wrapped(docs), settle(kept, "kept"), "left_semi")
     return documents.unwrapped(rows.withColumn("copy", documents.copy_number()).where("copy = 1"))
 
 
