@@ -71,9 +71,11 @@ def terminal_move_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-city alerts that appear or vanish in history once all terminal lists are merged."""
     data = Dataset(spark, data_dir)
     listed = feeds.clean_terminals(data.read(schema.FEED_TERMINALS))
-    screened = merge.screen(listed.withColumn("load_dt", end_of_day("file_dt")), schema.TERMINALS)
+    offered = merge.offered(listed, schema.TERMINALS, end_of_day("file_dt"))
+    screened = merge.screen(offered, schema.TERMINALS)
     accepted = screened.where("reason IS NULL")
-    merged = merge.upsert(data.read(schema.TERMINALS), accepted, schema.TERMINALS)
+    changed = merge.changes(data.read(schema.TERMINALS), accepted, schema.TERMINALS)
+    merged = merge.overwrite(data.read(schema.TERMINALS), changed, schema.TERMINALS)
     return backtests.city_change_impact(*_history(data), merged)
 
 

@@ -27,6 +27,19 @@ OFFICIAL_LABELS = {
 }
 
 
+@dataclass(frozen=True)
+class CustomRule:
+    """A SQL condition on one enriched transaction, and how far into its card's past it looks.
+
+    ``reach`` promises that the condition holds only if every earlier transaction that it reads
+    exists and is at most that much older. It is zero for a condition that reads none. Without a
+    reach, every load scores the whole history.
+    """
+
+    condition: str
+    reach: timedelta | None = None
+
+
 @dataclass(frozen=True)
 class Rules:
     """How transactions are judged and reported.
@@ -35,14 +48,14 @@ class Rules:
     ``rejects``: how many rejects with falling amounts must directly precede a lower success.
     ``guess_span``: the longest time from the first of those rejects to the success.
     ``labels``: the text to store for an event type in place of its code.
-    ``custom``: further event types, each a SQL condition on one enriched transaction.
+    ``custom``: further event types, each a ``CustomRule`` or just its condition.
     """
 
     city_gap: timedelta = timedelta(hours=1)
     rejects: int = 3
     guess_span: timedelta = timedelta(minutes=20)
     labels: Mapping[str, str] = field(default_factory=dict)
-    custom: Mapping[str, str] = field(default_factory=dict)
+    custom: Mapping[str, CustomRule | str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.rejects < 1 or min(self.city_gap, self.guess_span) < timedelta(0):
@@ -51,9 +64,14 @@ class Rules:
             raise ValueError(f"custom rules can't be named {sorted(taken)}")
 
     @property
-    def horizon(self) -> timedelta:
-        """How far back an earlier transaction can affect a later one's verdict."""
-        return max(self.city_gap, self.guess_span)
+    def horizon(self) -> timedelta | None:
+        """How far back an earlier transaction can affect a later one's verdict, if that's known."""
+        reaches = [rule.reach for rule in self._custom_rules.values()]
+        return None if None in reaches else max(self.city_gap, self.guess_span, *reaches)
+
+    @property
+    def _custom_rules(self) -> dict[str, CustomRule]:
+        return {n: CustomRule(r) if isinstance(r, str) else r for n, r in self.custom.items()}
 
     @property
     def conditions(self) -> dict[str, str]:
@@ -63,7 +81,7 @@ class Rules:
             "contract": contract_ended(),
             "city": city_changed(self.city_gap),
             "amount": amount_guessed(self.rejects, self.guess_span),
-            **self.custom,
+            **{name: rule.condition for name, rule in self._custom_rules.items()},
         }
 
 

@@ -1,75 +1,131 @@
 """Which part of the history a load can affect, so that it needn't score all of it again.
 
 Every load judges old transactions against today's dimensions, so scoring only the new day would
-miss events. But every rule reads the rows of one card, that card's owner and its terminals'
-cities, and nothing else. A card for which none of these changed can't have a new hit.
+miss events. But a rule reads one card's owner, that card's rows within the rules' horizon, and
+their terminals' cities. Where none of these changed, there can't be a new hit.
+
+Time is cut into slots at least as long as the horizon, and a card's slot is a cell. A change at one
+moment affects its own cell and the next, and judging those takes the cell before as well. Any set
+of whole cells can be scored without a false hit, because no rule reaches across a missing one.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
-from fraudmart.functions.times import interval, midnight, wall_clock
+from fraudmart.functions.columns import not_null
+from fraudmart.functions.times import TICK, interval, interval_sql, midnight, wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.operators.selective import selective_lookup
-from fraudmart.operators.skew import fits_broadcast
-from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, TERMINALS, TIME, TRANSACTIONS
+from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CHANGES, CLIENTS, TERMINALS, TRANSACTIONS
+from fraudmart.session import concurrently
+from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Snapshot
 
+_SHORTEST_SLOT = timedelta(minutes=1)
 
-def changed_cards(before: Snapshot, after: Snapshot, owners: DataFrame) -> DataFrame:
-    """The cards that may have new hits in ``after``, each with the time ``since`` which.
 
-    ``owners`` are those of ``after``. The facts must only have grown. A table whose folders are the
-    same isn't read at all.
-    """
-    added, owners = after.minus(before), owners.drop("first_listed")
-    causes = [added.read(TRANSACTIONS).selectExpr("card_num", "trans_date AS since")]
-    if any(map(added.has_files, (CARDS, ACCOUNTS, CLIENTS))):
-        reowned = _differing(owners, enrich.owners_in(before), "card_num")
-        causes.append(reowned.withColumn("since", wall_clock(datetime.min)))
-    if added.has_files(BLACKLIST):
-        listings = enrich.first_listings(added.read(BLACKLIST))
-        listed = selective_lookup(owners, listings, "passport_num", row_id="card_num")
-        causes.append(listed.select("card_num", F.col("first_listed").cast(TIME).alias("since")))
-    if added.has_files(TERMINALS):
-        new, old = (enrich.cities(version.read(TERMINALS)) for version in (after, before))
-        moved = _differing(new, old, "terminal")
-        uses = selective_lookup(before.read(TRANSACTIONS), moved, "terminal", row_id="trans_id")
-        causes.append(uses.selectExpr("card_num", "trans_date AS since"))
-    return stack(causes).dropna().groupBy("card_num").agg(F.min("since").alias("since"))
-
-
-def _differing(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
-    """The keys of ``new`` that ``old`` lacks or has with other values."""
-    new, old = (rows.select(key, F.struct("*").alias("state")) for rows in (new, old))
-    return unseen(new, old, [key, "state"]).select(key)
-
-
-def history_since(transactions: DataFrame, cards: DataFrame, horizon: timedelta) -> DataFrame:
-    """At least the given cards' transactions from ``horizon`` before their ``since`` on.
-
-    Whatever it has of a card is a gapless end of that card's history. Scoring it therefore finds
-    every hit from ``since`` on, and no hit that scoring everything wouldn't find.
-    """
+@dataclass(frozen=True)
+class Cells:
+    """The cells for rules with this horizon. A moment is a ``card_num`` and a ``trans_date``."""
+
+    horizon: timedelta
+
+    @property
+    def slot(self) -> timedelta:
+        return max(self.horizon, _SHORTEST_SLOT)
+
+    def affected_by(self, moments: DataFrame) -> DataFrame:
+        """Each ``cell`` in which a change at one of the moments can alter a verdict."""
+        return self._around(moments, "0, 1")
+
+    def needed_for(self, moments: DataFrame) -> DataFrame:
+        """Each ``cell`` that has to be scored to judge those that the moments affect."""
+        return self._around(moments, "-1, 0, 1")
+
+    def rows_in(self, rows: DataFrame, cells: DataFrame, time: str = "trans_date") -> DataFrame:
+        """The rows, with a ``trans_id`` and ``card_num``, that lie in the cells.
 
-    def reaches(since: Column) -> Column:
-        return F.col("trans_date") >= since - interval(horizon)
-
-    def trimmed(joined: DataFrame) -> DataFrame:
-        return joined.where(reaches(F.col("since"))).drop("since")
-
-    if fits_broadcast(cards):
-        return trimmed(transactions.join(F.broadcast(cards), "card_num"))
-    # Most of the cards are just those used on the day being loaded. A filter finds that day's rows
-    # without a join, which leaves only the few cards that reach further back to be looked up.
-    days = cards.groupBy(F.expr("date(since) AS day")).count()
-    usual = wall_clock(midnight(days.agg(F.max_by("day", "count")).first()[0] or date.max))
-    further_back = cards.where(F.col("since") < usual)
-    older = transactions.where(~reaches(usual))
-    older = trimmed(selective_lookup(older, further_back, "card_num", row_id="trans_id"))
-    return stack([transactions.where(reaches(usual)), older])
+        A cell without a slot is all of its card's history, and has to be the card's only one.
+        """
+        own = F.explode(F.array(_cell(self._slot_of(time)), _cell("NULL")))
+        placed = rows.where(not_null(time)).withColumn("cell", own)
+        return selective_lookup(placed, cells, "cell", "left_semi", row_id="trans_id").drop("cell")
+
+    def covers(self, day: date, margin: int = 0) -> Column:
+        """Whether a ``trans_date`` lies in the day's slots, or up to ``margin`` slots outside."""
+        start = midnight(day) - datetime.min
+        first, last = start // self.slot, (start + timedelta(days=1) - TICK) // self.slot
+        bounds = max(first - margin, 0), last + 1 + margin
+        since, until = (wall_clock(datetime.min) + interval(n * self.slot) for n in bounds)
+        return (F.col("trans_date") >= since) & (F.col("trans_date") < until)
+
+    def _slot_of(self, time: str) -> str:
+        return f"({time} - TIMESTAMP_NTZ '{datetime.min}') DIV {interval_sql(self.slot)}"
+
+    def _around(self, moments: DataFrame, shifts: str) -> DataFrame:
+        placed = moments.where(not_null("card_num", "trans_date"))
+        shifted = placed.selectExpr("*", f"explode(array({shifts})) AS shift")
+        return shifted.select(_cell(f"{self._slot_of('trans_date')} + shift")).distinct()
+
+
+def affected_history(
+    before: Snapshot, after: Snapshot, owners: DataFrame, horizon: timedelta
+) -> DataFrame:
+    """The transactions whose scoring finds every hit that ``after`` has and ``before`` lacks.
+
+    ``owners`` are those of ``after``. The facts must only have grown, and the dimensions only have
+    changed by merges. A table whose folders are the same isn't read at all.
+    """
+    cells, added = Cells(horizon), after.minus(before)
+    transactions, new = after.read(TRANSACTIONS), added.read(TRANSACTIONS)
+    main_day, cards, visits = concurrently(
+        after.spark,
+        lambda: new.selectExpr("mode(date(trans_date))").first()[0],
+        lambda: _cards_with_changed_owners(added, after, owners),
+        lambda: _visits_to_moved_terminals(added, before),
+    )
+    # Most new rows are of the day being loaded, whose cells a filter finds without a join.
+    on_main_day, near_main_day = (
+        cells.covers(main_day, margin) if main_day else F.lit(False) for margin in (0, 1)
+    )
+    moments = unseen(stack([new, visits]).where(~on_main_day), cards, ["card_num"])
+    wanted = stack([cells.needed_for(moments), cards.select(_cell("NULL"))])
+    others = cells.rows_in(transactions.where(~near_main_day), materialize(wanted, "cells"))
+    return stack([transactions.where(near_main_day), others])
+
+
+def _cell(slot: str) -> Column:
+    return F.expr(f"struct(card_num, bigint({slot}) AS slot) AS cell")
+
+
+def _cards_with_changed_owners(added: Snapshot, after: Snapshot, owners: DataFrame) -> DataFrame:
+    """The cards whose own row, account or client was merged, or whose passport was listed."""
+    links = [
+        (CHANGES[ACCOUNTS], after.read(CARDS), "account_num"),
+        (CHANGES[CLIENTS], owners, "client_id"),
+        (BLACKLIST, owners, "passport_num"),
+    ]
+    reached = (
+        selective_lookup(cards, added.read(table).select(key), key, "left_semi", row_id="card_num")
+        for table, cards, key in links
+        if added.has_files(table)
+    )
+    return stack(rows.select("card_num") for rows in [added.read(CHANGES[CARDS]), *reached])
+
+
+def _visits_to_moved_terminals(added: Snapshot, before: Snapshot) -> DataFrame:
+    stored = before.read(TRANSACTIONS)
+    if not added.has_files(CHANGES[TERMINALS]):
+        return stored.limit(0)
+    new, old = (
+        enrich.cities(terminals).select("terminal", F.struct("terminal_city").alias("place"))
+        for terminals in (added.read(CHANGES[TERMINALS]), before.read(TERMINALS))
+    )
+    moved = unseen(new, old, ["terminal", "place"]).select("terminal")
+    return selective_lookup(stored, moved, "terminal", "left_semi", row_id="trans_id")

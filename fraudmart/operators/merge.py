@@ -7,11 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import any_of, first_label
 from fraudmart.operators.constraints import has_null_key, is_too_long
+from fraudmart.operators.rows import stack, unseen
+from fraudmart.operators.skew import Skew
 from fraudmart.schema import Table
 
 
@@ -23,6 +25,16 @@ def _unpacked(table: Table, state: str) -> list[str]:
     return [f"{state}.{name} AS {name}" for name in table.attributes]
 
 
+def _identity(table: Table) -> str:
+    return f"struct({', '.join(table.key)}, load_dt) AS identity"
+
+
+def offered(rows: DataFrame, table: Table, load_time: Column) -> Skew:
+    """Rows that are to be merged at ``load_time``, ready for joins on a busy key or parent."""
+    stamped = rows.withColumn("load_dt", load_time).selectExpr("*", _identity(table))
+    return Skew(stamped, ", ".join([*table.key, *table.attributes]))
+
+
 def one_per_key(rows: DataFrame, table: Table, per: Sequence[str] = ()) -> DataFrame:
     """One row per key and ``per`` columns; ``conflict`` says that its rows' attributes differ.
 
@@ -38,18 +50,16 @@ def one_per_key(rows: DataFrame, table: Table, per: Sequence[str] = ()) -> DataF
     )
 
 
-def screen(
-    staged: DataFrame, table: Table, parents: Mapping[str, DataFrame] | None = None
-) -> DataFrame:
+def screen(staged: Skew, table: Table, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """One row per key and ``load_dt``, with the ``reason`` that keeps it out of the dimension.
 
     ``parents`` gives the rows of the parent table for each link that is to be enforced.
     """
-    rows = one_per_key(staged, table, ["load_dt"])
+    rows = one_per_key(staged.rows, table, ["load_dt"])
     orphaned = []
     for link, parent in (parents or {}).items():
         known = parent.selectExpr(f"{table.parents[link].key[0]} AS {link}", f"true AS has_{link}")
-        rows = rows.join(known, link, "left")
+        rows = staged.join(rows, known, link, "left")
         orphaned.append(F.expr(f"{link} IS NOT NULL AND has_{link} IS NULL"))
     reason = first_label(
         {
@@ -62,12 +72,11 @@ def screen(
     return rows.select(*table.key, "load_dt", *table.attributes, reason.alias("reason"))
 
 
-def refused_rows(staged: DataFrame, screened: DataFrame, table: Table) -> DataFrame:
+def refused_rows(staged: Skew, screened: DataFrame, table: Table) -> DataFrame:
     """Every staged row of the keys that ``screen`` refused, with the ``reason``."""
-    identity = f"struct({', '.join(table.key)}, load_dt) AS identity"
-    refused = screened.where("reason IS NOT NULL").selectExpr(identity, "reason")
-    rows = staged.selectExpr(*table.key, *table.attributes, "load_dt", identity)
-    return rows.join(refused, "identity").drop("identity")
+    refused = screened.where("reason IS NOT NULL").selectExpr(_identity(table), "reason")
+    rows = staged.rows.selectExpr(*table.key, *table.attributes, "load_dt", "identity")
+    return staged.join(rows, refused, "identity").drop("identity")
 
 
 def versions(listed: DataFrame, table: Table, when: str) -> DataFrame:
@@ -92,12 +101,12 @@ def validity_periods(listed: DataFrame, table: Table, when: str) -> DataFrame:
     )
 
 
-def upsert(current: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
-    """A type 1 merge: the dimension after applying ``accepted`` in order of ``load_dt``.
+def changes(current: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
+    """The rows that a type 1 merge of ``accepted`` writes, and whether each one's key ``is_new``.
 
     A new key gets its load time as ``create_dt``. A changed key takes all incoming attributes and
-    the time of its last change as ``update_dt``. Other rows stay as they are. ``accepted`` has one
-    row per key and ``load_dt``; any number of loads costs a single join.
+    the time of its last change as ``update_dt``. ``accepted`` has one row per key and ``load_dt``,
+    and is applied in that order; any number of loads costs a single join.
     """
     state = _state(table)
     incoming = versions(accepted, table, "load_dt").groupBy(*table.key).agg(
@@ -106,13 +115,20 @@ def upsert(current: DataFrame, accepted: DataFrame, table: Table) -> DataFrame:
         F.expr("min(load_dt) AS first_dt"),
         F.expr("max(load_dt) AS last_dt"),
     )
-    stored = current.selectExpr(*table.key, f"{state} AS stored", "create_dt", "update_dt")
-    return stored.join(incoming, list(table.key), "full").selectExpr(
+    stored = current.selectExpr(*table.key, f"{state} AS stored", "create_dt")
+    compared = incoming.join(stored, list(table.key), "left").selectExpr(
         *table.key,
-        *_unpacked(table, "coalesce(last_state, stored)"),
+        *_unpacked(table, "last_state"),
         "coalesce(create_dt, first_dt) AS create_dt",
-        "if(last_dt > first_dt OR first_state != stored, last_dt, update_dt) AS update_dt",
+        "if(last_dt > first_dt OR first_state != stored, last_dt, NULL) AS update_dt",
+        "stored IS NULL AS is_new",
     )
+    return compared.where("is_new OR update_dt IS NOT NULL")
+
+
+def overwrite(current: DataFrame, changed: DataFrame, table: Table) -> DataFrame:
+    """The current rows, with the changed ones in place of those that have their keys."""
+    return stack([unseen(current, changed, table.key), changed.select(*current.columns)])
 
 
 def classify(current: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,13 +23,18 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def least_row(order: Sequence[str]) -> Column:
+    """An aggregate: a struct with the ``order`` columns of the least row by them, nulls last."""
+    ranking = ", ".join(f"{name} IS NULL, {name}" for name in order)
+    return F.expr(f"min(struct({ranking}))")
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The ``key`` and ``order`` columns of each key's least row by ``order``, nulls last.
 
     As an aggregate this combines rows before the shuffle, so a key may repeat any number of times.
     """
-    ranking = ", ".join(f"{name} IS NULL, {name}" for name in order)
-    least = rows.groupBy(*key).agg(F.expr(f"min(struct({ranking})) AS winner"))
+    least = rows.groupBy(*key).agg(least_row(order).alias("winner"))
     return least.selectExpr(*key, *(f"winner.{name}" for name in order))
 
 

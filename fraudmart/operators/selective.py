@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date, timedelta
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import any_of
+from fraudmart.functions.times import interval, midnight, wall_clock
 from fraudmart.operators.bloom import KEYS_PER_BLOCK, BloomFilter
+from fraudmart.operators.rows import unseen
 from fraudmart.operators.skew import Skew, broadcast_limit
 
 # A filter with twice the keys it is sized for still stops about 96% of the other rows.
 _MAX_OVERLOAD = 2
+_MAX_DAY_RANGES = 16
+_DAY = timedelta(days=1)
 
 
 def selective_lookup(
@@ -35,3 +44,42 @@ def selective_lookup(
     if how == "left_semi":
         table = table.select(key).distinct()
     return Skew(rows, row_id).join(candidates.drop("_passes"), table, key, how)
+
+
+def on_days_of(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
+    """A filter on ``time`` that passes at least the days on which ``rows`` have one, and a margin.
+
+    It is made of literals, so it reaches the scan, which skips the files of other days.
+    """
+    days = sorted(day for (day,) in rows.selectExpr(f"date({time})").dropna().distinct().collect())
+    return any_of(
+        (F.col(time) >= wall_clock(midnight(first)) - interval(margin))
+        & (F.col(time) < wall_clock(midnight(last)) + interval(_DAY + margin))
+        for first, last in _day_ranges(days)
+    )
+
+
+def by_day(rows: DataFrame, time: str) -> DataFrame:
+    """The rows laid out for writing, so that each file and row group holds few days."""
+    dealt = rows.withColumn("_day", F.expr(f"date({time})")).hint("rebalance", "_day")
+    return dealt.drop("_day").sortWithinPartitions(time)
+
+
+def unseen_in_log(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+    """``unseen`` for a log that is far longer than the rows, and whose key includes a time.
+
+    Only the rows' days of the log are read, and only their keys are shuffled. The rows are read
+    several times, so they should be stored or cached.
+    """
+    entry = F.struct(*key).alias("entry")
+    entries = log.where(on_days_of(rows, time)).select(entry)
+    seen = selective_lookup(entries, rows.select(entry), "entry", "left_semi", row_id="entry")
+    return unseen(rows, seen.select("entry.*"), key)
+
+
+def _day_ranges(days: Sequence[date]) -> list[tuple[date, date]]:
+    """A few ranges that cover the sorted days, leaving out the widest gaps between them."""
+    gaps = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])[: _MAX_DAY_RANGES - 1]
+    inner = [day for gap in gaps if gap[1] - gap[0] > _DAY for day in gap]
+    bounds = sorted([*days[:1], *inner, *days[-1:]])
+    return list(zip(bounds[::2], bounds[1::2]))

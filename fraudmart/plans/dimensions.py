@@ -11,24 +11,17 @@ from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators import merge
 from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.plans import staging
-from fraudmart.schema import QUARANTINE, TIME, Table
+from fraudmart.schema import CHANGES, QUARANTINE, TIME, Table
+from fraudmart.session import concurrently
 from fraudmart.sources.extract import SOURCES, Source, SourceRows
 from fraudmart.storage.dataset import Tables
 from fraudmart.storage.warehouse import Draft, Snapshot
 
 
-def _screen(
-    snapshot: Snapshot,
-    table: Table,
-    staged: DataFrame,
-    load_time: Column,
-    check_parents: bool = True,
-) -> DataFrame:
-    """Each staged key with the ``reason`` that keeps it out of the snapshot's dimension."""
-    links = table.parents if check_parents else {}
-    parents = {link: snapshot.read(parent) for link, parent in links.items()}
-    return merge.screen(staged.withColumn("load_dt", load_time), table, parents)
+def _parents(snapshot: Snapshot, table: Table) -> dict[str, DataFrame]:
+    return {link: snapshot.read(parent) for link, parent in table.parents.items()}
 
 
 def merge_into(
@@ -36,12 +29,25 @@ def merge_into(
 ) -> None:
     """Upsert the staged rows that keep the table's constraints, and quarantine the others.
 
-    ``load_time`` may differ between rows, which applies several loads at once, oldest first.
+    Only the stored rows with a staged key are compared. The rows that change are logged in
+    ``CHANGES``, and if there are none the dimension isn't rewritten. ``load_time`` may differ
+    between rows, which applies several loads at once, oldest first.
     """
-    screened = _screen(draft, table, staged, load_time, check_parents)
-    merged = merge.upsert(draft.read(table), screened.where("reason IS NULL"), table)
-    refused = merge.refused_rows(staged.withColumn("load_dt", load_time), screened, table)
-    draft.replace(table, stack([merged, refused]), QUARANTINE[table])
+    (key,), current = table.key, draft.read(table)
+    offered = merge.offered(staged, table, load_time)
+
+    def screen() -> tuple[DataFrame, DataFrame]:
+        screened = merge.screen(offered, table, _parents(draft, table) if check_parents else {})
+        return screened.where("reason IS NULL"), merge.refused_rows(offered, screened, table)
+
+    keys = staged.select(key).where(F.length(key) <= table.widths[key])
+    (accepted, refused), touched = concurrently(
+        draft.spark, screen, lambda: selective_lookup(current, keys, key, "left_semi", row_id=key)
+    )
+    outcome = stack([merge.changes(touched, accepted, table), refused])
+    logged = draft.append(CHANGES[table], outcome, QUARANTINE[table])
+    if logged.has_files(CHANGES[table]):
+        draft.replace(table, merge.overwrite(current, logged.read(CHANGES[table]), table))
 
 
 def sync_sources(
@@ -61,7 +67,8 @@ def sync_outcomes(before: Tables, after: Snapshot, source: Source) -> DataFrame:
     """
     table = source.dimension
     staged = after.read(source.staging).where(not_null(*table.key))
-    screened = _screen(after, table, staged, F.lit(None).cast(TIME))
+    offered = merge.offered(staged, table, F.lit(None).cast(TIME))
+    screened = merge.screen(offered, table, _parents(after, table))
     compared = merge.classify(before.read(table), screened, table).where("change_kind != 'absent'")
     outcomes = compared.selectExpr(
         f"'{source.name}' AS source_table",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import first_label
 from fraudmart.operators.constraints import has_null_key, is_too_long
-from fraudmart.operators.rows import least_per_key, stack, unseen
+from fraudmart.operators.rows import least_per_key, least_row, stack, unseen
 from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import Skew
 from fraudmart.plans.seen_ids import possible_resends
@@ -48,6 +48,21 @@ def new_transactions(matched: DataFrame, stored: DataFrame) -> DataFrame:
     return unseen(first, stored, TRANSACTIONS.key)
 
 
+def first_or_unmatched(checked: DataFrame) -> DataFrame:
+    """Of ``match_parents``' rows, each id's first match, and the unmatched with a ``reason``.
+
+    One aggregate gives both, so the parents are joined once.
+    """
+    content = ["file_dt", *TRANSACTIONS.attributes]
+    apart = F.when(F.isnotnull("unknown"), F.struct("unknown", *content)).alias("apart")
+    groups = checked.groupBy("trans_id", apart).agg(
+        least_row(content).alias("first"), F.expr("int(greatest(count(unknown), 1)) AS copies")
+    )
+    return groups.selectExpr("*", "explode(array_repeat(0, copies))").selectExpr(
+        "trans_id", *(f"first.{name}" for name in content), "'unknown_' || apart.unknown AS reason"
+    )
+
+
 def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
     """Append and return the new transactions; quarantine those with an unknown card or terminal."""
     checked, resent = concurrently(
@@ -55,11 +70,10 @@ def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
         lambda: match_parents(staged, draft.read(CARDS), draft.read(TERMINALS)),
         lambda: stored_again(draft.read(TRANSACTIONS), possible_resends(draft, staged)),
     )
-    new = new_transactions(checked.where("unknown IS NULL"), resent)
-    reason = F.concat(F.lit("unknown_"), "unknown")
-    unmatched = checked.where("unknown IS NOT NULL").withColumn("reason", reason)
-    written = draft.append(TRANSACTIONS, stack([new, unmatched]), QUARANTINE[TRANSACTIONS])
-    return written.read(TRANSACTIONS)
+    is_stored = F.expr("trans_id = stored_id AND reason IS NULL")
+    stored_ids = resent.selectExpr("trans_id AS stored_id")
+    outcome = first_or_unmatched(checked).join(stored_ids, is_stored, "left_anti")
+    return draft.append(TRANSACTIONS, outcome, QUARANTINE[TRANSACTIONS]).read(TRANSACTIONS)
 
 
 def retry_unmatched(draft: Draft) -> DataFrame:

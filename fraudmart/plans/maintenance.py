@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudmart import schema
 from fraudmart.functions.times import day_token, end_of, midnight
+from fraudmart.operators.selective import by_day
 from fraudmart.plans import control
 from fraudmart.schema import Table
 from fraudmart.session import concurrently
@@ -89,10 +90,10 @@ def reset(warehouse: Warehouse) -> list[Table]:
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite a table that many loads have appended to as one folder of well-sized files.
 
-    Rows of one day stay together, so that filters on time can still skip files. After a fact or
-    the report is compacted, the next load scores the whole history once.
+    Rows of one day stay together, so that filters on time can still skip files. After a table
+    that scoring reads is compacted, the next load scores the whole history once.
     """
     with warehouse.change() as draft:
         times = [field.name for field in table.fields if field.type == schema.TIME]
-        rows = draft.read(table).withColumn("day", F.expr(f"date({times[0] if times else 'NULL'})"))
-        draft.replace(table, rows.hint("rebalance", "day"))
+        rows = draft.read(table)
+        draft.replace(table, by_day(rows, times[0]) if times else rows.hint("rebalance"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,14 +12,22 @@ from pyspark.sql import functions as F
 from fraudmart.fraud import enrich, scope, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import wall_clock
-from fraudmart.operators.rows import stack, unseen
-from fraudmart.schema import BLACKLIST, DIMENSIONS, QUARANTINE, REPORT, TERMINALS, TRANSACTIONS
-from fraudmart.settings import RESCORE_ALL_ROWS
-from fraudmart.storage.scratch import materialize
-from fraudmart.storage.warehouse import Draft, Snapshot
+from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import by_day, unseen_in_log
+from fraudmart.schema import (
+    BLACKLIST,
+    CHANGES,
+    DIMENSIONS,
+    QUARANTINE,
+    REPORT,
+    TERMINALS,
+    TRANSACTIONS,
+)
+from fraudmart.storage.scratch import cached
+from fraudmart.storage.warehouse import Draft, Snapshot, Warehouse
 
-_LAST_SCORING = "last_scoring"
-_GROWING_TABLES = (TRANSACTIONS, BLACKLIST, REPORT)
+_SCORING = "scoring"
+_GROWING_TABLES = (TRANSACTIONS, BLACKLIST, REPORT, *CHANGES.values())
 
 
 def append_events(
@@ -27,37 +37,58 @@ def append_events(
 
     A hit whose client has no passport number can't be reported, and is quarantined once.
     """
-    stored = stack([draft.read(REPORT), draft.read(QUARANTINE[REPORT])])
+
+    def append(new: DataFrame) -> None:
+        reason = F.when(F.isnull("passport"), "no_passport")
+        stamped = new.withColumns({"report_dt": wall_clock(load_time), "reason": reason})
+        draft.append(REPORT, by_day(stamped, "event_dt"), QUARANTINE[REPORT])
+
     events = scoring.events(scoring.hits(scored), rules)
-    new = unseen(events, scoring.with_holder(stored), scoring.EVENT_KEY)
-    stamped = new.withColumns(
-        {"report_dt": wall_clock(load_time), "reason": F.when(F.isnull("passport"), "no_passport")}
-    )
-    draft.append(REPORT, stamped, QUARANTINE[REPORT])
+    held_in = (REPORT, QUARANTINE[REPORT])
+    if not any(map(draft.has_files, held_in)):
+        append(events)
+        return
+    stored = scoring.with_holder(stack(map(draft.read, held_in)))
+    with cached(events):
+        append(unseen_in_log(events, stored, scoring.EVENT_KEY, "event_dt"))
 
 
 def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULES) -> None:
     """Append the events that the rules find in all stored transactions as things now stand.
 
-    If the report was last updated under the same rules, only the part of a large history that has
-    been affected since is scored, which finds exactly the same new events.
+    If the report was last updated under the same rules, and all of them have a known reach, only
+    the history that has been affected since is scored, which finds exactly the same new events.
     """
-    transactions = draft.read(TRANSACTIONS)
     owners = enrich.owners_in(draft, draft.read(BLACKLIST))
-    before = _last_scored(draft, rules)
-    if before and transactions.count() > RESCORE_ALL_ROWS.of(draft.spark):
-        cards = materialize(scope.changed_cards(before, draft, owners), "changed-cards")
-        affected = scope.history_since(transactions, cards, rules.horizon)
-        transactions = materialize(affected, "affected-history")
-    scored = scoring.score(transactions, owners, terminals=draft.read(TERMINALS), rules=rules)
-    append_events(draft, scored, load_time, rules)
-    draft.bookmark(_LAST_SCORING, DIMENSIONS + _GROWING_TABLES)
-    draft.notes[_LAST_SCORING] = repr(rules)
+    history = nullcontext(draft.read(TRANSACTIONS))
+    if rules.horizon is not None and (before := _last_scored(draft, rules)):
+        history = cached(scope.affected_history(before, draft, owners, rules.horizon))
+    with history as transactions:
+        scored = scoring.score(transactions, owners, terminals=draft.read(TERMINALS), rules=rules)
+        append_events(draft, scored, load_time, rules)
+    draft.bookmark(_SCORING, DIMENSIONS + _GROWING_TABLES)
+    draft.notes[_SCORING] = {
+        "rules": repr(rules),
+        "load_time": load_time.isoformat(),
+        "version": draft.version,
+    }
+
+
+def scorings(warehouse: Warehouse) -> Iterator[tuple[datetime, Snapshot]]:
+    """The load time and the tables of each update that the present report has had, latest first."""
+    snapshot = warehouse.snapshot()
+    while snapshot.has_files(REPORT) and (noted := snapshot.notes.get(_SCORING)):
+        yield datetime.fromisoformat(noted["load_time"]), warehouse.snapshot(noted["version"])
+        snapshot = warehouse.snapshot(noted["version"] - 1)
 
 
 def _last_scored(draft: Draft, rules: Rules) -> Snapshot | None:
-    """The tables as the last scoring saw them, unless the rules changed or rows were removed."""
-    if draft.notes.get(_LAST_SCORING) != repr(rules):
-        return None
-    before = draft.at(_LAST_SCORING)
-    return None if any(map(before.minus(draft).has_files, _GROWING_TABLES)) else before
+    """The tables as the last scoring saw them, if all that has changed since can be told."""
+    before = draft.at(_SCORING)
+    added, removed = draft.minus(before), before.minus(draft)
+    is_traceable = (
+        draft.notes.get(_SCORING, {}).get("rules") == repr(rules)
+        and not any(map(removed.has_files, _GROWING_TABLES))
+        and all(added.has_files(CHANGES[table]) for table in DIMENSIONS if added.has_files(table))
+    )
+    return before if is_traceable else None

@@ -1,7 +1,7 @@
 """A stored Bloom filter of the fact's transaction ids, about two bytes per id.
 
-It pays once a day brings so many ids that checking them would shuffle all the stored ones. After
-it has been built once, every load keeps it up to date and checks only the ids that pass it.
+A delivery with too many ids to broadcast is screened against it first, so that checking them
+doesn't shuffle the stored ones. The first such load builds the filter, and later ones add to it.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fraudmart.operators.bloom import WORDS, BloomFilter
+from fraudmart.operators.skew import fits_broadcast
 from fraudmart.schema import TRANSACTIONS, Field, Table
 from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Draft
@@ -44,9 +45,9 @@ def refresh_summary(draft: Draft) -> BloomFilter:
 
 
 def possible_resends(draft: Draft, delivered: DataFrame) -> DataFrame:
-    """The delivered ids that may be stored: all of them, unless the warehouse has a summary."""
+    """At least the delivered ids that are stored. Few enough to broadcast aren't screened."""
     ids = delivered.select("trans_id")
-    if not draft.exists(SUMMARY):
+    if fits_broadcast(ids):
         return ids
     probed = refresh_summary(draft).probe(ids.distinct(), "trans_id", "passes", row_id="trans_id")
     return materialize(probed.where("passes").drop("passes"), "possible-resends")

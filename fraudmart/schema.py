@@ -5,7 +5,9 @@ Parquet enforces none of these constraints, so loads and quality checks read the
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Any
 
 MONEY = "decimal(18,2)"
 TIME = "timestamp_ntz"
@@ -65,6 +67,29 @@ class Table:
     def parents(self) -> dict[str, Table]:
         return {field.name: field.parent for field in self.fields if field.parent}
 
+    def definition(self) -> dict[str, Any]:
+        """The declaration as plain values that can be stored. Parents are given by name."""
+
+        def described(fields: tuple[Field, ...]) -> list[dict[str, Any]]:
+            return [vars(f) | {"parent": f.parent and f.parent.name} for f in fields]
+
+        parts = {"fields": described(self.fields), "lineage": described(self.lineage)}
+        return {"key": list(self.key), **parts}
+
+    @classmethod
+    def from_definitions(cls, name: str, definitions: Mapping[str, Any]) -> Table:
+        """The named table from stored definitions. A parent without one has only its name."""
+        if name not in definitions:
+            return cls(name, ())
+
+        def declared(field: dict[str, Any]) -> Field:
+            parent = field["parent"] and cls.from_definitions(field["parent"], definitions)
+            return Field(**field | {"parent": parent})
+
+        stored = definitions[name]
+        fields, lineage = (tuple(map(declared, stored[part])) for part in ("fields", "lineage"))
+        return cls(name, fields, tuple(stored["key"]), lineage)
+
 
 FILE_DT = Field("file_dt", "date")
 REASON = Field("reason")
@@ -153,7 +178,7 @@ REPORT = Table(
     key=("event_dt", "passport", "event_type"),
 )
 
-# Control tables: how far each source has been extracted, and which days have been loaded.
+# Control tables: how far each source has been extracted, the loaded days, and what they changed.
 
 MARKS = Table(
     "meta_source_load",
@@ -173,6 +198,16 @@ LEDGER = Table(
     ),
     key=("file_token",),
 )
+LOAD_AUDIT = Table(
+    "meta_load_audit",
+    (
+        FILE_DT,
+        Field("table_name"),
+        Field("loaded_at", TIME, required=True),
+        *(Field(name, "bigint", required=True) for name in ("inserted", "updated", "rows_after")),
+    ),
+    key=("file_dt", "table_name"),
+)
 
 # Staging holds the typed rows of the latest load.
 
@@ -189,6 +224,12 @@ DIMENSIONS = (CLIENTS, ACCOUNTS, CARDS, TERMINALS)
 STAGING = (STG_TRANSACTIONS, STG_TERMINALS, STG_BLACKLIST, STG_CLIENTS, STG_ACCOUNTS, STG_CARDS)
 WAREHOUSE_TABLES = (*DIMENSIONS, TRANSACTIONS, BLACKLIST, REPORT, MARKS, LEDGER, *STAGING)
 
+# For each dimension, every row that a merge inserted or overwrote, as that merge left it.
+CHANGES = {
+    table: Table(f"changes_{table.name}", (*table.fields, Field("is_new", "boolean")))
+    for table in DIMENSIONS
+}
+
 # Quarantine: for each table, the rows that a load refused to put there, and why.
 
 

@@ -22,5 +22,3 @@ class Setting:
 BROADCAST_ROWS = Setting("spark.fraudmart.broadcastRows", 250_000)
 # The most rows of one key that a task should get; 0 derives it from the data and the cluster.
 PIECE_ROWS = Setting("spark.fraudmart.pieceRows", 0)
-# Up to this many transactions, scoring all of them is quicker than finding those a load affects.
-RESCORE_ALL_ROWS = Setting("spark.fraudmart.rescoreAllRows", 500_000)

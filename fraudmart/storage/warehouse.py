@@ -1,9 +1,9 @@
 """Parquet tables that change together or not at all.
 
 Spark commits one write at a time, but a day's load changes a dozen tables. So every write goes
-to a new folder, and a numbered JSON file in ``_versions`` lists the folders that make up each
-table. Creating that file publishes the load. Until then readers see nothing of it, and a load
-that dies leaves only folders that no version lists. One writer at a time is assumed.
+to a new folder, and a numbered JSON file in ``_versions`` holds each table's definition and
+lists its folders. Creating that file publishes the load. Until then readers see nothing of it, and
+a load that dies leaves only folders that no version lists. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -44,6 +44,13 @@ class Snapshot:
     folders: Folders = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
     bookmarks: dict[str, Folders] = field(default_factory=dict)
+    definitions: dict[str, Any] = field(default_factory=dict)
+
+    def table(self, name: str) -> Table:
+        """A table as the warehouse itself defines it. Fails if it or its definition is absent."""
+        if name not in self.folders or name not in self.definitions:
+            raise LookupError(f"the warehouse at {self.root} has no table {name}")
+        return Table.from_definitions(name, self.definitions)
 
     def exists(self, table: Table) -> bool:
         return table.name in self.folders
@@ -76,6 +83,10 @@ class Snapshot:
         }
         return self._view(folders)
 
+    def parts(self, table: Table) -> list[Snapshot]:
+        """A view of each write that the table consists of."""
+        return [self._view({table.name: [folder]}) for folder in self.folders.get(table.name, [])]
+
     def _view(self, folders: Folders) -> Snapshot:
         return Snapshot(self.spark, self.root, folders=folders)
 
@@ -87,12 +98,19 @@ class Draft(Snapshot):
     """
 
     def create(self, table: Table) -> None:
-        """Add the table, empty, unless it exists."""
+        """Add the table, empty, and its definition, unless they exist."""
         self.folders.setdefault(table.name, [])
+        self.definitions.setdefault(table.name, table.definition())
 
     def truncate(self, table: Table) -> None:
+        self.create(table)
         self.folders[table.name] = []
 
+    def discard(self, part: Snapshot) -> None:
+        """Take one of the ``parts`` out of its table."""
+        for name, folders in part.folders.items():
+            self.folders[name] = [kept for kept in self.folders[name] if kept not in folders]
+
     def bookmark(self, name: str, tables: Iterable[Table]) -> None:
         """Remember the present state of some tables, for ``at``."""
         self.bookmarks[name] = {t.name: list(self.folders.get(t.name, [])) for t in tables}
@@ -104,6 +122,7 @@ class Draft(Snapshot):
             raise ValueError(f"{table.name} already has rows")
         if not files.exists(uri):
             raise FileNotFoundError(location)
+        self.create(table)
         self.folders[table.name] = [uri]
 
     def append(self, table: Table, rows: DataFrame, quarantine: Table | None = None) -> Snapshot:
@@ -128,6 +147,8 @@ class Draft(Snapshot):
             self.folders.setdefault(name, []).extend(folders)
 
     def _write(self, table: Table, rows: DataFrame, quarantine: Table | None) -> Snapshot:
+        for target in filter(None, (table, quarantine)):
+            self.create(target)
         folder = f"{table.name}/{self.version:08d}-{uuid.uuid4().hex[:12]}"
         present = rows.columns
         fields = [*table.fields, *(f for f in table.lineage if f.name in present)]
@@ -219,4 +240,5 @@ class Warehouse:
 
 
 def _state(snapshot: Snapshot) -> dict[str, Any]:
-    return {"folders": snapshot.folders, "notes": snapshot.notes, "bookmarks": snapshot.bookmarks}
+    parts = ("folders", "notes", "bookmarks", "definitions")
+    return {part: getattr(snapshot, part) for part in parts}

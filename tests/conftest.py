@@ -5,6 +5,7 @@ import os
 import pytest
 
 from fraudmart.session import build_session
+from fraudmart.storage.warehouse import Draft
 from tests.support.awkward import AwkwardData
 from tests.support.tables import AS_IF_LARGE, write_dataset
 
@@ -31,6 +32,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample datasets", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -58,3 +61,27 @@ def configure(spark):
 @pytest.fixture
 def as_if_large(configure):
     configure(AS_IF_LARGE)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(rows, mode="formatted"):
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explained
+
+
+@pytest.fixture
+def append_plans(monkeypatch, configure, plan_of):
+    """For each table name, the physical plan of the rows that were last appended to it."""
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    plans, append = {}, Draft.append
+
+    def recorded(draft, table, rows, *quarantine):
+        plans[table.name] = plan_of(rows, "simple")
+        return append(draft, table, rows, *quarantine)
+
+    monkeypatch.setattr(Draft, "append", recorded)
+    return plans

@@ -39,6 +39,9 @@ class AwkwardData:
         # The busy card always has an owner.
         stored[schema.CARDS][0]["account_num"] = "A0"
         stored[schema.ACCOUNTS][0]["client"] = "K0"
+        for table in (schema.CLIENTS, schema.ACCOUNTS, schema.CARDS):
+            for hour, row in enumerate(stored[table][::5]):
+                row["update_dt"] = datetime(2024, 3, 15, hour)
         charge = stored[schema.TRANSACTIONS][0] | {"oper_result": "SUCCESS"}
         stored[schema.TRANSACTIONS] += [charge | {"trans_id": f"again{n}"} for n in range(3)]
         return stored | {

@@ -24,11 +24,10 @@ DATASET_TABLES = (
     schema.FEED_BLACKLIST,
     schema.RAW_FILES,
 )
-# Makes small tables take the paths of large ones: sliced, salted and rescored in part.
+# Makes small tables take the paths of large ones: sliced, salted and never broadcast.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     settings.PIECE_ROWS.name: 90,
-    settings.RESCORE_ALL_ROWS.name: 0,
 }
 START = datetime(2024, 3, 10, 23, 30)
 CREATED = datetime(2024, 1, 1)

@@ -106,10 +106,9 @@ def test_the_id_summary_follows_the_fact(spark):
         assert summary.block_count == blocks
 
 
-def test_loads_that_use_the_summary_append_the_same_rows(spark, awkward):
+def test_loads_that_use_the_summary_append_the_same_rows(spark, awkward, as_if_large):
     data = Dataset(spark, awkward)
     draft = sandbox(data).draft()
-    seen_ids.refresh_summary(draft)
     staged = staging.stage_transactions(draft, data.read(schema.FEED_TRANSACTIONS))
     assert seen_ids.possible_resends(draft, staged).count() < staged.count() / 10
     facts.append_transactions(draft, staged.where("file_dt < '2024-03-30'"))

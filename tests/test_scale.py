@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from fraudmart import schema
 from fraudmart.fraud.queries import score_dataset
-from fraudmart.operators.selective import selective_lookup
+from fraudmart.functions.times import wall_clock
+from fraudmart.operators import merge
+from fraudmart.operators.selective import on_days_of, selective_lookup
 from fraudmart.operators.skew import lookup
+from fraudmart.plans import facts, seen_ids
+from fraudmart.plans.maintenance import sandbox
 from fraudmart.settings import BROADCAST_ROWS, PIECE_ROWS
 from fraudmart.sources.extract import changed_after
 from fraudmart.storage.dataset import Dataset
-from tests.support.tables import bag
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explained(rows):
-        capsys.readouterr()
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explained
+from tests.support.tables import START, bag, frame, transaction, write_dataset
 
 
 @pytest.fixture
@@ -100,3 +94,49 @@ def test_the_extraction_filter_reaches_the_source(spark, data_root, plan_of):
     cards = Dataset(spark, f"{data_root}/sf0.001").read(schema.SRC_CARDS)
     plan = plan_of(cards.where(changed_after(datetime(2024, 3, 28))))
     assert "PushedFilters: [Or(GreaterThan(update_dt,2024-03-28)," in plan
+
+
+def test_a_merge_spreads_a_huge_parent_and_null_keys_over_tasks(skewed):
+    rows, accounts = skewed
+    cards = rows.selectExpr("if(id % 3 = 2, NULL, string(id)) AS card_num", "key AS account_num")
+    offered = merge.offered(cards, schema.CARDS, wall_clock(START))
+    parents = {"account_num": accounts.withColumnRenamed("key", "account_num")}
+    screened = merge.screen(offered, schema.CARDS, parents)
+    for result in (screened, merge.refused_rows(offered, screened, schema.CARDS)):
+        per_task = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("reason"))
+        sizes = [size for _, size, _ in per_task.collect()]
+        assert max(sizes) < sum(sizes) / 4
+
+
+def test_a_large_delivery_is_appended_without_shuffling_the_stored_ids(
+    spark, tmp_path, configure, append_plans
+):
+    # The delivery has more ids than may be broadcast, even as a Bloom filter.
+    configure({BROADCAST_ROWS.name: 20, "spark.sql.autoBroadcastJoinThreshold": 1})
+    stored = {
+        schema.TRANSACTIONS: [transaction(n, 0) for n in range(3_000)],
+        schema.CARDS: [{"card_num": "C1"}],
+        schema.TERMINALS: [{"terminal_id": "T1"}],
+    }
+    draft = sandbox(Dataset(spark, write_dataset(tmp_path, stored))).draft()
+    for first in (2_997, 3_994):
+        # The first three ids are resent, dated a year later.
+        rows = [transaction(n, 365 * 86_400) for n in range(first, first + 1_000)]
+        added = facts.append_transactions(draft, frame(spark, schema.STG_TRANSACTIONS, rows))
+        assert bag(added.select("trans_id")) == bag((row["trans_id"],) for row in rows[3:])
+
+    plan = append_plans[schema.TRANSACTIONS.name]
+    assert draft.has_files(seen_ids.SUMMARY)
+    assert plan.count("dwh_dim_cards") == plan.count("dwh_dim_terminals") == 1
+    above_the_fact = plan[: plan.index("dwh_fact_transactions")].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .*LeftSemi", above_the_fact)
+
+
+def test_a_filter_on_many_scattered_days_passes_all_of_them_and_few_others(spark):
+    def days(numbers):
+        return frame(spark, schema.TRANSACTIONS, [transaction(n, n * 86_400) for n in numbers])
+
+    wanted = {n * n for n in range(30)}
+    nearby = on_days_of(days(wanted), "trans_date", margin=timedelta(hours=1))
+    passed = {int(row.trans_id) for row in days(range(-5, 900)).where(nearby).collect()}
+    assert passed >= wanted | {day - 1 for day in wanted} and len(passed) < 240
