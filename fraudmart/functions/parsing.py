@@ -6,7 +6,7 @@ each value has to match its pattern before it is cast.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,20 +31,24 @@ def parse_amount(text: Column) -> Column:
     return F.when(_has_form(text, _AMOUNT), pointed.try_cast(MONEY))
 
 
-def parse_timestamp(text: Column, pattern: str | None = None) -> Column:
+def parse_timestamp(text: Column, *formats: str) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` as wall-clock time, whatever the session's time zone.
 
-    ``pattern`` is a Spark datetime pattern to read in place of that form.
+    ``formats`` are Spark datetime patterns to try, in turn, on text of another form.
     """
-    if pattern:
-        is_readable = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
-        return F.when(is_readable, F.to_timestamp_ntz(text, F.lit(pattern)))
-    return F.when(_has_form(text, _TIMESTAMP), text.try_cast(TIME))
+    usual = F.when(_has_form(text, _TIMESTAMP), text.try_cast(TIME))
+    return F.coalesce(usual, *(_parse_format(text, pattern) for pattern in formats))
 
 
-def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd``."""
-    return F.when(_has_form(text, _DATE), text.try_cast("date"))
+def parse_date(text: Column, *formats: str) -> Column:
+    """A real ``yyyy-MM-dd``, or a date in one of the Spark datetime patterns."""
+    usual = F.when(_has_form(text, _DATE), text.try_cast("date"))
+    return F.coalesce(usual, *(_parse_format(text, pattern).cast("date") for pattern in formats))
+
+
+def _parse_format(text: Column, pattern: str) -> Column:
+    is_real = F.year(F.try_to_timestamp(text, F.lit(pattern))).between(MINYEAR, MAXYEAR)
+    return F.when(is_real, F.to_timestamp_ntz(text, F.lit(pattern)))
 
 
 def parse_day_token(token: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,7 +13,7 @@ from fraudmart import schema
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import day_token, end_of, wall_clock
 from fraudmart.operators.rows import stack
-from fraudmart.plans import control, dimensions, facts, report, staging, validation
+from fraudmart.plans import audit, control, dimensions, facts, report, staging, validation
 from fraudmart.session import concurrently
 from fraudmart.sources.deliveries import Deliveries, Delivery
 from fraudmart.sources.extract import SourceRows
@@ -31,7 +32,9 @@ class DailyLoad:
     ``rules``: how to score; None leaves the report as it is.
     ``strict``: fail the day on an invalid row, instead of quarantining the row.
     ``inclusive``: extract the source rows dated on a mark again.
-    ``time_format``: the Spark pattern of transaction times, if it isn't ``yyyy-MM-dd HH:mm:ss``.
+    ``time_formats``: Spark patterns of transaction times besides ``yyyy-MM-dd HH:mm:ss``.
+    ``clock``: read once a day for its load time, as ``datetime.now``; by default, the day's end.
+    ``keep_audit``: publish with each day what it did to each table, in ``LOAD_AUDIT``.
     """
 
     warehouse: Warehouse
@@ -40,7 +43,9 @@ class DailyLoad:
     rules: Rules | None = DEFAULT_RULES
     strict: bool = False
     inclusive: bool = False
-    time_format: str | None = None
+    time_formats: Sequence[str] = ()
+    clock: Callable[[], datetime] | None = None
+    keep_audit: bool = False
 
     def loaded_tokens(self) -> set[str]:
         """The days that the ledger records as loaded, as ``DDMMYYYY``."""
@@ -52,27 +57,33 @@ class DailyLoad:
         days = self.deliveries.days().items()
         return [day for day, complete in days if complete and day_token(day) not in loaded]
 
-    def backfill(self) -> list[date]:
+    def backfill(self, before: date = date.max) -> list[date]:
         """Load and return the pending days. An error stops the run and keeps the earlier days.
 
         Days can't be combined: each one's events depend on the dimensions as they stood that day.
+        ``before`` leaves that day and later ones pending.
         """
         self._finish_interrupted_day()
-        pending = self.pending_days()
+        pending = [day for day in self.pending_days() if day < before]
         for day in pending:
-            self._load(day, end_of(day))
+            self._load(day)
         return pending
 
-    def load(self, day: date, load_time: datetime | None = None) -> bool:
-        """Load what was delivered for one day, complete or not. False if it is already loaded.
+    def load(
+        self, day: date, load_time: datetime | None = None, *, even_if_incomplete: bool = False
+    ) -> bool:
+        """Load one day. False if it is already loaded. ``load_time`` overrides the clock.
 
-        ``load_time`` goes into the audit columns, and defaults to the midnight that ends the day.
+        A day that lacks one of its three inputs is an error, unless that is expressly allowed:
+        once it is recorded, whatever else arrives for it is ignored.
         """
         self._finish_interrupted_day()
         if day_token(day) in self.loaded_tokens():
             log.info("%s is already loaded", day)
             return False
-        self._load(day, load_time or end_of(day))
+        if not (even_if_incomplete or self.deliveries.days().get(day)):
+            raise LookupError(f"{day} isn't in all three feeds")
+        self._load(day, load_time)
         return True
 
     def write(self, draft: Draft, day: date, load_time: datetime) -> None:
@@ -84,7 +95,7 @@ class DailyLoad:
 
         staged, *_ = concurrently(
             draft.spark,
-            lambda: staging.stage_transactions(draft, delivery.transactions, self.time_format),
+            lambda: staging.stage_transactions(draft, delivery.transactions, self.time_formats),
             lambda: self._sync_sources(draft, load_time),
             lambda: _load_terminals(draft, delivery, load_time),
             lambda: _load_blacklist(draft, delivery),
@@ -98,8 +109,11 @@ class DailyLoad:
         )
         if self.strict:
             validation.check_quarantine(day, draft.minus(published))
+        if self.keep_audit:
+            audit.record_load(draft, draft.minus(published), day, load_time)
 
-    def _load(self, day: date, load_time: datetime) -> None:
+    def _load(self, day: date, load_time: datetime | None = None) -> None:
+        load_time = load_time or (self.clock() if self.clock else end_of(day))
         with self.warehouse.change() as draft:
             concurrently(
                 draft.spark,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from typing import Any
 
@@ -14,13 +15,19 @@ from fraudmart.storage.warehouse import Warehouse
 
 
 def load_landed_days(
-    warehouse: Warehouse, landing: str, archive: str, sources: SourceRows | None, **options: Any
+    warehouse: Warehouse,
+    landing: str,
+    archive: str,
+    sources: SourceRows | None,
+    date_formats: Sequence[str] = (),
+    **options: Any,
 ) -> list[date]:
     """Create missing tables, then load and archive each pending day of the landing area.
 
-    ``options`` are those of ``DailyLoad``. Returns the days that were loaded.
+    ``date_formats`` are those of ``FileDeliveries``, and ``options`` those of ``DailyLoad``.
+    Returns the days that were loaded.
     """
-    deliveries = FileDeliveries(LandingArea(warehouse.spark, landing), archive)
+    deliveries = FileDeliveries(LandingArea(warehouse.spark, landing), archive, date_formats)
     maintenance.initialize(warehouse)
     return DailyLoad(warehouse, deliveries, sources, **options).backfill()
 

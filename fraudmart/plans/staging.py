@@ -6,6 +6,7 @@ a live source returned.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -20,10 +21,10 @@ from fraudmart.storage.warehouse import Draft
 
 
 def stage_transactions(
-    draft: Draft, delivered: DataFrame, time_format: str | None = None
+    draft: Draft, delivered: DataFrame, time_formats: Sequence[str] = ()
 ) -> DataFrame:
     """Stage and return the valid transactions, and quarantine the others."""
-    cleaned = feeds.clean_transactions(delivered, time_format)
+    cleaned = feeds.clean_transactions(delivered, time_formats)
     draft.replace(STG_TRANSACTIONS, cleaned, QUARANTINE[STG_TRANSACTIONS])
     return draft.read(STG_TRANSACTIONS)
 

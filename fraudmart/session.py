@@ -31,10 +31,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # By default Spark starts one task for every landed folder or file that it lists.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
-    # The reject monitor keeps every window's counts, which soon outgrow an executor's heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _shipping = threading.Lock()

@@ -8,11 +8,11 @@ fields are picked from the places where its file's header has the wanted names.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fraudmart.functions.columns import first_label
 from fraudmart.functions.text import empty_to_null
 
 _QUOTED = '"((?:[^"]++|"")*+)"?'
@@ -20,13 +20,6 @@ _FIELD = f";((?:{_QUOTED})?[^;]*)"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-class FileRows(NamedTuple):
-    """The outcome of reading many files: their rows, and the files refused, with a ``reason``."""
-
-    rows: DataFrame
-    refused_files: DataFrame
-
-
 def _fields(line: Column) -> Column:
     """A line's fields, still in their quotes. Only lines with a quote pay for the pattern."""
     quoted = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
@@ -38,50 +31,31 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def bind_headers(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """From each file's ``header``, the ``places`` of the columns or a ``reason`` to skip it."""
-    named = files.withColumn("names", F.transform(_fields(F.col("header")), _unquoted))
-    places = F.array(*(F.array_position("names", name).cast("int") for name in columns))
-    reason = F.expr(
-        "CASE WHEN header = '' THEN 'empty' WHEN array_contains(places, 0) THEN 'bad_header' END"
-    )
-    return named.withColumn("places", places).withColumn("reason", reason).drop("names")
-
-
-def records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns of each ``line``, given its file's ``header`` and ``places``.
+def read_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records in each file's ``content``, beside the file's other columns, in a single pass.
 
-    Empty lines and header lines are skipped. Empty and missing fields are null.
-    """
-    split = (
-        lines.withColumn("line", F.expr(r"trim(TRAILING '\r' FROM line)"))
-        .where("line != '' AND line != header")
-        .withColumn("fields", _fields(F.col("line")))
-    )
-    picked = (F.expr(f"try_element_at(fields, places[{place}])") for place in range(len(columns)))
-    return split.select(
-        "folder",
-        "file_name",
-        *(empty_to_null(_unquoted(field)).alias(name) for field, name in zip(picked, columns)),
-    )
-
-
-def read_contents(
-    files: DataFrame, columns: Sequence[str], spread_above: int = 8 << 20
-) -> FileRows:
-    """Read files that are held in a table as ``folder``, ``file_name`` and ``content``.
-
-    The lines of a file of more than ``spread_above`` bytes are dealt out to several tasks.
+    The header is the first line that isn't empty, and every later such line is a record. Empty and
+    missing fields are null. A file without a usable header gives one row, with a ``refusal``.
     """
+    origin = files.drop("content").columns
     text = F.expr(rf"trim(LEADING '{_BYTE_ORDER_MARK}\r\n' FROM string(content))")
     header = F.expr(r"trim(TRAILING '\r' FROM substring_index(text, '\n', 1))")
-    texts = files.select("folder", "file_name", text.alias("text")).withColumn("header", header)
-    bound = bind_headers(texts, columns)
-    line = F.explode(F.split(F.when(F.isnull("reason"), F.col("text")), "\n"))
-    is_large = F.octet_length("text") > spread_above
-    small, large = (bound.where(size).withColumn("line", line) for size in (~is_large, is_large))
-    lines = small.drop("text").union(large.drop("text").hint("rebalance"))
-    return FileRows(
-        records(lines, columns),
-        bound.where("reason IS NOT NULL").select("folder", "file_name", "reason"),
+    places = F.array(*(F.array_position("names", name).cast("int") for name in columns))
+    refusal = first_label(
+        {"empty": F.col("header") == "", "bad_header": F.array_contains("places", 0)}
+    )
+    lines = F.split(F.when(F.isnull("refusal"), F.col("text")), "\n")
+    split = (
+        files.withColumn("text", text)
+        .withColumn("header", header)
+        .withColumn("names", F.transform(_fields(F.col("header")), _unquoted))
+        .withColumn("places", places)
+        .withColumn("refusal", refusal)
+        .select(*origin, "places", "refusal", F.posexplode_outer(lines).alias("line_no", "line"))
+        .withColumn("line", F.expr(r"trim(TRAILING '\r' FROM line)"))
+        .where("line IS NULL OR (line_no > 0 AND line != '')")
+        .withColumn("fields", _fields(F.col("line")))
     )
+    picked = (F.expr(f"get(fields, places[{place}] - 1)") for place in range(len(columns)))
+    values = (empty_to_null(_unquoted(field)).alias(name) for field, name in zip(picked, columns))
+    return split.select(*origin, *values, "refusal")

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import day_token
-from fraudmart.operators.rows import stack, unseen
+from fraudmart.operators.rows import stack
 from fraudmart.schema import FEED_BLACKLIST, FEED_TERMINALS, FEED_TRANSACTIONS
 from fraudmart.session import concurrently
-from fraudmart.sources import manifest, workbooks
+from fraudmart.sources import manifest
 from fraudmart.sources.landing import LandingArea
-from fraudmart.sources.manifest import BLACKLIST_FILES, TERMINAL_FILES, TRANSACTION_FILES
+from fraudmart.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
 from fraudmart.storage.dataset import Tables
 
 
@@ -84,62 +84,39 @@ class FeedDeliveries:
 class FileDeliveries:
     """Deliveries as files. A day is made of its files in all folders, and is archived when loaded.
 
-    Files that land after this object is created are left for the next run.
+    Files that land after this object is created are left for the next run. ``date_formats`` are
+    further Spark datetime patterns for the dates in blacklists.
     """
 
-    def __init__(self, landing: LandingArea, archive: str):
+    def __init__(self, landing: LandingArea, archive: str, date_formats: Sequence[str] = ()):
         self._landing = landing
         self._archive = archive
+        self._date_formats = date_formats
         self._manifest = manifest.daily_files(landing.list_files())
 
     def days(self) -> dict[date, bool]:
         return _completeness(self._manifest)
 
     def delivery(self, day: date) -> Delivery:
-        feeds, refused_files = self._contents
-        dated = (_of_day(rows, day).withColumn("file_dt", F.lit(day)) for rows in feeds)
-        return Delivery(day, *dated, refused_files=_of_day(refused_files, day))
-
-    def acknowledge(self, day: date) -> None:
-        self._landing.archive(_of_day(self._manifest, day), self._archive)
-        self._manifest = self._manifest.where(F.col("file_token") != day_token(day))
-
-    @cached_property
-    def _contents(self) -> tuple[list[DataFrame], DataFrame]:
-        """The rows of each kind, and the refused files.
-
-        Headers and workbooks are read once for all days. Text is read when its day is loaded.
-        """
-        landing, filled = self._landing, self._manifest.where("size_bytes > 0")
-        lines, contents = concurrently(
-            landing.spark, lambda: landing.transaction_lines(landing.spark.read), landing.contents
-        )
-
-        def files_of(kind: manifest.FileKind) -> DataFrame:
-            return contents.where(kind.matches()).join(filled, ["folder", "file_name"], "left_semi")
-
-        texts = files_of(TRANSACTION_FILES)
-        text, *sheets, _ = concurrently(
+        """The day's rows. No file of any other day is opened."""
+        landing, listed = self._landing, self._files_of(day)
+        texts, terminals, blacklists = (listed.where(kind.matches()) for kind in manifest.KINDS)
+        outcomes = concurrently(
             landing.spark,
-            lambda: landing.read_delimited(texts, lines, FEED_TRANSACTIONS.columns),
-            lambda: workbooks.read_terminal_workbooks(files_of(TERMINAL_FILES)),
-            lambda: workbooks.read_blacklist_workbooks(files_of(BLACKLIST_FILES)),
-            lambda: _require_all(filled, contents),
+            lambda: landing.read_delimited(texts, FEED_TRANSACTIONS.columns),
+            lambda: read_terminal_workbooks(landing.contents(terminals)),
+            lambda: read_blacklist_workbooks(landing.contents(blacklists), self._date_formats),
         )
-        empty = self._manifest.where("size_bytes = 0").select("folder", "file_name")
-        refused = [empty.withColumn("reason", F.lit("empty")), text.refused_files]
-        return (
-            [text.rows, *(sheet.rows.withColumnRenamed("row_no", "row_id") for sheet in sheets)],
-            stack(refused + [sheet.refused_files for sheet in sheets]).distinct(),
+        feeds = (
+            rows.withColumnRenamed("row_no", "row_id").withColumn("file_dt", F.lit(day))
+            for rows, _ in outcomes
         )
+        return Delivery(day, *feeds, refused_files=stack(refused for _, refused in outcomes))
 
+    def acknowledge(self, day: date) -> None:
+        self._landing.archive(self._files_of(day), self._archive)
+        self._manifest = self._manifest.where(F.col("file_token") != day_token(day))
 
-def _require_all(listed: DataFrame, found: DataFrame) -> None:
-    """Fail if Spark doesn't find a listed file, whose day would else be recorded without it."""
-    if lost := unseen(listed, found, ["folder", "file_name"]).first():
-        raise FileNotFoundError(f"Spark can't find the landed {lost.folder}/{lost.file_name}")
-
-
-def _of_day(rows: DataFrame, day: date) -> DataFrame:
-    names = [kind.file_name(day_token(day)) for kind in manifest.KINDS]
-    return rows.where(F.col("file_name").isin(names))
+    def _files_of(self, day: date) -> DataFrame:
+        listed = self._manifest.where(F.col("file_token") == day_token(day))
+        return listed.select("folder", "file_name", "size_bytes")

@@ -1,8 +1,9 @@
 """Incremental extraction from the operational client, account and card tables.
 
-A row's change date is its ``update_dt``, else its ``create_dt``, taken at midnight. Each source
-has a mark, and an extraction takes the rows changed after it. Deletions are never seen, and
-neither are changes dated on or before the mark; ``quality.reconcile.missed_changes`` finds those.
+A row changed at its ``update_dt``, else at its ``create_dt``. These may be timestamps, or dates,
+which stand for their midnight. Each source has a mark, and an extraction takes the rows changed
+after it. Deletions are never seen, and neither are changes dated on or before the mark;
+``quality.reconcile.missed_changes`` finds those.
 """
 
 from __future__ import annotations
@@ -15,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schema
-from fraudmart.functions.times import midnight
 from fraudmart.operators.rows import stack
 from fraudmart.schema import Table
-from fraudmart.storage.dataset import Tables
+from fraudmart.storage.dataset import Dataset
 
 
 @dataclass(frozen=True)
@@ -31,10 +31,11 @@ class Source:
     dimension: Table
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The source's rows under the warehouse's column names and types."""
+        """The source's rows under the warehouse's column names and types, with any change times."""
+        types = dict.fromkeys(schema.AUDIT_COLUMNS, schema.TIME) if has_times(rows) else {}
         return rows.selectExpr(
             *(
-                f"CAST({name} AS {field.type}) AS {field.name}"
+                f"CAST({name} AS {types.get(name, field.type)}) AS {field.name}"
                 for name, field in zip(self.table.columns, self.staging.fields)
             )
         )
@@ -49,9 +50,9 @@ SOURCES = (CLIENT_SOURCE, ACCOUNT_SOURCE, CARD_SOURCE)
 SourceRows = Mapping[Source, DataFrame]
 
 
-def read_sources(tables: Tables, sources: Sequence[Source] = SOURCES) -> SourceRows:
+def read_sources(data: Dataset, sources: Sequence[Source] = SOURCES) -> SourceRows:
     """The sources as the ``src_*`` tables of a dataset. Fails if one is missing."""
-    return {source: source.conform(tables.read(source.table)) for source in sources}
+    return {source: source.conform(data.read_with_times(source.table)) for source in sources}
 
 
 def find_sources(
@@ -75,12 +76,29 @@ def change_date() -> Column:
     return F.coalesce("update_dt", "create_dt")
 
 
-def changed_after(mark: datetime, inclusive: bool = False) -> Column:
-    """Whether a row changed after the mark, or with ``inclusive`` on the mark's day or later.
+def has_times(rows: DataFrame) -> bool:
+    """Whether a source's change columns have a time of day."""
+    types = (kind for name, kind in rows.dtypes if name.lower() in schema.AUDIT_COLUMNS)
+    return any(kind.startswith("timestamp") for kind in types)
 
-    Spelled out without ``coalesce``, which Spark pushes down to neither Parquet nor JDBC.
+
+def latest_changes(sources: Mapping[str, DataFrame]) -> dict[str, datetime]:
+    """When each named source last changed, unless it has no dated row."""
+    times = stack(
+        rows.select(F.lit(name).alias("name"), change_date().cast(schema.TIME).alias("changed_at"))
+        for name, rows in sources.items()
+    )
+    return dict(times.groupBy("name").agg(F.max("changed_at")).dropna().collect())
+
+
+def changed_after(mark: datetime, inclusive: bool = False, timed: bool = False) -> Column:
+    """Whether a row changed after the mark, or with ``inclusive`` also on it.
+
+    Unless the source is ``timed``, only the mark's date counts. The condition is spelled out
+    without ``coalesce``, which Spark pushes down to neither Parquet nor JDBC.
     """
-    after = f"{'>=' if inclusive else '>'} DATE '{mark.date()}'"
+    moment = f"TIMESTAMP_NTZ '{mark}'" if timed else f"DATE '{mark.date()}'"
+    after = f"{'>=' if inclusive else '>'} {moment}"
     return F.expr(f"update_dt {after} OR (update_dt IS NULL AND create_dt {after})")
 
 
@@ -99,25 +117,18 @@ def extract(
 ) -> dict[Source, Extraction]:
     """Plan each source's extraction from its mark.
 
-    The next mark is the source's latest change date, even if that moves it back. A source without
+    The next mark is the source's latest change, even if that moves it back. A source without
     any dated row is copied whole and keeps its mark. ``inclusive`` reads the mark's own day again,
     which catches changes made later that day and is harmless, since merges are idempotent.
     """
-    dates = stack(
-        rows.select(F.lit(source.name).alias("source_table"), change_date().alias("change_dt"))
-        for source, rows in sources.items()
-    )
-    latest_changes = dict(dates.groupBy("source_table").agg(F.max("change_dt")).collect())
-
+    latest_by_name = latest_changes({source.name: rows for source, rows in sources.items()})
     extractions = {}
     for source, rows in sources.items():
-        mark, latest = marks[source.name], latest_changes.get(source.name)
+        mark, latest = marks[source.name], latest_by_name.get(source.name)
         if latest is None:
             extractions[source] = Extraction(F.lit(True), rows, mark, nothing_new=False)
         else:
-            changed = changed_after(mark, inclusive)
-            nothing_new = latest < mark.date() if inclusive else latest <= mark.date()
-            extractions[source] = Extraction(
-                changed, rows.where(changed), midnight(latest), nothing_new
-            )
+            changed = changed_after(mark, inclusive, has_times(rows))
+            nothing_new = latest.date() < mark.date() if inclusive else latest <= mark
+            extractions[source] = Extraction(changed, rows.where(changed), latest, nothing_new)
     return extractions

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from fraudmart.operators.constraints import has_null_key, is_too_long
 from fraudmart.schema import FEED_TERMINALS, FEED_TRANSACTIONS, TRANSACTIONS
 
 
-def clean_transactions(delivered: DataFrame, time_format: str | None = None) -> DataFrame:
+def clean_transactions(delivered: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Delivered transactions in the fact's columns; any other columns are passed on.
 
     ``reason`` is null for a row that the warehouse can hold. An unreadable time is no reason and
@@ -22,7 +24,7 @@ def clean_transactions(delivered: DataFrame, time_format: str | None = None) ->
     typed = delivered.select(
         *(name for name in delivered.columns if name not in FEED_TRANSACTIONS.columns),
         empty_to_null("transaction_id").alias("trans_id"),
-        parse_timestamp(F.col("transaction_date"), time_format).alias("trans_date"),
+        parse_timestamp(F.col("transaction_date"), *time_formats).alias("trans_date"),
         stripped("card_num").alias("card_num"),
         empty_to_null("oper_type").alias("oper_type"),
         stripped("amount").alias("amount"),

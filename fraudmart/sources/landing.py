@@ -1,35 +1,38 @@
 """A landing area on a shared file system: listing, reading, archiving and restoring its files.
 
-Daily files lie at its top or in folders of any depth, usually one per branch. A file's ``folder``
-is its path below the top. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
-Whatever has to be done once per file is done in tasks.
+Daily files lie at its top or in folders of any depth and name, usually one per branch. A file's
+``folder`` is its path below the top. Spark's own file readers would list everything in one process
+and pass over empty files and folders named like ``_branch``. So tasks list the folders and fetch
+the bytes of just the files that are asked for, and Spark parses those.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
-import pandas as pd
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from fraudmart.operators.rows import literal_rows
-from fraudmart.operators.skew import lookup
+from fraudmart.operators.rows import stack
 from fraudmart.session import ship_package
 from fraudmart.sources import delimited
-from fraudmart.sources.delimited import FileRows
-from fraudmart.sources.manifest import TRANSACTION_FILES, spread
+from fraudmart.sources.manifest import FileKind, FileRows, spread
 from fraudmart.storage import files
+from fraudmart.storage.dataset import stream_options
 from fraudmart.storage.scratch import materialize
 
 ARCHIVE_SUFFIX = ".backup"
+PIECE_BYTES = 8 << 20
 
-_ORIGIN = ("_metadata.file_path AS path", "_metadata.file_name")
+_ENTRIES = "folder string, file_name string, size_bytes bigint, is_file boolean"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES_AT_ONCE = 10_000
 
 
 class LandingArea:
@@ -45,53 +48,50 @@ class LandingArea:
     def list_files(self) -> DataFrame:
         """``folder``, ``file_name`` and ``size_bytes`` of the files that are there now.
 
-        Spark's own listing leaves out empty files, but an empty file completes a day and has to
-        be archived with it.
+        The folders of each depth are dealt out to tasks, which list one at a time.
         """
-        top = [(entry.base_name,) for entry in files.entries(self.root)]
-        listed = literal_rows(self.spark, top, "name string").mapInPandas(
-            partial(_list_below, self.root), "folder string, file_name string, size_bytes bigint"
-        )
-        return materialize(listed, "landed-files")
-
-    def transaction_lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Each ``line`` of the transaction files, with its ``path`` and ``file_name``.
-
-        Spark splits a large file over many tasks, and skips the files that a filter rules out.
-        """
-        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=TRANSACTION_FILES.glob)
-        return reader.text(self.root, lineSep="\n").selectExpr(*_ORIGIN, "value AS line")
-
-    def contents(self) -> DataFrame:
-        """Each non-empty file's ``content``, which is only read if a plan uses it."""
-        found = self.spark.read.load(self.root, "binaryFile", recursiveFileLookup=True)
-        return self.with_folder(found.selectExpr(*_ORIGIN, "content"))
-
-    def with_folder(self, rows: DataFrame) -> DataFrame:
-        """Add the ``folder`` of each row's ``path``."""
+        folders, levels = self.spark.sql("SELECT '' AS folder, '' AS file_name"), []
+        while not folders.isEmpty():
+            entries = spread(folders).mapInArrow(partial(_list_folders, self.root), _ENTRIES)
+            levels.append(materialize(entries, "landed-files"))
+            folders = levels[-1].where("NOT is_file")
+        return stack(levels).where("is_file").drop("is_file")
+
+    def arrivals(self, kind: FileKind, files_per_batch: int | None = None) -> DataFrame:
+        """A stream with the columns of ``list_files``, of the files that Spark's listing shows."""
+        reader = self.spark.readStream.options(**stream_options(files_per_batch))
+        reader = reader.options(recursiveFileLookup=True, pathGlobFilter=kind.glob)
+        found = reader.load(self.root, "binaryFile", _BINARY_FILES)
         # The path is a URI, in which a plus sign stands for itself and not for a space.
-        uri = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         depth = files.path_of(self.root).count("/")
         below_root = rf"(?s)\A[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:(.*)/)?[^/]+\z"
-        return rows.withColumn("folder", F.regexp_extract(uri, below_root, 1))
+        folder = F.regexp_extract(uri, below_root, 1).alias("folder")
+        return found.select(folder, "_metadata.file_name", F.col("length").alias("size_bytes"))
 
-    def read_delimited(
-        self, named: DataFrame, lines: DataFrame, columns: Sequence[str]
-    ) -> FileRows:
-        """The records in the ``lines`` of the files ``named`` by path, folder and file name.
+    def contents(self, listed: DataFrame) -> DataFrame:
+        """The listed files with their ``content``. A file that has gone is an error."""
+        return self._fetch(spread(listed), lambda stream, file: stream.read())
+
+    def pieces(self, listed: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """The listed text files cut between lines, so that many tasks can share a large one.
 
-        A task that reads the middle of a file doesn't see its header, so the headers are fetched
-        first and joined to the lines.
+        The ``content`` of every piece starts with its file's header, so it is read like a file.
         """
-        headers = spread(named.select("path", "folder", "file_name")).mapInPandas(
-            partial(_with_headers, self.root),
-            "path string, folder string, file_name string, header string",
-        )
-        bound = materialize(delimited.bind_headers(headers, columns), "headers")
-        readable = bound.where("reason IS NULL").select("path", "folder", "header", "places")
+        starts = F.expr(f"explode(sequence(0, greatest(size_bytes - 1, 0), {piece_bytes}))")
+        cut = spread(listed.withColumn("start", starts), "start")
+        return self._fetch(cut, partial(_piece, piece_bytes)).drop("start")
+
+    def read_delimited(
+        self, listed: DataFrame, columns: Sequence[str], piece_bytes: int = PIECE_BYTES
+    ) -> FileRows:
+        """The records of the listed text files. Finding the refused ones reads only headers."""
+        records = delimited.read_contents(self.pieces(listed, piece_bytes), columns)
+        headers = self._fetch(spread(listed), lambda stream, file: _header(stream))
+        refused = delimited.read_contents(headers, columns).drop(*columns)
         return FileRows(
-            delimited.records(lookup(lines, readable, "path", row_id="line"), columns),
-            bound.where("reason IS NOT NULL").select("folder", "file_name", "reason"),
+            records.where("refusal IS NULL").drop("refusal"),
+            refused.withColumnRenamed("refusal", "reason"),
         )
 
     def archive(self, named: DataFrame, location: str) -> None:
@@ -99,6 +99,11 @@ class LandingArea:
         target = files.qualify(self.spark, location)
         _move(named, self.root, target, F.concat("file_name", F.lit(ARCHIVE_SUFFIX)))
 
+    def _fetch(self, listed: DataFrame, read: Callable) -> DataFrame:
+        listed = listed.drop("size_bytes")
+        schema = listed.withColumn("content", F.lit(b"")).schema
+        return listed.mapInArrow(partial(_with_contents, self.root, read), schema)
+
 
 def restore(spark: SparkSession, archive: str, landing: str) -> int:
     """Move all archived files back under their own names, and return how many there were.
@@ -119,30 +124,49 @@ def _move(named: DataFrame, source: str, target: str, new_name: Column) -> None:
     spread(moves).foreachPartition(partial(_move_all, source, target))
 
 
-def _list_below(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    system, top = files.locate(root)
-    for batch in batches:
-        listed = []
-        for entry in system.get_file_info([f"{top}/{name}" for name in batch["name"]]):
-            below = fs.FileSelector(entry.path, recursive=True, allow_not_found=True)
-            for found in [entry] if entry.is_file else system.get_file_info(below):
-                parts = found.path.removeprefix(f"{top}/").split("/")
-                if found.is_file and not any(part.startswith(("_", ".")) for part in parts):
-                    listed.append(("/".join(parts[:-1]), parts[-1], found.size))
-        yield pd.DataFrame(listed, columns=["folder", "file_name", "size_bytes"])
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folders = (
+        posixpath.join(row["folder"], row["file_name"])
+        for batch in batches
+        for row in batch.to_pylist()
+    )
+    found = (
+        {"folder": path, "file_name": e.base_name, "size_bytes": e.size or 0, "is_file": e.is_file}
+        for path in folders
+        for e in files.entries(posixpath.join(root, path))
+    )
+    return (pa.RecordBatch.from_pylist(list(some)) for some in batched(found, _ENTRIES_AT_ONCE))
 
 
-def _with_headers(root: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_contents(
+    root: str, read: Callable, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        uris = map(partial(posixpath.join, root), batch["folder"], batch["file_name"])
-        yield batch.assign(header=[_header_line(uri) for uri in uris])
-
-
-def _header_line(uri: str) -> str:
-    system, path = files.locate(uri)
-    with system.open_input_file(path) as stream:
-        lines = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="\n")
-        return next(filter(None, (line.rstrip("\r\n") for line in lines)), "")
+        contents, size = [], 0
+        for done, file in enumerate(batch.to_pylist(), start=1):
+            system, path = files.locate(posixpath.join(root, file["folder"], file["file_name"]))
+            with io.BufferedReader(system.open_input_file(path), 1 << 16) as stream:
+                contents.append(read(stream, file))
+            size += len(contents[-1])
+            if size >= PIECE_BYTES or done == len(batch):
+                fetched = batch[done - len(contents) : done]
+                yield fetched.append_column("content", pa.array(contents))
+                contents, size = [], 0
+
+
+def _header(stream: io.BufferedReader) -> bytes:
+    return next((line for line in stream if line.removeprefix(codecs.BOM_UTF8).strip(b"\r\n")), b"")
+
+
+def _piece(length: int, stream: io.BufferedReader, file: dict) -> bytes:
+    """The header, and the lines after it that begin within ``length`` bytes from ``start``."""
+    header, end = _header(stream), file["start"] + length
+    if file["start"] > stream.tell():
+        stream.seek(file["start"] - 1)
+        stream.readline()
+    if stream.tell() >= end:
+        return header
+    return header + stream.read(end - 1 - stream.tell()) + stream.readline()
 
 
 def _move_all(source: str, target: str, moves: Iterable[Row]) -> None:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import first_label
 from fraudmart.functions.parsing import parse_day_token
+from fraudmart.operators.rows import stack
 
 
 @dataclass(frozen=True)
@@ -36,15 +38,26 @@ BLACKLIST_FILES = FileKind("passport_blacklist", "xlsx")
 KINDS = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
 
+class FileRows(NamedTuple):
+    """The outcome of reading many files: their rows, and the files refused, with a ``reason``."""
+
+    rows: DataFrame
+    refused_files: DataFrame
+
+    def together(self) -> DataFrame:
+        """The rows, and one more with a ``refusal`` for each refused file."""
+        return stack([self.rows, self.refused_files.withColumnRenamed("reason", "refusal")])
+
+
 def file_token() -> Column:
     """The eight digits in a daily file's ``file_name``."""
     return F.expr("right(substring_index(file_name, '.', 1), 8) AS file_token")
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal files out over all cores. Going by the rows' bytes, Spark would use only a few."""
+def spread(files: DataFrame, *parts: str) -> DataFrame:
+    """Deal files, or their parts, over all cores. By the rows' bytes Spark would use only a few."""
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "folder", "file_name")
+    return files.repartition(cores, "folder", "file_name", *parts)
 
 
 def daily_files(files: DataFrame) -> DataFrame:

@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart import schema
-from fraudmart.session import concurrently
 from fraudmart.sources import delimited, feeds, manifest, workbooks
-from fraudmart.sources.delimited import FileRows
-from fraudmart.sources.manifest import FileKind
+from fraudmart.sources.manifest import FileKind, FileRows
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
 
 
-def _files(data: Dataset, kind: FileKind | None = None) -> DataFrame:
-    files = data.read(schema.RAW_FILES)
-    return files.where(kind.matches()) if kind else manifest.daily_files(files)
+def _files(data: Dataset) -> DataFrame:
+    return manifest.daily_files(data.read(schema.RAW_FILES))
+
+
+def _contents(data: Dataset, kind: FileKind) -> DataFrame:
+    files = data.read(schema.RAW_FILES).where(kind.matches())
+    return files.select("folder", "file_name", "content")
 
 
 def _after_quarantine(outcome: FileRows) -> DataFrame:
@@ -41,28 +43,26 @@ def preferred_delivery(
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid records of all transaction files, typed; the rest is quarantined."""
-    files = _files(Dataset(spark, data_dir), manifest.TRANSACTION_FILES)
-    records, refused_files = delimited.read_contents(files, schema.FEED_TRANSACTIONS.columns)
-    cleaned = feeds.clean_transactions(records)
+    files = _contents(Dataset(spark, data_dir), manifest.TRANSACTION_FILES)
+    records = delimited.read_contents(files, schema.FEED_TRANSACTIONS.columns)
+    # A refused file is quarantined as one row, in the same pass as the invalid records.
+    reason = F.coalesce("refusal", "reason")
+    cleaned = feeds.clean_transactions(records).withColumn("reason", reason)
     staging = schema.STG_TRANSACTIONS
     with Warehouse.temporary(spark).change() as draft:
-        concurrently(
-            spark,
-            lambda: draft.replace(staging, cleaned, schema.QUARANTINE[staging]),
-            lambda: draft.append(schema.REFUSED_FILES, refused_files),
-        )
+        draft.replace(staging, cleaned, schema.QUARANTINE[staging])
     return draft.read(staging).select("folder", manifest.file_token(), *staging.columns)
 
 
 def read_terminals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all terminal workbooks; unreadable files are quarantined."""
-    files = _files(Dataset(spark, data_dir), manifest.TERMINAL_FILES)
+    files = manifest.spread(_contents(Dataset(spark, data_dir), manifest.TERMINAL_FILES))
     rows = _after_quarantine(workbooks.read_terminal_workbooks(files))
     return rows.select("folder", manifest.file_token(), "row_no", *schema.FEED_TERMINALS.columns)
 
 
 def read_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all blacklist workbooks; unreadable files are quarantined."""
-    files = _files(Dataset(spark, data_dir), manifest.BLACKLIST_FILES)
+    files = manifest.spread(_contents(Dataset(spark, data_dir), manifest.BLACKLIST_FILES))
     rows = feeds.clean_blacklist(_after_quarantine(workbooks.read_blacklist_workbooks(files)))
     return rows.select("folder", manifest.file_token(), "row_no", *schema.BLACKLIST.columns)

@@ -7,37 +7,34 @@ million rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from fraudmart.functions.parsing import parse_date, parse_day_serial
 from fraudmart.functions.text import stripped
 from fraudmart.schema import FEED_TERMINALS
 from fraudmart.session import ship_package
 from fraudmart.sources import xlsx
-from fraudmart.sources.delimited import FileRows
-from fraudmart.sources.manifest import spread
+from fraudmart.sources.manifest import FileRows
 from fraudmart.storage.scratch import materialize
 
 _BATCH_ROWS = 10_000
-_SHEET_ROWS = (
-    "folder string, file_name string, reason string, row_no int, "
-    "texts array<string>, are_numbers array<boolean>"
-)
-_SHEET_ROWS_IN_ARROW = pa.schema(
+_SHEET_ROWS = pa.schema(
     {
-        "folder": pa.string(),
-        "file_name": pa.string(),
         "reason": pa.string(),
         "row_no": pa.int32(),
         "texts": pa.list_(pa.string()),
         "are_numbers": pa.list_(pa.bool_()),
     }
 )
+_UNTYPED = ("reason", "texts", "are_numbers")
 
 
 def read_terminal_workbooks(files: DataFrame) -> FileRows:
@@ -45,64 +42,77 @@ def read_terminal_workbooks(files: DataFrame) -> FileRows:
     names = FEED_TERMINALS.columns
     cells, refused_files = _read_sheets(files, names)
     fields = (stripped(F.col("texts")[place]).alias(name) for place, name in enumerate(names))
-    rows = cells.select("folder", "file_name", "row_no", *fields)
+    rows = cells.select("*", *fields).drop(*_UNTYPED)
     return FileRows(rows.dropna(how="all", subset=names), refused_files)
 
 
-def read_blacklist_workbooks(files: DataFrame) -> FileRows:
-    """The ``passport`` and ``entry_dt`` of workbook rows that have at least one of the two."""
+def read_blacklist_workbooks(files: DataFrame, date_formats: Sequence[str] = ()) -> FileRows:
+    """The ``passport`` and ``entry_dt`` of workbook rows that have at least one of the two.
+
+    A date ``is_usual`` if it is a day number or ``yyyy-MM-dd``. Other text is tried with the Spark
+    datetime patterns ``date_formats``.
+    """
     cells, refused_files = _read_sheets(files, ["passport", "date"])
     passport, day = F.col("texts")[0], F.col("texts")[1]
-    entry_dt = F.when(F.col("are_numbers")[1], parse_day_serial(day))
+
+    def entry_dt(*formats: str) -> Column:
+        number = F.when(F.col("are_numbers")[1], parse_day_serial(day))
+        return number.otherwise(parse_date(stripped(day), *formats))
+
     rows = cells.select(
-        "folder",
-        "file_name",
-        "row_no",
+        "*",
         stripped(passport).alias("passport"),
-        entry_dt.otherwise(parse_date(stripped(day))).alias("entry_dt"),
-    )
+        entry_dt(*date_formats).alias("entry_dt"),
+        entry_dt().isNotNull().alias("is_usual"),
+    ).drop(*_UNTYPED)
     return FileRows(rows.dropna(how="all", subset=["passport", "entry_dt"]), refused_files)
 
 
 def _read_sheets(files: DataFrame, headers: Sequence[str]) -> FileRows:
-    """The cells under the headers, from ``folder``, ``file_name`` and ``content``.
+    """The cells under the headers in each file's ``content``, beside the file's other columns.
 
-    Unpacking costs far more than moving the compressed bytes, so the files are first spread over
-    all tasks, and the outcome is kept so that rows and refusals come from one pass.
+    Unpacking costs far more than moving the compressed bytes, so the files should be spread over
+    all tasks. The outcome is kept, so that rows and refusals come from one pass.
     """
     ship_package(files.sparkSession)
-    contents = spread(files.select("folder", "file_name", "content"))
-    cells = materialize(contents.mapInArrow(partial(_unpack, headers), _SHEET_ROWS), "sheet-rows")
+    origin = files.drop("content").schema
+    schema = StructType([*origin, *from_arrow_schema(_SHEET_ROWS)])
+    cells = materialize(files.mapInArrow(partial(_unpack, headers), schema), "sheet-rows")
     return FileRows(
         cells.where("reason IS NULL"),
-        cells.where("reason IS NOT NULL").select("folder", "file_name", "reason"),
+        cells.where("reason IS NOT NULL").select(*origin.names, "reason"),
     )
 
 
 def _unpack(headers: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending = []
     for batch in batches:
-        for folder, file_name, content in zip(*batch.columns):
-            file = {"folder": folder.as_py(), "file_name": file_name.as_py()}
-            pending += (file | row for row in _rows_or_refusal(content.as_py(), headers))
-            if len(pending) >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(pending, _SHEET_ROWS_IN_ARROW)
-                pending = []
-    yield pa.RecordBatch.from_pylist(pending, _SHEET_ROWS_IN_ARROW)
+        origins = batch.drop_columns("content")
+        for number, content in enumerate(batch["content"]):
+            for rows in _rows_or_refusal(content.as_py(), headers):
+                columns = [*origins.take(pa.repeat(number, len(rows))).columns, *rows.columns]
+                yield pa.record_batch(columns, [*origins.schema.names, *rows.schema.names])
 
 
-def _rows_or_refusal(content: bytes, headers: Sequence[str]) -> list[dict]:
+def _rows_or_refusal(content: bytes, headers: Sequence[str]) -> list[pa.RecordBatch]:
     """All of a file's rows, or only a reason: a file that breaks off half-way gives no rows."""
     try:
-        sheet = xlsx.first_sheet(content)
-        row_no, titles = next(sheet, (0, {}))
-        columns = {cell.text: column for column, cell in sorted(titles.items(), reverse=True)}
-        if row_no != 1 or not columns.keys() >= set(headers):
-            return [{"reason": "bad_header"}]
-        rows = []
-        for row_no, cells in sheet:
-            texts, are_numbers = zip(*(cells.get(columns[h], xlsx.Cell(None)) for h in headers))
-            rows.append({"row_no": row_no, "texts": texts, "are_numbers": are_numbers})
-        return rows
+        return _in_columns(_rows(content, headers))
     except xlsx.DAMAGE:
-        return [{"reason": "unreadable" if content else "empty"}]
+        return _in_columns([{"reason": "unreadable" if content else "empty"}])
+
+
+def _rows(content: bytes, headers: Sequence[str]) -> Iterator[dict]:
+    sheet = xlsx.first_sheet(content)
+    row_no, titles = next(sheet, (0, {}))
+    columns = {cell.text: column for column, cell in sorted(titles.items(), reverse=True)}
+    if row_no != 1 or not columns.keys() >= set(headers):
+        yield {"reason": "bad_header"}
+        return
+    for row_no, cells in sheet:
+        texts, are_numbers = zip(*(cells.get(columns[h], xlsx.Cell(None)) for h in headers))
+        yield {"row_no": row_no, "texts": texts, "are_numbers": are_numbers}
+
+
+def _in_columns(rows: Iterable[dict]) -> list[pa.RecordBatch]:
+    chunks = map(list, batched(rows, _BATCH_ROWS))
+    return [pa.RecordBatch.from_pylist(chunk, _SHEET_ROWS) for chunk in chunks]

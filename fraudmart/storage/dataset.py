@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudmart.schema import Table
+from fraudmart.schema import TIME, Table
 from fraudmart.storage import files
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,7 @@ class Dataset:
     def path(self, table: Table) -> str:
         """Where the table is. Fails if it lacks a column, which Spark would read as all null."""
         path = f"{self.folder}/{table.name}.parquet"
-        try:
-            stored = files.parquet_columns(files.qualify(self.spark, path))
-        except (OSError, ValueError) as error:
-            # Spark reaches file systems that Arrow doesn't, and reports a damaged file itself.
-            log.warning("couldn't check the columns of %s: %s", path, error)
-            return path
-        if stored and (missing := set(table.columns) - {name.lower() for name in stored}):
+        if (stored := self._types_in(path)) and (missing := set(table.columns) - stored.keys()):
             raise ValueError(f"{path} lacks the columns {sorted(missing)}")
         return path
 
@@ -48,12 +43,27 @@ class Dataset:
         """The table's rows. Fails if the folder doesn't have the table."""
         return self.spark.read.schema(table.ddl).parquet(self.path(table))
 
+    def read_with_times(self, table: Table) -> DataFrame:
+        """``read``, except that a declared date which is stored as a timestamp keeps its time."""
+        stored = self._types_in(self.path(table)).items()
+        timed = {name for name, kind in stored if pa.types.is_timestamp(kind)}
+        fields = (replace(f, type=TIME) if f.name in timed else f for f in table.fields)
+        return self.read(replace(table, fields=tuple(fields)))
+
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """The table's files, and those added to it later, as a stream."""
         reader = self.spark.readStream.schema(table.ddl).options(**stream_options(files_per_batch))
         # Given as a glob, the path may be a single file as well as a folder.
         return reader.parquet(self.path(table).removesuffix(".parquet") + "{.parquet}")
 
+    def _types_in(self, path: str) -> dict[str, pa.DataType]:
+        try:
+            return files.parquet_columns(files.qualify(self.spark, path))
+        except (OSError, ValueError) as error:
+            # Spark reaches file systems that Arrow doesn't, and reports a damaged file itself.
+            log.warning("couldn't check the columns of %s: %s", path, error)
+            return {}
+
 
 def stream_options(files_per_batch: int | None) -> dict[str, str]:
     """Options for a file stream that, unlike Spark's default, ignores no file for being old."""

@@ -11,6 +11,7 @@ import re
 import uuid
 from functools import cache
 
+import pyarrow as pa
 from pyarrow import fs, parquet
 from pyspark.sql import SparkSession
 
@@ -68,16 +69,17 @@ def entries(folder: str) -> list[fs.FileInfo]:
     return system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
-def parquet_columns(uri: str) -> list[str] | None:
-    """The columns in the footer of a Parquet file, or of a folder's first; None if it has none."""
+def parquet_columns(uri: str) -> dict[str, pa.DataType]:
+    """The types in the footer of a Parquet file, or of a folder's first, by lower-case name."""
     system, path = locate(uri)
     if system.get_file_info(path).is_file:
-        return parquet.read_schema(path, filesystem=system).names
+        return {f.name.lower(): f.type for f in parquet.read_schema(path, filesystem=system)}
     visible = (e.base_name for e in entries(uri) if not e.base_name.startswith(("_", ".")))
     for name in visible:
         if columns := parquet_columns(f"{uri}/{name}"):
-            return [*columns, name.partition("=")[0]] if "=" in name else columns
-    return None
+            key, is_partition, _ = name.lower().partition("=")
+            return columns | {key: pa.string()} if is_partition else columns
+    return {}
 
 
 def read_bytes(uri: str) -> bytes:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from fraudmart.fraud import enrich, scope, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, SEQUENCE_TYPES, Rules
 from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import stack, unseen
-from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.selective import by_day, on_days_of, selective_lookup, unseen_in_log
 from fraudmart.operators.skew import lookup
 from fraudmart.plans import staging
 from fraudmart.schema import BLACKLIST, FEED_TRANSACTIONS, TIME, TRANSACTIONS, Field, Table
 from fraudmart.session import concurrently
 from fraudmart.sources import feeds
-from fraudmart.storage.scratch import materialize
+from fraudmart.storage.scratch import cached
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming import changelog
 from fraudmart.streaming.runner import StreamJob
@@ -43,9 +45,11 @@ def sequence_alerter(
 ) -> StreamJob:
     """Keep the log of two-city and amount-guessing alerts for a stream of distinct transactions.
 
-    A new row can only change the verdicts on its own card from its own time on. So each batch
-    judges that stretch again, raises what is new, and withdraws what a late row has disproved.
+    A new row can only change the verdicts on its own card for a short time after its own. So each
+    batch judges those stretches again, raises what is new, and withdraws what a late row has
+    disproved. Of the stored rows and alerts it reads only the days that it touches.
     """
+    cells = scope.Cells(replace(rules, custom={}).horizon)
 
     def alerts_in(history: DataFrame) -> DataFrame:
         flagged = scoring.score(
@@ -55,18 +59,20 @@ def sequence_alerter(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         is_first, log = not draft.has_files(SEEN_TRANSACTIONS), draft.read(SEQUENCE_ALERTS)
-        usable = batch.where(not_null("card_num", "trans_date"))
+        usable = by_day(batch.where(not_null("card_num", "trans_date")), "trans_date")
         arrived = draft.append(SEEN_TRANSACTIONS, usable).read(SEEN_TRANSACTIONS)
         if is_first:
-            changelog.revise(draft, SEQUENCE_ALERTS, log, alerts_in(arrived))
+            changelog.revise(draft, SEQUENCE_ALERTS, log, alerts_in(arrived), "event_dt")
             return
-        cards = arrived.groupBy("card_num").agg(F.min("trans_date").alias("since"))
-        cards = materialize(cards, "changed-cards")
-        recent = scope.history_since(draft.read(SEEN_TRANSACTIONS), cards, rules.horizon)
-        fresh = alerts_in(materialize(recent, "affected-history")).join(cards, "card_num")
-        logged = selective_lookup(log, cards, "card_num", row_id="trans_id")
-        stretch = "event_dt >= since"
-        changelog.revise(draft, SEQUENCE_ALERTS, logged.where(stretch), fresh.where(stretch))
+        nearby = on_days_of(arrived, "trans_date", margin=2 * cells.slot)
+        seen = draft.read(SEEN_TRANSACTIONS).where(nearby)
+        log = log.withColumn("trans_date", F.col("event_dt")).where(nearby)
+        with (
+            cached(cells.affected_by(arrived)) as affected,
+            cached(cells.rows_in(seen, cells.needed_for(arrived))) as history,
+        ):
+            old, new = (cells.rows_in(a, affected, "event_dt") for a in (log, alerts_in(history)))
+            changelog.revise(draft, SEQUENCE_ALERTS, old, new, "event_dt")
 
     return StreamJob("sequence_alerts", warehouse, transactions, apply)
 
@@ -106,8 +112,10 @@ def blacklist_alerter(
             lambda: record_listings(draft, batch.where("is_listing")),
         )
         matches = stack([_listed(uses, draft.read(SEEN_LISTINGS)), _listed(earlier_uses, listings)])
-        new = unseen(matches.distinct(), draft.read(BLACKLIST_ALERTS), BLACKLIST_ALERTS.key)
-        draft.append(BLACKLIST_ALERTS, new)
+        with cached(matches.distinct()) as raised:
+            log = draft.read(BLACKLIST_ALERTS)
+            new = unseen_in_log(raised, log, BLACKLIST_ALERTS.key, "event_dt")
+            draft.append(BLACKLIST_ALERTS, by_day(new, "event_dt"))
 
     both = stack([transaction_feed, blacklist_feed.withColumn("is_listing", F.lit(True))])
     return StreamJob("blacklist_alerts", warehouse, both, apply)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import by_day
 from fraudmart.schema import Field, Table
 from fraudmart.storage.warehouse import Draft
 
@@ -21,10 +22,13 @@ def standing(log: DataFrame, table: Table) -> DataFrame:
     return _net(log, table).where("sign > 0").drop("sign")
 
 
-def revise(draft: Draft, table: Table, superseded: DataFrame, fresh: DataFrame) -> None:
-    """Log whatever makes ``fresh`` stand in place of a part of the log; equal rows cancel."""
+def revise(draft: Draft, table: Table, superseded: DataFrame, fresh: DataFrame, time: str) -> None:
+    """Log whatever makes ``fresh`` stand in place of a part of the log; equal rows cancel.
+
+    The log is laid out by the days of ``time``.
+    """
     changes = [superseded.withColumn("sign", -F.col("sign")), fresh.withColumn("sign", F.lit(1))]
-    draft.append(table, _net(stack(changes), table).where("sign != 0"))
+    draft.append(table, by_day(_net(stack(changes), table).where("sign != 0"), time))
 
 
 def _net(log: DataFrame, table: Table) -> DataFrame:

@@ -26,9 +26,8 @@ from fraudmart.streaming.runner import StreamJob
 INGESTED = Table("ingested_transactions", STG_TRANSACTIONS.fields, lineage=STG_TRANSACTIONS.lineage)
 INGESTED_FILES = Table(
     "ingested_files",
-    (Field("folder"), Field("file_name")),
+    (Field("folder"), Field("file_name"), Field("size_bytes", "bigint")),
     key=("folder", "file_name"),
-    lineage=(Field("path"),),
 )
 
 _ARCHIVED = "archived_files"
@@ -41,13 +40,13 @@ def ingest_landed_files(
 
     A file must land whole, by a rename. One that lands again under a name already read is ignored.
     """
-    reader = warehouse.spark.readStream.schema("value string")
-    lines = landing.transaction_lines(reader.options(**stream_options(files_per_batch)))
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        named = landing.with_folder(batch.drop("line").distinct())
-        named = draft.append(INGESTED_FILES, named).read(INGESTED_FILES)
-        records, refused_files = landing.read_delimited(named, batch, FEED_TRANSACTIONS.columns)
+    def apply(draft: Draft, arrived: DataFrame) -> None:
+        new = unseen(arrived, draft.read(INGESTED_FILES), INGESTED_FILES.key)
+        if new.isEmpty():
+            return
+        new = draft.append(INGESTED_FILES, new).read(INGESTED_FILES)
+        records, refused_files = landing.read_delimited(new, FEED_TRANSACTIONS.columns)
         dated = records.withColumn("file_dt", parse_day_token(manifest.file_token()))
         cleaned = feeds.clean_transactions(dated)
         concurrently(
@@ -56,8 +55,11 @@ def ingest_landed_files(
             lambda: draft.append(REFUSED_FILES, refused_files),
         )
 
-    StreamJob("ingest", warehouse, lines, apply).drain()
-    _refuse_empty_files(warehouse, landing)
+    arrivals = landing.arrivals(manifest.TRANSACTION_FILES, files_per_batch)
+    StreamJob("ingest", warehouse, arrivals, apply).drain()
+    # A file stream shows neither empty files nor those in folders named like _branch or .branch.
+    with warehouse.change() as draft:
+        apply(draft, landing.list_files().where(manifest.TRANSACTION_FILES.matches()))
     # Only now, when Spark can't ask for a batch's files again, are they moved.
     with warehouse.change() as draft:
         waiting = draft.minus(draft.at(_ARCHIVED))
@@ -65,16 +67,6 @@ def ingest_landed_files(
         draft.bookmark(_ARCHIVED, [INGESTED_FILES])
 
 
-def _refuse_empty_files(warehouse: Warehouse, landing: LandingArea) -> None:
-    """Record the files without a single byte, which a Spark file stream never shows."""
-    empty = landing.list_files().where(manifest.TRANSACTION_FILES.matches()).where("size_bytes = 0")
-    with warehouse.change() as draft:
-        new = unseen(empty, draft.read(INGESTED_FILES), INGESTED_FILES.key)
-        if not new.isEmpty():
-            draft.append(INGESTED_FILES, new)
-            draft.append(REFUSED_FILES, new.withColumn("reason", F.lit("empty")))
-
-
 def totals_by_file(ingested: DataFrame) -> DataFrame:
     """For each ingested file with records, their number, how many lack a time, and their sum."""
     return ingested.groupBy("folder", manifest.file_token()).agg(

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import REJECTED
 from fraudmart.functions.columns import money_total, not_null
-from fraudmart.functions.times import TICK, interval
+from fraudmart.functions.times import TICK, interval, wall_clock
 from fraudmart.operators.rows import stack
-from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.selective import by_day, on_days_of, selective_lookup
 from fraudmart.schema import TIME, Field, Table
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming import changelog
 from fraudmart.streaming.runner import StreamJob
 
+# A window is an hour long, and one starts with every slot.
+_SLOT, _SLOTS_PER_WINDOW = timedelta(minutes=20), 3
+
 _COUNTS = (Field("attempts", "bigint"), Field("rejects", "bigint"))
-REJECT_BURSTS = Table(
-    "reject_bursts",
-    (
-        Field("terminal"),
-        Field("window_start", TIME),
-        *_COUNTS,
-        Field("rejected_amt", "decimal(28,2)"),
-    ),
-)
+_TOTALS = (*_COUNTS, Field("rejected_amt", "decimal(28,2)"))
+SLOT_TOTALS = Table("terminal_slots", (Field("terminal"), Field("slot_start", TIME), *_TOTALS))
+REJECT_BURSTS = Table("reject_bursts", (Field("terminal"), Field("window_start", TIME), *_TOTALS))
 SESSIONS = Table(
     "card_sessions",
     (Field("card_num"), Field("session_start", TIME), Field("session_end", TIME), *_COUNTS),
@@ -39,25 +36,43 @@ def reject_monitor(
 ) -> StreamJob:
     """Log each terminal's sliding one-hour windows with many rejects, again whenever one grows.
 
-    Counts only grow, so this is Spark's own windowed aggregation in update mode, and a batch
-    touches just its own windows. There is no watermark, so use the RocksDB state store.
+    No watermark may evict a window, so Spark's windowed aggregation would hold all of them for
+    ever. Instead each batch appends its totals per 20 minutes to a table, and adds up just the
+    windows that it touches from the days that it touches.
     """
-    start = F.window("trans_date", "1 hour", "20 minutes").start
-    windows = (
-        transactions.where(not_null("trans_date", "terminal"))
-        .groupBy("terminal", start.alias("window_start"))
-        .agg(
-            F.count("*").alias("attempts"),
-            F.expr(f"count_if({REJECTED}) AS rejects"),
-            money_total(F.expr(f"if({REJECTED}, amt, NULL)")).alias("rejected_amt"),
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        start = F.window("trans_date", f"{_SLOT // TICK} microseconds").start
+        slots = (
+            batch.where(not_null("trans_date", "terminal"))
+            .groupBy("terminal", start.alias("slot_start"))
+            .agg(
+                F.count("*").alias("attempts"),
+                F.expr(f"count_if({REJECTED}) AS rejects"),
+                money_total(F.expr(f"if({REJECTED}, amt, NULL)")).alias("rejected_amt"),
+            )
         )
-    )
+        earlier = draft.read(SLOT_TOTALS) if draft.has_files(SLOT_TOTALS) else None
+        added = draft.append(SLOT_TOTALS, by_day(slots, "slot_start")).read(SLOT_TOTALS)
+        shares = _in_each_window(added)
+        if earlier is not None:
+            nearby = earlier.where(on_days_of(added, "slot_start", _SLOT * (_SLOTS_PER_WINDOW - 1)))
+            touched = selective_lookup(
+                _in_each_window(nearby), shares.select("span"), "span", "left_semi", row_id="span"
+            )
+            shares = stack([shares, touched])
+        windows = shares.groupBy("span").agg(*(F.sum(f.name).alias(f.name) for f in _TOTALS))
+        bursts = windows.where(F.col("rejects") >= min_rejects)
+        draft.append(REJECT_BURSTS, bursts.select("span.*", "*"))
+
+    return StreamJob("reject_bursts", warehouse, transactions, apply)
 
-    def apply(draft: Draft, updated: DataFrame) -> None:
-        draft.append(REJECT_BURSTS, updated)
 
-    bursts = windows.where(F.col("rejects") >= min_rejects)
-    return StreamJob("reject_bursts", warehouse, bursts, apply, output_mode="update")
+def _in_each_window(slots: DataFrame) -> DataFrame:
+    """Each slot once for every ``span``, a terminal and window, that it lies in."""
+    starts = (F.col("slot_start") - interval(back * _SLOT) for back in range(_SLOTS_PER_WINDOW))
+    spans = (F.struct("terminal", start.alias("window_start")) for start in starts)
+    return slots.withColumn("span", F.explode(F.array(*spans)))
 
 
 def reject_bursts(warehouse: Warehouse) -> DataFrame:
@@ -94,10 +109,12 @@ def session_tracker(
         nearby = draft.read(SESSIONS)
         if draft.has_files(SESSIONS):
             cards = batch.groupBy("card_num").agg(F.min("trans_date").alias("since"))
+            earliest = wall_clock(batch.agg(F.min("trans_date")).first()[0] or datetime.max)
+            nearby = nearby.where(F.col("session_end") >= earliest - interval(gap))
             nearby = selective_lookup(nearby, cards, "card_num", row_id="session_start")
             nearby = nearby.where(F.col("session_end") >= F.col("since") - interval(gap))
         merged = _merge_spans(stack([changelog.standing(nearby, SESSIONS), pieces]), gap)
-        changelog.revise(draft, SESSIONS, nearby, merged)
+        changelog.revise(draft, SESSIONS, nearby, merged, "session_end")
 
     return StreamJob("card_sessions", warehouse, transactions, apply)
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudmart import schema
-from fraudmart.fraud.queries import delivered_blacklist
 from fraudmart.plans.maintenance import sandbox
+from fraudmart.plans.queries import sandbox_with_blacklist
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
 from fraudmart.streaming import alerts, jobs, monitors
@@ -32,10 +32,7 @@ def stream_terminal_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report after loading and scoring each streamed day, with all else fixed."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data)
-    listed = delivered_blacklist(data).select(*schema.BLACKLIST.key)
-    with warehouse.change() as draft:
-        draft.replace(schema.BLACKLIST, listed.dropna().distinct())
+    warehouse = sandbox_with_blacklist(data)
     jobs.fraud_report(warehouse, data).drain()
     return warehouse.read(schema.REPORT)
 

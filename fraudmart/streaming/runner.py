@@ -1,6 +1,6 @@
 """Running a stream into the warehouse exactly once.
 
-The jobs here may drop no late row, so no watermark could ever evict their state. Most therefore
+The jobs here may drop no late row, so no watermark could ever evict their state. They therefore
 keep it in warehouse tables, where it is columnar, compressed and open to queries, and not in the
 executors' state stores.
 """
@@ -35,15 +35,11 @@ class StreamJob:
     stream: DataFrame
     apply: Callable[[Draft, DataFrame], Any]
     then: Callable[[DataFrame], Iterable[Step]] = lambda batch: ()
-    output_mode: str = "append"
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
-        )
+        writer = self.stream.writeStream.foreachBatch(self.process)
+        writer = writer.option("checkpointLocation", f"{self.warehouse.root}/_streams/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self) -> None:
@@ -54,9 +50,6 @@ class StreamJob:
         """Run and publish those of a batch's steps that haven't been published."""
         progress = f"stream:{self.name}"
         done = self.warehouse.snapshot().notes.get(progress, [-1, 0])
-        if number <= done[0]:
-            # A stateful stream only saves its state if the batch is computed.
-            batch.write.format("noop").mode("append").save()
         for place, step in enumerate([lambda draft: self.apply(draft, batch), *self.then(batch)]):
             if [number, place] > done:
                 with self.warehouse.change() as draft:

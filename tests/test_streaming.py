@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -15,7 +16,6 @@ from fraudmart.fraud import enrich
 from fraudmart.plain_sql import statement_for
 from fraudmart.plans import facts
 from fraudmart.plans.maintenance import sandbox
-from fraudmart.settings import RESCORE_ALL_ROWS
 from fraudmart.sources import feeds
 from fraudmart.sources.landing import LandingArea
 from fraudmart.storage.dataset import Dataset
@@ -23,7 +23,13 @@ from fraudmart.storage.warehouse import Warehouse
 from fraudmart.streaming import alerts, ingest, loads, monitors
 from tests.support.awkward import DAYS
 from tests.support.files import HEADER, land, listing, raw_file
-from tests.support.tables import arrow_table, assert_matches_sql, bag, read_dataset_table
+from tests.support.tables import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    read_dataset_table,
+    transaction,
+)
 
 
 class Inbox:
@@ -103,8 +109,7 @@ def test_terminal_loader(inbox, warehouse):
     inbox.assert_equals_batch(warehouse.read(schema.TERMINALS), "stream_terminal_upsert")
 
 
-def test_fraud_reporter(inbox, warehouse, configure):
-    configure({RESCORE_ALL_ROWS.name: 0})
+def test_fraud_reporter(inbox, warehouse):
     with warehouse.change() as draft:
         facts.append_blacklist(draft, feeds.clean_blacklist(inbox.data.read(schema.FEED_BLACKLIST)))
     job = loads.fraud_reporter(warehouse, inbox.stream(schema.FEED_TRANSACTIONS))
@@ -148,6 +153,40 @@ def test_session_tracker(inbox, warehouse):
     inbox.assert_equals_batch(monitors.sessions(warehouse), "stream_card_sessions")
 
 
+def sequence_alerter(warehouse, transactions):
+    dimensions = enrich.owners_in(warehouse), warehouse.read(schema.TERMINALS)
+    return alerts.sequence_alerter(warehouse, transactions, *dimensions)
+
+
+@pytest.mark.parametrize(
+    ("make_job", "result", "times"),
+    [
+        (monitors.reject_monitor, monitors.reject_bursts, ["slot_start"]),
+        (monitors.session_tracker, monitors.sessions, ["session_end"]),
+        (sequence_alerter, alerts.standing_sequence_alerts, ["trans_date", "event_dt"]),
+    ],
+)
+def test_a_batch_scans_only_its_own_time_yet_a_very_late_row_counts(
+    inbox, warehouse, append_plans, make_job, result, times
+):
+    job, year = make_job(warehouse, inbox.stream(schema.TRANSACTIONS)), 365 * 86_400
+    guesses = [transaction(n, n, "REJECT" if n < 3 else "SUCCESS", 9 - n, "C0") for n in range(4)]
+    for rows in (guesses[1:], [transaction("next year", year, card="C0")]):
+        inbox.deliver(schema.TRANSACTIONS, rows)
+        job.drain()
+    for time in times:
+        pushed = rf"PushedFilters: [^]]*GreaterThanOrEqual\({time},2025-03-"
+        assert re.search(pushed, append_plans[job.name])
+
+    before = bag(result(warehouse))
+    inbox.deliver(schema.TRANSACTIONS, guesses[:1])
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    gained = bag(result(warehouse)) - before
+    assert gained and all("amount" in row or {3, 4} <= set(row) for row in gained)
+
+
 def test_ingest_reads_and_archives_each_file_once(spark, tmp_path):
     def text_file(folder, token, *lines):
         return raw_file(folder, f"transactions_{token}.txt", "\n".join(lines))
@@ -157,6 +196,7 @@ def test_ingest_reads_and_archives_each_file_once(spark, tmp_path):
         text_file("a", "01022024", HEADER, record, record, "2;never;;C1", "3;;no amount"),
         text_file("b", "01022024", "wrong;header", record),
         text_file("c", "01022024"),
+        text_file("_d/.e", "01022024", HEADER, record),
     ]
     later, stray = text_file("a", "31022024", HEADER, record), raw_file("a", "readme.txt", HEADER)
     landing, archive = land(tmp_path / "landing", [*first, stray]), str(tmp_path / "archive")
@@ -172,7 +212,11 @@ def test_ingest_reads_and_archives_each_file_once(spark, tmp_path):
     run()
 
     assert bag(ingest.totals_by_file(warehouse.read(ingest.INGESTED))) == bag(
-        [("a", "01022024", 3, 1, Decimal(5)), ("a", "31022024", 1, 0, Decimal("2.5"))]
+        [
+            ("a", "01022024", 3, 1, Decimal(5)),
+            ("_d/.e", "01022024", 1, 0, Decimal("2.5")),
+            ("a", "31022024", 1, 0, Decimal("2.5")),
+        ]
     )
     refused = warehouse.read(schema.REFUSED_FILES).select("folder", "reason")
     assert bag(refused) == bag([("b", "bad_header"), ("c", "empty")])
