@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import Skew
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
 
+# Beyond this many, the labels of earlier passes are merged, so that plans stay small.
+_MAX_LABEL_TABLES = 16
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
@@ -61,37 +65,43 @@ def _are_stars(edges: DataFrame) -> bool:
 def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each reachable ``node`` with its least ``distance`` and the least ``seed`` that near.
 
-    ``seeds`` has a ``node`` and the ``seed`` label that starts there. A breadth-first search takes
-    one pass per edge of the longest path. Here each pass also doubles a set of shortcuts through
-    nodes that have just two neighbours, so a chain of n edges takes about log2(n) passes. Every
-    shortcut is a real walk of its length, so distances stay exact.
+    ``seeds`` has a ``node`` and the ``seed`` label that starts there. Each pass sends on, and
+    writes, only the labels that the last one improved. A breadth-first search would take one pass
+    per edge of the longest path. Here each pass also doubles a set of shortcuts along chains, so
+    one of n edges takes about log2(n) passes, whatever leaves hang from it. Every shortcut is a
+    real walk of its length, so distances stay exact.
     """
     edges = materialize(_both_ways(edges).where("src != dst").distinct(), "edges")
     edge_count = edges.count()
-    walks = materialize(_single_steps(edges), "walks")
-    shortcuts = [walks]
+    shortcuts = [materialize(_single_steps(edges), "walks")]
     labels = seeds.groupBy("node").agg(F.expr("struct(0L AS distance, min(seed) AS seed) AS label"))
-    labels = materialize(labels, "labels")
-    while True:
-        steps = [lambda: materialize(_relax(labels, stack(shortcuts)), "labels")]
+    found = [materialize(labels, "labels")]
+    while not found[-1].isEmpty():
+        if len(found) > _MAX_LABEL_TABLES:
+            found[:-1] = [materialize(_best(stack(found[:-1])), "best-labels")]
+        steps = [lambda: materialize(_improved(found, stack(shortcuts)), "labels")]
         # A walk around a cycle never ends, but no shortest path has more edges than the graph.
         if 2 ** len(shortcuts) <= edge_count:
             steps.append(lambda: materialize(_doubled(shortcuts[-1]), "walks"))
-        labels, *longer = concurrently(edges.sparkSession, *steps)
+        improved, *longer = concurrently(edges.sparkSession, *steps)
+        found.append(improved)
         shortcuts += longer
-        if labels.where("improved").isEmpty():
-            return labels.select("node", "label.*")
+    return _best(stack(found)).select("node", "label.*")
 
 
 def _single_steps(edges: DataFrame) -> DataFrame:
-    """Each edge as a walk that leaves ``src`` by ``first``, and can only go on to ``onward``."""
-    neighbours = edges.groupBy(F.col("src").alias("dst")).agg(
+    """Each edge as a walk that leaves ``src`` by ``first``, and can only go on to ``onward``.
+
+    Walks go on through the nodes that have just two neighbours, not counting leaves.
+    """
+    skew = Skew(edges, "src")
+    inner = edges.groupBy("dst").count().where("count > 1")
+    neighbours = skew.join(edges, inner, "dst").groupBy(F.col("src").alias("dst")).agg(
         F.count("*").alias("degree"), F.min("dst").alias("low"), F.max("dst").alias("high")
     )
-    steps = Skew(edges, "src").join(edges, neighbours.where("degree = 2"), "dst", "left")
-    return steps.selectExpr(
-        "src", "dst AS first", "dst", "if(src = low, high, low) AS onward", "1L AS length"
-    )
+    onward = "CASE src WHEN low THEN high WHEN high THEN low END AS onward"
+    steps = skew.join(edges, neighbours.where("degree = 2"), "dst", "left")
+    return steps.selectExpr("src", "dst AS first", "dst", onward, "1L AS length")
 
 
 def _doubled(walks: DataFrame) -> DataFrame:
@@ -102,13 +112,17 @@ def _doubled(walks: DataFrame) -> DataFrame:
     )
 
 
-def _relax(labels: DataFrame, walks: DataFrame) -> DataFrame:
-    reached = Skew(walks, "dst").join(walks, labels.selectExpr("node AS src", "label"), "src")
-    offers = reached.selectExpr(
+def _best(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("node").agg(F.min("label").alias("label"))
+
+
+def _improved(found: list[DataFrame], walks: DataFrame) -> DataFrame:
+    """The labels that walks from the last found ones offer, where they beat all found so far."""
+    latest = found[-1].selectExpr("node AS src", "label")
+    offers = selective_lookup(walks, latest, "src", row_id="dst").selectExpr(
         "dst AS node", "struct(label.distance + length AS distance, label.seed) AS label"
     )
-    return (
-        stack([labels.selectExpr("node", "label", "label AS held"), offers])
-        .groupBy("node")
-        .agg(F.min("label").alias("label"), F.expr("NOT min(label) <=> min(held) AS improved"))
-    )
+    offers = materialize(_best(offers), "offers")
+    held = selective_lookup(stack(found), offers.select("node"), "node", "left_semi", row_id="node")
+    is_no_better = F.expr("node = holder AND label >= held")
+    return offers.join(held.toDF("holder", "held"), is_no_better, "left_anti")

@@ -73,6 +73,27 @@ def test_nearest_seeds(spark, edges, passes):
     assert passes.count("labels") <= 12
 
 
+def test_each_pass_over_a_branching_chain_writes_only_what_it_improves(spark, monkeypatch):
+    edges = [(f"n{n}", other) for n in range(32) for other in (f"n{n + 1}", f"leaf{n}")]
+    sizes, materialize = [], graph.materialize
+
+    def recorded(rows, purpose):
+        written = materialize(rows, purpose)
+        if purpose == "labels":
+            sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(graph, "materialize", recorded)
+    monkeypatch.setattr(graph, "_MAX_LABEL_TABLES", 3)
+    found = graph.nearest_seeds(
+        literal_rows(spark, edges, "src string, dst string"),
+        literal_rows(spark, [("n0", "s")], "node string, seed string"),
+    )
+    expected = breadth_first(edges, [("n0", "s")])
+    assert bag(found) == bag((node, *way) for node, way in expected.items())
+    assert sum(sizes) == len(expected) and len(sizes) <= 9
+
+
 def test_graphs_without_edges(spark):
     edges = literal_rows(spark, [], "src string, dst string")
     seeds = literal_rows(spark, [("a", "s")], "node string, seed string")
