@@ -13,26 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from fraudmart import schema
 from fraudmart.catalog import QUERIES
 from fraudmart.fraud.rules import OFFICIAL_LABELS, Rules
-from fraudmart.plans import control, facts, landed, maintenance, seen_ids
+from fraudmart.plans import control, export, facts, landed, maintenance, seen_ids
 from fraudmart.plans.daily import DailyLoad
+from fraudmart.plans.restate import restate
 from fraudmart.plans.validation import InvalidDay
 from fraudmart.quality import post_load
+from fraudmart.quality.landed import AUDIT, FINDINGS, LandingAudit
+from fraudmart.quality.queries import MISSING_VALUES, TOO_WIDE
+from fraudmart.quality.stale import STALE_EVENTS, stale_events
 from fraudmart.session import build_session
 from fraudmart.sources import extract, landing, manifest
 from fraudmart.sources.deliveries import FeedDeliveries
 from fraudmart.storage.dataset import Dataset
+from fraudmart.storage.scratch import cached
 from fraudmart.storage.warehouse import Warehouse
 from fraudmart.streaming import alerts, monitors
 from fraudmart.streaming.ingest import INGESTED, ingest_landed_files
 from fraudmart.streaming.jobs import JOBS
 
-_SHOWN_ROWS = 1000
 _TABLES = {
     table.name: table
     for table in (
         *schema.WAREHOUSE_TABLES,
         *schema.QUARANTINE.values(),
+        *schema.CHANGES.values(),
         schema.REFUSED_FILES,
+        schema.LOAD_AUDIT,
+        export.OWNER_CHANGES,
+        AUDIT,
+        FINDINGS,
+        STALE_EVENTS,
+        MISSING_VALUES,
+        TOO_WIDE,
         INGESTED,
         alerts.SEQUENCE_ALERTS,
         alerts.BLACKLIST_ALERTS,
@@ -40,6 +52,7 @@ _TABLES = {
         monitors.SESSIONS,
     )
 }
+_REPEATABLE = {"action": "append", "default": []}
 _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--landing": {"required": True, "help": "folder in which the daily files land"},
@@ -47,13 +60,17 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "--data": {"required": True, "help": "folder of tables named <table>.parquet"},
     "--loaded-through": {"type": date.fromisoformat, "help": "last day that the tables contain"},
     "--day": {"type": date.fromisoformat, "help": "load only this day"},
-    "--load-time": {"type": datetime.fromisoformat, "help": "with --day; default: the day's end"},
+    "--load-time": {"type": datetime.fromisoformat, "help": "for one day; default: the day's end"},
     "--sources": {"help": "folder with the src_*.parquet tables; default: search the catalog"},
     "--source-database": {"help": "catalog database with clients, accounts and cards"},
     "--strict": {"action": "store_true", "help": "fail a day that has an invalid row"},
     "--inclusive": {"action": "store_true", "help": "extract rows dated on a source's mark again"},
     "--official-labels": {"action": "store_true", "help": "store event labels in place of codes"},
-    "--time-format": {"help": "Spark pattern of transaction times"},
+    "--time-format": {**_REPEATABLE, "help": "a further Spark pattern of transaction times"},
+    "--date-format": {**_REPEATABLE, "help": "a further Spark pattern of dates in blacklists"},
+    "--real-time": {"action": "store_true", "help": "stamp loads with the time at which they run"},
+    "--keep-audit": {"action": "store_true", "help": "record what each day did to each table"},
+    "day": {"type": date.fromisoformat, "help": "the loaded day whose delivery was corrected"},
     "--output": {"help": "new folder to write the result to; default: show its first rows"},
     "statement": {"help": "a SELECT that names tables such as rep_fraud"},
     "--every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -63,7 +80,14 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
 }
 _FILE_LOCATIONS = ("--warehouse", "--landing", "--archive")
 _SOURCES = ("--sources", "--source-database")
-_LOAD_OPTIONS = ("--strict", "--inclusive", "--official-labels", "--time-format")
+_LOAD_OPTIONS = (
+    "--strict",
+    "--inclusive",
+    "--official-labels",
+    "--time-format",
+    "--real-time",
+    "--keep-audit",
+)
 
 
 def init(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,8 +123,6 @@ def load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one day, or every pending day, from feed and source tables."""
     data, warehouse = Dataset(spark, args.data), Warehouse(spark, args.warehouse)
     deliveries = FeedDeliveries.of(data)
-    if args.day and not deliveries.days().get(args.day):
-        raise LookupError(f"{args.day} isn't in all three feeds")
     job = DailyLoad(warehouse, deliveries, extract.read_sources(data), **_options(args))
     maintenance.initialize(warehouse)
     if args.day:
@@ -132,10 +154,51 @@ def retry(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def qa(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the routine post-load checks and what is in quarantine."""
+    """Show, or write, all of the routine post-load checks and what is in quarantine."""
     snapshot = _existing(spark, args).snapshot()
-    _show(post_load.summary(snapshot).orderBy("section", "position"))
-    _show(post_load.quarantine_counts(snapshot).orderBy("table_name", "reason"))
+    results = {
+        "checks": post_load.summary(snapshot).orderBy("section", "position"),
+        "quarantine": post_load.quarantine_counts(snapshot).orderBy("table_name", "reason"),
+    }
+    for name, rows in results.items():
+        if args.output:
+            rows.write.parquet(f"{args.output}/{name}")
+        else:
+            _show(rows)
+
+
+def describe(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show each column's stored definition, and its numbers of nulls and distinct values."""
+    _show(post_load.column_catalog(_existing(spark, args)).orderBy("table_name", "column_name"))
+
+
+def audit_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Account for every landed file in landing_audit and landing_findings, without loading any."""
+    job = LandingAudit(Warehouse(spark, args.warehouse), args.time_format, args.date_format)
+    _show(job.of_location(args.landing).groupBy("kind", "status").count().orderBy("kind", "status"))
+
+
+def audit_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the reported events that the warehouse no longer supports to stale_report_events."""
+    warehouse = _existing(spark, args)
+    with warehouse.change() as draft:
+        draft.replace(STALE_EVENTS, stale_events(warehouse, _rules(args)))
+    print(f"Found {draft.read(STALE_EVENTS).count()} stale events.")
+
+
+def restate_day(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply the corrected transactions of a loaded day from the feed, and show their effects."""
+    feed = Dataset(spark, args.data).read(schema.FEED_TRANSACTIONS)
+    effects = restate(_existing(spark, args), feed, args.day, args.load_time, _rules(args))
+    _deliver(effects, args.output)
+
+
+def export_owners(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append the cards whose owner's details changed since the last run to export_owner_changes."""
+    warehouse = _existing(spark, args)
+    snapshot = warehouse.snapshot()
+    sources = {table: snapshot.read(table) for table in export.EXPORTED_TABLES}
+    print(f"Exported {export.export_owner_changes(sources, warehouse).count()} cards.")
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -161,7 +224,7 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def summarize_ids(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the summary of stored ids, with which later loads find resends more cheaply."""
+    """Bring the summary of stored ids up to date now, so that the next large load needn't."""
     with _existing(spark, args).change() as draft:
         seen_ids.refresh_summary(draft)
 
@@ -188,16 +251,21 @@ _COMMANDS = {
     init: ("--warehouse",),
     adopt: ("--warehouse", "--data", "--loaded-through"),
     status: ("--warehouse", "--landing", "--output"),
-    load: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
+    load: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS, "--date-format"),
     load_feeds: ("--warehouse", "--data", "--day", "--load-time", *_LOAD_OPTIONS),
     ingest: _FILE_LOCATIONS,
     stream: ("job", "--warehouse", "--data", "--every"),
     retry: ("--warehouse",),
-    qa: ("--warehouse",),
+    restate_day: ("day", "--warehouse", "--data", "--load-time", "--official-labels", "--output"),
+    export_owners: ("--warehouse",),
+    qa: ("--warehouse", "--output"),
+    describe: ("--warehouse",),
     audit: ("--warehouse",),
+    audit_landing: ("--warehouse", "--landing", "--time-format", "--date-format"),
+    audit_report: ("--warehouse", "--official-labels"),
     reset: ("--warehouse",),
     restore: ("--archive", "--landing"),
-    replay: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS),
+    replay: (*_FILE_LOCATIONS, *_SOURCES, *_LOAD_OPTIONS, "--date-format"),
     compact: ("table", "--warehouse"),
     summarize_ids: ("--warehouse",),
     stale: ("--warehouse",),
@@ -229,12 +297,18 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(labels=OFFICIAL_LABELS if args.official_labels else {})
+
+
 def _options(args: argparse.Namespace) -> dict[str, Any]:
     return {
-        "rules": Rules(labels=OFFICIAL_LABELS if args.official_labels else {}),
+        "rules": _rules(args),
         "strict": args.strict,
         "inclusive": args.inclusive,
-        "time_format": args.time_format,
+        "time_formats": args.time_format,
+        "clock": datetime.now if args.real_time else None,
+        "keep_audit": args.keep_audit,
     }
 
 
@@ -266,4 +340,6 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+    """Print every row of a summary."""
+    with cached(rows):
+        rows.show(rows.count(), truncate=False)

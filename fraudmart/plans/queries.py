@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import end_of, end_of_day, midnight, wall_clock
 from fraudmart.operators import merge
 from fraudmart.operators.rows import stack
-from fraudmart.plans import control, dimensions, facts, maintenance, report, staging, strict
+from fraudmart.plans import control, dimensions, export, facts, maintenance, report, staging, strict
 from fraudmart.plans.daily import DailyLoad
 from fraudmart.plans.maintenance import sandbox
+from fraudmart.plans.restate import restate
 from fraudmart.quality.post_load import row_counts
 from fraudmart.session import concurrently
 from fraudmart.sources import extract, feeds
@@ -38,18 +40,27 @@ def feed_load(data: Dataset) -> DailyLoad:
     return DailyLoad(warehouse, FeedDeliveries.of(data), extract.read_sources(data))
 
 
+def sandbox_with_blacklist(data: Dataset) -> Warehouse:
+    """A sandbox of a dataset's stored tables, with every delivered listing in its blacklist."""
+    warehouse, listed = sandbox(data), delivered_blacklist(data).select(*schema.BLACKLIST.key)
+    with warehouse.change() as draft:
+        draft.replace(schema.BLACKLIST, listed.dropna().distinct())
+    return warehouse
+
+
 def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's size after creating what the warehouse lacks, and running that again."""
     warehouse = sandbox(Dataset(spark, data_dir))
     maintenance.initialize(warehouse)
     maintenance.initialize(warehouse)
-    return row_counts(warehouse.snapshot(), schema.WAREHOUSE_TABLES)
+    stored = Warehouse(spark, warehouse.root).snapshot()
+    return row_counts(stored, [stored.table(table.name) for table in schema.WAREHOUSE_TABLES])
 
 
 def daily_load(spark: SparkSession, data_dir: str, day: date = NEXT_DAY) -> DataFrame:
     """The fraud report after loading one day of the feeds."""
     job = feed_load(Dataset(spark, data_dir))
-    job.load(day)
+    job.load(day, even_if_incomplete=True)
     return job.warehouse.read(schema.REPORT)
 
 
@@ -60,6 +71,34 @@ def backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.warehouse.read(schema.REPORT)
 
 
+def load_audit(
+    spark: SparkSession, data_dir: str, first_load_time: datetime = datetime(2024, 4, 4, 9)
+) -> DataFrame:
+    """What each day's load did to each table, in a backfill whose clock gives a day ten minutes."""
+    times = (first_load_time + timedelta(minutes=10 * number) for number in count())
+    job = replace(feed_load(Dataset(spark, data_dir)), clock=lambda: next(times), keep_audit=True)
+    job.backfill()
+    return job.warehouse.read(schema.LOAD_AUDIT)
+
+
+def restate_day(spark: SparkSession, data_dir: str, day: date = LOADED_THROUGH) -> DataFrame:
+    """The transactions and rule hits that change when a loaded day's correction is applied."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox_with_blacklist(data)
+    with warehouse.change() as draft:
+        report.update_report(draft, end_of(LOADED_THROUGH))
+    return restate(warehouse, data.read(schema.FEED_TRANSACTIONS), day, NEXT_LOAD_TIME)
+
+
+def owner_change_export(
+    spark: SparkSession, data_dir: str, mark: datetime = datetime(2024, 3, 15, 1)
+) -> DataFrame:
+    """The current owner and validity of each card whose card, account or client changed lately."""
+    data = Dataset(spark, data_dir)
+    sources = {table: data.read(table) for table in export.EXPORTED_TABLES}
+    return export.export_owner_changes(sources, Warehouse.temporary(spark), mark)
+
+
 def backfill_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the fact after a backfill that dies on its second day and resumes."""
     job = feed_load(Dataset(spark, data_dir))
@@ -85,7 +124,7 @@ def strict_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's rows after a daily load, and after clearing what came from files."""
     job = feed_load(Dataset(spark, data_dir))
-    job.load(NEXT_DAY)
+    job.load(NEXT_DAY, even_if_incomplete=True)
     tables = [table for table in schema.WAREHOUSE_TABLES if table not in schema.STAGING]
     before = row_counts(job.warehouse.snapshot(), tables)
     maintenance.reset(job.warehouse)

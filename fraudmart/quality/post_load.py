@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from fraudmart import schema
 from fraudmart.functions.columns import any_of
 from fraudmart.operators import constraints
-from fraudmart.operators.rows import stack
+from fraudmart.operators.rows import literal_rows, stack
 from fraudmart.schema import BLACKLIST, DIMENSIONS, LEDGER, MARKS, REPORT, TRANSACTIONS, Table
 from fraudmart.storage.dataset import Tables
+from fraudmart.storage.warehouse import Warehouse
 
 COUNTED_TABLES = (*DIMENSIONS, TRANSACTIONS, BLACKLIST, REPORT)
 DUPLICATE_CHECKS = {
@@ -20,6 +21,10 @@ DUPLICATE_CHECKS = {
     "dup_passport_blacklist": BLACKLIST,
     "dup_rep_fraud": REPORT,
 }
+_DEFINED = (
+    "table_name string, column_name string, data_type string, in_key boolean, required boolean,"
+    " parent_table string"
+)
 
 
 def row_counts(warehouse: Tables, tables: Sequence[Table] = COUNTED_TABLES) -> DataFrame:
@@ -34,6 +39,35 @@ def row_counts(warehouse: Tables, tables: Sequence[Table] = COUNTED_TABLES) -> D
     )
 
 
+def column_catalog(warehouse: Warehouse) -> DataFrame:
+    """Each stored column's definition, and its numbers of nulls and distinct values.
+
+    Everything comes from storage. Staging and lineage columns are left out. Fails if one of the
+    warehouse's standard tables is absent.
+    """
+    snapshot = warehouse.snapshot()
+    names = dict.fromkeys([*(table.name for table in schema.WAREHOUSE_TABLES), *snapshot.folders])
+    tables = [table for table in map(snapshot.table, names) if not table.name.startswith("stg_")]
+    defined = [
+        (t.name, f.name, f.type, f.name in t.key, f.name in t.required, f.parent and f.parent.name)
+        for t in tables
+        for f in t.fields
+    ]
+    cells = stack(
+        snapshot.read(table)
+        .select(*(F.col(name).cast("string") for name in table.columns))
+        .unpivot([], None, "column_name", "value")
+        .withColumn("table_name", F.lit(table.name))
+        for table in tables
+    )
+    column = ["table_name", "column_name"]
+    figures = cells.groupBy(*column, "value").count().groupBy(*column).agg(
+        F.expr("sum(if(value IS NULL, count, 0)) AS null_rows"),
+        F.count("value").alias("distinct_values"),
+    )
+    return literal_rows(warehouse.spark, defined, _DEFINED).join(figures, column, "left").fillna(0)
+
+
 def duplicate_counts(warehouse: Tables) -> DataFrame:
     """How many keys occur more than once in each fact and in the report. All should be 0."""
     return stack(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,17 @@ from pyspark.sql import functions as F
 
 from fraudmart import schema
 from fraudmart.operators.rows import stack
-from fraudmart.plans.maintenance import STORED_TABLES
+from fraudmart.plans import maintenance
 from fraudmart.plans.queries import MARK, feed_load
-from fraudmart.quality import inputs, post_load, reconcile
+from fraudmart.quality import inputs, post_load, reconcile, stale
+from fraudmart.quality.landed import LandingAudit
 from fraudmart.schema import Field, Table
 from fraudmart.sources import extract, feeds
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 _VIOLATION = (Field("table_name"), Field("column_names"), Field("record"))
 MISSING_VALUES = Table("rows_missing_values", _VIOLATION)
 TOO_WIDE = Table("rows_too_wide", _VIOLATION)
@@ -35,9 +39,15 @@ UNMATCHED = Table(
 )
 
 
+def _review_area(spark: SparkSession, location: str | None) -> Warehouse:
+    """The warehouse at a location, or a new one in the scratch folder. Its place is logged."""
+    warehouse = Warehouse(spark, location) if location else Warehouse.temporary(spark)
+    log.info("the rows for review go to the warehouse at %s", warehouse.root)
+    return warehouse
+
+
 def _store(table: Table, rows: DataFrame, location: str | None) -> DataFrame:
-    spark = rows.sparkSession
-    with (Warehouse(spark, location) if location else Warehouse.temporary(spark)).change() as draft:
+    with _review_area(rows.sparkSession, location).change() as draft:
         return draft.replace(table, rows).read(table)
 
 
@@ -55,15 +65,39 @@ def qa_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(
     spark: SparkSession, data_dir: str, day: date = date(2024, 3, 31)
 ) -> DataFrame:
-    """What loading one day of the feeds sets aside, by table and reason."""
+    """What one day's load sets aside, by table and reason, once the earlier days are loaded."""
     job = feed_load(Dataset(spark, data_dir))
-    job.load(day)
-    return post_load.quarantine_counts(job.warehouse.snapshot())
+    job.backfill(before=day)
+    earlier = job.warehouse.snapshot()
+    job.load(day, even_if_incomplete=True)
+    return post_load.quarantine_counts(job.warehouse.snapshot().minus(earlier))
+
+
+def stale_report_events(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None
+) -> DataFrame:
+    """The events that a backfill reported but no longer supports, as stored in ``warehouse``."""
+    job = feed_load(Dataset(spark, data_dir))
+    job.backfill()
+    return _store(stale.STALE_EVENTS, stale.stale_events(job.warehouse), warehouse)
+
+
+def landing_audit(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each landed file's status and counts of records. The findings go to ``warehouse``."""
+    audit = LandingAudit(_review_area(spark, warehouse), ["dd.MM.yyyy HH:mm"], ["dd.MM.yyyy"])
+    return audit.of_table(Dataset(spark, data_dir).read(schema.RAW_FILES))
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of a new warehouse as stored, with its nulls and distinct values."""
+    created = maintenance.sandbox(Dataset(spark, data_dir))
+    maintenance.initialize(created)
+    return post_load.column_catalog(Warehouse(spark, created.root))
 
 
 def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each declared key, parent link, required column and width."""
-    return post_load.constraint_violations(Dataset(spark, data_dir), STORED_TABLES)
+    return post_load.constraint_violations(Dataset(spark, data_dir), maintenance.STORED_TABLES)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +153,7 @@ def resent_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored successes that differ only in their ids, and the money charged too much."""
+    """The stored successes that repeat another under a new id, and the money to put right."""
     return reconcile.repeated_charges(Dataset(spark, data_dir).read(schema.TRANSACTIONS))
 
 

@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from fraudmart.fraud.rules import SUCCEEDED
 from fraudmart.functions.columns import first_label, money_total, not_null
 from fraudmart.operators.rows import stack
+from fraudmart.operators.selective import selective_lookup
 from fraudmart.operators.skew import Skew
 from fraudmart.plans import facts
 from fraudmart.schema import TRANSACTIONS, Table
 from fraudmart.sources.extract import Extraction
+from fraudmart.storage.scratch import materialize
+
+# The operations that take money from a card's account, and those that add to it.
+DEBIT_TYPES = ("PAYMENT", "WITHDRAW", "TRANSFER")
+CREDIT_TYPES = ("DEPOSIT", "REFUND")
 
 
 def row_accounts(
@@ -29,7 +35,8 @@ def row_accounts(
         F.expr("count_if(reason IS NULL AND unknown IS NOT NULL) AS unmatched"),
     )
     matched = checked.where("reason IS NULL AND unknown IS NULL")
-    new = facts.new_transactions(matched, facts.stored_again(stored, cleaned))
+    resent = facts.stored_again(stored, cleaned.where("reason IS NULL"))
+    new = facts.new_transactions(matched, resent)
     totals = stack([received, new.select("file_dt", "trans_id", "amt")]).groupBy("file_dt").agg(
         *(F.sum(name).alias(name) for name in ("received", "quarantined", "unmatched")),
         F.count("trans_id").alias("loaded"),
@@ -76,8 +83,8 @@ def _stored_or_coming(stored: DataFrame, coming: DataFrame, key: str) -> DataFra
 def conflicting_ids(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
     """The ids that were validly delivered or stored with more than one content."""
     # Stored ids are unique, so only those that were delivered again can have two versions.
-    resent = facts.stored_again(stored, cleaned).withColumn("stored", F.lit(True))
-    pooled = stack([cleaned.where("reason IS NULL"), resent])
+    valid = cleaned.where("reason IS NULL")
+    pooled = stack([valid, facts.stored_again(stored, valid).withColumn("stored", F.lit(True))])
     versions = pooled.groupBy(*TRANSACTIONS.columns).agg(
         F.count("*").alias("copies"), F.count("stored").alias("stored_copies")
     )
@@ -92,14 +99,32 @@ def conflicting_ids(cleaned: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def repeated_charges(transactions: DataFrame) -> DataFrame:
-    """Groups of timed successes that are equal in all but their id, and the money charged too much.
+    """Each timed success that repeats another in all but its id, beside the least id, which stays.
 
-    The fact's key can't catch a charge that is sent again under a new id.
+    The fact's key can't catch a transaction that is sent again under a new id. Reversing a repeat
+    pays the client back ``overcharged_amt``, or takes back ``overcredited_amt``. If the operation
+    type doesn't tell the ``direction``, both are null.
     """
     content = [name for name in TRANSACTIONS.attributes if name != "oper_result"]
-    charges = transactions.where(SUCCEEDED).where(not_null("trans_date", "card_num", "amt"))
-    groups = charges.groupBy(*content).agg(F.count("*").alias("charges")).where("charges > 1")
-    return groups.withColumn("surplus_amt", F.expr("CAST(amt * (charges - 1) AS decimal(28,2))"))
+    successes = transactions.where(SUCCEEDED).where(not_null("trans_date", "card_num", "amt"))
+    successes = successes.select("trans_id", F.struct(*content).alias("content"))
+    ids = successes.groupBy("content").agg(
+        F.min("trans_id").alias("kept_trans_id"), F.count("*").alias("copies")
+    )
+    groups = materialize(ids.where("copies > 1"), "repeated-charges")
+    repeats = selective_lookup(successes, groups, "content", row_id="trans_id")
+
+    kind, size = F.col("content.oper_type"), F.abs("content.amt")
+    is_credit = kind.isin(*CREDIT_TYPES) | (kind.isin(*DEBIT_TYPES) & (F.col("content.amt") < 0))
+    is_debit = kind.isin(*DEBIT_TYPES) & ~is_credit
+    return repeats.where("trans_id != kept_trans_id").select(
+        "trans_id",
+        "kept_trans_id",
+        "content.*",
+        first_label({"debit": is_debit, "credit": is_credit}, "unknown").alias("direction"),
+        F.when(is_debit, size).when(is_credit, 0).alias("overcharged_amt"),
+        F.when(is_credit, size).when(is_debit, 0).alias("overcredited_amt"),
+    )
 
 
 def delivery_lags(cleaned: DataFrame) -> DataFrame:

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PythonException
 
 from fraudmart import schema
 from fraudmart.catalog import QUERIES
 from fraudmart.cli import main
 from fraudmart.plain_sql import statement_for
-from fraudmart.plans import landed
+from fraudmart.plans import control, landed, maintenance
+from fraudmart.plans.daily import DailyLoad
 from fraudmart.sources.deliveries import FileDeliveries
 from fraudmart.sources.landing import LandingArea
 from fraudmart.sources.manifest import KINDS
 from fraudmart.storage.warehouse import Warehouse
 from tests.support.files import HEADER, as_feeds, land, listing, raw_file, workbook
-from tests.support.tables import assert_matches_sql, bag, read_dataset_table
+from tests.support.tables import assert_matches_sql, bag, read_dataset_table, write_dataset
 
 LOADED_DAYS = re.compile(
     r".*/(transactions_{0}\.txt|(terminals|passport_blacklist)_{0}\.xlsx)".format(
@@ -92,10 +94,61 @@ def test_a_day_is_not_loaded_without_a_file_that_was_listed(spark, tmp_path):
     land(tmp_path, day_with_an_empty_blacklist("01022024"))
     deliveries = FileDeliveries(LandingArea(spark, str(tmp_path)), "unused")
     (tmp_path / "terminals_01022024.xlsx").rename(tmp_path / "withdrawn.xlsx")
-    with pytest.raises(FileNotFoundError, match="terminals_01022024.xlsx"):
+    with pytest.raises(PythonException, match="FileNotFoundError.*terminals_01022024.xlsx"):
         deliveries.delivery(date(2024, 2, 1))
 
 
+def test_the_files_of_an_incomplete_day_are_never_opened(spark, tmp_path):
+    incomplete = day_with_an_empty_blacklist("02022024")[:2]
+    landing = land(tmp_path / "landing", day_with_an_empty_blacklist("01022024") + incomplete)
+    deliveries = FileDeliveries(LandingArea(spark, landing), str(tmp_path / "archive"))
+    # Now that they are listed under other names, opening one of them would be an error.
+    for file in (tmp_path / "landing").glob("*_02022024.*"):
+        file.rename(file.with_stem("set aside"))
+    job = DailyLoad(Warehouse.temporary(spark), deliveries, rules=None)
+    assert job.backfill() == [date(2024, 2, 1)]
+
+
+def test_any_folder_is_loaded_with_further_formats_on_the_real_clock(spark, tmp_path):
+    lines = [HEADER, "1;01.02.2024 10:00;5;C1;PAYMENT;SUCCESS;T1", HEADER]
+    contents = (
+        "\n".join(lines),
+        workbook([schema.FEED_TERMINALS.columns, ["T1"]]),
+        workbook([["passport", "date"], ["P1", "31/01/2024"]]),
+    )
+    files = [raw_file("_branch/.in", k.file_name("01022024"), c) for k, c in zip(KINDS, contents)]
+    locations = {
+        "landing": land(tmp_path / "landing", files),
+        "archive": tmp_path / "archive",
+        "warehouse": tmp_path / "warehouse",
+        "sources": write_dataset(tmp_path / "sources", {schema.SRC_CARDS: [{"card_num": "C1"}]}),
+    }
+    options = ["--time-format=dd.MM.yyyy HH:mm", "--date-format=dd/MM/yyyy", "--real-time"]
+    started = datetime.now()
+    assert main(["load", *(f"--{name}={path}" for name, path in locations.items()), *options]) == 0
+
+    stored = Warehouse(spark, str(locations["warehouse"])).snapshot()
+    assert stored.read(schema.TRANSACTIONS).first().trans_date == datetime(2024, 2, 1, 10)
+    assert stored.read(schema.BLACKLIST).first().entry_dt == date(2024, 1, 31)
+    assert stored.read(schema.QUARANTINE[schema.STG_TRANSACTIONS]).first().bad_amount == "amount"
+    assert started < stored.read(schema.LEDGER).first().processed_dt < datetime.now()
+    assert (len(listing(locations["landing"])), len(listing(locations["archive"]))) == (0, 3)
+
+
+def test_the_checks_are_shown_whole_however_long_the_ledger_is(spark, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    maintenance.initialize(warehouse)
+    with warehouse.change() as draft:
+        days = {f"{number:08d}": control.SUCCESS for number in range(1_100)}
+        control.set_statuses(draft, days, datetime(2024, 1, 1))
+    assert main(["qa", f"--warehouse={warehouse.root}"]) == 0
+    shown = capsys.readouterr().out
+    sections = ("duplicates", "file_loads", "latest_report_dt", "row_counts", "source_marks")
+    assert [shown.count(f"|{name}") for name in sections] == [3, 1_100, 1, 7, 3]
+    assert main(["qa", f"--warehouse={warehouse.root}", f"--output={tmp_path}/qa"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/qa/checks").count() == 1_114
+
+
 def test_a_strict_failure_sets_the_exit_status(spark, awkward, tmp_path, capsys):
     locations = [f"--warehouse={tmp_path}", f"--data={awkward}"]
     assert main(["adopt", *locations, "--loaded-through=2024-03-28"]) == 0
@@ -116,6 +169,9 @@ def test_inspecting_and_maintaining_a_warehouse(spark, awkward, tmp_path, capsys
     output_of("stream", "terminals", f"--data={awkward}")
     assert "|T13 " in output_of("sql", "SELECT terminal_id FROM dwh_dim_terminals")
     output_of("summarize-ids")
+    assert re.search(r"dwh_dim_cards +\|card_num +\|string .*\|24 ", output_of("describe"))
+    assert "Exported 24" in output_of("export-owners")
+    assert "Found 0 stale" in output_of("audit-report")
     assert "Recovered 0" in output_of("retry")
     assert "dwh_fact_transactions" in output_of("reset")
     with pytest.raises(LookupError, match="all three feeds"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -12,13 +12,14 @@ from fraudmart import schema
 from fraudmart.catalog import QUERIES
 from fraudmart.plain_sql import statement_for
 from fraudmart.plans import facts, queries, report
+from fraudmart.plans.restate import restate
 from fraudmart.plans.validation import InvalidDay
 from fraudmart.quality import post_load
 from fraudmart.quality.queries import quarantine_summary
-from fraudmart.settings import RESCORE_ALL_ROWS
+from fraudmart.quality.stale import stale_events
 from fraudmart.storage.dataset import Dataset
 from tests.support.awkward import DAYS
-from tests.support.tables import assert_matches_sql, bag, transaction, write_dataset
+from tests.support.tables import START, assert_matches_sql, bag, run_sql, transaction, write_dataset
 
 DAY = date(2024, 3, 29)
 
@@ -27,7 +28,7 @@ def test_a_backfill_that_crashes_ends_like_one_that_does_not(
     spark, awkward, as_if_large, monkeypatch, caplog
 ):
     caplog.set_level(logging.INFO, "fraudmart")
-    job = queries.feed_load(Dataset(spark, awkward))
+    job = replace(queries.feed_load(Dataset(spark, awkward)), keep_audit=True)
     assert job.pending_days() == [DAYS[1], DAYS[3], DAYS[4]]
 
     def assert_stored(result, query):
@@ -44,6 +45,7 @@ def test_a_backfill_that_crashes_ends_like_one_that_does_not(
     assert job.pending_days() == [DAYS[3], DAYS[4]]
     assert job.warehouse.read(schema.TRANSACTIONS).where(f"file_dt > '{DAYS[1]}'").isEmpty()
     assert_stored(job.warehouse.read(schema.REPORT), "daily_load")
+    assert {row.file_dt for row in job.warehouse.read(schema.LOAD_AUDIT).collect()} == {DAYS[1]}
     assert "0 invalid transactions, 11 terminals, 5 blacklist entries" in caplog.text
 
     assert job.backfill() == [DAYS[3], DAYS[4]]
@@ -51,6 +53,10 @@ def test_a_backfill_that_crashes_ends_like_one_that_does_not(
     assert_stored(finished.read(schema.REPORT), "backfill")
     assert_stored(finished.read(schema.TRANSACTIONS), "backfill_restart")
     assert_stored(post_load.summary(finished), "qa_report")
+    assert_stored(stale_events(job.warehouse), "stale_report_events")
+    _, trail = run_sql(awkward, statement_for(queries.load_audit))
+    audited = finished.read(schema.LOAD_AUDIT).drop("loaded_at")
+    assert bag(audited) == bag((day, table, *counts) for day, table, _, *counts in trail)
 
     assert job.backfill() == [] and not job.load(DAYS[3])
     assert job.warehouse.snapshot() == finished
@@ -72,8 +78,7 @@ def small_bank(spark, folder, inputs):
     return Dataset(spark, write_dataset(folder, stored | inputs))
 
 
-def test_each_kind_of_change_reaches_back_into_history(spark, tmp_path, configure):
-    configure({RESCORE_ALL_ROWS.name: 0})
+def test_each_kind_of_change_reaches_back_into_history(spark, tmp_path):
     moved, listed, ended = (date(2024, 4, day) for day in (1, 2, 3))
     march = date(2024, 3, 1)
     inputs = {
@@ -85,8 +90,8 @@ def test_each_kind_of_change_reaches_back_into_history(spark, tmp_path, configur
     }
     job = queries.feed_load(small_bank(spark, tmp_path, inputs))
     for day in (DAY, moved, listed):
-        replace(job, sources=None).load(day)
-    job.load(ended, load_time=datetime(2024, 4, 4, 12))
+        replace(job, sources=None).load(day, even_if_incomplete=True)
+    job.load(ended, load_time=datetime(2024, 4, 4, 12), even_if_incomplete=True)
 
     events = job.warehouse.read(schema.REPORT).groupBy("event_type", "report_dt").count()
     assert bag(events) == bag(
@@ -142,7 +147,7 @@ def test_a_strict_load_names_the_rows_and_publishes_nothing(spark, tmp_path, inp
     job = replace(queries.feed_load(small_bank(spark, tmp_path, inputs)), strict=True, rules=None)
     before = job.warehouse.snapshot()
     with pytest.raises(InvalidDay) as failure:
-        job.load(DAY)
+        job.load(DAY, even_if_incomplete=True)
     assert [row.reason for row in failure.value.rows.collect()] == reasons
     assert job.warehouse.snapshot() == before
 
@@ -154,9 +159,96 @@ def test_a_retry_loads_what_can_be_matched_and_keeps_the_rest(spark, tmp_path):
         schema.FEED_TERMINALS: [{"file_dt": next_day, "terminal_id": "T3"}],
     }
     job = replace(queries.feed_load(small_bank(spark, tmp_path, inputs)), sources=None, rules=None)
-    assert job.load(DAY) and job.load(next_day)
+    assert all(job.load(day, even_if_incomplete=True) for day in (DAY, next_day))
     for recovered in ([("1", DAY)], []):
         with job.warehouse.change() as draft:
             assert bag(facts.retry_unmatched(draft).select("trans_id", "file_dt")) == bag(recovered)
         held = job.warehouse.read(schema.QUARANTINE[schema.TRANSACTIONS])
         assert bag(held.select("trans_id", "reason")) == bag([("2", "unknown_terminal")])
+
+
+def complete_days(cities):
+    """For each day a full delivery, in which the terminal T1 is in the given city."""
+    return {
+        schema.FEED_TRANSACTIONS: [delivered(str(day), day=day, amount="x") for day in cities],
+        schema.FEED_BLACKLIST: [{"file_dt": d, "passport": "P9", "entry_dt": d} for d in cities],
+        schema.FEED_TERMINALS: [
+            {"file_dt": day, "terminal_id": "T1", "terminal_city": city}
+            for day, city in cities.items()
+        ],
+    }
+
+
+def test_a_day_that_was_not_fully_delivered_is_not_recorded(spark, tmp_path):
+    data = small_bank(spark, tmp_path, {schema.FEED_TRANSACTIONS: [delivered("1")]})
+    job = queries.feed_load(data)
+    before = job.warehouse.snapshot()
+    for day in (DAY, date(2024, 5, 5)):
+        with pytest.raises(LookupError, match="isn't in all three feeds"):
+            job.load(day)
+    assert job.warehouse.snapshot() == before
+
+
+def test_a_summary_counts_only_its_own_day(spark, tmp_path):
+    days = dict.fromkeys((DAY + timedelta(days=n) for n in range(3)), "Тверь")
+    folder = small_bank(spark, tmp_path, complete_days(days)).folder
+    expected = [("quarantine_stg_transactions", "bad_amount", 1)]
+    assert bag(quarantine_summary(spark, folder, DAY + timedelta(days=1))) == bag(expected)
+
+
+def test_loads_on_a_clock_while_a_terminal_moves_back_and_forth(spark, tmp_path):
+    cities = ["Орёл", "Тверь", "Орёл", "Тверь", "Тверь"]
+    inputs = complete_days({DAY + timedelta(days=n): city for n, city in enumerate(cities)})
+    times = [datetime(2025, 1, 1, hour) for hour in range(5)]
+    job = queries.feed_load(small_bank(spark, tmp_path, inputs))
+    job = replace(job, clock=iter(times).__next__)
+    job.backfill(before=DAY + timedelta(days=4))
+    before_last = job.warehouse.snapshot()
+    job.backfill()
+
+    stored = job.warehouse.snapshot()
+    assert not stored.minus(before_last).has_files(schema.TERMINALS), "nothing changed in it"
+    assert stored.read(schema.TERMINALS).where("terminal_id = 'T1'").first().update_dt == times[3]
+    assert {row.processed_dt for row in stored.read(schema.MARKS).collect()} == {times[4]}
+    assert {row.processed_dt for row in stored.read(schema.LEDGER).collect()} > set(times)
+    event = (START + timedelta(seconds=60), "P1", "", None, "city", times[0])
+    assert bag(stale_events(job.warehouse)) == bag([(*event, times[3])])
+
+
+def test_restating_a_day_corrects_adds_and_rescores(spark, tmp_path):
+    first, second = (START + timedelta(seconds=seconds) for seconds in (0, 60))
+    inputs = {
+        schema.TERMINALS: [
+            {"terminal_id": name, "terminal_city": city}
+            for name, city in [("T1", "Тверь"), ("T2", "Тверь"), ("T3", "Орёл")]
+        ],
+        schema.FEED_TRANSACTIONS: [
+            delivered("old1", terminal="T3", amount="7") | {"transaction_date": str(first)},
+            delivered("old2", terminal="T2", amount="10") | {"transaction_date": str(second)},
+            delivered("new", amount="2"),
+            delivered("new", amount="3"),
+            *[delivered("bad", amount="x"), delivered("lost", card="C9")] * 2,
+            delivered("another day", day=date(2024, 3, 30)),
+        ],
+    }
+    data = small_bank(spark, tmp_path, inputs)
+    warehouse, feed = queries.sandbox_with_blacklist(data), data.read(schema.FEED_TRANSACTIONS)
+    with warehouse.change() as draft:
+        untouched = draft.read(schema.TRANSACTIONS).limit(1).replace({"old1": "x", "C1": "C7"})
+        untouched = draft.append(schema.TRANSACTIONS, untouched)
+
+    assert bag(restate(warehouse, feed, DAY)) == bag(
+        [
+            ("old1", "corrected", "C1", first, 10, 7, None, None),
+            ("old2", "rescored", "C1", second, 10, 10, None, "city"),
+            ("new", "added", "C1", datetime(2024, 3, 29, 10), None, 2, None, None),
+        ]
+    )
+    restated = warehouse.snapshot()
+    amounts = restated.read(schema.TRANSACTIONS).select("trans_id", "amt")
+    assert bag(amounts) == bag([("old1", 7), ("old2", 10), ("new", 2), ("x", 10)])
+    assert not untouched.minus(restated).has_files(schema.TRANSACTIONS)
+    assert bag(restated.read(schema.REPORT).select("event_dt")) == bag([(second,)])
+    held = post_load.quarantine_counts(restated).drop("table_name")
+    assert bag(held) == bag([("bad_amount", 2), ("unknown_card", 2)])
+    assert restate(warehouse, feed, DAY).isEmpty() and warehouse.snapshot() == restated

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from fraudmart import schema
 from fraudmart.functions.times import end_of_day, wall_clock
-from fraudmart.plans import control, dimensions, facts, staging
+from fraudmart.plans import control, dimensions, export, facts, staging
 from fraudmart.plans.maintenance import sandbox
 from fraudmart.sources import extract, feeds
 from fraudmart.sources.extract import CARD_SOURCE
@@ -48,6 +48,44 @@ def test_what_is_staged_and_where_the_mark_goes(spark, dates, inclusive, taken,
     assert control.marks(draft)["cards"] == datetime(2024, 3, next_mark)
 
 
+def test_a_change_later_on_the_day_of_the_mark_is_extracted(spark, tmp_path):
+    mark = datetime(2024, 3, 31, 2, 30)
+    times = {"before": mark.replace(hour=1), "on": mark, "after": mark.replace(minute=45)}
+    cards = spark.createDataFrame(
+        [(name, "A1", date(2024, 1, 1), time) for name, time in times.items()],
+        "card_num string, account string, create_dt date, update_dt timestamp_ntz",
+    )
+    cards.write.parquet(f"{tmp_path}/src_cards.parquet")
+    draft = Warehouse.temporary(spark).draft()
+    control.set_marks(draft, {"cards": mark}, mark)
+    sources = extract.read_sources(Dataset(spark, str(tmp_path)), [CARD_SOURCE])
+    for taken in (["after"], []):
+        staging.stage_sources(draft, sources, mark)
+        assert [row.card_num for row in draft.read(schema.STG_CARDS).collect()] == taken
+        assert control.marks(draft)["cards"] == times["after"]
+
+
+def test_an_export_follows_links_and_sends_each_change_once(spark):
+    mark, later = datetime(2024, 3, 15, 1), datetime(2024, 3, 15, 9)
+    cards = [("C1", "A1", None), ("C2", "A2", mark), ("C3", "A9", later), ("C4", None, None)]
+    rows = {
+        schema.CARDS: [dict(zip(("card_num", "account_num", "update_dt"), c)) for c in cards],
+        schema.ACCOUNTS: [{"account_num": "A1", "client": "K1"}, {"account_num": "A2"}],
+    }
+    sources = {table: frame(spark, table, own) for table, own in rows.items()}
+    dated = [{"client_id": "K1", "phone": "7", "create_dt": march(16)}]
+    sources[schema.CLIENTS] = frame(spark, schema.SRC_CLIENTS, dated)
+    target = Warehouse.temporary(spark)
+    assert bag(export.export_owner_changes(sources, target, mark)) == bag(
+        [
+            ("C1", "A1", None, "K1", None, None, "7", datetime(2024, 3, 16)),
+            ("C3", "A9", None, None, None, None, None, later),
+        ]
+    )
+    assert dict(target.read(export.EXPORT_MARKS).collect())[schema.CARDS.name] == later
+    assert export.export_owner_changes(sources, target, mark).isEmpty()
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="src_clients"):
         extract.read_sources(Dataset(spark, str(tmp_path)))

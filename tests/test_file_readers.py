@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -9,9 +10,12 @@ import pytest
 from fraudmart import schema
 from fraudmart.plain_sql import statement_for
 from fraudmart.plans.queries import stage_transactions
+from fraudmart.quality.landed import FINDINGS, LandingAudit
+from fraudmart.quality.queries import landing_audit
 from fraudmart.sources import delimited, manifest, queries, workbooks
 from fraudmart.sources.landing import LandingArea
-from tests.support.files import Raw, delivered_rows, land, raw_file, workbook
+from fraudmart.storage.warehouse import Warehouse
+from tests.support.files import HEADER, Raw, delivered_rows, land, listing, raw_file, workbook
 from tests.support.tables import bag, frame, read_dataset_table, run_sql, write_dataset
 
 TEXT_FILES = {
@@ -24,6 +28,8 @@ TEXT_FILES = {
     "blank first line": ("\n\r\na;b\n1;2", [("1", "2")]),
     "a+b 100%/nested=1": ("a;b\n1;x\ry\n", [("1", "x\ry")]),
     "": ("a;b\nЯ;😀\n", [("Я", "😀")]),
+    "_not/.hidden": ("a;b\n1;2\n", [("1", "2")]),
+    "header again": ("a;b\n1;2\na;b\n3;4\n", [("1", "2"), ("a", "b"), ("3", "4")]),
     "header only": ("a;b\n", []),
     "large": (
         "b;a\n" + "".join(f"{n};x\n" for n in range(3000)), [("x", str(n)) for n in range(3000)]
@@ -34,26 +40,37 @@ REFUSED_TEXT_FILES = {
     "commas": ("a,b\n1,2\n", "bad_header"),
     "binary": (bytes(range(128, 256)), "bad_header"),
     "blank": ("\r\n", "empty"),
+    "no bytes": ("", "empty"),
 }
 
 
-@pytest.mark.parametrize("held_in", ["table", "landing area"])
-def test_delimited_files(spark, tmp_path, configure, held_in):
-    configure({"spark.sql.files.maxPartitionBytes": 4096})
+def contents(spark, files):
+    return frame(spark, schema.RAW_FILES, files).select("folder", "file_name", "content")
+
+
+@pytest.mark.parametrize(
+    ("held_in", "piece_bytes"), [("table", None), ("landing area", 4096), ("landing area", 3)]
+)
+def test_delimited_files(spark, tmp_path, held_in, piece_bytes):
     cases = (TEXT_FILES | REFUSED_TEXT_FILES).items()
     files = [raw_file(folder, "transactions_01022024.txt", text) for folder, (text, _) in cases]
     if held_in == "table":
-        outcome = delimited.read_contents(frame(spark, schema.RAW_FILES, files), ["a", "b"], 4096)
+        outcome = delimited.read_contents(contents(spark, files), ["a", "b"])
     else:
         area = LandingArea(spark, f"file:{land(tmp_path / 'in box', files)}//plain/..")
-        outcome = area.read_delimited(
-            area.contents(), area.transaction_lines(spark.read), ["a", "b"]
-        )
+        outcome = area.read_delimited(area.list_files(), ["a", "b"], piece_bytes).together()
 
-    expected = [(folder, *row) for folder, (_, rows) in TEXT_FILES.items() for row in rows]
-    assert bag(outcome.rows.drop("file_name")) == bag(expected)
-    refused = [(folder, reason) for folder, (_, reason) in REFUSED_TEXT_FILES.items()]
-    assert bag(outcome.refused_files.drop("file_name")) == bag(refused)
+    expected = [(folder, *row, None) for folder, (_, rows) in TEXT_FILES.items() for row in rows]
+    refused = [(folder, None, None, reason) for folder, (_, reason) in REFUSED_TEXT_FILES.items()]
+    assert bag(outcome.drop("file_name")) == bag(expected + refused)
+
+
+def test_lines_are_read_once_and_never_shuffled(spark, tmp_path, data_root, plan_of):
+    area = LandingArea(spark, str(tmp_path))
+    plan = plan_of(area.read_delimited(area.list_files(), ["a"]).rows, "simple")
+    assert "Exchange" not in plan[: plan.index("MapInArrow")] and "Join" not in plan
+    raw_files = spark.read.parquet(f"{data_root}/sf0.001/raw_files.parquet")
+    assert plan_of(delimited.read_contents(raw_files, ["a"]), "simple").count("FileScan") == 1
 
 
 def test_blacklist_workbooks(spark):
@@ -76,10 +93,10 @@ def test_blacklist_workbooks(spark):
         "header too low": workbook([None, *rows], shared),
         "padded header": workbook([["date ", "passport"], [1, "a"]]),
     }
-    files = frame(spark, schema.RAW_FILES, [raw_file(k, "b.xlsx", v) for k, v in books.items()])
+    files = contents(spark, [raw_file(k, "b.xlsx", v) for k, v in books.items()])
     outcome = workbooks.read_blacklist_workbooks(files)
 
-    assert bag(outcome.rows.drop("file_name")) == bag(
+    assert bag(outcome.rows.drop("file_name", "is_usual")) == bag(
         [
             ("good", 2, "12 34", date(2024, 1, 1)),
             ("good", 4, "4510123456", date(2024, 2, 29)),
@@ -94,6 +111,40 @@ def test_blacklist_workbooks(spark):
     }
 
 
+@pytest.mark.parametrize("held_in", ["table", "landing area"])
+def test_an_audit_accounts_for_every_daily_file(spark, tmp_path, held_in):
+    texts, terminals, blacklists = (kind.file_name("31022024") for kind in manifest.KINDS)
+    times = ["2024-02-01 10:00:00", "31.03.2024 02:30", "1.2.2024 10:00", "01.02.0000 10:00", ""]
+    lines = [HEADER, *(f"1;{time};5" for time in times), HEADER, ";01.02.2024 10:00"]
+    days = [45292, "2024-02-01", " 01.02.2024 ", "30.02.2024"]
+    listings = [["passport", "date"], *(["P", day] for day in days), [None, days[2]], [" ", "x"]]
+    places = [schema.FEED_TERMINALS.columns, ["T1"], [" ", "POS"], ["T3", "POS", "Я" * 65], [" "]]
+    expected = {
+        ("_a", texts, "\n".join(lines)): ("ok", 7, 2, 2, 4),
+        ("b", texts, HEADER): ("ok", 0, 0, 0, 0),
+        ("c", texts, "\r\n"): ("bad_header", 0, 0, 0, 0),
+        ("d", texts, ""): ("empty", 0, 0, 0, 0),
+        ("e", terminals, workbook(places)): ("ok", 3, 2, 0, 0),
+        ("f", terminals, workbook(listings)): ("bad_header", 0, 0, 0, 0),
+        ("g", blacklists, workbook(listings)): ("ok", 5, 2, 2, 1),
+        ("h", blacklists, workbook(listings)[:-40]): ("unreadable", 0, 0, 0, 0),
+        ("i", blacklists, ""): ("empty", 0, 0, 0, 0),
+    }
+    files = [raw_file(*file) for file in expected] + [raw_file("j", "notes.txt", "stray")]
+    audit = LandingAudit(Warehouse.temporary(spark), ["dd.MM.yyyy HH:mm"], ["dd.MM.yyyy"])
+    landed = listing(land(tmp_path, files))
+    if held_in == "table":
+        found = audit.of_table(frame(spark, schema.RAW_FILES, files))
+    else:
+        found = audit.of_location(str(tmp_path))
+
+    counted = found.drop("file_id", "kind", "file_token")
+    assert bag(counted) == bag((file[0], *outcome) for file, outcome in expected.items())
+    findings = audit.warehouse.read(FINDINGS)
+    assert findings.count() == 11 and findings.dropna().count() == 6
+    assert listing(tmp_path) == landed
+
+
 def test_which_files_count_and_which_days_are_pending(spark):
     def day(folder, token, kinds=manifest.KINDS):
         return [raw_file(folder, kind.file_name(token), "") for kind in kinds]
@@ -148,3 +199,18 @@ def test_sample_workbooks(spark, sample, query, table):
     columns = ["folder", "file_token", "row_no", *table.columns]
     expected = [[row[name] for name in columns] for row in feeds[table]]
     assert expected and bag(query(spark, folder)) == bag(expected)
+
+
+def test_the_audit_of_the_sample_counts_the_records_of_a_plain_reader(spark, sample):
+    folder, feeds = sample
+    expected = Counter(
+        (row["folder"], kind.name, row["file_token"])
+        for kind, rows in zip(manifest.KINDS, feeds.values())
+        for row in rows
+    )
+    audit = landing_audit(spark, folder).collect()
+    assert len(audit) == queries.file_manifest(spark, folder).count()
+    for row in audit:
+        # The plain reader knows no further format, and passes over a listing with only such a date.
+        leeway = row.other_format if row.kind == manifest.BLACKLIST_FILES.name else 0
+        assert 0 <= row.records - expected[row[1:4]] <= leeway

@@ -13,6 +13,7 @@ from tests.support.tables import AS_IF_LARGE, assert_matches_sql
 STATED = [name for name, query in QUERIES.items() if statement_for(query)]
 # Each of these runs whole daily loads. On awkward data, test_daily_load.py checks one shared run.
 WHOLE_LOADS = {"daily_load", "backfill", "backfill_restart", "reset_warehouse", "qa_report"}
+WHOLE_LOADS |= {"load_audit", "stale_report_events"}
 # On awkward data, test_streaming.py feeds the streams in several batches.
 STREAMS = {name for name in STATED if name.startswith("stream_")}
 CASES = [("sample", name) for name in STATED]

@@ -6,13 +6,15 @@ import pytest
 
 from fraudmart import schema
 from fraudmart.plans import control, maintenance
+from fraudmart.plans.queries import init_warehouse
 from fraudmart.quality import post_load
+from fraudmart.quality.queries import warehouse_catalog
 from fraudmart.schema import BLACKLIST, LEDGER, MARKS, QUARANTINE, TRANSACTIONS
 from fraudmart.storage.dataset import Dataset
 from fraudmart.storage.scratch import SHARED_FOLDER_SETTING, materialize
-from fraudmart.storage.warehouse import Warehouse
+from fraudmart.storage.warehouse import Draft, Warehouse
 from tests.support.files import listing
-from tests.support.tables import bag, frame, transaction
+from tests.support.tables import bag, frame, read_dataset_table, transaction
 
 
 @pytest.fixture
@@ -75,6 +77,33 @@ def test_initializing_adds_only_what_is_missing(warehouse):
     assert stored == {"cards": mark, "accounts": control.FIRST_MARK, "clients": control.FIRST_MARK}
 
 
+def test_every_definition_is_read_back_from_storage(spark, warehouse):
+    maintenance.initialize(warehouse)
+    stored = Warehouse(spark, warehouse.root).snapshot()
+    assert all(stored.table(table.name) == table for table in schema.WAREHOUSE_TABLES)
+
+
+@pytest.mark.parametrize("query", [init_warehouse, warehouse_catalog])
+def test_a_table_that_was_not_created_is_an_error(spark, awkward, monkeypatch, query):
+    monkeypatch.setattr(Draft, "create", lambda draft, table: None)
+    with pytest.raises(LookupError, match="has no table"):
+        query(spark, awkward)
+
+
+def test_the_catalog_describes_stored_and_empty_tables(spark, awkward):
+    catalog = {row[:2]: row[2:] for row in warehouse_catalog(spark, awkward).collect()}
+    assert len(catalog) == 46
+    for table in maintenance.STORED_TABLES:
+        for name in table.columns:
+            values = [row[name] for row in read_dataset_table(awkward, table)]
+            assert catalog[table.name, name][4:] == (values.count(None), len(set(values) - {None}))
+    assert catalog["dwh_dim_accounts", "client"][:4] == ("string", False, False, "dwh_dim_clients")
+    assert catalog["dwh_fact_transactions", "amt"][:4] == ("decimal(18,2)", False, False, None)
+    assert catalog["rep_fraud", "passport"] == ("string", True, True, None, 0, 0)
+    assert catalog["rep_fraud", "phone"] == ("string", False, False, None, 0, 0)
+    assert catalog["meta_source_load", "processed_dt"] == ("timestamp_ntz", False, True, None, 0, 1)
+
+
 def test_the_ledger_keeps_one_status_per_day(warehouse):
     first, second = datetime(2024, 2, 1), datetime(2024, 2, 2)
     with warehouse.change() as draft:
