@@ -56,7 +56,8 @@ def plan_mix(
 
     A null source is a source of its own. A null or blank text has size 0 and is never taken, nor is
     a source whose weights are all 0. Rows with null or repeated ids are documents like any other.
-    The result doesn't depend on the order or partitioning of the input.
+    The result doesn't depend on the order or partitioning of the input. A source's documents are
+    spread over all tasks; only the totals, one row for each source, are sorted in a single one.
     """
     size = F.regexp_count(documents.text(), F.lit(documents.WORD)).cast("bigint")
     # As a struct, a null source equals itself in a join.

@@ -67,9 +67,9 @@ COUNTER_CUES = frozenset(
 
 
 def usual_form(span: Span) -> int:
-    """Pattern: for a value that is written the usual way."""
+    """Pattern: for a possible value that is written the usual way."""
     form = USUAL_FORMS.get(span.kind)
-    return FOR if form and regex.fullmatch(form, span.value) else ABSTAIN
+    return FOR if form and regex.fullmatch(form, span.value) and _is_possible(span) else ABSTAIN
 
 
 def check_digits(span: Span) -> int:
@@ -87,10 +87,11 @@ def placeholder(span: Span) -> int:
 
 
 def known_value(span: Span) -> int:
-    """Gazetteer: for a known issuer, country, key prefix, given name or domain."""
+    """Gazetteer: for a possible value of a known issuer, country, key type, name or domain."""
     if span.kind == "email":
         return ABSTAIN if KNOWN_DOMAINS.isdisjoint(_words(span.value)[-1:]) else FOR
-    return FOR if span.value.startswith(KNOWN_STARTS.get(span.kind, ())) else ABSTAIN
+    is_known = span.value.startswith(KNOWN_STARTS.get(span.kind, ()))
+    return FOR if is_known and _is_possible(span) else ABSTAIN
 
 
 def impersonal_value(span: Span) -> int:
@@ -132,6 +133,10 @@ LABELERS = (
 )
 
 
+def _is_possible(span: Span) -> bool:
+    return check_digits(span) != AGAINST
+
+
 def _words(text: str) -> list[str]:
     return regex.findall(r"\p{L}+", text.lower())
 

@@ -41,6 +41,7 @@ HARMLESS = [
     "upgrade to version 10.300.2.1",
     "meet at the John Lennon Airport",
     "enter 000-00-0000 if unknown",
+    "parcels 4111111111111112 and 4111 1111 1111 1113 are on their way",
     "pi is 3.14159265358979",
 ]
 
