@@ -17,38 +17,50 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fraudmart.llm import documents
-from fraudmart.llm.steps import Batches, map_batches, settle
+from fraudmart.llm.steps import Batches, map_batches, running_total, settle
 from fraudmart.llm.tokens import Encoder
 from fraudmart.llm.words import offsets_of, ranges, slices
 from fraudmart.session import ship_package
 
 ID_TYPE = np.dtype("<u4")
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+MAX_PHASES = 100
 
 # The more text is encoded together, the fewer of its words are distinct.
 _ENCODED_TOGETHER_BYTES = 12 << 20
 
 
 def cut_documents(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int = 1024,
+    end_id: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Each document's ids and then ``end_id``, cut into pieces of ``capacity`` and a remainder.
 
     A piece has its ``doc_id``, its ``start`` among the document's ``doc_tokens`` ids, its
-    ``length``, and its ``ids`` as little-endian 32-bit numbers. A null or empty text is just
-    ``end_id``. Every row is cut, also if its id is null or repeated. ``tokenizer_file`` is the JSON
-    of a ``tokenizers`` tokenizer; it is read where the job is submitted and sent to the executors.
+    ``length``, its ``ids`` as little-endian 32-bit numbers, and the document's ``carried`` columns.
+    A null or empty text is just ``end_id``. Every row is cut, also if its id is null or repeated.
+    ``tokenizer_file`` is the JSON of a ``tokenizers`` tokenizer; it is read where the job is
+    submitted and sent to the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    texts = docs.select(documents.doc_id(), documents.text())
-    return map_batches(texts, _cut, PIECES, definition=shared, capacity=capacity, end_id=end_id)
+    texts = docs.select(documents.doc_id(), documents.text(), *carried)
+    schema = StructType([*StructType.fromDDL(PIECES), *texts.schema[2:]])
+    return map_batches(texts, _cut, schema, definition=shared, capacity=capacity, end_id=end_id)
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 1024, group_pieces: int = 16_384, seed: int = 0
+    pieces: DataFrame,
+    capacity: int = 1024,
+    group_pieces: int = 16_384,
+    seed: int = 0,
+    order: str | None = None,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there. Other columns are kept.
 
@@ -57,14 +69,24 @@ def pack(
     at random while spreading a very long one. Repeats of a document are dealt independently.
     The result doesn't depend on the order or partitioning of the input. Sequence ids aren't
     consecutive. A piece longer than ``capacity`` is an error.
+
+    To keep a curriculum, name the column with its ``order``. That order is cut into up to
+    ``MAX_PHASES`` equal phases, groups are drawn within each, and later phases get greater ids.
     """
     ship_package(pieces.sparkSession)
     pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
-    groups = math.ceil(pieces.count() / group_pieces) or 1
-    wrapped = pieces.select(F.struct("*").alias("piece"), F.xxhash64("*").alias("content"))
-    copy = F.row_number().over(Window.partitionBy("content").orderBy("piece.length"))
+    count = pieces.count()
+    groups = math.ceil(count / group_pieces) or 1
+    content = F.xxhash64(*(name for name in pieces.columns if name != order)).alias("content")
+    wrapped = pieces.select(F.struct("*").alias("piece"), content)
+    copy = F.row_number().over(Window.partitionBy("content").orderBy(f"piece.{order or 'length'}"))
     drawn = wrapped.select("piece", F.xxhash64(F.lit(seed), "content", copy).alias("draw"))
-    dealt = drawn.withColumn("lot", F.pmod("draw", F.lit(groups)))
+    phases, phase = min(groups, MAX_PHASES) if order else 1, F.lit(0)
+    if order:
+        drawn = running_total(drawn, [f"piece.{order}", "draw"], F.lit(1), "rank")
+        phase = F.expr(f"rank * {phases} DIV {max(count, 1)}")
+    per_phase = math.ceil(groups / phases)
+    dealt = drawn.withColumn("lot", phase * per_phase + F.pmod("draw", F.lit(per_phase)))
 
     def pack_group(group: pa.Table) -> pa.Table:
         lengths = group["piece"].combine_chunks().field("length").to_numpy()
@@ -146,5 +168,6 @@ def _cut(batches: Batches, definition: Broadcast, capacity: int, end_id: int) ->
                 "length": lengths,
                 "doc_tokens": totals[owners],
                 "ids": cut_ids.cast(pa.binary()),
+                **{name: batch[name].take(owners) for name in batch.schema.names[2:]},
             }
         )

@@ -105,16 +105,20 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(_texts(spark, data_dir), labels)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    docs: DataFrame, tokenizer_dir: str | None = None, order: str | None = None
+) -> DataFrame:
     """The packed pieces of documents, with a checksum in place of their ids.
 
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``. Sequences follow
+    the documents' ``order`` column, if one is named.
     """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_documents(docs, tokenizer_file)
-    return packing.pack(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    carried = [order] if order else []
+    pieces = packing.cut_documents(docs, tokenizer_file, carried=carried).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", *carried
     )
+    return packing.pack(pieces, order=order).drop(*carried)
 
 
 def hex_digits(number: Column) -> Column:

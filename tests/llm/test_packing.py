@@ -110,5 +110,11 @@ def test_the_layout_depends_on_the_seed_but_not_on_partitioning(spark):
     assert layouts[0] == layouts[1] != layouts[2]
 
 
+def test_sequences_can_follow_a_curriculum(spark):
+    pieces = spark.range(600).selectExpr("id AS doc_id", "1 + id % 50 AS length", "-id AS position")
+    packed = packing.pack(pieces, 64, group_pieces=100, order="position").orderBy("sequence_id")
+    assert [row.doc_id // 100 for row in packed.collect()] == [n // 100 for n in range(600)][::-1]
+
+
 def test_an_empty_table(spark):
     assert queries.packing_layout(docs_frame(spark, [])).isEmpty()
