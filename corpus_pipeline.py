@@ -43,8 +43,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 1,024: one row for each piece of a document."""
-    return queries.packing_layout(docs)
+    """Place every row's tokens in sequences of 1,024: one row for each piece of a document.
+
+    The curriculum arrives as the order in which the rows are stored, and sequence ids follow it.
+    """
+    file_number = F.regexp_extract(F.input_file_name(), r"part-([0-9]+)[^/]*$", 1).try_cast("long")
+    stored_at = F.struct(file_number, F.input_file_block_start(), F.monotonically_increasing_id())
+    placed = docs.select("doc_id", "text", stored_at.alias("position"))
+    return queries.packing_layout(placed, order="position")
 
 
 STAGES = [
