@@ -318,7 +318,8 @@ def _run_on_files(job: Callable, spark: SparkSession, args: argparse.Namespace)
     else:
         sources = extract.find_sources(spark, args.source_database)
     warehouse = Warehouse(spark, args.warehouse)
-    _print_days(job(warehouse, args.landing, args.archive, sources, **_options(args)))
+    options = _options(args) | {"date_formats": args.date_format}
+    _print_days(job(warehouse, args.landing, args.archive, sources, **options))
 
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

@@ -13,7 +13,7 @@ from fraudmart.functions.columns import any_of
 from fraudmart.functions.times import interval, midnight, wall_clock
 from fraudmart.operators.bloom import KEYS_PER_BLOCK, BloomFilter
 from fraudmart.operators.rows import unseen
-from fraudmart.operators.skew import Skew, broadcast_limit
+from fraudmart.operators.skew import Skew, broadcast_limit, is_tiny
 
 # A filter with twice the keys it is sized for still stops about 96% of the other rows.
 _MAX_OVERLOAD = 2
@@ -35,8 +35,8 @@ def selective_lookup(
     limit = broadcast_limit(rows.sparkSession)
     candidates = rows
     if limit:
-        key_count, capacity = table.count(), limit * KEYS_PER_BLOCK
-        if key_count <= limit:
+        capacity = limit * KEYS_PER_BLOCK
+        if is_tiny(table) or (key_count := table.count()) <= limit:
             return rows.join(F.broadcast(table), key, how)
         if key_count <= capacity * _MAX_OVERLOAD:
             keys = BloomFilter.of(table, key, min(key_count, capacity))

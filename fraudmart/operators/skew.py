@@ -18,6 +18,7 @@ _MIN_PIECE_ROWS = 1_000
 _SAMPLES_PER_PIECE = 64
 # Bounds the sample at about two million rows, and what is collected from it at this many.
 _MAX_PIECES = 32_768
+_TINY_BYTES = 1 << 20
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -26,10 +27,20 @@ def broadcast_limit(spark: SparkSession) -> int:
     return 0 if forbidden else BROADCAST_ROWS.of(spark)
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether Spark reckons a table, from its files' sizes, too small to be worth counting.
+
+    It would broadcast such a table by itself, and merge its shuffle partitions into one task.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    limit = min(plan.conf().autoBroadcastJoinThreshold(), _TINY_BYTES)
+    return int(str(plan.stats().sizeInBytes())) <= limit
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Count the table to see whether it may be broadcast."""
+    """Whether the table may be broadcast. Unless it is tiny, that takes a count."""
     limit = broadcast_limit(table.sparkSession)
-    return limit > 0 and table.count() <= limit
+    return limit > 0 and (is_tiny(table) or table.count() <= limit)
 
 
 class Skew:
@@ -70,6 +81,8 @@ class Skew:
     @cached_property
     def sample(self) -> DataFrame | None:
         """Some of the rows, or None if all of them together are no more than one piece."""
+        if not PIECE_ROWS.of(self.rows.sparkSession) and is_tiny(self.rows):
+            return None
         if self._row_count <= self._piece_rows:
             return None
         return self.rows.sample(self.samples_per_piece / self._piece_rows, seed=0)

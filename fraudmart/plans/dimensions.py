@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,6 @@ from fraudmart.storage.dataset import Tables
 from fraudmart.storage.warehouse import Draft, Snapshot
 
 
-def _parents(snapshot: Snapshot, table: Table) -> dict[str, DataFrame]:
-    return {link: snapshot.read(parent) for link, parent in table.parents.items()}
-
-
 def merge_into(
     draft: Draft, table: Table, staged: DataFrame, load_time: Column, check_parents: bool = True
 ) -> None:
@@ -33,31 +30,50 @@ def merge_into(
     ``CHANGES``, and if there are none the dimension isn't rewritten. ``load_time`` may differ
     between rows, which applies several loads at once, oldest first.
     """
-    (key,), current = table.key, draft.read(table)
-    offered = merge.offered(staged, table, load_time)
-
-    def screen() -> tuple[DataFrame, DataFrame]:
-        screened = merge.screen(offered, table, _parents(draft, table) if check_parents else {})
-        return screened.where("reason IS NULL"), merge.refused_rows(offered, screened, table)
-
-    keys = staged.select(key).where(F.length(key) <= table.widths[key])
-    (accepted, refused), touched = concurrently(
-        draft.spark, screen, lambda: selective_lookup(current, keys, key, "left_semi", row_id=key)
-    )
-    outcome = stack([merge.changes(touched, accepted, table), refused])
-    logged = draft.append(CHANGES[table], outcome, QUARANTINE[table])
-    if logged.has_files(CHANGES[table]):
-        draft.replace(table, merge.overwrite(current, logged.read(CHANGES[table]), table))
+    parents = _parents(draft, table) if check_parents else {}
+    if (merged := _merged(draft, table, staged, load_time, parents)) is not None:
+        draft.replace(table, merged)
 
 
 def sync_sources(
     draft: Draft, sources: SourceRows, load_time: datetime, inclusive: bool = False
 ) -> None:
-    """Extract, stage and merge the changed clients, accounts and cards, parents first."""
+    """Extract, stage and merge the changed clients, accounts and cards, parents first.
+
+    Once all the changes are known, the dimensions are rewritten side by side.
+    """
     staging.stage_sources(draft, sources, load_time, inclusive)
+    pending: dict[Table, DataFrame] = {}
     for source in SOURCES:
         if source in sources and draft.has_files(source.staging):
-            merge_into(draft, source.dimension, draft.read(source.staging), wall_clock(load_time))
+            table, staged = source.dimension, draft.read(source.staging)
+            parents = _parents(draft, table)
+            parents |= {link: pending[p] for link, p in table.parents.items() if p in pending}
+            merged = _merged(draft, table, staged, wall_clock(load_time), parents)
+            if merged is not None:
+                pending[table] = merged
+    concurrently(draft.spark, *(partial(draft.replace, *rewrite) for rewrite in pending.items()))
+
+
+def _parents(snapshot: Snapshot, table: Table) -> dict[str, DataFrame]:
+    return {link: snapshot.read(parent) for link, parent in table.parents.items()}
+
+
+def _merged(
+    draft: Draft, table: Table, staged: DataFrame, load_time: Column, parents: dict[str, DataFrame]
+) -> DataFrame | None:
+    """Log a merge's changes and refusals. Returns the dimension's new rows, if they differ."""
+    (key,), current = table.key, draft.read(table)
+    offered = merge.offered(staged, table, load_time)
+    screened = merge.screen(offered, table, parents)
+    keys = staged.select(key).where(F.length(key) <= table.widths[key])
+    touched = selective_lookup(current, keys, key, "left_semi", row_id=key)
+    changed = merge.changes(touched, screened.where("reason IS NULL"), table)
+    refused = merge.refused_rows(offered, screened, table)
+    logged = draft.append(CHANGES[table], stack([changed, refused]), QUARANTINE[table])
+    if not logged.has_files(CHANGES[table]):
+        return None
+    return merge.overwrite(current, logged.read(CHANGES[table]), table)
 
 
 def sync_outcomes(before: Tables, after: Snapshot, source: Source) -> DataFrame:
