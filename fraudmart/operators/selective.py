@@ -13,7 +13,7 @@ from fraudmart.functions.columns import any_of
 from fraudmart.functions.times import interval, midnight, wall_clock
 from fraudmart.operators.bloom import KEYS_PER_BLOCK, BloomFilter
 from fraudmart.operators.rows import unseen
-from fraudmart.operators.skew import Skew, broadcast_limit, is_tiny
+from fraudmart.operators.skew import Skew, broadcast_limit, is_tiny, measure
 
 # A filter with twice the keys it is sized for still stops about 96% of the other rows.
 _MAX_OVERLOAD = 2
@@ -26,7 +26,7 @@ def selective_lookup(
 ) -> DataFrame:
     """An inner or semi ``skew.lookup`` for a table that most of the rows don't match.
 
-    The table is counted, and broadcast if it is small. If it isn't, but a Bloom filter of its keys
+    The table is measured, and broadcast if it is small. If it isn't, but a Bloom filter of its keys
     is, that filter is broadcast and only the rows that pass it are shuffled. Beyond that, all are.
     For a semi join the table may repeat its keys.
     """
@@ -36,7 +36,8 @@ def selective_lookup(
     candidates = rows
     if limit:
         capacity = limit * KEYS_PER_BLOCK
-        if is_tiny(table) or (key_count := table.count()) <= limit:
+        key_count, fits = (0, True) if is_tiny(table) else measure(table)
+        if fits:
             return rows.join(F.broadcast(table), key, how)
         if key_count <= capacity * _MAX_OVERLOAD:
             keys = BloomFilter.of(table, key, min(key_count, capacity))

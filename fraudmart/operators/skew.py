@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import constant
-from fraudmart.settings import BROADCAST_ROWS, PIECE_ROWS
+from fraudmart.settings import BROADCAST_BYTES, BROADCAST_ROWS, PIECE_ROWS
 
 # Several pieces may hash to one partition, so each is kept well below an average partition.
 _PIECES_PER_PARTITION = 16
@@ -18,7 +18,7 @@ _MIN_PIECE_ROWS = 1_000
 _SAMPLES_PER_PIECE = 64
 # Bounds the sample at about two million rows, and what is collected from it at this many.
 _MAX_PIECES = 32_768
-_TINY_BYTES = 1 << 20
+_VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -30,17 +30,31 @@ def broadcast_limit(spark: SparkSession) -> int:
 def is_tiny(table: DataFrame) -> bool:
     """Whether Spark reckons a table, from its files' sizes, too small to be worth counting.
 
-    It would broadcast such a table by itself, and merge its shuffle partitions into one task.
+    Spark would broadcast such a table by itself, and it has fewer bytes than a broadcast may have
+    rows. Python has no public way to ask for the estimate.
     """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    limit = min(plan.conf().autoBroadcastJoinThreshold(), _TINY_BYTES)
-    return int(str(plan.stats().sizeInBytes())) <= limit
+    query = table._jdf.queryExecution()
+    threshold = query.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    limit = min(threshold, BROADCAST_ROWS.of(table.sparkSession))
+    return int(str(query.optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def measure(table: DataFrame) -> tuple[int, bool]:
+    """A table's number of rows, and whether they and their bytes are few enough to broadcast."""
+    variable = (
+        f" + coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if field.dataType.typeName() in _VARIABLE_WIDTH_TYPES
+    )
+    row_bytes = f"{8 * (len(table.columns) + 1)}L{''.join(variable)}"
+    rows, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    spark = table.sparkSession
+    return rows, rows <= broadcast_limit(spark) and size <= BROADCAST_BYTES.of(spark)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table may be broadcast. Unless it is tiny, that takes a count."""
-    limit = broadcast_limit(table.sparkSession)
-    return limit > 0 and (is_tiny(table) or table.count() <= limit)
+    """Whether the table may be broadcast. Unless it is tiny, it is measured."""
+    return broadcast_limit(table.sparkSession) > 0 and (is_tiny(table) or measure(table)[1])
 
 
 class Skew:
@@ -125,9 +139,9 @@ class Skew:
         how: str = "inner",
         fits: bool | None = None,
     ) -> DataFrame:
-        """``join``, unless a count of the table shows that it is small enough to broadcast.
+        """``join``, unless the table proves small enough to broadcast.
 
-        ``fits`` saves the count: it is what ``fits_broadcast`` said of a table with as many rows.
+        ``fits`` saves measuring it: it is what ``fits_broadcast`` said of a table as large.
         """
         if fits is None:
             fits = fits_broadcast(table)

@@ -18,7 +18,8 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# The most rows that a looked-up table may have to be broadcast.
-BROADCAST_ROWS = Setting("spark.fraudmart.broadcastRows", 250_000)
+# The most rows, and the most bytes, that a looked-up table may have to be broadcast.
+BROADCAST_ROWS = Setting("spark.fraudmart.broadcastRows", 1_000_000)
+BROADCAST_BYTES = Setting("spark.fraudmart.broadcastBytes", 48 << 20)
 # The most rows of one key that a task should get; 0 derives it from the data and the cluster.
 PIECE_ROWS = Setting("spark.fraudmart.pieceRows", 0)

@@ -16,7 +16,7 @@ from fraudmart.operators.selective import on_days_of, selective_lookup
 from fraudmart.operators.skew import lookup
 from fraudmart.plans import facts, seen_ids
 from fraudmart.plans.maintenance import sandbox
-from fraudmart.settings import BROADCAST_ROWS, PIECE_ROWS
+from fraudmart.settings import BROADCAST_BYTES, BROADCAST_ROWS, PIECE_ROWS
 from fraudmart.sources.extract import changed_after
 from fraudmart.storage.dataset import Dataset
 from tests.support.tables import START, bag, frame, transaction, write_dataset
@@ -59,6 +59,14 @@ def test_only_a_counted_small_table_is_broadcast(skewed, configure, plan_of, lim
     assert ("Broadcast" in plan_of(lookup(*skewed, "key", row_id="id"))) == is_broadcast
 
 
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(skewed, configure, plan_of):
+    configure({BROADCAST_BYTES.name: 1_000_000})
+    rows, table = skewed
+    for width, is_broadcast in ((900, True), (1000, False)):
+        wide = table.withColumn("note", F.repeat(F.lit("x"), width))
+        assert ("Broadcast" in plan_of(lookup(rows, wide, "key", row_id="id"))) == is_broadcast
+
+
 @pytest.mark.parametrize(
     ("limit", "joins"),
     [
