@@ -17,6 +17,7 @@ from datetime import UTC, datetime
 from itertools import batched, chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,7 @@ class Location(NamedTuple):
 
 @dataclass(frozen=True)
 class Archive:
-    """The archive in ``folder``, which both Spark and PyArrow must be able to reach."""
+    """The ``records`` and ``index`` in a folder that both Spark and PyArrow can reach."""
 
     spark: SparkSession
     folder: str
@@ -95,6 +96,20 @@ class Archive:
         index.write.parquet(f"{archive.folder}/index")
         return archive
 
+    @classmethod
+    def adopt(cls, spark: SparkSession, folder: str) -> Archive:
+        """Index the ``.warc.gz`` files that another program has put in the folder's ``records``.
+
+        Each file is streamed once by one task. Every record must be a gzip member of its own.
+        """
+        archive = cls(spark, files.qualify(spark, folder))
+        location = f"{archive.folder}/records"
+        listed = spark.read.load(location, "binaryFile", pathGlobFilter="*.warc.gz")
+        names = listed.select("_metadata.file_name")
+        index = map_batches(names, _index_files, from_arrow_schema(INDEX), folder=location)
+        index.write.parquet(f"{archive.folder}/index")
+        return archive
+
     @property
     def index(self) -> DataFrame:
         """One row for each record, with the columns of ``INDEX``."""
@@ -125,13 +140,14 @@ class Archive:
         )
 
     def pages(self, selection: DataFrame | None = None) -> DataFrame:
-        """The ``page_id``, ``url`` and ``html`` of the selected records, revisits included."""
+        """The ``page_id``, ``url`` and ``html`` of the selected responses and revisits."""
         selection = self.index if selection is None else selection
+        selection = selection.where(F.col("record_type").isin(RESPONSE, REVISIT))
         responses = self.index.where(F.col("record_type") == RESPONSE)
         needed = responses.join(selection.select("payload_digest").distinct(), "payload_digest")
         payloads = self.read(needed.dropDuplicates(["payload_digest"]))
-        payloads = payloads.selectExpr("payload_digest", "string(payload) AS html")
-        joined = salted_join(selection, payloads, "payload_digest", row_id="file, offset")
+        payloads = payloads.selectExpr("payload_digest", "make_valid_utf8(string(payload)) AS html")
+        joined = salted_join(selection, payloads, "payload_digest", "left", row_id="file, offset")
         return joined.select("page_id", "url", "html")
 
 
@@ -195,6 +211,20 @@ def _write_files(
     return _batches(index_rows(), INDEX)
 
 
+def _index_files(batches: Batches, folder: str) -> Batches:
+    system, path = files.locate(folder)
+
+    def index_rows() -> Iterator[tuple]:
+        for name in (unquote(in_uri) for (in_uri,) in _tuples(batches)):
+            location = Location(name, 0, 0)
+            with system.open_input_stream(f"{path}/{name}", compression=None) as stream:
+                for member in records.members(stream):
+                    location = Location(name, location.end, len(member))
+                    yield *_decoded(member, location.offset, location)[: len(_PAGE)], *location
+
+    return _batches(index_rows(), INDEX)
+
+
 def _read_files(batches: Batches, folder: str, max_gap: int, max_read: int) -> Batches:
     system, path = files.locate(folder)
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
 from hashlib import sha256
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -17,6 +18,8 @@ _VERSION = "WARC/1.1"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _NOT_IN_A_HEADER = re.compile(r"[\x00-\x20\x7f]")
+_OWN_RECORD_ID = re.compile("<urn:page:(-?[0-9]+):")
+_SCANNED_AT_ONCE = 1 << 16
 
 
 class Record(NamedTuple):
@@ -26,7 +29,7 @@ class Record(NamedTuple):
     url: str | None
     record_type: str
     refers_to: int | None
-    payload_bytes: int
+    payload_bytes: int | None
     payload_digest: str
     payload: bytes | None
 
@@ -56,31 +59,55 @@ def encode(record: Record, date: str, compression: int) -> bytes:
 
 
 def decode(member: bytes) -> Record:
-    """The record that ``encode`` wrote. Damage, or a payload unlike its digest, is an error."""
+    """The record in a gzip member. Damage, or a payload unlike its SHA-256, is an error.
+
+    Records of other programs have no ``page_id``, and a digest of another kind keeps its label.
+    """
     try:
         content = zlib.decompress(member, _GZIP)
     except zlib.error as error:
         raise ValueError(f"not a whole compressed record: {error}") from error
     fields, rest = _parsed(content)
-    http, body = _parsed(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    url = None if fields["WARC-Target-URI"] == NO_URL else fields["WARC-Target-URI"]
-    page_id = _page_id(fields["WARC-Record-ID"])
-    if fields["WARC-Type"] == REVISIT:
-        original = _page_id(fields["WARC-Refers-To"])
-        return Record(page_id, url, REVISIT, original, int(http["Content-Length"]), digest, None)
-    if sha256(body).hexdigest() != digest:
+    if not content.startswith(b"WARC/") or not fields.keys() >= {"warc-type", "content-length"}:
+        raise ValueError("not a WARC record")
+    block = rest[: int(fields["content-length"])]
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, body = _parsed(block) if is_http else ({}, block)
+
+    url, declared = fields.get("warc-target-uri"), fields.get("warc-payload-digest", "")
+    page = _page_id(fields.get("warc-record-id")), None if url == NO_URL else url
+    digest = declared.removeprefix("sha256:")
+    if fields["warc-type"] == REVISIT:
+        size = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        return Record(*page, REVISIT, _page_id(fields.get("warc-refers-to")), size, digest, None)
+    actual = sha256(body).hexdigest()
+    if len(digest) == len(actual) and digest.lower() != actual:
         raise ValueError("the payload doesn't match its digest")
-    return Record(page_id, url, RESPONSE, None, len(body), digest, body)
+    return Record(*page, fields["warc-type"], None, len(body), digest or actual, body)
+
+
+def members(stream: BinaryIO) -> Iterator[bytes]:
+    """The gzip members of a file, one at a time and still compressed. The last may be cut off."""
+    unpacker, held = zlib.decompressobj(_GZIP), bytearray()
+    while chunk := stream.read(_SCANNED_AT_ONCE):
+        while chunk:
+            unpacker.decompress(chunk)
+            held += chunk[: len(chunk) - len(unpacker.unused_data)]
+            chunk = unpacker.unused_data
+            if unpacker.eof:
+                yield bytes(held)
+                unpacker, held = zlib.decompressobj(_GZIP), bytearray()
+    if held:
+        yield bytes(held)
 
 
 def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}:{digest[:16]}>"
 
 
-def _page_id(record_id: str) -> int | None:
-    number = record_id.split(":")[2]
-    return int(number) if number else None
+def _page_id(record_id: str | None) -> int | None:
+    own = _OWN_RECORD_ID.match(record_id or "")
+    return int(own[1]) if own else None
 
 
 def _header(first_line: str, fields: dict) -> bytes:
@@ -90,4 +117,5 @@ def _header(first_line: str, fields: dict) -> bytes:
 
 def _parsed(message: bytes) -> tuple[dict[str, str], bytes]:
     header, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}, rest

@@ -71,6 +71,26 @@ def test_files_are_standard_and_only_selected_bytes_are_decoded(spark, tmp_path)
         Archive.write(frame, str(tmp_path))
 
 
+def test_the_files_of_another_crawler_can_be_indexed_and_read(spark, tmp_path):
+    def record(kind, block, *fields):
+        lines = ["WARC/1.0", f"warc-type:{kind}", *fields, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join([*lines, "", block, "", ""]).encode())
+
+    # The digest is made up for the test.
+    http = "Content-Type: application/http", "WARC-Payload-Digest: sha1:AB"
+    body = prose(1, 90_000)
+    members = [
+        record("warcinfo", "software: any"),
+        record("response", f"HTTP/1.1 200 OK\r\n\r\n{body}", "WARC-Target-URI: http://a", *http),
+        record("revisit", "", "WARC-Target-URI: http://b", *http),
+    ]
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "crawl 1.warc.gz").write_bytes(b"".join(members))
+    archive = Archive.adopt(spark, str(tmp_path))
+    assert [row.length for row in archive.index.orderBy("offset").collect()] == [*map(len, members)]
+    assert bag(archive.pages()) == bag([(None, "http://a", body), (None, "http://b", body)])
+
+
 def test_near_ranges_are_fetched_together():
     ranges = [(0, 10), (10, 10), (25, 10), (41, 10), (51, 30), (81, 20), (101, 90), (191, 1)]
     reads = coalesce_reads((Location("f", *each) for each in ranges), max_gap=5, max_read=50)
