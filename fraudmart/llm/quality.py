@@ -24,6 +24,7 @@ from fraudmart.session import ship_package
 WORD_TERMS, SHAPE_TERMS, REPEAT_TERMS = 512, 508, 4
 TERMS = WORD_TERMS + SHAPE_TERMS + REPEAT_TERMS
 
+_WEIGHT = np.float16
 _BLOCK_ROWS = 256
 _SMOOTHING = 0.02
 # The kinds of character that make a word's shape. All others, mostly letters, are of kind 0.
@@ -65,7 +66,7 @@ class QualityModel:
         """Learn from the documents whose ``doc_id`` has a ``label`` of 0 or 1 in ``labels``.
 
         At most ``max_examples`` of them are used, chosen by a hash of their ids. That bounds what
-        is collected to 4 kB an example, and the model to 8 bytes an example and dimension. Null
+        is collected to 2 kB an example, and the model to 8 bytes an example and dimension. Null
         ids and labels are ignored, and several labels for one id are averaged.
         """
         weights, marks = _examples(docs, labels, max_examples)
@@ -140,7 +141,7 @@ def term_weights(texts: pa.Array) -> np.ndarray:
         np.bincount(words.owners * size + terms.astype(np.int64), minlength=len(texts) * size)
         for terms, size in families
     ]
-    return np.sqrt(np.hstack([each.reshape(len(texts), -1) for each in counts]), dtype=np.float32)
+    return np.sqrt(np.hstack([each.reshape(len(texts), -1) for each in counts])).astype(_WEIGHT)
 
 
 def _shapes(words: Words) -> np.ndarray:
@@ -189,7 +190,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> tuple[np.ndarra
     weighed = map_batches(texts.join(F.broadcast(chosen), "doc_id"), _weigh, schema)
     # An id may stand on many rows, so the bound is applied to the rows as well.
     examples = settle(weighed, "examples").orderBy(*at_random, "weights").limit(limit).toArrow()
-    weights = np.frombuffer(b"".join(examples["weights"].to_pylist()), np.float32)
+    weights = np.frombuffer(b"".join(examples["weights"].to_pylist()), _WEIGHT)
     return weights.reshape(-1, TERMS), examples["label"].to_numpy()
 
 
