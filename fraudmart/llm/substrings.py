@@ -31,6 +31,7 @@ from fraudmart.llm import documents
 from fraudmart.llm.documents import ROW_KEY
 from fraudmart.llm.steps import Batches, map_batches, salted_join, settle
 from fraudmart.llm.words import Words, combine, ranges, run_hashes, run_starts, slices
+from fraudmart.operators.selective import selective_lookup
 
 _VISITS = f"{ROW_KEY}, position int, node bigint, turn bigint, enters boolean, leaves boolean"
 _WORD_AND_GAP = re.compile(rf"{documents.WORD}[{documents.WHITE_SPACE}]*")
@@ -46,7 +47,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 2:
         raise ValueError("a window needs at least two words")
     texts = docs.where("doc_id IS NOT NULL").select(documents.row_key(), documents.text())
-    suspects = settle(texts.join(_shared_anchors(texts, window), "row_key"), "suspects")
+    suspects = settle(_with_shared_anchors(texts, window), "suspects")
     visits = settle(map_batches(suspects, _visit_nodes, _VISITS, window=window), "visits")
     paths = settle(_nonbranching_paths(visits, window), "paths")
     return _verified(_in_several_documents(paths, "path", "row_key, start"), suspects)
@@ -61,7 +62,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     is neither a source nor changed. Other columns are kept, except one named ``n_removed``.
     """
     spans = settle(_spans_by_row(repeated_spans(docs, window)), "spans")
-    rows = documents.wrapped(docs).join(spans, "row_key", "left")
+    rows = documents.with_findings(documents.wrapped(docs), spans, "left")
     cut = F.arrow_udf(_cut_spans, "text string, n_removed bigint")
     rows = rows.withColumn("cut", cut(F.expr("if(spans IS NULL, NULL, doc.text)"), "spans"))
     text = F.coalesce("cut.text", "doc.text")
@@ -74,10 +75,15 @@ def _in_several_documents(rows: DataFrame, key: str, row_id: str) -> DataFrame:
     return salted_join(rows, spread.where("is_shared").select(key), key, row_id=row_id)
 
 
-def _shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+    """The texts that share an anchor with another document, with those ``anchors``."""
     anchors = map_batches(texts, _list_anchors, f"{ROW_KEY}, anchor bigint", window=window)
     shared = _in_several_documents(settle(anchors, "anchors"), "anchor", "row_key")
-    return settle(shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors")), "shared")
+    shared = shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
+    shared = settle(shared, "shared-anchors")
+    keys = shared.select("row_key")
+    sharing = selective_lookup(texts, keys, "row_key", "left_semi", row_id="row_key")
+    return documents.with_findings(sharing, shared)
 
 
 def _nonbranching_paths(visits: DataFrame, window: int) -> DataFrame:
@@ -85,8 +91,8 @@ def _nonbranching_paths(visits: DataFrame, window: int) -> DataFrame:
     turns = visits.groupBy("node").agg(F.expr("min(turn) < max(turn) AS branches"))
     junctions = settle(turns.where("branches").select("node"), "junctions")
     passing = F.col("enters") & F.col("leaves")
-    crossings = salted_join(visits, junctions, "node", row_id="row_key, position").where(passing)
-    stops = crossings.unionByName(visits.where(~passing))
+    crossings = selective_lookup(visits, junctions, "node", row_id="row_key, position")
+    stops = crossings.where(passing).unionByName(visits.where(~passing))
     stops = stops.select("row_key", "position", "node", "leaves").distinct()
     ahead = F.lead(F.struct("position", "node"))
     paired = stops.withColumn("end", ahead.over(Window.partitionBy("row_key").orderBy("position")))
@@ -99,7 +105,7 @@ def _nonbranching_paths(visits: DataFrame, window: int) -> DataFrame:
 
 
 def _verified(paths: DataFrame, texts: DataFrame) -> DataFrame:
-    located = texts.select("row_key", "text").join(_spans_by_row(paths), "row_key")
+    located = documents.with_findings(texts.select("row_key", "text"), _spans_by_row(paths))
     schema = f"{ROW_KEY}, start int, length int, digest binary"
     spans = settle(map_batches(located, _digest_spans, schema), "digests")
     sources = spans.groupBy("digest").agg(F.expr("min(struct(row_key.doc_id, start)) AS source"))
