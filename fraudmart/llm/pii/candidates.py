@@ -119,9 +119,8 @@ FINDERS = (
         "phone",
         "[0-9]{2}[ ./-][0-9]{2}",
         regex.compile(
-            r"(?<![0-9][ .-]?)(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
-            r"|0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4})(?![0-9])"
-            r"|\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+            r"(?:\([0-9]{3}\) ?|(?<![0-9][ .-]?)[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+            r"|(?<![0-9][ .-]?)0[0-9]{1,4}(?:[ ./-][0-9]{2,8}){1,4}(?![0-9])"
         ),
         plausible=_has_digits(10, 12),
     ),
