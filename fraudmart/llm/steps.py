@@ -64,6 +64,22 @@ def running_total(rows: DataFrame, order: Sequence[str], amount: Column, name: s
     return summed.drop("_range", "_base")
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's number in ``order``, from 0: a ``running_total`` that takes one shuffle."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    serials = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = settle(ranged.withColumns(serials), "ranges")
+    sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.min("_serial").alias("low"))
+    shift = sum_before("size", Window.orderBy("_range")) - F.col("low")
+    shifted = ranged.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn(name, F.expr("_serial + _shift")).drop(*serials, "_shift")
+
+
+def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal rows that stand for much work over all shuffle partitions, however few their bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sum_before(amount: Column | str, window: WindowSpec) -> Column:
     """The sum over the window's earlier rows; 0 for its first."""
     earlier = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fraudmart.llm.steps import Batches, map_batches, salted_join, settle
+from fraudmart.llm.steps import Batches, map_batches, salted_join, settle, spread
 from fraudmart.llm.warc import records
 from fraudmart.llm.warc.records import RESPONSE, REVISIT, Record
 from fraudmart.operators.skew import lookup
@@ -124,12 +124,7 @@ class Archive:
         request skips gaps of up to ``max_gap`` bytes, and exceeds ``max_read`` only for one record.
         """
         located = (self.index if selection is None else selection).select(*Location._fields)
-        striped = located.repartition(
-            # The index rows are tiny beside their records, so Spark must not merge partitions.
-            int(self.spark.conf.get("spark.sql.shuffle.partitions")),
-            "file",
-            F.expr(f"offset DIV {_STRIPE_BYTES}"),
-        )
+        striped = spread(located, "file", F.expr(f"offset DIV {_STRIPE_BYTES}"))
         return map_batches(
             striped.sortWithinPartitions("file", "offset"),
             _read_files,

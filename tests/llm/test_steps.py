@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import functions as F
 
 from fraudmart.llm.components import with_component_id
-from fraudmart.llm.steps import running_total, settle
+from fraudmart.llm.steps import numbered, running_total, settle
 
 
 def test_running_totals_cross_partitions_and_ties(spark, configure):
@@ -15,6 +15,8 @@ def test_running_totals_cross_partitions_and_ties(spark, configure):
     summed = running_total(rows, ["hot", "id"], F.col("amount"), "before").collect()
     ordered = sorted(summed)
     assert [row.before for row in ordered] == [0, *accumulate(row.amount for row in ordered)][:-1]
+    places = sorted(numbered(rows, ["hot", "id"], "place").collect())
+    assert [row.place for row in places] == list(range(500))
 
 
 def test_settling_leaves_the_session_as_it_was(spark):
