@@ -94,8 +94,9 @@ def affected_history(
     on_main_day, near_main_day = (
         cells.covers(main_day, margin) if main_day else F.lit(False) for margin in (0, 1)
     )
-    moments = unseen(stack([new, visits]).where(~on_main_day), cards, ["card_num"])
-    wanted = stack([cells.needed_for(moments), cards.select(_cell("NULL"))])
+    needed = cells.needed_for(stack([new, visits]).where(~on_main_day)).select("*", "cell.card_num")
+    of_other_cards = unseen(needed, cards, ["card_num"]).select("cell")
+    wanted = stack([cards.select(_cell("NULL")), of_other_cards])
     others = cells.rows_in(transactions.where(~near_main_day), materialize(wanted, "cells"))
     return stack([transactions.where(near_main_day), others])
 

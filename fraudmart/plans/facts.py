@@ -51,11 +51,13 @@ def new_transactions(matched: DataFrame, stored: DataFrame) -> DataFrame:
 def first_or_unmatched(checked: DataFrame) -> DataFrame:
     """Of ``match_parents``' rows, each id's first match, and the unmatched with a ``reason``.
 
-    One aggregate gives both, so the parents are joined once.
+    One aggregate gives both, so the parents are joined once. It counts equal unmatched rows per
+    task, so that no task has to restore more of them than one has read.
     """
     content = ["file_dt", *TRANSACTIONS.attributes]
-    apart = F.when(F.isnotnull("unknown"), F.struct("unknown", *content)).alias("apart")
-    groups = checked.groupBy("trans_id", apart).agg(
+    identity = F.struct("unknown", *content, F.spark_partition_id())
+    apart = F.when(F.isnotnull("unknown"), identity).alias("apart")
+    groups = checked.select("*", apart).groupBy("trans_id", "apart").agg(
         least_row(content).alias("first"), F.expr("int(greatest(count(unknown), 1)) AS copies")
     )
     return groups.selectExpr("*", "explode(array_repeat(0, copies))").selectExpr(
