@@ -33,7 +33,7 @@ def wrapped(docs: DataFrame, *also: str) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
-    """Join texts to the far smaller findings about them by ``row_key``, without sorting any text."""
+    """Join texts to the far smaller findings about them by ``row_key``, sorting neither."""
     return rows.join(findings.hint("shuffle_hash"), "row_key", how)
 
 

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     " \t\r\n",
     "one",
     "Two  Words",
-    "ÄÖÜ İstanbul straße 漢字 🙂 no break nul\x00byte\x1cstill-one\x85word",
+    "ÄÖÜ İstanbul straße 漢字 🙂 no\xa0break nul\x00byte\x1cstill-one\x85word",
     "\n\nlines\r\n\x0b\x0cand feeds\n",
     "x" * 50_000,
     "again " * 3_000,

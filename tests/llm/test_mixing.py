@@ -54,7 +54,8 @@ def test_a_hot_source_capped_sources_and_odd_rows(spark, as_if_large):
     rows = [(n, prose(n, n % 30)) for n in range(400)] + [(None, text) for text in ODD_TEXTS[:7]]
     rows += [rows[25]] * 3
     sources = [("hot", None, "hot", "Z", "hot", "é", "hot", "")[n % 8] for n in range(400)]
-    docs = docs_frame(spark, rows, source=sources + ["blank"] * 3 + ["🙂"] * 4 + ["￿"] * 3)
+    sources += ["blank"] * 3 + ["🙂"] * 4 + ["\uffff"] * 3
+    docs = docs_frame(spark, rows, source=sources)
     assert_meets_targets(mixing.plan_mix(docs, queries.CURRICULUM).collect(), rows)
 
 

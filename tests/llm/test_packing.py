@@ -18,8 +18,8 @@ from fraudmart.llm.tokens import Encoder
 from tests.llm.corpus import ODD_TEXTS, docs_frame, prose, sample
 from tests.support.tables import bag
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x85", "\x1c", "'s", "'", "the", "é", "7"]
-FRAGMENTS += [".", "—", "漢", "あ", "🙂", "<|endoftext|>", "<|", "\x00"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c"]
+FRAGMENTS += ["'s", "'", "the", "é", "7", ".", "—", "漢", "あ", "🙂", "<|endoftext|>", "<|", "\x00"]
 
 
 @pytest.fixture(scope="module")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from fraudmart.llm.words import Words, run_hashes, slice_bounds
 from tests.llm.corpus import words_of
 
-TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x1c\x85 é\x00🙂", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \t\n\x0b\x1c\x85\xa0é\x00🙂", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
