@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date, datetime
 
-from pyspark.sql import functions as F
-
 from fraudmart import schema
 from fraudmart.functions.times import day_token, end_of, midnight
 from fraudmart.operators.selective import by_day

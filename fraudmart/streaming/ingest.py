@@ -19,7 +19,6 @@ from fraudmart.schema import (
 from fraudmart.session import concurrently
 from fraudmart.sources import feeds, manifest
 from fraudmart.sources.landing import LandingArea
-from fraudmart.storage.dataset import stream_options
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming.runner import StreamJob
 
