@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fraudmart.llm.components import Forest, with_component_id
-from fraudmart.llm.steps import running_total, salted_join, settle
+from fraudmart.llm.steps import numbered, salted_join, settle
+from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.skew import lookup
 from fraudmart.session import ship_package
 
 HASH_BITS = 64
@@ -95,8 +97,8 @@ def near_copy_groups(vectors: DataFrame, search: Search | None = None) -> DataFr
     scope = F.struct("label", F.size("embedding").alias("length"))
     points = settle(points.withColumn("scope", scope).drop("label"), "points")
 
-    windows = settle(_windows(points, search), "windows")
-    suspects = settle(points.join(_plausible(windows, search), "point"), "suspects")
+    plausible = _plausible(_windows(points, search), search)
+    suspects = settle(points.join(plausible, "point"), "suspects")
     findings = settle(_verified(suspects, search), "findings")
     links = findings.where("node != root").selectExpr("node AS src", "root AS dst")
     groups = with_component_id(suspects.select("node", "point", "least_id"), links)
@@ -144,11 +146,12 @@ def _windows(points: DataFrame, search: Search) -> DataFrame:
         F.slice("hashes", 1, _SCREEN_HASHES).alias("screen"),
         F.posexplode(F.slice("hashes", _SCREEN_HASHES + 1, passes)).alias("pass", "hash"),
     )
-    placed = running_total(entries, ["pass", "scope", "hash", "point"], F.lit(1), "place")
+    placed = numbered(entries, ["pass", "scope", "hash", "point"], "place")
     crowd = F.struct("pass", "scope", F.shiftright("hash", other_bits).alias("leading"))
-    placed = settle(placed.withColumn("crowd", crowd).drop("hash"), "places")
+    placed = placed.withColumn("crowd", crowd)
     crowds = placed.groupBy("crowd").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-    return salted_join(placed, crowds, "crowd", row_id="place").selectExpr(
+    crowds = settle(crowds.where(f"high - low > {search.window}"), "crowds")
+    return lookup(placed, crowds, "crowd", "left", row_id="place").selectExpr(
         "point",
         "pass",
         "scope",
@@ -178,8 +181,9 @@ def _plausible(windows: DataFrame, search: Search) -> DataFrame:
         return tile.select(["point"]).take(np.union1d(left[similar], right[similar]))
 
     passed = _tiles(windows, search.block_rows).applyInArrow(screen, windows.select("point").schema)
+    passed = settle(passed.distinct(), "plausible")
     return (
-        windows.join(passed.distinct(), "point", "left_semi")
+        selective_lookup(windows, passed, "point", "left_semi", row_id="point")
         .groupBy("point")
         .agg(F.expr("array_sort(collect_list(struct(place, first, last))) AS windows"))
         .withColumn("node", F.expr("windows[0].place"))
