@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fraudmart.llm import documents
 from fraudmart.llm.components import Forest, with_component_id
-from fraudmart.llm.steps import Batches, map_batches, salted_join, settle
+from fraudmart.llm.steps import Batches, map_batches, salted_join, settle, spread
 from fraudmart.llm.words import Words, run_starts, slices
 from fraudmart.operators.skew import lookup
 
@@ -84,7 +84,7 @@ def spanning_links(nodes: DataFrame, max_distance: int, part_rows: int = PART_RO
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
-    segments = nodes.select("node", F.inline(_segments(max_distance // 2 + 1)))
+    segments = spread(nodes, "node").select("node", F.inline(_segments(max_distance // 2 + 1)))
     crowded = segments.groupBy("first_bit", "width", "value").count().where(f"count > {part_rows}")
     parts = (
         _signatures(crowded, "count")
