@@ -23,6 +23,8 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An isolated session asks over the network for every class that generated code might mean.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
