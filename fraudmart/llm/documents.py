@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
-ROW_KEY = "row_key struct<doc_id: bigint, version: bigint>"
+_KEY_TYPE = "struct<doc_id: bigint, version: bigint>"
+ROW_KEY = f"row_key {_KEY_TYPE}"
 
 
 def doc_id() -> Column:
@@ -29,7 +30,9 @@ def row_key(*also: str) -> Column:
 
 def wrapped(docs: DataFrame, *also: str) -> DataFrame:
     """Each row's key, and the row as the struct ``doc``, where no column name can clash."""
-    return docs.select(row_key(*also), F.struct("*").alias("doc"))
+    # Typed like a stored key, so that a join needs no cast and shares its shuffle with a window.
+    key = row_key(*also).cast(_KEY_TYPE).alias("row_key")
+    return docs.select(key, F.struct("*").alias("doc"))
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:

@@ -67,12 +67,13 @@ def test_signatures_find_every_pair_within_the_distance(spark, limit, part_rows)
     )
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, plan_of):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(7, one), (3, one), (3, one), (None, one), (5, two), (None, three), (8, None), (9, "")]
     docs = docs_frame(spark, rows, copy=["c"] * 8, row_key=["k"] * 8, doc=["d"] * 8)
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept, "simple").count("hashpartitioning") == 2, "texts are shuffled only once"
     expected = [(3, one), (5, two), (None, three), (8, None)]
     assert bag(kept) == bag((*row, "c", "k", "d") for row in expected)
 
