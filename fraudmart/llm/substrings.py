@@ -4,9 +4,11 @@ Every window of k words is an edge from its first k - 1 words to its last k - 1,
 walk through one graph. A node is a junction unless every visit enters and leaves it the same way.
 Between junctions the graph doesn't branch: whoever walks one edge of such a path walks all of it.
 
-1. Windows that can't repeat are left out of the graph. A window's anchor is the least hash of its
-   shorter runs of words, so a repeated window has an anchor that two documents share.
-2. An aggregate over the visits finds the junctions. Joining them back cuts the walks into
+1. A node's anchor is the least hash of its shorter runs of words, and a stretch is a part of a walk
+   with one anchor (Chikhi et al., "Compacting de Bruijn graphs from sequencing data quickly and in
+   low memory", 2016). Nodes whose anchor only one document has can't repeat, and are left out.
+   Where all stretches of an anchor are equal the graph doesn't fork, so they are compacted at once.
+2. An aggregate over the other visits finds the junctions. Joining them back cuts the walks into
    nonbranching paths, each now one row, and another join keeps those of several documents.
 3. The words at each path's source coordinates are read again and digested. Only paths whose words
    really are those of an earlier document are removed.
@@ -21,6 +23,7 @@ import re
 from collections.abc import Iterable
 from hashlib import blake2b
 from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,9 @@ from fraudmart.llm.steps import Batches, map_batches, salted_join, settle
 from fraudmart.llm.words import Words, combine, ranges, run_hashes, run_starts, slices
 from fraudmart.operators.selective import selective_lookup
 
+_STRETCHES = f"{ROW_KEY}, anchor bigint, course bigint"
 _VISITS = f"{ROW_KEY}, position int, node bigint, turn bigint, enters boolean, leaves boolean"
+_IS_SHARED = "min(row_key.doc_id) < max(row_key.doc_id) AS is_shared"
 _WORD_AND_GAP = re.compile(rf"{documents.WORD}[{documents.WHITE_SPACE}]*")
 
 
@@ -50,7 +55,7 @@ def repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     suspects = settle(_with_shared_anchors(texts, window), "suspects")
     visits = settle(map_batches(suspects, _visit_nodes, _VISITS, window=window), "visits")
     paths = settle(_nonbranching_paths(visits, window), "paths")
-    return _verified(_in_several_documents(paths, "path", "row_key, start"), suspects)
+    return _verified(_in_several_documents(paths), suspects)
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -69,17 +74,25 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     return documents.unwrapped(rows, text=text, n_removed=F.col("cut.n_removed"))
 
 
-def _in_several_documents(rows: DataFrame, key: str, row_id: str) -> DataFrame:
-    """The stored rows whose ``key`` is found under more than one document id."""
-    spread = rows.groupBy(key).agg(F.expr("min(row_key.doc_id) < max(row_key.doc_id) AS is_shared"))
-    return salted_join(rows, spread.where("is_shared").select(key), key, row_id=row_id)
+def _in_several_documents(paths: DataFrame) -> DataFrame:
+    shared = paths.groupBy("path").agg(F.expr(_IS_SHARED)).where("is_shared").select("path")
+    return salted_join(paths, shared, "path", row_id="row_key, start")
 
 
 def _with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """The texts that share an anchor with another document, with those ``anchors``."""
-    anchors = map_batches(texts, _list_anchors, f"{ROW_KEY}, anchor bigint", window=window)
-    shared = _in_several_documents(settle(anchors, "anchors"), "anchor", "row_key")
-    shared = shared.groupBy("row_key").agg(F.collect_set("anchor").alias("anchors"))
+    """The texts that share ``anchors`` with another document, and which of those are ``forks``."""
+    stretches = settle(map_batches(texts, _list_stretches, _STRETCHES, window=window), "stretches")
+    anchors = stretches.groupBy("anchor").agg(
+        F.expr(_IS_SHARED), F.expr("min(course) < max(course) AS is_fork")
+    )
+    shared = (
+        salted_join(stretches, anchors.where("is_shared"), "anchor", row_id="row_key")
+        .groupBy("row_key")
+        .agg(
+            F.expr("collect_set(anchor) AS anchors"),
+            F.expr("collect_set(anchor) FILTER (WHERE is_fork) AS forks"),
+        )
+    )
     shared = settle(shared, "shared-anchors")
     keys = shared.select("row_key")
     sharing = selective_lookup(texts, keys, "row_key", "left_semi", row_id="row_key")
@@ -127,50 +140,79 @@ def _spans_by_row(spans: DataFrame) -> DataFrame:
     return spans.groupBy("row_key").agg(F.expr("collect_set(struct(start, length)) AS spans"))
 
 
-def _anchored_windows(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the anchor of every window."""
-    run = (window + 1) // 2
-    least, covered = run_hashes(words.hashes, run), 1
-    while step := min(covered, window - run + 1 - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    firsts = ranges(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
-    return firsts, least[firsts].view(np.int64)
+class _Walks(NamedTuple):
+    """Each visit of some texts to a node, in order. A turn hashes the nodes before and after."""
 
+    owners: np.ndarray
+    positions: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    anchors: np.ndarray
 
-def _list_anchors(batches: Batches, window: int) -> Batches:
-    for batch in slices(batches):
-        words = Words.of(batch["text"])
-        firsts, anchors = _anchored_windows(words, window)
+    @classmethod
+    def of(cls, texts: pa.Array, window: int) -> _Walks:
+        words, run = Words.of(texts), window // 2
+        runs = run_hashes(words.hashes, run)
+        least, covered = runs, 1
+        while step := min(covered, window - run - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+
+        visits = np.where(words.counts >= window, words.counts - window + 2, 0)
+        firsts = ranges(words.offsets[:-1], visits)
         owners = words.owners[firsts]
-        new = run_starts(owners, anchors)
-        keys = batch["row_key"].take(owners[new])
-        yield pa.record_batch({"row_key": keys, "anchor": anchors[new]})
+        nodes = combine(runs[firsts], runs[firsts + window - 1 - run])
+        is_edge = owners[:-1] == owners[1:]
+        before, after = np.zeros((2, len(nodes)), dtype=np.uint64)
+        before[1:], after[:-1] = nodes[:-1] * is_edge, nodes[1:] * is_edge
+        positions = (firsts - words.offsets[owners]).astype(np.int32)
+        return cls(owners, positions, nodes, combine(before, after), least[firsts].view(np.int64))
 
+    def anchored_in(self, anchors: pa.ListArray) -> np.ndarray:
+        """Whether each visit's anchor is in any of the lists."""
+        starts = run_starts(self.anchors)
+        is_listed = np.isin(self.anchors[starts], anchors.flatten().to_numpy())
+        return np.repeat(is_listed, np.diff(starts, append=len(self.anchors)))
 
-def _visit_nodes(batches: Batches, window: int) -> Batches:
-    """Each visit to a node, with a hash of the ``turn`` from the node before to the one after."""
+    def returning(self, visits: np.ndarray) -> np.ndarray:
+        """Whether each of the given visits shares its text and node with another of them."""
+        places = combine(self.owners[visits].astype(np.uint64), self.nodes[visits])
+        ordered = np.sort(places)
+        return np.isin(places, ordered[1:][ordered[1:] == ordered[:-1]])
+
+
+def _list_stretches(batches: Batches, window: int) -> Batches:
+    """Each stretch's anchor, and a hash of the ``course`` of its nodes and turns."""
     for batch in slices(batches):
-        words = Words.of(batch["text"])
-        firsts, anchors = _anchored_windows(words, window)
-        new = run_starts(anchors)
-        is_shared = np.isin(anchors[new], batch["anchors"].flatten().to_numpy())
-        edges = firsts[np.repeat(is_shared, np.diff(new, append=len(anchors)))]
+        walks = _Walks.of(batch["text"], window)
+        starts = run_starts(walks.owners, walks.anchors)
+        yield pa.record_batch(
+            {
+                "row_key": batch["row_key"].take(walks.owners[starts]),
+                "anchor": walks.anchors[starts],
+                "course": np.add.reduceat(combine(walks.nodes, walks.turns), starts).view(np.int64),
+            }
+        )
 
-        nodes = run_hashes(words.hashes, window - 1)
-        enters, leaves = np.zeros((2, len(nodes)), dtype=bool)
-        before, after = np.zeros((2, len(nodes)), dtype=np.uint64)
-        leaves[edges] = enters[edges + 1] = True
-        after[edges], before[edges + 1] = nodes[edges + 1], nodes[edges]
-        visited = np.flatnonzero(enters | leaves)
-        owners = words.owners[visited]
+
+def _visit_nodes(batches: Batches, window: int) -> Batches:
+    """The visits at which a path may end: at a walk's ends, in forks, and where a walk loops."""
+    for batch in slices(batches):
+        walks = _Walks.of(batch["text"], window)
+        is_shared = walks.anchored_in(batch["anchors"])
+        is_edge = is_shared[:-1] & is_shared[1:] & (walks.owners[:-1] == walks.owners[1:])
+        enters, leaves = np.zeros((2, len(is_shared)), dtype=bool)
+        enters[1:] = leaves[:-1] = is_edge
+        may_end = (enters != leaves) | walks.anchored_in(batch["forks"])
+        visits = np.flatnonzero(enters | leaves)
+        visits = visits[may_end[visits] | walks.returning(visits)]
         yield pa.record_batch(
             {
-                "row_key": batch["row_key"].take(owners),
-                "position": (visited - words.offsets[owners]).astype(np.int32),
-                "node": nodes[visited].view(np.int64),
-                "turn": combine(before[visited], after[visited]).view(np.int64),
-                "enters": enters[visited],
-                "leaves": leaves[visited],
+                "row_key": batch["row_key"].take(walks.owners[visits]),
+                "position": walks.positions[visits],
+                "node": walks.nodes[visits].view(np.int64),
+                "turn": walks.turns[visits].view(np.int64),
+                "enters": enters[visits],
+                "leaves": leaves[visits],
             }
         )
 

@@ -2,7 +2,8 @@ from __future__ import annotations
 
 import pytest
 
-from fraudmart.llm import queries
+from fraudmart.llm import queries, substrings
+from fraudmart.llm.steps import settle
 from fraudmart.llm.substrings import remove_repeated_spans, repeated_spans
 from tests.llm.corpus import ODD_TEXTS, assert_equals_its_sql, docs_frame, edited, prose, words_of
 from tests.support.tables import bag
@@ -52,6 +53,24 @@ def test_a_nonbranching_passage_is_one_span_with_its_source(spark):
     assert bag(spans) == bag([(9, 0, 400, 4, 2)])
 
 
+def test_a_loop_inside_equal_stretches_is_a_junction(spark):
+    looping = f"{prose(1, 120)} {'tick tock ' * 60}{prose(2, 120)}"
+    spans = repeated_spans(docs_frame(spark, [(1, looping), (2, looping)])).collect()
+    assert {span.start + n for span in spans for n in range(span.length)} == set(range(360))
+    assert any(span.source_start < span.start for span in spans), "laps share the first as source"
+
+
+def test_copies_send_only_their_ends_and_forks_to_the_junction_search(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(
+        substrings, "settle", lambda rows, name: stored.setdefault(name, settle(rows, name))
+    )
+    original = prose(1, 5_000)
+    texts = [*[original] * 19, edited(original, 1)]
+    assert_removes_like_a_plain_loop(spark, texts, window=50)
+    assert stored["visits"].count() <= 150 * len(texts)
+
+
 def test_layout_null_ids_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a b c a b c"), (1, "a b c"), *[(2, "\tx\na  b\nc y\n")] * 2, (2, "a b c z")]
     rows += [(None, "a b c p q r"), (3, "p q r"), (4, None), (5, "a b c")]
