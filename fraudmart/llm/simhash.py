@@ -5,12 +5,16 @@ differs in at most one bit. With that bit blanked out the two segments are equal
 fingerprint is indexed under 64 signatures, one for each bit, and equal signatures are joined and
 verified. No link is missed. The segments are nearly twice as long as the k + 1 that would have to
 match exactly, so far fewer fingerprints meet by chance.
+
+Among billions of documents, thousands still share each signature. Such a crowd is sorted once for
+each of k + 1 interleaved sets of bits, on one of which a near pair must agree, and only
+fingerprints that agree are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count, pairwise, repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +29,15 @@ from fraudmart.llm.steps import Batches, map_batches, salted_join, settle, sprea
 from fraudmart.llm.words import Words, run_starts, slices
 from fraudmart.operators.skew import lookup
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 BITS = 64
 SHINGLE_SEED = 42
 PART_ROWS = 8192
 
 _VERIFIED_AT_ONCE = 1 << 17
+# Up to this size, comparing all of a tile's fingerprints is quicker than sorting them.
+_SMALL_TILE_ROWS = 128
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
@@ -103,6 +111,18 @@ def spanning_links(nodes: DataFrame, max_distance: int, part_rows: int = PART_RO
     return map_batches(merged, _verify, "src bigint, dst bigint", max_distance=max_distance)
 
 
+def candidate_pairs(bits: np.ndarray, tile_sizes: np.ndarray, max_distance: int) -> Pairs:
+    """Row numbers that include each near pair within consecutive tiles of unsigned fingerprints."""
+    tiles = np.repeat(np.arange(len(tile_sizes)), tile_sizes)
+    is_small = tile_sizes <= _SMALL_TILE_ROWS
+    yield from _pairs_in_runs(np.flatnonzero(is_small[tiles]), tile_sizes[is_small])
+    crowded = np.flatnonzero(~is_small[tiles])
+    for first_bit in range(max_distance + 1):
+        mask = np.uint64(sum(1 << bit for bit in range(first_bit, BITS, max_distance + 1)))
+        rows = crowded[np.lexsort((bits[crowded] & mask, tiles[crowded]))]
+        yield from _pairs_in_runs(rows, _run_lengths(tiles[rows], bits[rows] & mask))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, part_rows: int) -> DataFrame:
     texts = docs.select(documents.row_key(), documents.text())
     schema = f"{documents.ROW_KEY}, fingerprint bigint"
@@ -147,18 +167,24 @@ def _verify(batches: Batches, max_distance: int) -> Batches:
     for signatures, tiles, fingerprints in _whole_tiles(batches):
         nodes, numbers = np.unique(fingerprints, return_inverse=True)
         forest, bits = Forest(len(nodes)), fingerprints.view(np.uint64)
-        bounds = np.append(run_starts(signatures, tiles), len(bits))
-        tile_ends = np.repeat(bounds[1:], np.diff(bounds))
-        left = np.arange(len(bits))
-        for gap in count(1):
-            left = left[left + gap < tile_ends[left]]
-            if not len(left):
-                break
-            near = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
-            forest.link(numbers[near], numbers[near + gap])
+        for left, right in candidate_pairs(bits, _run_lengths(signatures, tiles), max_distance):
+            near = np.bitwise_count(bits[left] ^ bits[right]) <= max_distance
+            forest.link(numbers[left[near]], numbers[right[near]])
         yield forest.links(nodes)
 
 
+def _run_lengths(*columns: np.ndarray) -> np.ndarray:
+    return np.diff(run_starts(*columns), append=len(columns[0]))
+
+
+def _pairs_in_runs(rows: np.ndarray, lengths: np.ndarray) -> Pairs:
+    """Each two rows of one run: first the adjacent ones, then those two apart, and so on."""
+    left, ends = np.arange(len(rows)), np.repeat(np.cumsum(lengths), lengths)
+    for gap in range(1, lengths.max(initial=0)):
+        left = left[left + gap < ends[left]]
+        yield rows[left], rows[left + gap]
+
+
 def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
     """The columns of the sorted rows, in chunks that end where a tile ends."""
     held = np.empty((3, 0), np.int64)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -67,6 +68,23 @@ def test_signatures_find_every_pair_within_the_distance(spark, limit, part_rows)
     )
 
 
+@pytest.mark.parametrize("limit", [1, 4, 5])
+def test_a_crowded_signature_has_few_candidates_and_loses_no_pair(limit):
+    chance, prints, sizes = random.Random(limit), [], np.array([40, 2_000, 8, 600])
+    while len(prints) < sizes.sum():
+        centre = chance.getrandbits(43) << 21
+        for flips in (0, limit, limit, limit + 1):
+            prints.append(centre ^ sum(1 << bit for bit in chance.sample(range(21, 64), flips)))
+    bits, tiles = np.array(prints, np.uint64), np.repeat(np.arange(len(sizes)), sizes)
+    compared = np.eye(len(bits), dtype=bool)
+    for left, right in simhash.candidate_pairs(bits, sizes, limit):
+        compared[left, right] = compared[right, left] = True
+    together = tiles[:, None] == tiles
+    assert compared[together & (np.bitwise_count(bits[:, None] ^ bits) <= limit)].all()
+    assert not compared[~together].any()
+    assert compared.sum() < 0.06 * together.sum()
+
+
 def test_one_whole_row_of_each_group_stays(spark, plan_of):
     one, two, three = (prose(seed, 50) for seed in range(3))
     rows = [(7, one), (3, one), (3, one), (None, one), (5, two), (None, three), (8, None), (9, "")]
