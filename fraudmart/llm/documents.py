@@ -20,7 +20,7 @@ def text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
-def row_key(*also: str) -> Column:
+def row_key(*also: Column | str) -> Column:
     """What findings about a row are filed under: its id, and a hash of its text and of ``also``.
 
     The key is never null, and rows that share an id but not a text don't get each other's findings.
@@ -28,7 +28,7 @@ def row_key(*also: str) -> Column:
     return F.struct(doc_id(), F.xxhash64(text(), *also).alias("version")).alias("row_key")
 
 
-def wrapped(docs: DataFrame, *also: str) -> DataFrame:
+def wrapped(docs: DataFrame, *also: Column | str) -> DataFrame:
     """Each row's key, and the row as the struct ``doc``, where no column name can clash."""
     # Typed like a stored key, so that a join needs no cast and shares its shuffle with a window.
     key = row_key(*also).cast(_KEY_TYPE).alias("row_key")
@@ -48,6 +48,7 @@ def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(doc.alias("doc")).select("doc.*")
 
 
-def copy_number() -> Column:
-    """Numbers the rows that share a ``row_key``, from 1."""
-    return F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+def one_of_each(rows: DataFrame) -> DataFrame:
+    """One row for each ``row_key``. A task drops its own repeats before any row is shuffled."""
+    copy = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return rows.withColumn("copy", copy).where("copy = 1").drop("copy")

@@ -16,13 +16,19 @@ from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import constant
 from fraudmart.llm import documents
-from fraudmart.llm.steps import running_total, settle, sum_before
+from fraudmart.llm.steps import running_total, settle, sum_before, with_serials
 from fraudmart.operators.skew import Skew
 
 # Gives a source's weights from its name and its number, from 0, in the order of names with null
 # last. The weights hold at evenly spaced moments from start to end, with straight lines between.
 Schedule = Callable[[Column, Column], Column]
 
+# Maps can't be hashed but as JSON, which by default cuts times to milliseconds.
+_EXACT_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def by_name(weights: Mapping[str, Sequence[float]], others: Sequence[float] = (0,)) -> Schedule:
     """The given weights for the named sources, and ``others`` for the rest, null included."""
@@ -59,19 +65,8 @@ def plan_mix(
     The result doesn't depend on the order or partitioning of the input. A source's documents are
     spread over all tasks; only the totals, one row for each source, are sorted in a single one.
     """
-    size = F.regexp_count(documents.text(), F.lit(documents.WORD)).cast("bigint")
-    # As a struct, a null source equals itself in a join.
-    origin = F.struct(F.col("source").cast("string").alias("source"))
-    sized = docs.select(documents.row_key("source"), origin.alias("origin"), size.alias("size"))
-    sized = settle(sized.withColumn("draw", F.xxhash64(F.lit(seed), "row_key")), "sizes")
-    sources = settle(_with_targets(_sources(sized, schedule), budget, max_passes), "targets")
-
-    queued = running_total(sized, ["origin", "draw", "row_key"], F.col("size"), "before")
-    queued = Skew(sized, "draw").lookup(queued, sources, "origin")
-    middle = F.expr("before - source_start + size / 2")
-    middles = F.array(*(middle + n * F.col("source_size") for n in range(math.ceil(max_passes))))
-    demanded = F.filter(middles, lambda words: (words < F.col("target")) & (F.col("size") > 0))
-    planned = queued.withColumn("positions", F.transform(demanded, _moment_of_demand)).selectExpr(
+    plan = _plan(docs, documents.row_key("source"), schedule, budget, max_passes, seed)
+    return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "row_key", "serial").selectExpr(
         "row_key.doc_id",
         "size",
         "source_size",
@@ -81,7 +76,6 @@ def plan_mix(
         "positions",
         "row_key",
     )
-    return planned.orderBy(F.get("positions", 0).asc_nulls_last(), "row_key")
 
 
 def mix(
@@ -91,17 +85,38 @@ def mix(
     max_passes: float = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """The whole rows that ``plan_mix`` takes, once for each ``position``, range-sorted by it."""
-    plan = plan_mix(docs, schedule, budget, max_passes, seed).where("taken > 0")
-    turns = plan.groupBy("row_key").agg(F.expr("array_sort(collect_list(positions)) AS turns"))
-    # Identical rows share a key, and each takes its own turn.
-    rows = documents.wrapped(docs, "source").withColumn("copy", documents.copy_number())
-    taken = documents.with_findings(rows, settle(turns, "turns")).select(
-        "row_key", "doc", F.explode(F.get("turns", F.col("copy") - 1)).alias("position")
-    )
+    """The whole rows that ``plan_mix`` takes, once for each ``position``, range-sorted by it.
+
+    Identical rows each take their own turns. Just one of them travels to meet those, and if they
+    are many, they are dealt out to many tasks.
+    """
+    others = F.to_json(F.struct("*").dropFields("text"), _EXACT_JSON)
+    plan = _plan(docs, documents.row_key(others), schedule, budget, max_passes, seed)
+    turns = settle(plan.select("row_key", F.explode("positions").alias("position")), "turns")
+    rows = documents.one_of_each(documents.wrapped(docs, others))
+    taken = Skew(turns, "position").join(turns.hint("shuffle_hash"), rows, "row_key")
     return documents.unwrapped(taken.orderBy("position", "row_key"), position=F.col("position"))
 
 
+def _plan(
+    docs: DataFrame, key: Column, schedule: Schedule, budget: float, max_passes: float, seed: int
+) -> DataFrame:
+    size = F.regexp_count(documents.text(), F.lit(documents.WORD)).cast("bigint")
+    # As a struct, a null source equals itself in a join.
+    origin = F.struct(F.col("source").cast("string").alias("source"))
+    draw = F.xxhash64(F.lit(seed), documents.row_key("source"))
+    sized = docs.select(key, origin.alias("origin"), size.alias("size"), draw.alias("draw"))
+    sized = with_serials(sized, "sizes")
+    sources = settle(_with_targets(_sources(sized, schedule), budget, max_passes), "targets")
+
+    queued = running_total(sized, ["origin", "draw", "row_key", "serial"], F.col("size"), "before")
+    queued = Skew(sized, "serial").lookup(queued, sources, "origin")
+    middle = F.expr("before - source_start + size / 2")
+    middles = F.array(*(middle + n * F.col("source_size") for n in range(math.ceil(max_passes))))
+    demanded = F.filter(middles, lambda words: (words < F.col("target")) & (F.col("size") > 0))
+    return queued.withColumn("positions", F.transform(demanded, _moment_of_demand))
+
+
 def _curve(weights: Sequence[float]) -> list[float]:
     if not weights or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError(f"weights must be finite and not negative, but are {weights}")

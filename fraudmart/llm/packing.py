@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudmart.llm import documents
-from fraudmart.llm.steps import Batches, map_batches, running_total, settle
+from fraudmart.llm.steps import Batches, map_batches, numbered, with_serials
 from fraudmart.llm.tokens import Encoder
 from fraudmart.llm.words import offsets_of, ranges, slices
 from fraudmart.session import ship_package
@@ -74,17 +74,16 @@ def pack(
     ``MAX_PHASES`` equal phases, groups are drawn within each, and later phases get greater ids.
     """
     ship_package(pieces.sparkSession)
-    pieces = settle(pieces.drop("sequence_id", "offset"), "pieces")
-    count = pieces.count()
-    groups = math.ceil(count / group_pieces) or 1
+    pieces = pieces.drop("sequence_id", "offset")
     content = F.xxhash64(*(name for name in pieces.columns if name != order)).alias("content")
-    wrapped = pieces.select(F.struct("*").alias("piece"), content)
-    copy = F.row_number().over(Window.partitionBy("content").orderBy(f"piece.{order or 'length'}"))
-    drawn = wrapped.select("piece", F.xxhash64(F.lit(seed), "content", copy).alias("draw"))
-    phases, phase = min(groups, MAX_PHASES) if order else 1, F.lit(0)
-    if order:
-        drawn = running_total(drawn, [f"piece.{order}", "draw"], F.lit(1), "rank")
-        phase = F.expr(f"rank * {phases} DIV {max(count, 1)}")
+    wrapped = with_serials(pieces.select(F.struct("*").alias("piece"), content), "pieces")
+    count = wrapped.count()
+    groups = math.ceil(count / group_pieces) or 1
+    leading = [f"piece.{order}"] if order else []
+    ranked = numbered(wrapped, [*leading, "content", "serial"], "rank")
+    drawn = ranked.select("piece", "rank", F.xxhash64(F.lit(seed), "rank").alias("draw"))
+    phases = min(groups, MAX_PHASES) if order else 1
+    phase = F.expr(f"rank * {phases} DIV {max(count, 1)}")
     per_phase = math.ceil(groups / phases)
     dealt = drawn.withColumn("lot", phase * per_phase + F.pmod("draw", F.lit(per_phase)))
 

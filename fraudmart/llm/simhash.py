@@ -64,8 +64,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
     grouped = _grouped(docs, shingle_words, max_distance, PART_ROWS)
     least = grouped.where("row_key.doc_id <=> component_id")
     kept = least.groupBy("component_id").agg(F.min("row_key").alias("row_key"))
-    rows = documents.with_findings(documents.wrapped(docs), settle(kept, "kept"), "left_semi")
-    return documents.unwrapped(rows.withColumn("copy", documents.copy_number()).where("copy = 1"))
+    rows = documents.one_of_each(documents.wrapped(docs))
+    return documents.unwrapped(documents.with_findings(rows, settle(kept, "kept"), "left_semi"))
 
 
 def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:

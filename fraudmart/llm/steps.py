@@ -42,6 +42,15 @@ def settle(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, "false")
 
 
+def with_serials(rows: DataFrame, purpose: str) -> DataFrame:
+    """``settle`` the rows, each with a ``serial`` of its own.
+
+    As the last key of a sort or as a salt, it lets identical rows go to different tasks. Being
+    stored, it is the same for a retried task.
+    """
+    return settle(rows.withColumn("serial", F.monotonically_increasing_id()), purpose)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, row_id: str
 ) -> DataFrame:

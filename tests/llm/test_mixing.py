@@ -85,6 +85,28 @@ def test_repeated_rows_each_take_their_own_turn_and_keep_their_columns(spark):
     assert bag(mixed.drop("position")) == bag([(1, "a b", None, "c", "s")] * 6)
 
 
+def test_rows_that_differ_only_in_other_columns_stay_apart(spark):
+    docs = spark.range(4).selectExpr(
+        "1L AS doc_id",
+        "'a b' AS text",
+        "'web' AS source",
+        "map('rank', id % 2) AS tags",
+        "timestamp_micros(id DIV 2) AS `seen.at`",
+    )
+    mixed = mixing.mix(docs, queries.CURRICULUM, budget=2)
+    found = mixed.selectExpr("tags.rank", "unix_micros(`seen.at`)")
+    assert bag(found) == bag([(0, 0), (0, 1), (1, 0), (1, 1)] * 2)
+
+
+def test_a_row_that_is_half_of_the_corpus_is_dealt_out(spark, as_if_large, plan_of):
+    rows = [(n, prose(n, 2)) for n in range(300)] + [(None, "a b")] * 300
+    mixed = mixing.mix(docs_frame(spark, rows, source=["web"] * 600), queries.CURRICULUM, budget=2)
+    plan = plan_of(mixed, "simple")
+    assert "_salt" in plan and "1, Partial" in plan and "collect_list" not in plan
+    assert bag(mixed.select("doc_id", "text")) == bag(rows * 2)
+    assert mixed.select("position").distinct().count() == 1_200
+
+
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         mixing.in_rotation((1, -1))

@@ -91,7 +91,9 @@ def test_one_whole_row_of_each_group_stays(spark, plan_of):
     docs = docs_frame(spark, rows, copy=["c"] * 8, row_key=["k"] * 8, doc=["d"] * 8)
     kept = simhash.drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert plan_of(kept, "simple").count("hashpartitioning") == 2, "texts are shuffled only once"
+    plan = plan_of(kept, "simple")
+    assert plan.count("hashpartitioning") == 2, "texts are shuffled only once"
+    assert "1, Partial" in plan, "repeated rows are dropped before that"
     expected = [(3, one), (5, two), (None, three), (8, None)]
     assert bag(kept) == bag((*row, "c", "k", "d") for row in expected)
 

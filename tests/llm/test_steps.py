@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import functions as F
 
 from fraudmart.llm.components import with_component_id
-from fraudmart.llm.steps import numbered, running_total, settle
+from fraudmart.llm.steps import numbered, running_total, settle, with_serials
 
 
 def test_running_totals_cross_partitions_and_ties(spark, configure):
@@ -19,6 +19,14 @@ def test_running_totals_cross_partitions_and_ties(spark, configure):
     assert [row.place for row in places] == list(range(500))
 
 
+def test_identical_rows_are_numbered_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = with_serials(spark.range(800).selectExpr("'same' AS key"), "copies")
+    placed = numbered(rows, ["key", "serial"], "place")
+    assert sorted(row.place for row in placed.collect()) == list(range(800))
+    assert len(placed.inputFiles()) == 8
+
+
 def test_settling_leaves_the_session_as_it_was(spark):
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name)
