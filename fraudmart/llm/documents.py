@@ -28,11 +28,19 @@ def row_key(*also: Column | str) -> Column:
     return F.struct(doc_id(), F.xxhash64(text(), *also).alias("version")).alias("row_key")
 
 
+def without_text(docs: DataFrame) -> Column:
+    """The whole row as a struct, with null in place of its text."""
+    fields = {name: F.col(f"`{name.replace('`', '``')}`") for name in docs.columns}
+    fields["text"] = F.lit(None).cast("string")
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
+
+
 def wrapped(docs: DataFrame, *also: Column | str) -> DataFrame:
     """Each row's key, and the row as the struct ``doc``, where no column name can clash."""
     # Typed like a stored key, so that a join needs no cast and shares its shuffle with a window.
     key = row_key(*also).cast(_KEY_TYPE).alias("row_key")
-    return docs.select(key, F.struct("*").alias("doc"))
+    # The key comes last, or Catalyst would double its constraints for each column that it covers.
+    return docs.select(F.struct("*").alias("doc"), key)
 
 
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,10 +50,11 @@ def with_findings(rows: DataFrame, findings: DataFrame, how: str = "inner") -> D
 
 def unwrapped(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns of ``doc`` again, with the given ones added or replacing their namesakes."""
-    doc = F.col("doc")
-    for name, column in columns.items():
-        doc = doc.withField(name, column)
-    return rows.select(doc.alias("doc")).select("doc.*")
+    own = {
+        name.lower() if name.lower() in columns else name: F.col("doc")[name]
+        for name in rows.schema["doc"].dataType.names
+    }
+    return rows.select(*(column.alias(name) for name, column in (own | columns).items()))
 
 
 def one_of_each(rows: DataFrame) -> DataFrame:

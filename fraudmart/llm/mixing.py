@@ -90,7 +90,7 @@ def mix(
     Identical rows each take their own turns. Just one of them travels to meet those, and if they
     are many, they are dealt out to many tasks.
     """
-    others = F.to_json(F.struct("*").dropFields("text"), _EXACT_JSON)
+    others = F.to_json(documents.without_text(docs), _EXACT_JSON)
     plan = _plan(docs, documents.row_key(others), schedule, budget, max_passes, seed)
     turns = settle(plan.select("row_key", F.explode("positions").alias("position")), "turns")
     rows = documents.one_of_each(documents.wrapped(docs, others))
