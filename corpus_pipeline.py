@@ -72,8 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _beside_own_columns(docs: DataFrame, *needed: str) -> DataFrame:
     """The text and ``needed`` columns, and the rest in ``doc``, safe from an operator's own."""
-    without_text = F.struct("*").withField("text", F.lit(None).cast("string"))
-    return docs.select(*needed, "text", without_text.alias("doc"))
+    return docs.select(*needed, "text", documents.without_text(docs).alias("doc"))
 
 
 if __name__ == "__main__":
