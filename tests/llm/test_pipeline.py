@@ -58,6 +58,18 @@ def test_a_run_gives_the_same_rows_as_its_stages(spark, data_root):
     assert bag(corpus_pipeline.run(spark, folder)) == bag(stage_results(spark, docs, folder)[-1])
 
 
+def test_a_wide_table_keeps_its_columns_whatever_their_names(spark, data_root):
+    names = [*CLASHING, "a.b", "tick`mark", "N_Dropped", *(f"extra_{n}" for n in range(60))]
+    extra = {name: name for name in names}
+    rows = [row | extra for row in sample(data_root, "documents", "sf0.001")]
+    docs = spark.createDataFrame(pa.Table.from_pylist(rows))
+    *stages, packed = stage_results(spark, docs, f"{data_root}/sf0.001")
+    assert all(stage.dtypes == docs.dtypes for stage in stages)
+    mixed = stages[-1].collect()
+    assert all(row.asDict().items() >= extra.items() for row in mixed)
+    assert packed.where("start = 0").count() == len(mixed) > 0
+
+
 def test_an_empty_table(spark, data_root):
     results = stage_results(spark, docs_frame(spark, [], source=[]), f"{data_root}/sf0.001")
     assert all(result.isEmpty() for result in results)
