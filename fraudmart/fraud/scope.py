@@ -21,7 +21,7 @@ from fraudmart.fraud import enrich
 from fraudmart.functions.columns import not_null
 from fraudmart.functions.times import TICK, interval, interval_sql, midnight, wall_clock
 from fraudmart.operators.rows import stack, unseen
-from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.selective import broadcast_filter, selective_lookup
 from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CHANGES, CLIENTS, TERMINALS, TRANSACTIONS
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
@@ -57,6 +57,23 @@ class Cells:
         placed = rows.where(not_null(time)).withColumn("cell", own)
         return selective_lookup(placed, cells, "cell", "left_semi", row_id="trans_id").drop("cell")
 
+    def covering(self, rows: DataFrame, cells: DataFrame, also: Column | None = None) -> DataFrame:
+        """``rows_in``, and a few other whole cells, which change no verdict.
+
+        That latitude lets a Bloom filter pick the rows in one scan and without a shuffle. ``also``
+        is a filter for further whole cells. The cells are read twice, so they should be stored.
+        """
+        also = F.lit(False) if also is None else also
+        hashes = cells.selectExpr("xxhash64(cell.card_num, cell.slot) AS cell")
+        wanted = broadcast_filter(hashes, "cell", cells.count())
+        if wanted is None:
+            return stack([rows.where(also), self.rows_in(rows.where(~also), cells)])
+        probed = rows.where(not_null("trans_date"))
+        for flag, slot in {"in_cell": self._slot_of("trans_date"), "of_card": "NULL"}.items():
+            probed = probed.withColumn("cell", F.expr(f"xxhash64(card_num, bigint({slot}))"))
+            probed = wanted.probe(probed, "cell", flag, row_id="trans_id")
+        return probed.where(also | F.col("in_cell") | F.col("of_card")).select(*rows.columns)
+
     def covers(self, day: date, margin: int = 0) -> Column:
         """Whether a ``trans_date`` lies in the day's slots, or up to ``margin`` slots outside."""
         start = midnight(day) - datetime.min
@@ -97,8 +114,7 @@ def affected_history(
     needed = cells.needed_for(stack([new, visits]).where(~on_main_day)).select("*", "cell.card_num")
     of_other_cards = unseen(needed, cards, ["card_num"]).select("cell")
     wanted = stack([cards.select(_cell("NULL")), of_other_cards])
-    others = cells.rows_in(transactions.where(~near_main_day), materialize(wanted, "cells"))
-    return stack([transactions.where(near_main_day), others])
+    return cells.covering(transactions, materialize(wanted, "cells"), also=near_main_day)
 
 
 def _cell(slot: str) -> Column:

@@ -32,21 +32,26 @@ def selective_lookup(
     """
     if how not in ("inner", "left_semi"):
         raise ValueError(f"a {how} join needs the rows that don't match")
-    limit = broadcast_limit(rows.sparkSession)
     candidates = rows
-    if limit:
-        capacity = limit * KEYS_PER_BLOCK
+    if broadcast_limit(rows.sparkSession):
         key_count, fits = (0, True) if is_tiny(table) else measure(table)
         if fits:
             return rows.join(F.broadcast(table), key, how)
-        if key_count <= capacity * _MAX_OVERLOAD:
-            keys = BloomFilter.of(table, key, min(key_count, capacity))
+        if keys := broadcast_filter(table, key, key_count):
             candidates = keys.probe(rows, key, "_passes", row_id=row_id).where("_passes")
     if how == "left_semi":
         table = table.select(key).distinct()
     return Skew(rows, row_id).join(candidates.drop("_passes"), table, key, how)
 
 
+def broadcast_filter(table: DataFrame, key: str, key_count: int) -> BloomFilter | None:
+    """A Bloom filter of so many keys that may be broadcast, or None if it would pass too much."""
+    capacity = broadcast_limit(table.sparkSession) * KEYS_PER_BLOCK
+    if not capacity or key_count > capacity * _MAX_OVERLOAD:
+        return None
+    return BloomFilter.of(table, key, min(key_count, capacity))
+
+
 def on_days_of(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
     """A filter on ``time`` that passes at least the days on which ``rows`` have one, and a margin.
 

@@ -9,11 +9,12 @@ from datetime import datetime, timedelta
 import pytest
 
 from fraudmart import schema
-from fraudmart.fraud import enrich, scoring
+from fraudmart.fraud import enrich, scope, scoring
 from fraudmart.fraud.rules import CustomRule, Rules
 from fraudmart.functions.times import wall_clock
 from fraudmart.plans import dimensions, queries, report
 from fraudmart.plans.maintenance import sandbox
+from fraudmart.settings import BROADCAST_ROWS
 from fraudmart.storage.dataset import Dataset
 from tests.support.tables import bag, frame, transaction, write_dataset
 
@@ -110,3 +111,23 @@ def test_new_and_late_rows_touch_only_their_own_days_of_the_report(
     assert re.search(r"PushedFilters: [^]]*GreaterThanOrEqual\(event_dt,2024-03-19T00:00", scan[0])
     above_the_report = plan[: scan.start()].rpartition("Exchange")[2]
     assert re.search("BroadcastHashJoin .*LeftSemi", above_the_report)
+
+
+def test_the_affected_history_takes_one_scan_of_the_fact_and_no_shuffle(
+    spark, draft, configure, plan_of
+):
+    # There are more affected cells than may be broadcast.
+    configure({BROADCAST_ROWS.name: 2, "spark.sql.autoBroadcastJoinThreshold": 1})
+    configure({"spark.sql.maxMetadataStringLength": 2000})
+    draft.bookmark("before", [schema.TRANSACTIONS, *schema.DIMENSIONS])
+    rows = [transaction(f"new {n}", 200 * DAY + n) for n in range(5)]
+    rows.append(transaction("late", 9 * DAY))
+    draft.append(schema.TRANSACTIONS, frame(spark, schema.TRANSACTIONS, rows))
+    owners = enrich.owners_in(draft)
+    history = scope.affected_history(draft.at("before"), draft, owners, timedelta(hours=1))
+
+    plan = plan_of(history, "simple")
+    assert plan.count("dwh_fact_transactions.parquet") == 1
+    assert not re.search("SortMergeJoin|Generate", plan)
+    expected = [*(row["trans_id"] for row in rows), "215", "216", "217"]
+    assert bag(history.select("trans_id")) == bag((trans_id,) for trans_id in expected)
