@@ -30,6 +30,19 @@ def card_owners(
     over several tasks, and the result is stored, because most jobs read it more than once.
     """
     is_small = fits_broadcast(cards)
+    owners = join_owners(cards, accounts, clients, blacklist, is_small=is_small)
+    return owners if is_small else materialize(owners, "owners")
+
+
+def join_owners(
+    cards: DataFrame,
+    accounts: DataFrame,
+    clients: DataFrame,
+    blacklist: DataFrame | None = None,
+    *,
+    is_small: bool,
+) -> DataFrame:
+    """The joins of ``card_owners``, for a caller that stores the result itself."""
 
     def join(rows: DataFrame, row_id: str, table: DataFrame, key: str, how: str) -> DataFrame:
         if is_small:
@@ -44,8 +57,7 @@ def card_owners(
     held = accounts.selectExpr("account_num", "valid_to", "client AS client_id")
     held = join(held, "account_num", people, "client_id", "inner")
     owned = join(cards.select("card_num", "account_num"), "card_num", held, "account_num", "inner")
-    owners = owned.drop("account_num")
-    return owners if is_small else materialize(owners, "owners")
+    return owned.drop("account_num")
 
 
 def owners_in(tables: Tables, blacklist: DataFrame | None = None) -> DataFrame:

@@ -9,11 +9,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud import enrich, scope, scoring
+from fraudmart.fraud import scope, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import by_day, unseen_in_log
+from fraudmart.plans.owners import listed_owners, refresh_owners
 from fraudmart.schema import (
     BLACKLIST,
     CHANGES,
@@ -59,7 +60,8 @@ def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULE
     If the report was last updated under the same rules, and all of them have a known reach, only
     the history that has been affected since is scored, which finds exactly the same new events.
     """
-    owners = enrich.owners_in(draft, draft.read(BLACKLIST))
+    refresh_owners(draft)
+    owners = listed_owners(draft)
     history = nullcontext(draft.read(TRANSACTIONS))
     if rules.horizon is not None and (before := _last_scored(draft, rules)):
         history = cached(scope.affected_history(before, draft, owners, rules.horizon))
