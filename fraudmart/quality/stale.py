@@ -9,13 +9,14 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudmart.fraud import enrich, scope, scoring
+from fraudmart.fraud import scope, scoring
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.operators.selective import on_days_of, selective_lookup
 from fraudmart.plans import report
-from fraudmart.schema import BLACKLIST, REPORT, TERMINALS, TIME, TRANSACTIONS, Field, Table
+from fraudmart.plans.owners import listed_owners
+from fraudmart.schema import REPORT, TERMINALS, TIME, TRANSACTIONS, Field, Table
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Snapshot, Warehouse
@@ -29,41 +30,58 @@ def stale_events(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFram
     """The stored events that scoring afresh doesn't give, and since which load none has given them.
 
     Earlier loads are judged from the versions that they published, whose folders must still exist,
-    and only around the stale events' times. ``stale_since`` is null for an event that the last load
-    still gave, or that no load gave.
+    and only on the stale events' own cards, around their times. ``stale_since`` is null for an
+    event that the last load still gave, or that no load gave.
     """
     latest = warehouse.snapshot()
-    fresh = _event_keys(latest, latest.read(TRANSACTIONS), rules)
+    fresh = _event_keys(latest, latest.read(TRANSACTIONS), listed_owners(latest), rules)
     stale = materialize(unseen(latest.read(REPORT), fresh, REPORT.key), "stale-events")
 
     loads = sorted(report.scorings(warehouse), key=lambda load: load[1].version)
     # A load that saw the present tables gave no stale event, and needn't be repeated.
     ends = pairwise([*loads, (None, latest)])
     earlier = [(seen, until) for (_, seen), (until, _) in ends if seen.folders != latest.folders]
-    histories = _histories_around(stale, [tables for tables, _ in earlier], rules)
+    versions = [tables for tables, _ in earlier]
+    owners = concurrently(warehouse.spark, *(partial(_owners_named, stale, v) for v in versions))
+    histories = _histories_around(stale, versions, owners, rules)
 
-    def support(tables: Snapshot, until: datetime | None, history: DataFrame) -> DataFrame:
+    def support(
+        tables: Snapshot, until: datetime | None, history: DataFrame, named: DataFrame
+    ) -> DataFrame:
         next_load = wall_clock(until) if until else F.lit(None).cast(TIME)
-        keys = _event_keys(tables, history, rules)
+        keys = _event_keys(tables, history, named, rules)
         return keys.withColumns({"version": F.lit(tables.version), "next_load": next_load})
 
-    steps = (partial(support, *load, history) for load, history in zip(earlier, histories))
+    steps = (partial(support, *load, *read) for load, *read in zip(earlier, histories, owners))
     unsupported = stale.withColumns({"version": F.lit(0), "next_load": F.lit(None).cast(TIME)})
     given = stack([unsupported, *concurrently(warehouse.spark, *steps)]).groupBy(*REPORT.key)
     since = given.agg(F.max_by("next_load", "version").alias("stale_since"))
     return stale.join(since, list(REPORT.key)).select(*STALE_EVENTS.columns)
 
 
-def _event_keys(tables: Snapshot, transactions: DataFrame, rules: Rules) -> DataFrame:
-    owners = enrich.owners_in(tables, tables.read(BLACKLIST))
+def _event_keys(
+    tables: Snapshot, transactions: DataFrame, owners: DataFrame, rules: Rules
+) -> DataFrame:
     scored = scoring.score(transactions, owners, terminals=tables.read(TERMINALS), rules=rules)
     return scoring.events(scoring.hits(scored), rules).select(*REPORT.key)
 
 
-def _histories_around(events: DataFrame, versions: list[Snapshot], rules: Rules) -> list[DataFrame]:
+def _owners_named(events: DataFrame, tables: Snapshot) -> DataFrame:
+    """The cards, with their owners, that the events' passports had in one version."""
+    passports = events.selectExpr("passport AS passport_num").distinct()
+    owners = listed_owners(tables)
+    named = selective_lookup(owners, passports, "passport_num", "left_semi", row_id="card_num")
+    return materialize(named, "named-owners")
+
+
+def _histories_around(
+    events: DataFrame, versions: list[Snapshot], owners: list[DataFrame], rules: Rules
+) -> list[DataFrame]:
     """For each version, enough of its fact to judge the events.
 
-    Versions share most of their folders, and each folder is searched once for all of them.
+    An event's transactions are found by passport and time: the busier the bank, the more strangers
+    share the time alone. Versions share most of their folders, and each folder is searched once for
+    all of them.
     """
     parts = {p.folders[TRANSACTIONS.name][0]: p for v in versions for p in v.parts(TRANSACTIONS)}
     if rules.horizon is None or not parts:
@@ -71,8 +89,10 @@ def _histories_around(events: DataFrame, versions: list[Snapshot], rules: Rules)
     cells, times = scope.Cells(rules.horizon), events.selectExpr("event_dt AS trans_date")
     rows = stack(part.read(TRANSACTIONS).withColumn("part", F.lit(n)) for n, part in parts.items())
     rows = rows.where(on_days_of(times, "trans_date", 2 * cells.slot))
-    moments = selective_lookup(rows, times, "trans_date", "left_semi", row_id="trans_id")
-    needed = materialize(cells.needed_for(moments), "cells")
-    nearby = materialize(cells.rows_in(rows, needed), "surroundings")
+    cards = stack(named.select("card_num", "passport_num") for named in owners).distinct()
+    uses = selective_lookup(rows, cards, "card_num", row_id="trans_id")
+    keys = events.selectExpr("passport AS passport_num", "event_dt AS trans_date")
+    needed = materialize(cells.needed_for(uses.join(keys, keys.columns, "left_semi")), "cells")
+    nearby = materialize(cells.covering(rows, needed), "surroundings")
     own_parts = (tables.folders.get(TRANSACTIONS.name, []) for tables in versions)
     return [nearby.where(F.col("part").isin(names)) for names in own_parts]
