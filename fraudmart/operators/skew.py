@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import constant
-from fraudmart.settings import BROADCAST_BYTES, BROADCAST_ROWS, PIECE_ROWS
+from fraudmart.settings import BROADCAST_BYTES, BROADCAST_ROWS, PIECE_ROWS, TASK_ROWS
 
 # Several pieces may hash to one partition, so each is kept well below an average partition.
 _PIECES_PER_PARTITION = 16
@@ -57,6 +57,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return broadcast_limit(table.sparkSession) > 0 and (is_tiny(table) or measure(table)[1])
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to deal rows out to, so that a task's share doesn't grow with their number.
+
+    Spark sizes tasks by compressed bytes, which says little about an aggregate in which nearly
+    every row is a group of its own.
+    """
+    return max(math.ceil(row_count / TASK_ROWS.of(spark)), spark.sparkContext.defaultParallelism)
+
+
 class Skew:
     """How the rows of a table are spread over its keys, judged from a sample of bounded size.
 

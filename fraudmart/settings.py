@@ -23,3 +23,5 @@ BROADCAST_ROWS = Setting("spark.fraudmart.broadcastRows", 1_000_000)
 BROADCAST_BYTES = Setting("spark.fraudmart.broadcastBytes", 48 << 20)
 # The most rows of one key that a task should get; 0 derives it from the data and the cluster.
 PIECE_ROWS = Setting("spark.fraudmart.pieceRows", 0)
+# How many rows a task should get in steps that hold nearly all of their rows in memory.
+TASK_ROWS = Setting("spark.fraudmart.taskRows", 250_000)

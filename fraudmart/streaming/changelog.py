@@ -5,11 +5,14 @@ A batch appends only what it changes, and consumers can follow the log as a feed
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import by_day
+from fraudmart.operators.skew import tasks_for
 from fraudmart.schema import Field, Table
 from fraudmart.storage.warehouse import Draft
 
@@ -18,17 +21,26 @@ SIGN = Field("sign", "int")
 
 
 def standing(log: DataFrame, table: Table) -> DataFrame:
-    """The rows of a log that are raised and not withdrawn."""
-    return _net(log, table).where("sign > 0").drop("sign")
-
-
-def revise(draft: Draft, table: Table, superseded: DataFrame, fresh: DataFrame, time: str) -> None:
+    """The rows of a log that are raised and not withdrawn. The log is counted to size the tasks."""
+    dealt = log.repartition(tasks_for(log.sparkSession, log.count()), *table.columns)
+    return _net(dealt, table).where("sign > 0").drop("sign")
+
+
+def revise(
+    draft: Draft,
+    table: Table,
+    superseded: DataFrame,
+    fresh: DataFrame,
+    time: str,
+    deal: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> None:
     """Log whatever makes ``fresh`` stand in place of a part of the log; equal rows cancel.
 
-    The log is laid out by the days of ``time``.
+    The log is laid out by the days of ``time``. ``deal`` may partition the rows, by some of the
+    table's columns, before they are compared.
     """
     changes = [superseded.withColumn("sign", -F.col("sign")), fresh.withColumn("sign", F.lit(1))]
-    draft.append(table, by_day(_net(stack(changes), table).where("sign != 0"), time))
+    draft.append(table, by_day(_net(deal(stack(changes)), table).where("sign != 0"), time))
 
 
 def _net(log: DataFrame, table: Table) -> DataFrame:

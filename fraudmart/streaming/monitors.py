@@ -12,6 +12,7 @@ from fraudmart.functions.columns import money_total, not_null
 from fraudmart.functions.times import TICK, interval, wall_clock
 from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import by_day, on_days_of, selective_lookup
+from fraudmart.operators.skew import tasks_for
 from fraudmart.schema import TIME, Field, Table
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming import changelog
@@ -90,22 +91,11 @@ def session_tracker(
     Without a watermark ``session_window`` could only emit all sessions again for every batch, and
     it sorts all of a card's rows in one task. Here rows are first summed up per card and ``gap``
     of the clock, which never spans two sessions. That leaves even the busiest card a few dozen
-    rows a day, and those are merged with the stored sessions that they can reach.
+    rows a day, and those are merged with the stored sessions that they can reach. Most sessions are
+    a single row, so every step is dealt out to as many tasks as its rows need before it is grouped.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        slot = F.window("trans_date", f"{gap // TICK} microseconds")
-        pieces = (
-            batch.where(not_null("card_num", "trans_date"))
-            .groupBy("card_num", slot)
-            .agg(
-                F.min("trans_date").alias("session_start"),
-                F.max("trans_date").alias("session_end"),
-                F.count("*").alias("attempts"),
-                F.expr(f"count_if({REJECTED}) AS rejects"),
-            )
-            .select(*SESSIONS.columns)
-        )
         nearby = draft.read(SESSIONS)
         if draft.has_files(SESSIONS):
             cards = batch.groupBy("card_num").agg(F.min("trans_date").alias("since"))
@@ -113,8 +103,14 @@ def session_tracker(
             nearby = nearby.where(F.col("session_end") >= earliest - interval(gap))
             nearby = selective_lookup(nearby, cards, "card_num", row_id="session_start")
             nearby = nearby.where(F.col("session_end") >= F.col("since") - interval(gap))
-        merged = _merge_spans(stack([changelog.standing(nearby, SESSIONS), pieces]), gap)
-        changelog.revise(draft, SESSIONS, nearby, merged, "session_end")
+        tasks = tasks_for(draft.spark, batch.count() + nearby.count())
+
+        def by_card(rows: DataFrame) -> DataFrame:
+            return rows.repartition(tasks, "card_num")
+
+        spans = stack([changelog.standing(nearby, SESSIONS), _slot_spans(batch, gap, tasks)])
+        merged = _merge_spans(by_card(spans), gap)
+        changelog.revise(draft, SESSIONS, nearby, merged, "session_end", by_card)
 
     return StreamJob("card_sessions", warehouse, transactions, apply)
 
@@ -124,6 +120,24 @@ def sessions(warehouse: Warehouse) -> DataFrame:
     return changelog.standing(warehouse.read(SESSIONS), SESSIONS)
 
 
+def _slot_spans(transactions: DataFrame, gap: timedelta, tasks: int) -> DataFrame:
+    """A session for each card and ``gap`` of the clock in which it was used."""
+    slot = F.window("trans_date", f"{gap // TICK} microseconds").start
+    return (
+        transactions.where(not_null("card_num", "trans_date"))
+        .select("card_num", "trans_date", F.expr(f"{REJECTED} AS rejected"), slot.alias("slot"))
+        .repartition(tasks, "card_num", "slot")
+        .groupBy("card_num", "slot")
+        .agg(
+            F.min("trans_date").alias("session_start"),
+            F.max("trans_date").alias("session_end"),
+            F.count("*").alias("attempts"),
+            F.count_if("rejected").alias("rejects"),
+        )
+        .select(*SESSIONS.columns)
+    )
+
+
 def _merge_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Join up each card's spans of time that overlap or lie at most ``gap`` apart."""
     in_order = Window.partitionBy("card_num").orderBy("session_start")
