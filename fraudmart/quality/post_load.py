@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +12,9 @@ from fraudmart import schema
 from fraudmart.functions.columns import any_of
 from fraudmart.operators import constraints
 from fraudmart.operators.rows import literal_rows, stack
+from fraudmart.operators.skew import tasks_for
 from fraudmart.schema import BLACKLIST, DIMENSIONS, LEDGER, MARKS, REPORT, TRANSACTIONS, Table
+from fraudmart.session import ship_package
 from fraudmart.storage.dataset import Tables
 from fraudmart.storage.warehouse import Warehouse
 
@@ -44,6 +47,9 @@ def column_catalog(warehouse: Warehouse) -> DataFrame:
 
     Everything comes from storage. Staging and lineage columns are left out. Fails if one of the
     warehouse's standard tables is absent.
+
+    Values are tallied one Arrow batch at a time, which thins out the frequent ones without holding
+    all of a file's in memory. The tallies are dealt out by value to as many tasks as the rows need.
     """
     snapshot = warehouse.snapshot()
     names = dict.fromkeys([*(table.name for table in schema.WAREHOUSE_TABLES), *snapshot.folders])
@@ -53,21 +59,33 @@ def column_catalog(warehouse: Warehouse) -> DataFrame:
         for t in tables
         for f in t.fields
     ]
-    cells = stack(
+    ship_package(warehouse.spark)
+    tallies = stack(
         snapshot.read(table)
-        .select(*(F.col(name).cast("string") for name in table.columns))
-        .unpivot([], None, "column_name", "value")
+        .select(*(F.col(name).cast("string").cast("binary") for name in table.columns))
+        .mapInArrow(_tally_values, "column_name string, value binary, count bigint")
         .withColumn("table_name", F.lit(table.name))
         for table in tables
     )
+    row_count = stack(snapshot.read(table).select() for table in tables).count()
     column = ["table_name", "column_name"]
-    figures = cells.groupBy(*column, "value").count().groupBy(*column).agg(
+    dealt = tallies.repartition(tasks_for(warehouse.spark, row_count), *column, "value")
+    values = dealt.groupBy(*column, "value").agg(F.sum("count").alias("count"))
+    figures = values.groupBy(*column).agg(
         F.expr("sum(if(value IS NULL, count, 0)) AS null_rows"),
         F.count("value").alias("distinct_values"),
     )
     return literal_rows(warehouse.spark, defined, _DEFINED).join(figures, column, "left").fillna(0)
 
 
+def _tally_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, cells in zip(batch.schema.names, batch.columns):
+            values, counts = cells.value_counts().flatten()
+            names = pa.repeat(name, len(values))
+            yield pa.record_batch([names, values, counts], ["column_name", "value", "count"])
+
+
 def duplicate_counts(warehouse: Tables) -> DataFrame:
     """How many keys occur more than once in each fact and in the report. All should be 0."""
     return stack(
