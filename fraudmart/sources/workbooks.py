@@ -85,12 +85,24 @@ def _read_sheets(files: DataFrame, headers: Sequence[str]) -> FileRows:
 
 
 def _unpack(headers: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small files' rows go back together, since Spark pays for every batch that it receives."""
     for batch in batches:
-        origins = batch.drop_columns("content")
+        origins, numbers, parts = batch.drop_columns("content"), [], []
         for number, content in enumerate(batch["content"]):
             for rows in _rows_or_refusal(content.as_py(), headers):
-                columns = [*origins.take(pa.repeat(number, len(rows))).columns, *rows.columns]
-                yield pa.record_batch(columns, [*origins.schema.names, *rows.schema.names])
+                numbers += [number] * len(rows)
+                parts.append(rows)
+                if len(numbers) >= _BATCH_ROWS:
+                    yield _side_by_side(origins.take(numbers), parts)
+                    numbers, parts = [], []
+        if parts:
+            yield _side_by_side(origins.take(numbers), parts)
+
+
+def _side_by_side(origins: pa.RecordBatch, parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    columns = (column.combine_chunks() for column in pa.Table.from_batches(parts).columns)
+    names = [*origins.schema.names, *_SHEET_ROWS.names]
+    return pa.record_batch([*origins.columns, *columns], names)
 
 
 def _rows_or_refusal(content: bytes, headers: Sequence[str]) -> list[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date
 
+import pyarrow as pa
 import pytest
 
 from fraudmart import schema
@@ -214,3 +215,14 @@ def test_the_audit_of_the_sample_counts_the_records_of_a_plain_reader(spark, sam
         # The plain reader knows no further format, and passes over a listing with only such a date.
         leeway = row.other_format if row.kind == manifest.BLACKLIST_FILES.name else 0
         assert 0 <= row.records - expected[row[1:4]] <= leeway
+
+
+def test_small_workbooks_rows_are_handed_back_in_few_batches(monkeypatch):
+    monkeypatch.setattr(workbooks, "_BATCH_ROWS", 40)
+    books = [workbook([["id"], [f"a{n}"], [f"b{n}"]]) for n in range(50)]
+    files = pa.record_batch({"file_id": list(range(51)), "content": [*books, b""]})
+    batches = list(workbooks._unpack(["id"], iter([files])))
+    assert [len(batch) for batch in batches] == [40, 40, 21]
+    rows = pa.Table.from_batches(batches).select(["file_id", "texts", "reason"]).to_pylist()
+    expected = [(n, [f"{letter}{n}"], None) for n in range(50) for letter in "ab"]
+    assert [tuple(row.values()) for row in rows] == [*expected, (50, None, "empty")]
