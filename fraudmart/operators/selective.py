@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudmart.functions.columns import any_of
@@ -46,12 +46,18 @@ def selective_lookup(
 
 def broadcast_filter(table: DataFrame, key: str, key_count: int) -> BloomFilter | None:
     """A Bloom filter of so many keys that may be broadcast, or None if it would pass too much."""
-    capacity = broadcast_limit(table.sparkSession) * KEYS_PER_BLOCK
-    if not capacity or key_count > capacity * _MAX_OVERLOAD:
+    if not filter_fits(table.sparkSession, key_count):
         return None
+    capacity = broadcast_limit(table.sparkSession) * KEYS_PER_BLOCK
     return BloomFilter.of(table, key, min(key_count, capacity))
 
 
+def filter_fits(spark: SparkSession, key_count: int) -> bool:
+    """Whether there is a ``broadcast_filter`` for so many keys."""
+    capacity = broadcast_limit(spark) * KEYS_PER_BLOCK
+    return capacity > 0 and key_count <= capacity * _MAX_OVERLOAD
+
+
 def on_days_of(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Column:
     """A filter on ``time`` that passes at least the days on which ``rows`` have one, and a margin.
 

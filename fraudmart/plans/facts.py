@@ -57,7 +57,9 @@ def first_or_unmatched(checked: DataFrame) -> DataFrame:
     content = ["file_dt", *TRANSACTIONS.attributes]
     identity = F.struct("unknown", *content, F.spark_partition_id())
     apart = F.when(F.isnotnull("unknown"), identity).alias("apart")
-    groups = checked.select("*", apart).groupBy("trans_id", "apart").agg(
+    # Spark sorts these groups, fastest by their first eight bytes, which many ids have in common.
+    hashed = checked.select("*", apart, F.xxhash64("trans_id").alias("id_hash"))
+    groups = hashed.groupBy("id_hash", "trans_id", "apart").agg(
         least_row(content).alias("first"), F.expr("int(greatest(count(unknown), 1)) AS copies")
     )
     return groups.selectExpr("*", "explode(array_repeat(0, copies))").selectExpr(

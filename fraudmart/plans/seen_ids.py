@@ -1,7 +1,8 @@
 """A stored Bloom filter of the fact's transaction ids, about two bytes per id.
 
-A delivery with too many ids to broadcast is screened against it first, so that checking them
-doesn't shuffle the stored ones. The first such load builds the filter, and later ones add to it.
+A delivery with too many ids to broadcast, even as a filter of their own, is screened against it
+first, so that checking them doesn't shuffle the stored ones. The first such load builds the filter,
+and later ones add to it.
 """
 
 from __future__ import annotations
@@ -9,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fraudmart.operators.bloom import WORDS, BloomFilter
-from fraudmart.operators.skew import fits_broadcast
+from fraudmart.operators.selective import filter_fits
+from fraudmart.operators.skew import is_tiny
 from fraudmart.schema import TRANSACTIONS, Field, Table
 from fraudmart.storage.scratch import materialize
 from fraudmart.storage.warehouse import Draft
@@ -45,9 +47,9 @@ def refresh_summary(draft: Draft) -> BloomFilter:
 
 
 def possible_resends(draft: Draft, delivered: DataFrame) -> DataFrame:
-    """At least the delivered ids that are stored. Few enough to broadcast aren't screened."""
+    """At least the delivered ids that are stored. Few enough for a filter aren't screened."""
     ids = delivered.select("trans_id")
-    if fits_broadcast(ids):
+    if is_tiny(ids) or filter_fits(draft.spark, ids.count()):
         return ids
     probed = refresh_summary(draft).probe(ids.distinct(), "trans_id", "passes", row_id="trans_id")
     return materialize(probed.where("passes").drop("passes"), "possible-resends")
