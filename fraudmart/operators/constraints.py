@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.operators.rows import stack
+from fraudmart.operators.skew import fits_broadcast, is_tiny
 from fraudmart.schema import Table
+from fraudmart.storage.scratch import materialize
 
 
 def has_null_key(table: Table) -> Column:
@@ -26,6 +28,21 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
+def rare_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``repeated_keys`` for a stored table in which few keys repeat, or none.
+
+    Only a hash of each key is shuffled. The rows whose hash repeats are then counted by their key,
+    and if those hashes are too many to broadcast, all rows are.
+    """
+    if is_tiny(rows):
+        return repeated_keys(rows, key)
+    hashed = rows.select(*key, F.xxhash64(*key).alias("key_hash"))
+    suspects = materialize(repeated_keys(hashed, ["key_hash"]).select("key_hash"), "repeats")
+    if fits_broadcast(suspects):
+        rows = hashed.join(F.broadcast(suspects), "key_hash", "left_semi")
+    return repeated_keys(rows, key)
+
+
 def missing_parents(links: DataFrame, *parent_keys: DataFrame) -> DataFrame:
     """Each ``missing_key`` that no parent holds, with the ``row_count`` of the links to it.
 

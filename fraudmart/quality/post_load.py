@@ -89,7 +89,7 @@ def _tally_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def duplicate_counts(warehouse: Tables) -> DataFrame:
     """How many keys occur more than once in each fact and in the report. All should be 0."""
     return stack(
-        constraints.repeated_keys(warehouse.read(table), table.key).selectExpr(
+        constraints.rare_repeats(warehouse.read(table), table.key).selectExpr(
             f"'{name}' AS item", f"{place} AS sort_key", "count(*) AS cnt"
         )
         for place, (name, table) in enumerate(DUPLICATE_CHECKS.items())
