@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.functions.times import wall_clock
-from fraudmart.operators.rows import literal_rows, stack
+from fraudmart.operators.rows import stack
 from fraudmart.schema import BLACKLIST, CHANGES, DIMENSIONS, LOAD_AUDIT, REPORT, TRANSACTIONS, Table
 from fraudmart.storage.warehouse import Draft, Snapshot
 
@@ -21,18 +21,17 @@ def record_load(draft: Draft, written: Snapshot, day: date, load_time: datetime)
 
     def counted(table: Table) -> DataFrame:
         if table in CHANGES:
-            kind = "if(is_new, 'inserted', 'updated') AS counts_as"
-            changed = written.read(CHANGES[table]).selectExpr(kind)
+            kinds = "count_if(is_new) AS inserted", "count_if(NOT is_new) AS updated"
+            changed = written.read(CHANGES[table]).selectExpr(*kinds)
         else:
-            changed = written.read(table).selectExpr("'inserted' AS counts_as")
-        rows = stack([changed, draft.read(table).selectExpr("'rows_after' AS counts_as")])
-        return rows.withColumn("table_name", F.lit(table.name))
+            changed = written.read(table).selectExpr("count(*) AS inserted", "0L AS updated")
+        counts = stack([changed, draft.read(table).selectExpr("count(*) AS rows_after")])
+        return counts.withColumn("table_name", F.lit(table.name))
 
-    names = literal_rows(draft.spark, [(t.name,) for t in AUDITED_TABLES], "table_name string")
     totals = (
-        stack([names, *map(counted, AUDITED_TABLES)])
+        stack(map(counted, AUDITED_TABLES))
         .groupBy("table_name")
-        .agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in _COUNTS))
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .withColumns({"file_dt": F.lit(day), "loaded_at": wall_clock(load_time)})
     )
     draft.append(LOAD_AUDIT, totals)
