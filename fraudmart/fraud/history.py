@@ -17,9 +17,12 @@ class CardHistory:
     ``rows`` has the structs ``attempt_1`` to ``attempt_<attempts>``, the directly preceding
     transactions. ``per_terminal`` is a table keyed by ``terminal``, such as the cities. Its columns
     are added, and so is the struct ``last_success``, which has them for the previous success. The
-    structs hold what the rules read, plus ``details``.
+    structs hold what the rules read, plus ``details``. With ``attempts_if``, a SQL condition, an
+    attempt that doesn't meet it keeps its place but is null, which is far cheaper to carry along.
 
     All of it takes one shuffle by card, in which a very busy card is spread over many tasks.
+    ``skew`` saves sampling the transactions. If it describes a table of which they are only a part,
+    the structs are exact only as far back as the nearest missing row.
     """
 
     def __init__(
@@ -27,10 +30,12 @@ class CardHistory:
         transactions: DataFrame,
         *,
         attempts: int = 0,
+        attempts_if: str | None = None,
         per_terminal: DataFrame | None = None,
         details: tuple[str, ...] = (),
+        skew: Skew | None = None,
     ):
-        skew = Skew(transactions, "trans_id")
+        skew = skew or Skew(transactions, "trans_id")
         anchor = None if per_terminal is None else SUCCEEDED
 
         def locate() -> DataFrame:
@@ -44,6 +49,8 @@ class CardHistory:
             lambda: Timeline(skew, "card_num", "trans_date", lookback=attempts, anchor=anchor),
         )
         attempt = F.struct(*dict.fromkeys(["trans_date", "amt", "oper_result", *details]))
+        if attempts_if is not None:
+            attempt = F.when(F.expr(attempts_if), attempt)
         earlier = {f"attempt_{n}": timeline.lag(attempt, n) for n in range(1, attempts + 1)}
         if per_terminal is not None:
             kept = dict.fromkeys(["trans_date", *per_terminal.drop("terminal").columns, *details])

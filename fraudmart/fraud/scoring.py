@@ -11,6 +11,7 @@ from fraudmart.fraud import enrich
 from fraudmart.fraud.history import CardHistory
 from fraudmart.fraud.rules import (
     DEFAULT_RULES,
+    REJECTED,
     VALIDITY_TYPES,
     Rules,
     contract_ended,
@@ -19,6 +20,7 @@ from fraudmart.fraud.rules import (
 from fraudmart.functions.columns import not_null
 from fraudmart.operators.rows import least_per_key
 from fraudmart.operators.selective import selective_lookup
+from fraudmart.operators.skew import Skew
 
 EVENT_KEY = ("event_dt", "holder", "event_type")
 
@@ -31,13 +33,15 @@ def score(
     types: Sequence[str] | None = None,
     rules: Rules = DEFAULT_RULES,
     keep_unflagged: bool = False,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """The flagged transactions, each with its owner and the array of its ``event_types``.
 
     Only transactions with a time and an owner can be flagged. All rules, or those named in
     ``types``, are judged in one pass. The passport rule needs ``owners`` built with a blacklist,
     and the two-city rule needs ``terminals``. ``keep_unflagged`` returns the other timed
-    transactions too, with no types.
+    transactions too, with no types. ``skew`` saves sampling them: it describes them, or a table of
+    which they are whole ``scope.Cells``.
     """
     conditions = {name: rules.conditions[name] for name in sorted(types or rules.conditions)}
     if "city" in conditions and terminals is None:
@@ -53,7 +57,9 @@ def score(
         history = CardHistory(
             timed,
             attempts=rules.rejects if "amount" in conditions else 0,
+            attempts_if=None if rules.custom else REJECTED,
             per_terminal=None if terminals is None else enrich.cities(terminals),
+            skew=skew,
         )
         rows = history.join_cards(owners, "left" if keep_unflagged else "inner")
 
@@ -77,15 +83,16 @@ def _lapsed_cards(owners: DataFrame, transactions: DataFrame, types: Sequence[st
 
 def hits(scored: DataFrame, *also: str) -> DataFrame:
     """One row for each transaction and rule that flagged it, with ``also`` as further columns."""
+    # Given a plain explode, Spark would build the array for every transaction, flagged or not.
     return scored.selectExpr(
         "trans_id",
         "trans_date AS event_dt",
         "passport_num AS passport",
         "fio",
         "phone",
-        "explode(event_types) AS event_type",
+        "explode_outer(event_types) AS event_type",
         *also,
-    )
+    ).where(not_null("event_type"))
 
 
 def with_holder(rows: DataFrame) -> DataFrame:

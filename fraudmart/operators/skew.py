@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from fraudmart.functions.columns import constant
 from fraudmart.settings import BROADCAST_BYTES, BROADCAST_ROWS, PIECE_ROWS, TASK_ROWS
@@ -72,11 +73,15 @@ class Skew:
     The sample only decides where rows are sent. Every row is processed, and results are the same
     whatever it contains. It is drawn on first use, so ``rows`` should be cheap to scan again.
     ``row_id`` is a column, or several with commas, that tells the rows of one key apart.
+    ``drawn`` is a sample to use instead: what ``draw`` gave earlier for the same ``piece_rows``.
     """
 
-    def __init__(self, rows: DataFrame, row_id: str):
+    def __init__(
+        self, rows: DataFrame, row_id: str, *, piece_rows: int = 0, drawn: DataFrame | None = None
+    ):
         self.rows = rows
         self.row_id = row_id
+        self._given_piece_rows, self._drawn = piece_rows, drawn
         self._counting = threading.Lock()
         self._count: int | None = None
         self._hot_keys: dict[str, dict[int, int]] = {}
@@ -89,26 +94,40 @@ class Skew:
             return self._count
 
     @cached_property
-    def _piece_rows(self) -> int:
+    def piece_rows(self) -> int:
+        """The most rows of one key that a task should get."""
+        if self._given_piece_rows:
+            return self._given_piece_rows
         spark = self.rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         share = self._row_count // (_PIECES_PER_PARTITION * partitions)
         wanted = PIECE_ROWS.of(spark) or max(share, _MIN_PIECE_ROWS)
         return max(wanted, math.ceil(self._row_count / _MAX_PIECES))
 
+    @property
+    def tasks(self) -> int:
+        """``tasks_for`` all of the rows."""
+        return tasks_for(self.rows.sparkSession, self._row_count)
+
     @property
     def samples_per_piece(self) -> int:
         """The number of sampled rows that stand for as many rows as one task should get."""
-        return min(_SAMPLES_PER_PIECE, self._piece_rows)
+        return min(_SAMPLES_PER_PIECE, self.piece_rows)
 
     @cached_property
     def sample(self) -> DataFrame | None:
         """Some of the rows, or None if all of them together are no more than one piece."""
+        if self._drawn is not None:
+            return self._drawn
         if not PIECE_ROWS.of(self.rows.sparkSession) and is_tiny(self.rows):
             return None
-        if self._row_count <= self._piece_rows:
+        if self._row_count <= self.piece_rows:
             return None
-        return self.rows.sample(self.samples_per_piece / self._piece_rows, seed=0)
+        return self.draw()
+
+    def draw(self) -> DataFrame:
+        """A new sample of the rows, however few they are."""
+        return self.rows.sample(self.samples_per_piece / self.piece_rows, seed=0)
 
     def hot_keys(self, key: str) -> dict[int, int]:
         """For the hash of each key that is too large for one task, the pieces to split it into."""
@@ -138,7 +157,11 @@ class Skew:
         pieces = F.when(is_hot, F.map_from_arrays(hashes, counts)[F.xxhash64(key)]).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.expr(f"xxhash64({self.row_id})"), pieces))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+        if rows.schema[key].dataType == table.schema[key].dataType == StringType():
+            # Spark sorts fastest by a row's first eight bytes, which card numbers have in common.
+            mixed = F.xxhash64(key).bitwiseXOR(F.col("_salt"))
+            salted, repeated = (side.withColumn("_salt", mixed) for side in (salted, repeated))
+        return salted.join(repeated, ["_salt", key], how).drop("_salt")
 
     def lookup(
         self,

@@ -49,7 +49,7 @@ class Timeline:
         add_key: Callable[[DataFrame], DataFrame] = lambda sample: sample,
     ):
         self._key, self._time, self._row_id = key, time, skew.row_id
-        self._lookback, self._anchor = lookback, anchor
+        self._skew, self._lookback, self._anchor = skew, lookback, anchor
         self.partition = [SLICE, key]
         self.window = self._ordered_within(self.partition)
         self._cuts: list[Row] = []
@@ -85,8 +85,9 @@ class Timeline:
     def annotate(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add columns built from ``lag`` and ``last_anchor``.
 
-        ``rows`` may have more columns than the sampled table and may lack whole keys, but must
-        have all the rows of the keys it has. The result stays partitioned by ``partition``.
+        ``rows`` may have more columns than the sampled table and may lack whole keys. If it lacks
+        some of a key's rows, looking back is exact only as far as the nearest missing one. The
+        result stays partitioned by ``partition``.
         """
         if not self._cuts:
             return rows.withColumn(SLICE, self.slice_id(F.lit(0))).withColumns(dict(columns))
@@ -98,7 +99,7 @@ class Timeline:
             self._count_marks(rows, self._time, self._row_id)
             .select("*", F.posexplode(numbers).alias("_copy", "_number"))
             .withColumn(SLICE, self.slice_id(F.col("_number")))
-            .repartition(*self.partition)
+            .repartition(self._skew.tasks, *self.partition)
             .withColumns(dict(columns))
             .where("_copy = 0")
             .drop("_marks", "_copy", "_number")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from fraudmart.fraud.rules import DEFAULT_RULES, Rules
 from fraudmart.functions.times import wall_clock
 from fraudmart.operators.rows import stack
 from fraudmart.operators.selective import by_day, unseen_in_log
+from fraudmart.plans.fact_sample import fact_skew
 from fraudmart.plans.owners import listed_owners, refresh_owners
 from fraudmart.schema import (
     BLACKLIST,
@@ -24,6 +24,7 @@ from fraudmart.schema import (
     TERMINALS,
     TRANSACTIONS,
 )
+from fraudmart.session import concurrently
 from fraudmart.storage.scratch import cached
 from fraudmart.storage.warehouse import Draft, Snapshot, Warehouse
 
@@ -60,14 +61,12 @@ def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULE
     If the report was last updated under the same rules, and all of them have a known reach, only
     the history that has been affected since is scored, which finds exactly the same new events.
     """
-    refresh_owners(draft)
-    owners = listed_owners(draft)
-    history = nullcontext(draft.read(TRANSACTIONS))
+    skew, _ = concurrently(draft.spark, lambda: fact_skew(draft), lambda: refresh_owners(draft))
+    owners, history = listed_owners(draft), draft.read(TRANSACTIONS)
     if rules.horizon is not None and (before := _last_scored(draft, rules)):
-        history = cached(scope.affected_history(before, draft, owners, rules.horizon))
-    with history as transactions:
-        scored = scoring.score(transactions, owners, terminals=draft.read(TERMINALS), rules=rules)
-        append_events(draft, scored, load_time, rules)
+        history = scope.affected_history(before, draft, owners, rules.horizon)
+    scored = scoring.score(history, owners, terminals=draft.read(TERMINALS), rules=rules, skew=skew)
+    append_events(draft, scored, load_time, rules)
     draft.bookmark(_SCORING, DIMENSIONS + _GROWING_TABLES)
     draft.notes[_SCORING] = {
         "rules": repr(rules),
