@@ -74,20 +74,28 @@ class Skew:
     whatever it contains. It is drawn on first use, so ``rows`` should be cheap to scan again.
     ``row_id`` is a column, or several with commas, that tells the rows of one key apart.
     ``drawn`` is a sample to use instead: what ``draw`` gave earlier for the same ``piece_rows``.
+    ``row_count`` saves counting the rows.
     """
 
     def __init__(
-        self, rows: DataFrame, row_id: str, *, piece_rows: int = 0, drawn: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        row_id: str,
+        *,
+        piece_rows: int = 0,
+        drawn: DataFrame | None = None,
+        row_count: int | None = None,
     ):
         self.rows = rows
         self.row_id = row_id
         self._given_piece_rows, self._drawn = piece_rows, drawn
         self._counting = threading.Lock()
-        self._count: int | None = None
+        self._count = row_count
         self._hot_keys: dict[str, dict[int, int]] = {}
 
     @property
-    def _row_count(self) -> int:
+    def row_count(self) -> int:
+        """The number of rows, which are counted at most once."""
         with self._counting:
             if self._count is None:
                 self._count = self.rows.count()
@@ -100,14 +108,14 @@ class Skew:
             return self._given_piece_rows
         spark = self.rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        share = self._row_count // (_PIECES_PER_PARTITION * partitions)
+        share = self.row_count // (_PIECES_PER_PARTITION * partitions)
         wanted = PIECE_ROWS.of(spark) or max(share, _MIN_PIECE_ROWS)
-        return max(wanted, math.ceil(self._row_count / _MAX_PIECES))
+        return max(wanted, math.ceil(self.row_count / _MAX_PIECES))
 
     @property
     def tasks(self) -> int:
         """``tasks_for`` all of the rows."""
-        return tasks_for(self.rows.sparkSession, self._row_count)
+        return tasks_for(self.rows.sparkSession, self.row_count)
 
     @property
     def samples_per_piece(self) -> int:
@@ -121,7 +129,7 @@ class Skew:
             return self._drawn
         if not PIECE_ROWS.of(self.rows.sparkSession) and is_tiny(self.rows):
             return None
-        if self._row_count <= self.piece_rows:
+        if self.row_count <= self.piece_rows:
             return None
         return self.draw()
 

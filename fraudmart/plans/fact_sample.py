@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from fraudmart.operators.skew import Skew
 from fraudmart.schema import TIME, TRANSACTIONS, Field, Table
-from fraudmart.storage.warehouse import Draft
+from fraudmart.storage.warehouse import Draft, Snapshot
 
 SAMPLE = Table(
     "meta_fact_sample",
@@ -17,6 +17,7 @@ SAMPLE = Table(
 )
 
 _COVERAGE = "fact_sample"
+_COVERED_ROWS = "fact_sample_covered_rows"
 # The sample is drawn anew once a task's share of the fact has changed by this factor.
 _MAX_DRIFT = 1.5
 
@@ -24,7 +25,7 @@ _MAX_DRIFT = 1.5
 def fact_skew(draft: Draft) -> Skew:
     """The fact's ``Skew``, after bringing the sample up to date. A small fact needs none."""
     transactions = draft.read(TRANSACTIONS)
-    fresh = Skew(transactions, "trans_id")
+    fresh = Skew(transactions, "trans_id", row_count=_row_count(draft))
     if fresh.sample is None:
         return fresh
 
@@ -39,4 +40,23 @@ def fact_skew(draft: Draft) -> Skew:
 
     draft.bookmark(_COVERAGE, (TRANSACTIONS, SAMPLE))
     draft.notes[_COVERAGE] = piece_rows
-    return Skew(transactions, "trans_id", piece_rows=piece_rows, drawn=draft.read(SAMPLE))
+    draft.notes[_COVERED_ROWS] = fresh.row_count
+    return _noted_skew(draft)
+
+
+def _noted_skew(tables: Snapshot) -> Skew:
+    return Skew(
+        tables.read(TRANSACTIONS),
+        "trans_id",
+        piece_rows=tables.notes[_COVERAGE],
+        drawn=tables.read(SAMPLE),
+        row_count=tables.notes.get(_COVERED_ROWS),
+    )
+
+
+def _row_count(tables: Snapshot) -> int | None:
+    """The fact's size from counting only its new rows, if it has just grown since the sample."""
+    known, covered = tables.notes.get(_COVERED_ROWS), tables.at(_COVERAGE)
+    if known is None or covered.minus(tables).has_files(TRANSACTIONS):
+        return None
+    return known + tables.minus(covered).read(TRANSACTIONS).count()

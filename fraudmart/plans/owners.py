@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fraudmart.fraud import enrich
-from fraudmart.operators.skew import fits_broadcast, lookup
+from fraudmart.operators.skew import fits_broadcast, is_tiny, lookup
 from fraudmart.schema import ACCOUNTS, BLACKLIST, CARDS, CLIENTS, Field, Table
 from fraudmart.storage.warehouse import Draft, Snapshot
 
@@ -27,9 +27,10 @@ _JOINED = (CARDS, ACCOUNTS, CLIENTS)
 
 
 def refresh_owners(draft: Draft) -> None:
-    """Store the owners, unless the stored ones still hold or the cards are few."""
-    if not _is_current(draft) and not fits_broadcast(draft.read(CARDS)):
-        draft.replace(OWNERS, enrich.join_owners(*map(draft.read, _JOINED), is_small=False))
+    """Store the owners, unless the stored ones still hold or the cards are very few."""
+    if not _is_current(draft) and not is_tiny(cards := draft.read(CARDS)):
+        owners = enrich.join_owners(*map(draft.read, _JOINED), is_small=fits_broadcast(cards))
+        draft.replace(OWNERS, owners)
         draft.bookmark(_BUILT_FROM, (*_JOINED, OWNERS))
 
 

@@ -73,6 +73,19 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def inspected_files(spark, monkeypatch):
+    """The files that each ``count`` and ``collect`` was based on, with repeats."""
+    inspected, frame_type = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda rows: inspected.extend(rows.inputFiles()) or action(rows)
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame_type, name, recorded(getattr(frame_type, name)))
+    return inspected
+
+
 @pytest.fixture
 def append_plans(monkeypatch, configure, plan_of):
     """For each table name, the physical plan of the rows that were last appended to it."""

@@ -37,6 +37,24 @@ def test_the_sample_grows_with_the_fact_and_never_holds_a_removed_row(spark, con
         assert len(draft.parts(SAMPLE)) == writes
 
 
+def test_each_write_of_the_fact_is_counted_once(spark, configure, inspected_files):
+    configure({PIECE_ROWS.name: 50})
+    draft = Warehouse.temporary(spark).draft()
+    odd = frame(spark, schema.TRANSACTIONS, [transaction(7, None, card=None)] * 2)
+    for write, rows, size in [
+        (draft.append, numbered(spark, range(200)), 200),
+        (draft.append, odd, 202),
+        (draft.append, numbered(spark, []), 202),
+        (draft.replace, numbered(spark, range(20)), 20),
+        (draft.replace, numbered(spark, range(120)), 120),
+        (draft.append, odd, 122),
+    ]:
+        write(schema.TRANSACTIONS, rows)
+        skew = fact_skew(draft)
+        assert skew.tasks and len(inspected_files) == len(set(inspected_files))
+        assert skew.row_count == size
+
+
 def test_scattered_hours_of_a_busy_card_are_scored_exactly_without_a_cache(
     spark, tmp_path, configure, monkeypatch
 ):

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from fraudmart import schema
 from fraudmart.fraud import enrich
 from fraudmart.functions.times import wall_clock
 from fraudmart.plans import dimensions, report
 from fraudmart.plans.maintenance import sandbox
+from fraudmart.plans.owners import OWNERS, listed_owners, refresh_owners
 from fraudmart.storage.dataset import Dataset
-from tests.support.tables import START, bag, frame, transaction, write_dataset
+from tests.support.tables import AS_IF_LARGE, START, bag, frame, transaction, write_dataset
+
+# No table counts as tiny, but all may be broadcast.
+AS_IF_MEDIUM = {"spark.sql.autoBroadcastJoinThreshold": 1}
 
 
+@pytest.mark.parametrize("settings", [AS_IF_MEDIUM, AS_IF_LARGE], ids=["medium", "large"])
 def test_owners_are_joined_again_only_when_a_dimension_changes(
-    spark, tmp_path, as_if_large, monkeypatch
+    spark, tmp_path, configure, settings, monkeypatch
 ):
+    configure(settings)
     joins, full_name = [], enrich.full_name
     monkeypatch.setattr(enrich, "full_name", lambda: joins.append(1) or full_name())
     tables = {
@@ -37,3 +45,23 @@ def test_owners_are_joined_again_only_when_a_dimension_changes(
     renewed = frame(spark, schema.STG_CLIENTS, [{"client_id": "K1", "passport_num": "P2"}])
     dimensions.merge_into(draft, schema.CLIENTS, renewed, wall_clock(START))
     assert reported() == (bag([("P1",), ("P2",)]), 2)
+
+
+def test_stored_owners_keep_null_and_repeated_keys_as_the_joins_do(spark, tmp_path, configure):
+    configure(AS_IF_MEDIUM)
+    clients = [("K1", "P1"), ("K1", "P2"), ("K2", None), ("", ""), (None, "P1")]
+    accounts = [("A1", "K1"), ("A2", "K2"), ("A3", None), ("A4", ""), (None, "K1")]
+    cards = [("C1", "A1"), ("C1", "A1"), ("C2", "A2"), ("C3", "A3"), ("", "A4"), (None, "A1")]
+    tables = {
+        schema.CLIENTS: [{"client_id": key, "passport_num": number} for key, number in clients],
+        schema.ACCOUNTS: [{"account_num": key, "client": client} for key, client in accounts],
+        schema.CARDS: [{"card_num": key, "account_num": account} for key, account in cards],
+    }
+    draft = sandbox(Dataset(spark, write_dataset(tmp_path, tables))).draft()
+    listed = [{"passport_num": number, "entry_dt": date(2024, 1, 1)} for number in ("P1", None)]
+    draft.append(schema.BLACKLIST, frame(spark, schema.BLACKLIST, listed * 2))
+    refresh_owners(draft)
+
+    joined = enrich.owners_in(draft, draft.read(schema.BLACKLIST))
+    assert draft.read(OWNERS).count() == 8
+    assert bag(listed_owners(draft).select(*joined.columns)) == bag(joined)
