@@ -44,6 +44,12 @@ def fact_skew(draft: Draft) -> Skew:
     return _noted_skew(draft)
 
 
+def stored_skew(tables: Snapshot) -> Skew | None:
+    """What ``fact_skew`` last gave, or None if it stored no sample of this version's fact."""
+    present = {table.name: tables.folders.get(table.name, []) for table in (TRANSACTIONS, SAMPLE)}
+    return _noted_skew(tables) if tables.at(_COVERAGE).folders == present else None
+
+
 def _noted_skew(tables: Snapshot) -> Skew:
     return Skew(
         tables.read(TRANSACTIONS),

@@ -36,11 +36,25 @@ def refresh_owners(draft: Draft) -> None:
 
 def listed_owners(tables: Snapshot) -> DataFrame:
     """``enrich.card_owners`` of one version with its blacklist, from storage where that holds."""
-    blacklist = tables.read(BLACKLIST)
     if not _is_current(tables):
-        return enrich.owners_in(tables, blacklist)
-    listings = enrich.first_listings(blacklist)
-    return lookup(tables.read(OWNERS), listings, "passport_num", "left", row_id="card_num")
+        return enrich.owners_in(tables, tables.read(BLACKLIST))
+    return with_listings(tables.read(OWNERS), tables)
+
+
+def plain_owners(tables: Snapshot) -> DataFrame:
+    """``listed_owners`` without the blacklist. Versions with equal ``owner_folders`` share them."""
+    return tables.read(OWNERS) if _is_current(tables) else enrich.owners_in(tables)
+
+
+def owner_folders(tables: Snapshot) -> tuple[str, ...]:
+    """The folders of a version's cards, accounts and clients."""
+    return tuple(folder for table in _JOINED for folder in tables.folders.get(table.name, []))
+
+
+def with_listings(owners: DataFrame, tables: Snapshot) -> DataFrame:
+    """Add the day on which each owner's passport was ``first_listed`` in a version's blacklist."""
+    listings = enrich.first_listings(tables.read(BLACKLIST))
+    return lookup(owners, listings, "passport_num", "left", row_id="card_num")
 
 
 def _is_current(tables: Snapshot) -> bool:

@@ -15,7 +15,8 @@ from fraudmart.functions.times import wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.operators.selective import on_days_of, selective_lookup
 from fraudmart.plans import report
-from fraudmart.plans.owners import listed_owners
+from fraudmart.plans.fact_sample import stored_skew
+from fraudmart.plans.owners import listed_owners, owner_folders, plain_owners, with_listings
 from fraudmart.schema import REPORT, TERMINALS, TIME, TRANSACTIONS, Field, Table
 from fraudmart.session import concurrently
 from fraudmart.storage.scratch import materialize
@@ -42,17 +43,16 @@ def stale_events(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFram
     ends = pairwise([*loads, (None, latest)])
     earlier = [(seen, until) for (_, seen), (until, _) in ends if seen.folders != latest.folders]
     versions = [tables for tables, _ in earlier]
-    owners = concurrently(warehouse.spark, *(partial(_owners_named, stale, v) for v in versions))
-    histories = _histories_around(stale, versions, owners, rules)
+    owners = _owners_by_folders(stale, versions)
+    histories = _histories_around(stale, versions, list(owners.values()), rules)
 
-    def support(
-        tables: Snapshot, until: datetime | None, history: DataFrame, named: DataFrame
-    ) -> DataFrame:
+    def support(tables: Snapshot, until: datetime | None, history: DataFrame) -> DataFrame:
         next_load = wall_clock(until) if until else F.lit(None).cast(TIME)
+        named = with_listings(owners[owner_folders(tables)], tables)
         keys = _event_keys(tables, history, named, rules)
         return keys.withColumns({"version": F.lit(tables.version), "next_load": next_load})
 
-    steps = (partial(support, *load, *read) for load, *read in zip(earlier, histories, owners))
+    steps = (partial(support, *load, history) for load, history in zip(earlier, histories))
     unsupported = stale.withColumns({"version": F.lit(0), "next_load": F.lit(None).cast(TIME)})
     given = stack([unsupported, *concurrently(warehouse.spark, *steps)]).groupBy(*REPORT.key)
     since = given.agg(F.max_by("next_load", "version").alias("stale_since"))
@@ -62,14 +62,24 @@ def stale_events(warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> DataFram
 def _event_keys(
     tables: Snapshot, transactions: DataFrame, owners: DataFrame, rules: Rules
 ) -> DataFrame:
-    scored = scoring.score(transactions, owners, terminals=tables.read(TERMINALS), rules=rules)
+    terminals, skew = tables.read(TERMINALS), stored_skew(tables)
+    scored = scoring.score(transactions, owners, terminals=terminals, rules=rules, skew=skew)
     return scoring.events(scoring.hits(scored), rules).select(*REPORT.key)
 
 
+def _owners_by_folders(
+    events: DataFrame, versions: list[Snapshot]
+) -> dict[tuple[str, ...], DataFrame]:
+    """``_owners_named``, once for all the versions that have the same ``owner_folders``."""
+    distinct = {owner_folders(tables): tables for tables in versions}
+    steps = (partial(_owners_named, events, tables) for tables in distinct.values())
+    return dict(zip(distinct, concurrently(events.sparkSession, *steps)))
+
+
 def _owners_named(events: DataFrame, tables: Snapshot) -> DataFrame:
     """The cards, with their owners, that the events' passports had in one version."""
     passports = events.selectExpr("passport AS passport_num").distinct()
-    owners = listed_owners(tables)
+    owners = plain_owners(tables)
     named = selective_lookup(owners, passports, "passport_num", "left_semi", row_id="card_num")
     return materialize(named, "named-owners")
 

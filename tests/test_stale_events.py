@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from fraudmart import schema
-from fraudmart.fraud import scoring
+from fraudmart.fraud import enrich, scoring
 from fraudmart.functions.times import wall_clock
 from fraudmart.plans import dimensions, report
+from fraudmart.plans.fact_sample import stored_skew
 from fraudmart.plans.maintenance import sandbox
 from fraudmart.quality.stale import stale_events
+from fraudmart.settings import PIECE_ROWS
 from fraudmart.storage.dataset import Dataset
 from tests.support.tables import START, bag, frame, transaction, write_dataset
 
@@ -50,3 +54,63 @@ def test_cards_that_only_share_a_stale_events_time_are_not_scored_again(
     stale = stale_events(warehouse).select(*schema.REPORT.key, "stale_since")
     assert bag(stale) == bag([(START + timedelta(minutes=1), "P0", "city", moved_at)])
     assert sizes == [51, 2]
+
+
+@pytest.fixture
+def loaded(spark, tmp_path, configure):
+    """Four loads of a busy card and some odd rows. The third moves T2, the last renews P1."""
+    configure({PIECE_ROWS.name: 20})
+    busy = [transaction(n, n * 600, terminal="T2" if n == 50 else "T1") for n in range(100)]
+    odd = [busy[7], transaction("untimed", None), transaction("", 60, card=None, terminal=None)]
+    tables = {
+        schema.CLIENTS: [{"client_id": "K1", "passport_num": "P1"}],
+        schema.ACCOUNTS: [{"account_num": "A1", "client": "K1"}],
+        schema.CARDS: [{"card_num": "C1", "account_num": "A1"}] * 2,
+        schema.TERMINALS: [
+            {"terminal_id": "T1", "terminal_city": "Тверь"},
+            {"terminal_id": "T2", "terminal_city": "Орёл"},
+        ],
+        schema.TRANSACTIONS: [*busy, *odd, transaction("listed", 5 * 86_400)],
+    }
+    warehouse = sandbox(Dataset(spark, write_dataset(tmp_path, tables)))
+    listed = frame(spark, schema.BLACKLIST, [{"passport_num": "P1", "entry_dt": date(2024, 3, 15)}])
+    moved = frame(spark, schema.STG_TERMINALS, [{"terminal_id": "T2", "terminal_city": "Тверь"}])
+    renewed = frame(spark, schema.STG_CLIENTS, [{"client_id": "K1", "passport_num": "P2"}])
+    changes = [
+        lambda draft: None,
+        lambda draft: draft.append(schema.BLACKLIST, listed),
+        lambda draft: dimensions.merge_into(draft, schema.TERMINALS, moved, wall_clock(START)),
+        lambda draft: dimensions.merge_into(draft, schema.CLIENTS, renewed, wall_clock(START)),
+    ]
+    for day, change in enumerate(changes, 1):
+        with warehouse.change() as draft:
+            change(draft)
+            report.update_report(draft, datetime(2024, 4, day))
+    return warehouse
+
+
+STALE_AFTER_LOADS = [
+    (START + timedelta(minutes=500), "P1", "city", datetime(2024, 4, 3)),
+    (START + timedelta(minutes=510), "P1", "city", datetime(2024, 4, 3)),
+    (START + timedelta(days=5), "P1", "passport", datetime(2024, 4, 4)),
+]
+
+
+def test_the_audit_repeats_no_sampling_and_joins_equal_dimensions_once(
+    loaded, inspected_files, monkeypatch
+):
+    joins, full_name = [], enrich.full_name
+    monkeypatch.setattr(enrich, "full_name", lambda: joins.append(1) or full_name())
+    stale = stale_events(loaded).select(*schema.REPORT.key, "stale_since")
+
+    assert bag(stale) == bag(STALE_AFTER_LOADS)
+    assert not [file for file in inspected_files if schema.TRANSACTIONS.name in file]
+    assert len(joins) == 2
+
+
+def test_the_sample_is_not_trusted_once_the_fact_has_changed(loaded):
+    with loaded.change() as draft:
+        draft.truncate(schema.TRANSACTIONS)
+    assert stored_skew(loaded.snapshot()) is None
+    stale = stale_events(loaded).select(*schema.REPORT.key, "stale_since")
+    assert bag(stale) == bag(STALE_AFTER_LOADS)
