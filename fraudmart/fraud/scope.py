stream_fraud_report: search the fact once for days that arrive together

Symptom: For every day in a batch, stream_fraud_report scanned the whole transaction fact for resent ids and again for the history around the new rows.
Evidence: With 293k stored transactions and seven days, the appends read 2.67M rows and the six later scorings 2.16M, of 10.87M in all.
Fix: Up to 16 days of a batch share one scan for stored ids that may be resent and one for nearby history, and then read only those rows and the ones appended since. Each day is still scored and published on its own, the first one after a start or restart against the whole fact.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2278 -> 2255 s, shuffle 4.00 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 8.99 -> 5.96 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 361 -> 361 MB; at 6 GB of input CPU 9740 -> 6168 s, shuffle 28.67 -> 34.01 GB, spill 0.00 -> 0.00 GB, read 54.19 -> 37.69 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 3310 -> 2184 s, shuffle 4.11 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 5.98 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -11,6 +11,7 @@ of whole cells can be scored without a false hit, because no rule reaches across
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud import enrich
-from fraudmart.functions.columns import not_null
+from fraudmart.functions.columns import any_of, not_null
 from fraudmart.functions.times import TICK, interval, interval_sql, midnight, wall_clock
 from fraudmart.operators.rows import stack, unseen
 from fraudmart.operators.selective import broadcast_filter, selective_lookup
@@ -92,15 +93,21 @@ class Cells:
 
 
 def affected_history(
-    before: Snapshot, after: Snapshot, owners: DataFrame, horizon: timedelta
+    before: Snapshot,
+    after: Snapshot,
+    owners: DataFrame,
+    horizon: timedelta,
+    nearby: DataFrame | None = None,
 ) -> DataFrame:
     """The transactions whose scoring finds every hit that ``after`` has and ``before`` lacks.
 
     ``owners`` are those of ``after``. The facts must only have grown, and the dimensions only have
-    changed by merges. A table whose folders are the same isn't read at all.
+    changed by merges. A table whose folders are the same isn't read at all. ``nearby`` saves
+    searching the whole fact: it is whole cells of it, among them all that the changes need.
     """
     cells, added = Cells(horizon), after.minus(before)
-    transactions, new = after.read(TRANSACTIONS), added.read(TRANSACTIONS)
+    transactions = after.read(TRANSACTIONS) if nearby is None else nearby
+    new = added.read(TRANSACTIONS)
     main_day, cards, visits = concurrently(
         after.spark,
         lambda: new.selectExpr("mode(date(trans_date))").first()[0],
@@ -117,6 +124,19 @@ def affected_history(
     return cells.covering(transactions, materialize(wanted, "cells"), also=near_main_day)
 
 
+def history_around(
+    stored: DataFrame, new: DataFrame, days: Sequence[date], horizon: timedelta
+) -> DataFrame:
+    """Whole cells of ``stored``, among them all that are needed once any ``new`` row is added.
+
+    ``days`` are those on which most new rows lie, whose cells a filter finds without a join.
+    """
+    cells = Cells(horizon)
+    on_days, near_days = (any_of(cells.covers(day, margin) for day in days) for margin in (0, 1))
+    needed = materialize(cells.needed_for(new.where(~on_days)), "cells")
+    return cells.covering(stored, needed, also=near_days)
+
+
 def _cell(slot: str) -> Column:
     return F.expr(f"struct(card_num, bigint({slot}) AS slot) AS cell")
 

@@ -67,12 +67,23 @@ def first_or_unmatched(checked: DataFrame) -> DataFrame:
     )
 
 
-def append_transactions(draft: Draft, staged: DataFrame) -> DataFrame:
-    """Append and return the new transactions; quarantine those with an unknown card or terminal."""
+def append_transactions(
+    draft: Draft, staged: DataFrame, candidates: DataFrame | None = None
+) -> DataFrame:
+    """Append and return the new transactions; quarantine those with an unknown card or terminal.
+
+    ``candidates`` saves searching the whole fact: stored ids, among them all that are staged.
+    """
+
+    def find_resent() -> DataFrame:
+        if candidates is not None:
+            return stored_again(candidates, staged)
+        return stored_again(draft.read(TRANSACTIONS), possible_resends(draft, staged))
+
     checked, resent = concurrently(
         draft.spark,
         lambda: match_parents(staged, draft.read(CARDS), draft.read(TERMINALS)),
-        lambda: stored_again(draft.read(TRANSACTIONS), possible_resends(draft, staged)),
+        find_resent,
     )
     is_stored = F.expr("trans_id = stored_id AND reason IS NULL")
     stored_ids = resent.selectExpr("trans_id AS stored_id")

@@ -55,16 +55,19 @@ def append_events(
         append(unseen_in_log(events, stored, scoring.EVENT_KEY, "event_dt"))
 
 
-def update_report(draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULES) -> None:
+def update_report(
+    draft: Draft, load_time: datetime, rules: Rules = DEFAULT_RULES, nearby: DataFrame | None = None
+) -> None:
     """Append the events that the rules find in all stored transactions as things now stand.
 
     If the report was last updated under the same rules, and all of them have a known reach, only
     the history that has been affected since is scored, which finds exactly the same new events.
+    It is then picked from ``nearby``, if that is given; see ``scope.affected_history``.
     """
     skew, _ = concurrently(draft.spark, lambda: fact_skew(draft), lambda: refresh_owners(draft))
     owners, history = listed_owners(draft), draft.read(TRANSACTIONS)
     if rules.horizon is not None and (before := _last_scored(draft, rules)):
-        history = scope.affected_history(before, draft, owners, rules.horizon)
+        history = scope.affected_history(before, draft, owners, rules.horizon, nearby)
     scored = scoring.score(history, owners, terminals=draft.read(TERMINALS), rules=rules, skew=skew)
     append_events(draft, scored, load_time, rules)
     draft.bookmark(_SCORING, DIMENSIONS + _GROWING_TABLES)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudmart.fraud.rules import DEFAULT_RULES, Rules
-from fraudmart.functions.times import end_of, end_of_day
-from fraudmart.plans import dimensions, facts, report, staging
+from fraudmart.functions.times import end_of_day
+from fraudmart.plans import dimensions, facts, staging
+from fraudmart.plans.backlog import MAX_DAYS, Backlog
 from fraudmart.schema import STG_TRANSACTIONS, TERMINALS
 from fraudmart.storage.warehouse import Draft, Warehouse
 from fraudmart.streaming.runner import Step, StreamJob
@@ -49,13 +52,13 @@ def fraud_reporter(
         staging.stage_transactions(draft, batch)
         draft.bookmark(name, [STG_TRANSACTIONS])
 
-    def load(day: date, draft: Draft) -> None:
-        staged = draft.at(name).read(STG_TRANSACTIONS)
-        facts.append_transactions(draft, staged.where(F.col("file_dt") == day))
-        report.update_report(draft, end_of(day), rules)
+    def load(backlog: Backlog, day: date, draft: Draft) -> None:
+        backlog.load(draft, draft.at(name).read(STG_TRANSACTIONS), day)
 
-    def each_day(batch: DataFrame) -> list[Step]:
-        days = batch.select("file_dt").distinct().collect()
-        return [partial(load, day) for (day,) in sorted(days)]
+    def each_day(batch: DataFrame) -> Iterator[Step]:
+        delivered = sorted(day for (day,) in batch.select("file_dt").distinct().collect())
+        for days in batched(delivered, MAX_DAYS):
+            backlog = Backlog(warehouse, days, rules)
+            yield from (partial(load, backlog, day) for day in days)
 
     return StreamJob(name, warehouse, feed, stage, then=each_day)
